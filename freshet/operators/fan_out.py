@@ -1,0 +1,64 @@
+"""Moving between reaches and the stations that they serve.
+
+Work is done once per reach and copied to stations as late as possible. That copy is where skew
+bites: one lake outlet may serve a third of all stations, and adaptive execution cannot see it
+coming, because the join's input is small and only its output is large.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from freshet.functions import exprs
+
+STATIONS_PER_SHARD = 32
+
+# Bounds on what is broadcast: two numbers per salted reach, one per station.
+MAX_SALTED_REACHES = 100_000
+MAX_BROADCAST_STATIONS = 2_000_000
+
+
+def fan_out(
+    per_reach: DataFrame, stations: DataFrame, station_rows: DataFrame | None = None, *also_on: str
+) -> DataFrame:
+    """Give each station its reach's rows, spreading a crowded reach over many tasks.
+
+    The stations of a crowded reach are dealt into shards, and the reach's rows are copied once per
+    shard. Only the most crowded reaches are salted, which bounds the broadcast. Any other reach
+    holds a negligible share of the stations and is joined whole, so the result is always complete.
+
+    ``station_rows``, if given, are joined in place of the bare stations, also on ``also_on``.
+    """
+    crowded = F.broadcast(
+        stations_per_reach(stations)
+        .where(f"n_stations > {STATIONS_PER_SHARD}")
+        .orderBy(F.desc("n_stations"), "reach_id")
+        .limit(MAX_SALTED_REACHES)
+        .selectExpr("reach_id", f"int(ceil(n_stations / {STATIONS_PER_SHARD})) AS n_shards")
+    )
+
+    def sharded(rows: DataFrame, shard: str) -> DataFrame:
+        salted = rows.join(crowded, "reach_id", "left")
+        return salted.selectExpr("* EXCEPT (n_shards)", f"{shard} AS shard")
+
+    if station_rows is None:
+        station_rows = stations.select("station_id", "reach_id")
+    dealt = sharded(station_rows, "pmod(hash(station_id), coalesce(n_shards, 1))")
+    copies = sharded(per_reach, "explode(sequence(0, coalesce(n_shards, 1) - 1))")
+    keys = ["reach_id", "shard", *also_on]
+    return copies.repartition(*keys).join(dealt, keys).drop("shard")
+
+
+def served_only(rows: DataFrame, stations: DataFrame, n_stations: int) -> DataFrame:
+    """Drop the rows of reaches without a station at the scan, if that needs no shuffle.
+
+    This only saves work. With too many stations to broadcast, the rows are returned as they are,
+    and the later join with the stations drops them once they are aggregated.
+    """
+    if n_stations > MAX_BROADCAST_STATIONS:
+        return rows
+    return rows.join(F.broadcast(stations.select("reach_id")), "reach_id", "left_semi")
+
+
+def stations_per_reach(stations: DataFrame) -> DataFrame:
+    """``n_stations`` for each reach that serves any."""
+    return stations.groupBy("reach_id").agg(*exprs("count(*) AS n_stations"))
