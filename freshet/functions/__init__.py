@@ -11,3 +11,8 @@ from pyspark.sql import functions as F
 def exprs(*texts: str) -> list[Column]:
     """Columns from SQL text, for methods such as ``agg`` that accept no text themselves."""
     return [F.expr(text) for text in texts]
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``value`` computed once as ``name``, not once per element of a lambda in it."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,5 +1,7 @@
 """Statistics over one row's array of numbers. ``ordered`` arrays are sorted ascending."""
 
+from freshet.functions import let
+
 
 def total(values: str, term: str = "v") -> str:
     """The sum of ``term`` over the elements, each of which ``term`` calls ``v``."""
@@ -29,16 +31,32 @@ def column_totals(rows: str, term: str = "v") -> str:
     )
 
 
-def percentile(ordered: str, pct: int | str, scale: int = 100) -> str:
-    """The exact percentile, interpolated at position ``(n - 1) * pct / scale``.
+def last_per_key(keys: str, values: str) -> str:
+    """From two parallel arrays, each non-null key with the last of its values, as structs."""
+    entries = f"sort_array(transform({keys}, (key, i) -> struct(key, i)))"
+    ends = "filter(entries, (e, n) -> e.key IS NOT NULL AND NOT e.key <=> get(entries, n + 1).key)"
+    return f"transform({let('entries', entries, ends)}, e -> (e.key, {values}[e.i]))"
+
+
+def percentile(ordered: str, pct: int | str) -> str:
+    """The exact percentile, interpolated at position ``(n - 1) * pct / 100``.
 
     The position is found in integers and equal neighbours are returned as they are, so ties in the
     data stay exact ties in the result.
     """
     position = f"(size({ordered}) - 1L) * ({pct})"
-    low = f"get({ordered}, int({position} div {scale}))"
-    high = f"get({ordered}, int(({position} + {scale - 1}) div {scale}))"
-    return f"if({low} = {high}, {low}, {low} + ({high} - {low}) * ({position} % {scale} / {scale}))"
+    low = f"get({ordered}, int({position} div 100))"
+    high = f"get({ordered}, int(({position} + 99) div 100))"
+    return f"if({low} = {high}, {low}, {low} + ({high} - {low}) * ({position} % 100 / 100))"
+
+
+def quantiles(ordered: str, segments: int) -> str:
+    """The ``segments + 1`` evenly spaced exact percentiles, from the least value to the greatest."""
+    positions = f"transform(sequence(0L, {segments}L), i -> i * (size({ordered}) - 1))"
+    low = f"{ordered}[p div {segments}L]"
+    high = f"{ordered}[(p + {segments - 1}L) div {segments}L]"
+    between = f"{low} + ({high} - {low}) * (p % {segments}L / {segments}D)"
+    return f"transform({positions}, p -> nanvl({between}, {low}))"
 
 
 def rank_value(ordered: str, pct: int) -> str:

@@ -28,28 +28,34 @@ def chord_km(arc_km: float) -> float:
 
 
 def distance_km(a: str, b: str) -> str:
-    """The great-circle distance between two structs with a valid latitude and longitude."""
+    """The great-circle distance between two structs of latitude and longitude; null if one is."""
     haversine = (
         f"pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2) + "
         f"cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * "
         f"pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2)"
     )
-    return f"({2 * EARTH_RADIUS_KM}D * asin(sqrt(least({haversine}, 1D))))"
+    # Between opposite points, rounding may carry the sine just past 1.
+    return f"({2 * EARTH_RADIUS_KM}D * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
 
 def cell(side: float, point: tuple[str, ...] = AXES) -> str:
-    """The grid cube with edges of ``side`` kilometres that holds a point."""
+    """The coordinates of the grid cube with edges of ``side`` kilometres that holds a point."""
     indexes = (f"floor(({value}) / {side!r}D) AS {axis}" for axis, value in zip(AXES, point))
     return f"struct({', '.join(indexes)})"
 
 
-def cells_around(side: float, margin: float, low: str = "", high: str = "") -> str:
+def cell_key(side: float, point: tuple[str, ...] = AXES) -> str:
+    """A cube as one number to join on. Two cubes that collide only add candidates to a search."""
+    return f"xxhash64({', '.join(f'floor(({value}) / {side!r}D)' for value in point)})"
+
+
+def keys_around(side: float, margin: float, low: str = "", high: str = "") -> str:
     """The at most eight cubes within ``margin`` of a point or box, given cubes at least that wide.
 
     ``low`` and ``high`` are the prefixes of the box's corner columns; a point needs neither.
     """
     ends = [(f"{low}{axis} - {margin!r}D", f"{high}{axis} + {margin!r}D") for axis in AXES]
-    corners = (cell(side, corner) for corner in itertools.product(*ends))
+    corners = (cell_key(side, corner) for corner in itertools.product(*ends))
     return f"array_distinct(array({', '.join(corners)}))"
 
 

@@ -48,10 +48,15 @@ def daily_means(steps: str) -> str:
 
     A member's mean is unweighted and covers only the timesteps whose list is long enough to hold it.
     """
-    holding = f"aggregate({steps}, 0, (n, step) -> n + if(size(step) > i, 1, 0))"
-    same_length = f"forall({steps}, step -> size(step) = size(get({steps}, 0)))"
+    # Nearly every day has lists of one length and nothing to clip, which halves the work per value.
+    plain = f"size({steps}) > 0 AND forall({steps}, a -> size(a) = size({steps}[0]) AND array_min(a) >= 0)"
+    plain_sums = (
+        f"aggregate(slice({steps}, 2, size({steps})), {steps}[0], "
+        "(sums, step) -> zip_with(sums, step, (s, v) -> s + v))"
+    )
     sums = column_totals(steps, clip_negative("v"))
+    holding = f"aggregate({steps}, 0, (n, step) -> n + int(size(step) > i))"
     return (
-        f"if({same_length}, transform({sums}, s -> {to_cmd(f's / size({steps})')}), "
+        f"if({plain}, transform({plain_sums}, s -> {to_cmd(f'abs(s) / size({steps})')}), "
         f"transform({sums}, (s, i) -> {to_cmd(f's / {holding}')}))"
     )

@@ -4,6 +4,8 @@ Spark's casts forgive padding, suffixes and partial dates. Such cells mean a dam
 cell is matched against its pattern before it is cast.
 """
 
+from freshet.functions import let
+
 NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 
@@ -18,9 +20,20 @@ def cells(line: str) -> str:
     return f"split({line}, ',')"
 
 
-def number(cell: str) -> str:
-    """The cell's decimal number, else null."""
-    return rf"if({cell} RLIKE r'^{NUMBER}\z', try_cast({cell} AS DOUBLE), NULL)"
+def count_cells(line: str) -> str:
+    """How many cells a line has."""
+    return f"(octet_length({line}) - octet_length(replace({line}, ',', '')) + 1)"
+
+
+def numbers_at(line: str, places: str) -> str:
+    """A line's decimal numbers at an array of cell indexes; null where there is none.
+
+    Every other cell is first rewritten to NaN in one pass, because each failed cast would cost an
+    exception, and two cells in five of a response are empty.
+    """
+    cleaned = rf"regexp_replace(concat(',', {line}), r',(?!{NUMBER}(?:,|\z))[^,]*+', ',NaN')"
+    parsed = f"CAST({cells(f'substr({cleaned}, 2)')} AS ARRAY<DOUBLE>)"
+    return let("parsed", parsed, f"transform({places}, place -> nanvl(get(parsed, place), NULL))")
 
 
 def day(cell: str) -> str:
@@ -48,4 +61,4 @@ def index_of(header: str, name: str) -> str:
 
 def indexes_of(header: str, names: str) -> str:
     """``index_of`` for each element of an array of names."""
-    return f"transform({names}, name -> {index_of(header, 'name')})"
+    return let("labels", header, f"transform({names}, name -> {index_of('labels', 'name')})")

@@ -4,7 +4,7 @@ MLlib seeds its centres per partition, so its clusters change with the layout of
 start depends on the rows alone. Each iteration is one aggregation that returns k rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from freshet.functions import arrays, exprs
 from freshet.functions.units import clip_negative, is_finite
@@ -37,12 +37,17 @@ def seasonal_profiles(simulation: DataFrame) -> DataFrame:
     )
 
 
+def centres_table(spark: SparkSession, path: str) -> StoredTable:
+    """The stored mean profile of each regime."""
+    return StoredTable(spark, path, "regime INT, centre ARRAY<DOUBLE>")
+
+
 def cluster_regimes(simulation: DataFrame, centres_path: str, k: int = 4) -> DataFrame:
     """Each reach's ``regime`` and its ``distance`` from the regime's centre, which is stored."""
     profiles = materialize(seasonal_profiles(simulation))
     dividing, means = _settle(profiles, _spread_out(profiles, [], k))
     spark = profiles.sparkSession
-    StoredTable(spark, centres_path, "regime INT, centre ARRAY<DOUBLE>").replace(
+    centres_table(spark, centres_path).replace(
         spark.sql(f"SELECT posexplode({_literal(means)}) AS (regime, centre)")
     )
     return profiles.selectExpr("*", f"{_nearest(dividing)} AS regime").selectExpr(

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from freshet.functions import arrays, exprs
-from freshet.operators import daily
+from freshet.functions.dates import month_start
 from freshet.operators.fan_out import fan_out
 from freshet.operators.series import current_rows, sorted_samples
-from freshet.schemas import RAW_STATISTICS, STEP_KEY
+from freshet.schemas import FORECAST_KEY, RAW_STATISTICS, STATION_FORECAST_KEY, STEP_KEY
 
 SEGMENTS = 100
 MIN_SAMPLE = 30
@@ -23,22 +23,22 @@ CURVE_KEY = ["station_id", "cal_month"]
 CAL_MONTH = "month(flow_date) AS cal_month"
 
 
-def quantiles(sample: str, segments: int = SEGMENTS) -> str:
-    """An expression for the evenly spaced exact quantiles of a sorted sample, ends included."""
-    return f"transform(sequence(0, {segments}), i -> {arrays.percentile(sample, 'i', segments)})"
-
-
 def merge_knots(pairs: DataFrame) -> DataFrame:
     """Make curves from the quantile arrays ``sim`` and ``obs``.
 
     Knots that share a simulated value, as in a dry month, become one with their mean observed value.
     """
-    starts = "filter(sequence(0, array_size(sim) - 1), i -> i = 0 OR sim[i] <> sim[i - 1])"
-    tied = "transform(knots, (i, n) -> slice(obs, i + 1, coalesce(get(knots, n + 1), size(obs)) - i))"
+    starts = "filter(sequence(0, array_size(sim) - 1), i -> NOT sim[i] <=> get(sim, i - 1))"
+    stop = "coalesce(get(knots, n + 1), size(obs))"
     # Averaging the excess over the first value keeps the mean of equal values exactly equal to them.
-    merged = f"transform({tied}, run -> run[0] + {arrays.mean('run', '(v - run[0])')})"
+    excess = arrays.mean(f"slice(obs, i + 1, {stop} - i)", "(v - obs[i])")
+    merged = {
+        "sim": "transform(knots, i -> sim[i])",
+        "obs": f"transform(knots, (i, n) -> if({stop} = i + 1, obs[i], obs[i] + {excess}))",
+    }
     return pairs.selectExpr("*", f"{starts} AS knots").selectExpr(
-        "* EXCEPT (sim, obs)", "transform(knots, i -> sim[i]) AS sim", f"{merged} AS obs"
+        "* EXCEPT (sim, obs)",
+        *(f"if(size(knots) = size(sim), {name}, {how}) AS {name}" for name, how in merged.items()),
     )
 
 
@@ -57,7 +57,7 @@ def fit_curves(
         keys = [*keys, "cal_month"]
         samples = sorted_samples(series.selectExpr("*", CAL_MONTH), keys, f"{name}_cms", "sample")
         return samples.where(f"size(sample) >= {min_sample}").selectExpr(
-            *keys, f"{quantiles('sample', segments)} AS {name}"
+            *keys, f"{arrays.quantiles('sample', segments)} AS {name}"
         )
 
     observed = monthly(observations, ["station_id", "reach_id", "file_name"], "obs")
@@ -129,11 +129,13 @@ def correct_days(
 
 
 def _correct_steps(steps: DataFrame, stations: DataFrame, curves: DataFrame) -> DataFrame:
-    """Correct the ``flows`` of every timestep. They travel by day, to share one copy of a curve."""
-    days = daily.steps_by_day(steps.selectExpr(*STEP_KEY, "struct(ts, flows) AS step"), "step")
-    days = days.selectExpr("* EXCEPT (step)", "step.ts AS times", "step.flows AS flows")
-    return correct_days(days, stations, curves, "flows").selectExpr(
-        "station_id", "issue_date", "inline(arrays_zip(times, flows)) AS (ts, flows)", "bias_corrected"
+    """Correct the ``flows`` of every timestep. A forecast's month travels as one row, with one curve."""
+    months = steps.groupBy(*FORECAST_KEY, *exprs(f"{month_start('ts')} AS flow_date")).agg(
+        *exprs("collect_list(struct(ts, flows)) AS steps")
+    )
+    months = months.selectExpr("* EXCEPT (steps)", "steps.ts AS times", "steps.flows AS flows")
+    return correct_days(months, stations, curves, "flows").selectExpr(
+        *STATION_FORECAST_KEY, "inline(arrays_zip(times, flows)) AS (ts, flows)", "bias_corrected"
     )
 
 

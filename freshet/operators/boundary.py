@@ -120,21 +120,16 @@ def to_csv(days: DataFrame, keys: list[str]) -> DataFrame:
 
 def from_csv(files: DataFrame) -> DataFrame:
     """The days of bodies that ``to_csv`` wrote, with columns bound by each file's own header."""
-    header = text.cells(r"substring_index(body, '\n', 1)")
     wanted = text.string_array(names.DAILY_MEMBER_HEADERS + names.DAILY_STATISTIC_HEADERS)
-    flows = (
-        f"get(numbers, places[{index}]) AS {name}"
-        for index, name in enumerate(MEMBER_COLUMNS + STATISTICS)
-    )
+    flows = (f"flows[{i}] AS {name}" for i, name in enumerate(MEMBER_COLUMNS + STATISTICS))
     return (
-        files.selectExpr("*", f"{header} AS header", f"{text.lines('body')} AS lines")
-        .selectExpr("*", f"{text.indexes_of('header', wanted)} AS places")
+        files.selectExpr("*", f"{text.lines('body')} AS lines")
+        .selectExpr("*", f"{text.indexes_of(text.cells('lines[0]'), wanted)} AS places")
         .selectExpr("*", "explode(slice(lines, 2, size(lines))) AS line")
         .selectExpr(
             "*",
-            f"date(get({text.cells('line')}, {text.index_of('header', repr(names.DATE_HEADER))}))"
-            " AS flow_date",
-            f"try_cast({text.cells('line')} AS ARRAY<DOUBLE>) AS numbers",
+            "date(substring_index(line, ',', 1)) AS flow_date",
+            f"{text.numbers_at('line', 'places')} AS flows",
         )
         .selectExpr(
             *STATION_DAY_KEY, *flows, "array_contains(corrected_dates, flow_date) AS bias_corrected"

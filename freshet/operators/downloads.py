@@ -18,7 +18,7 @@ from freshet.functions.members import high_res, is_usable
 from freshet.functions.units import all_present, clip_negative, nan_to_null, to_cmd
 from freshet.operators import daily
 from freshet.operators.fan_out import stations_per_reach
-from freshet.operators.series import current_rows
+from freshet.operators.series import current_rows, load_order
 from freshet.schemas import FORECAST_KEY, STATISTICS, STEP_KEY
 from freshet.session import materialize
 
@@ -32,9 +32,8 @@ def forecast_coverage(ensembles: DataFrame, stats: DataFrame) -> DataFrame:
     """
 
     def flags(raw: DataFrame, is_ensemble: bool, usable: str) -> DataFrame:
-        return raw.selectExpr(
-            *STEP_KEY, "loaded_at", f"{is_ensemble} AS is_ensemble", f"{usable} AS usable"
-        )
+        current = current_rows(raw.selectExpr("*", f"{usable} AS usable"), STEP_KEY, "usable")
+        return current.selectExpr("*", f"{is_ensemble} AS is_ensemble")
 
     def days(side: str) -> str:
         return f"sort_array(collect_set({utc_day('ts')}) FILTER (WHERE usable AND {side}))"
@@ -43,8 +42,7 @@ def forecast_coverage(ensembles: DataFrame, stats: DataFrame) -> DataFrame:
         flags(stats, False, all_present(*STATISTICS))
     )
     return (
-        current_rows(both, [*STEP_KEY, "is_ensemble"], "usable")
-        .groupBy(*FORECAST_KEY)
+        both.groupBy(*FORECAST_KEY)
         .agg(
             *exprs(
                 "bool_or(is_ensemble) AS has_ensembles",
@@ -118,7 +116,7 @@ def completeness(ensembles: DataFrame) -> DataFrame:
         daily.with_usable_members(ensembles)
         .selectExpr(
             *STEP_KEY,
-            "loaded_at",
+            f"{load_order(ensembles)} AS age",
             "members IS NOT NULL AS kept",
             f"{negatives} AS n_negative",
             f"{high_res('flows')} IS NOT NULL AS has_high_res",
@@ -127,9 +125,9 @@ def completeness(ensembles: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "count(*) AS n_rows",
-                "max_by(kept, loaded_at) AS kept",
-                "max_by(n_negative, loaded_at) AS n_negative",
-                "max_by(has_high_res, loaded_at) AS has_high_res",
+                "max_by(kept, age) AS kept",
+                "max_by(n_negative, age) AS n_negative",
+                "max_by(has_high_res, age) AS has_high_res",
             )
         )
     )
@@ -207,10 +205,12 @@ def resend_changes(ensembles: DataFrame) -> DataFrame:
     sides = ensembles.withColumnRenamed("loaded_at", "download").join(
         roles, [*FORECAST_KEY, "download"]
     )
-    old, new = nan_to_null("a"), nan_to_null("b")
+    # Per position: the size of the change, -1 for a number against a gap, null for two gaps.
+    a, b = nan_to_null("a"), nan_to_null("b")
+    change = f"CASE WHEN {a} = {b} THEN 0D WHEN NOT {a} <=> {b} THEN coalesce(abs({a} - {b}), -1D) END"
     compared = (
-        "zip_with(coalesce(old, array()), coalesce(new, array()), (a, b) -> "
-        f"struct(NOT {old} <=> {new} AS differs, if({old} = {new}, 0D, abs({old} - {new})) AS size))"
+        "if(old = new AND array_min(new) < double('NaN'), array(0D), "
+        f"zip_with(coalesce(old, array()), coalesce(new, array()), (a, b) -> {change}))"
     )
     return (
         sides.groupBy(*pair_key, "ts")
@@ -222,15 +222,15 @@ def resend_changes(ensembles: DataFrame) -> DataFrame:
                 "first(flows) FILTER (WHERE NOT is_new) AS old",
             )
         )
-        .selectExpr("*", f"{compared} AS changes")
+        .selectExpr("*", f"if(in_new AND in_old, {compared}, NULL) AS changes")
         .groupBy(*pair_key)
         .agg(
             *exprs(
                 "count_if(in_new AND in_old) AS n_shared",
                 "count_if(NOT in_old) AS n_added",
                 "count_if(NOT in_new) AS n_absent",
-                "count_if(in_new AND in_old AND array_max(changes.differs)) AS n_changed",
-                "max(array_max(changes.size)) AS max_abs_change",
+                "count_if(array_min(changes) < 0 OR array_max(changes) > 0) AS n_changed",
+                "nullif(max(array_max(changes)), -1) AS max_abs_change",
             )
         )
     )
@@ -243,7 +243,7 @@ def stats_as_issued(stats: DataFrame) -> DataFrame:
     """
     usable = all_present(*STATISTICS)
     on_time = by_end_of_issue_date("loaded_at")
-    versions = {"issued": f"if({on_time}, loaded_at, NULL)", "final": "loaded_at"}
+    versions = {"issued": f"if({on_time}, {load_order(stats)}, NULL)", "final": load_order(stats)}
     measures = {"mean": "flow_avg", "max": "flow_max"}
     newest, rolled_up = [], []
     for version, order in versions.items():

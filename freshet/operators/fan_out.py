@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 from freshet.functions import exprs
 
 STATIONS_PER_SHARD = 32
-
-# Bounds on what is broadcast: two numbers per salted reach, one per station.
 MAX_SALTED_REACHES = 100_000
-MAX_BROADCAST_STATIONS = 2_000_000
 
 
 def fan_out(
@@ -44,19 +41,8 @@ def fan_out(
         station_rows = stations.select("station_id", "reach_id")
     dealt = sharded(station_rows, "pmod(hash(station_id), coalesce(n_shards, 1))")
     copies = sharded(per_reach, "explode(sequence(0, coalesce(n_shards, 1) - 1))")
-    keys = ["reach_id", "shard", *also_on]
-    return copies.repartition(*keys).join(dealt, keys).drop("shard")
-
-
-def served_only(rows: DataFrame, stations: DataFrame, n_stations: int) -> DataFrame:
-    """Drop the rows of reaches without a station at the scan, if that needs no shuffle.
-
-    This only saves work. With too many stations to broadcast, the rows are returned as they are,
-    and the later join with the stations drops them once they are aggregated.
-    """
-    if n_stations > MAX_BROADCAST_STATIONS:
-        return rows
-    return rows.join(F.broadcast(stations.select("reach_id")), "reach_id", "left_semi")
+    # The shuffle is the point: with a broadcast join, all copies would stay in the task that made them.
+    return copies.join(dealt.hint("merge"), ["reach_id", "shard", *also_on]).drop("shard")
 
 
 def stations_per_reach(stations: DataFrame) -> DataFrame:

@@ -19,9 +19,7 @@ def coverage(observed: DataFrame, min_sample: int = MIN_SAMPLE) -> DataFrame:
     current = current_rows(observed, ["file_name", "flow_date"], "flow_cmd")
     ready = (f"bigint(count_if(month(flow_date) = {m}) >= {min_sample})" for m in range(1, 13))
     return (
-        current.selectExpr(
-            "file_name", f"if({all_present('flow_cmd')}, flow_date, NULL) AS flow_date"
-        )
+        current.withColumn("flow_date", *exprs(f"if({all_present('flow_cmd')}, flow_date, NULL)"))
         .selectExpr("*", f"datediff(flow_date, lag(flow_date) {_BY_DAY}) - 1 AS gap")
         .groupBy("file_name")
         .agg(

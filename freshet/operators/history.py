@@ -58,6 +58,6 @@ def station_observations(gauges: DataFrame, observed: DataFrame) -> DataFrame:
 
 def station_history(observations: DataFrame, simulation: DataFrame) -> DataFrame:
     """Each observed day with the ``sim_cms`` of the station's reach, where there is one."""
-    return observations.join(simulation, ["reach_id", "flow_date"], "left").select(
+    return observations.join(simulation.hint("merge"), ["reach_id", "flow_date"], "left").select(
         "station_id", "flow_date", "reach_id", "obs_cms", "sim_cms"
     )

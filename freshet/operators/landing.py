@@ -6,7 +6,7 @@ row from start to end, so none of this needs a shuffle.
 
 from pyspark.sql import DataFrame
 
-from freshet.functions import exprs, names, text
+from freshet.functions import arrays, exprs, names, text
 from freshet.functions.members import nans_to_null
 from freshet.operators.series import current_rows
 from freshet.schemas import RAW_STATISTICS, STATISTICS, STEP_KEY
@@ -29,13 +29,10 @@ _STATUS = f"""
 
 # The time of a good line; null for a bad one.
 _TIME_IF_GOOD = rf"""
-    if(octet_length(line) - octet_length(replace(line, ',', '')) = size(header) - 1
+    if({text.count_cells("line")} = size(header)
        AND line RLIKE r'^[^,]*+(?:,(?:{text.NUMBER}|(?i:nan))?+)*+\z',
        {text.utc_time("substring_index(line, ',', 1)")}, NULL)"""
 
-# Of two files for one timestep the later download wins, and then the higher id.
-NEWEST_FILE = "struct(loaded_at, file_id)"
-
 
 def check_files(responses: DataFrame) -> DataFrame:
     """Judge each response: its ``status``, ``header``, data ``lines`` and their ``times``.
@@ -76,17 +73,14 @@ def quarantined(checked: DataFrame) -> DataFrame:
 
 def _good_lines(checked: DataFrame, product: str, wanted: str) -> DataFrame:
     """The last good line for each time of a file, with the ``wanted`` columns as ``flows``."""
-    is_last = "array_position(reverse(times), times[i]) = size(times) - i"
-    cell = "get(cells, place)"
     return (
         checked.where(f"product = '{product}' AND status = 'accepted'")
         .selectExpr("*", f"{text.indexes_of('header', wanted)} AS places")
         .selectExpr(
             "* EXCEPT (lines, times)",
-            f"inline(filter(arrays_zip(times, lines), (line, i) -> {is_last})) AS (ts, line)",
+            f"inline({arrays.last_per_key('times', 'lines')}) AS (ts, line)",
         )
-        .selectExpr("*", f"{text.cells('''replace(lower(line), 'nan', '')''')} AS cells")
-        .selectExpr("*", f"transform(places, place -> double(nullif({cell}, ''))) AS flows")
+        .selectExpr("*", f"{text.numbers_at('line', 'places')} AS flows")
     )
 
 
@@ -103,34 +97,28 @@ def stat_rows(checked: DataFrame) -> DataFrame:
     ``complete`` looks at every cell but the high-resolution run's, also those of unknown columns.
     """
     wanted = text.string_array([_STAT_HEADERS[name] for name in RAW_STATISTICS])
-    filled = f"cell <> '' OR name = '{_STAT_HEADERS['high_res']}'"
+    filled = f"cell RLIKE '[0-9]' OR name = '{_STAT_HEADERS['high_res']}'"
     return _good_lines(checked, "stats", wanted).selectExpr(
         "file_id",
         "ts",
         "reach_id",
         "issue_date",
         *(f"flows[{index}] AS {name}" for index, name in enumerate(RAW_STATISTICS)),
-        f"array_min(zip_with(cells, header, (cell, name) -> {filled})) AS complete",
+        f"array_min(zip_with({text.cells('line')}, header, (cell, name) -> {filled})) AS complete",
         "loaded_at",
     )
 
 
-def as_raw_tables(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The landed timesteps in the place of the two raw tables.
-
-    ``loaded_at`` becomes the order of the files, and an incomplete line loses a statistic, so that
-    the ordinary rules choose and drop the right rows.
-    """
-    order, average = exprs(NEWEST_FILE, "if(complete, flow_avg, NULL)")
-    return (
-        ensemble_rows(checked).withColumn("loaded_at", order),
-        stat_rows(checked).withColumns({"loaded_at": order, "flow_avg": average}),
-    )
+def as_raw(rows: DataFrame) -> DataFrame:
+    """Parsed timesteps as a raw table: an incomplete line loses a statistic, so cleaning drops it."""
+    if "complete" not in rows.columns:
+        return rows
+    return rows.withColumn("flow_avg", *exprs("if(complete, flow_avg, NULL)")).drop("complete")
 
 
-def merge_steps(stored: DataFrame, update: DataFrame, newest: str = "loaded_at") -> DataFrame:
+def merge_steps(stored: DataFrame, update: DataFrame) -> DataFrame:
     """Upsert timesteps, recording the ``outcome``. Only a strictly later load replaces a row."""
-    offered = current_rows(update, STEP_KEY, "flows", "loaded_at", newest=newest)
+    offered = current_rows(update, STEP_KEY, "flows", "loaded_at")
     offered = offered.withColumnsRenamed({"flows": "new_flows", "loaded_at": "new_loaded_at"})
     taken = "outcome IN ('inserted', 'updated')"
     return (

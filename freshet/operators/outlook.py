@@ -208,12 +208,17 @@ def high_res_comparison(ensembles: DataFrame) -> DataFrame:
 
 
 def model_climate(
-    member_steps: DataFrame, pcts: tuple[int, ...] = (10, 25, 50, 75, 90, 99), accuracy: int = 1000
+    member_steps: DataFrame, pcts: tuple[int, ...] = (10, 25, 50, 75, 90, 99), accuracy: int = 400
 ) -> DataFrame:
     """Approximate quantiles of all member values ever forecast for a reach, per lead day."""
-    values = member_steps.selectExpr(
-        "reach_id", f"datediff({utc_day('ts')}, issue_date) AS lead_days", "explode(members) AS v"
+    keys = ["reach_id", "lead_days"]
+    # Shuffled as lists, before they are unpacked, so that each summary is built whole in one place
+    # instead of merged from scraps. A key holds one day's timesteps per issue date.
+    values = (
+        member_steps.selectExpr("*", f"datediff({utc_day('ts')}, issue_date) AS lead_days")
+        .hint("rebalance", *keys)
+        .sortWithinPartitions(*keys)
+        .selectExpr(*keys, "explode_outer(members) AS v")
     )
-    return approximate_quantiles(
-        values, ["reach_id", "lead_days"], clip_negative("v"), pcts, accuracy
-    ).toDF("reach_id", "lead_days", "pct", "n_values", "flow_cms")
+    quantiles = approximate_quantiles(values, keys, clip_negative("v"), pcts, accuracy)
+    return quantiles.toDF(*keys, "pct", "n_values", "flow_cms")

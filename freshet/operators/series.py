@@ -5,15 +5,19 @@ from pyspark.sql import DataFrame
 from freshet.functions import exprs
 
 
-def current_rows(
-    loads: DataFrame, keys: list[str], *columns: str, newest: str = "loaded_at"
-) -> DataFrame:
+def load_order(loads: DataFrame) -> str:
+    """What makes a row newer than another: its load time, and among landed files then their id."""
+    return "struct(loaded_at, file_id)" if "file_id" in loads.columns else "loaded_at"
+
+
+def current_rows(loads: DataFrame, keys: list[str], *columns: str) -> DataFrame:
     """Each key's ``columns`` from its newest load, even where they are missing.
 
-    Rows that tie on ``newest`` are taken to be copies. This is an aggregate, not a window, so a key
-    that was downloaded a million times leaves each scan task as a single row. Every later step may
-    therefore count on a series being no longer than its calendar.
+    Rows of equal age are taken to be copies. This is an aggregate, not a window, so a key that was
+    downloaded a million times leaves each scan task as a single row. Every later step may therefore
+    count on a series being no longer than its calendar.
     """
+    newest = load_order(loads)
     return loads.groupBy(*keys).agg(
         *exprs(*(f"max_by({column}, {newest}) AS {column}" for column in columns))
     )

@@ -15,7 +15,7 @@ from freshet.operators.components import connected_components
 from freshet.session import materialize
 
 # A cube with more distinct positions, or two cubes with more pairs of them, are cut further.
-DIRECT_COMPARISONS = 256
+DIRECT_COMPARISONS = 1024
 
 # A power of two, so that the smaller cubes nest exactly in floating point.
 _CUTS_PER_EDGE = 4
@@ -30,10 +30,10 @@ _POSITION = "struct(latitude, longitude)"
 def nearest(
     points: DataFrame, point_id: str, targets: DataFrame, target_id: str, max_km: float
 ) -> DataFrame:
-    """Each point's nearest target within ``max_km``, with ``distance_km``.
+    """Add to each point the id of its nearest target within ``max_km``, and ``distance_km``.
 
-    Distances that agree to a micrometre tie, and the lowest target id wins. Points that are invalid
-    or have no target near enough are left out.
+    Both are null for a point that is invalid or has no target near enough. Distances that agree to
+    a micrometre tie, and the lowest target id wins.
     """
     radius = geo.chord_km(max_km) + _SLACK_KM
     side = 2 * radius + _SLACK_KM
@@ -43,21 +43,19 @@ def nearest(
         .agg(*exprs(f"min({target_id}) AS {target_id}"))
         .selectExpr(target_id, f"{_POSITION} AS there", *geo.CARTESIAN)
     )
-    probes = (
-        points.where(geo.VALID_POSITION)
-        .selectExpr(point_id, f"{_POSITION} AS here", *geo.CARTESIAN)
-        .selectExpr("*", f"explode({geo.cells_around(side, radius)}) AS cell")
-    )
+    # A point without a position looks into an empty cube of its own, so such points do not pile up.
+    cells = f"if({geo.VALID_POSITION}, {geo.keys_around(side, radius)}, array(xxhash64({point_id})))"
+    probes = points.selectExpr("*", *geo.CARTESIAN).selectExpr("*", f"explode({cells}) AS cell")
 
     candidates = []
     while True:
-        spots = spots.withColumn("cell", *exprs(geo.cell(side)))
+        spots = spots.withColumn("cell", *exprs(geo.cell_key(side)))
         crowded = spots.groupBy("cell").count().where(f"count > {DIRECT_COMPARISONS}")
-        if side < _SMALLEST_EDGE_KM or crowded.isEmpty():
-            candidates.append(probes.join(spots.drop(*geo.AXES), "cell"))
+        done = side < _SMALLEST_EDGE_KM or crowded.isEmpty()
+        sparse = spots if done else spots.join(crowded, "cell", "left_anti")
+        candidates.append(_within(probes, sparse, target_id, radius))
+        if done:
             break
-        sparse = spots.join(crowded, "cell", "left_anti")
-        candidates.append(probes.join(sparse.drop(*geo.AXES), "cell"))
         spots = materialize(spots.join(crowded, "cell", "left_semi").hint("rebalance"))
         side /= _CUTS_PER_EDGE
         probes = materialize(_descend(probes, point_id, spots, side, radius))
@@ -65,25 +63,32 @@ def nearest(
     closeness = f"struct(rint(distance_km * 1e9), {target_id}, distance_km)"
     return (
         reduce(DataFrame.unionByName, candidates)
-        .selectExpr(point_id, target_id, f"{geo.distance_km('here', 'there')} AS distance_km")
-        .where(f"distance_km <= {max_km!r}D")
-        .groupBy(point_id)
-        .agg(*exprs(f"min({closeness}) AS best"))
-        .selectExpr(point_id, f"best.{target_id}", "best.distance_km")
+        .selectExpr("*", f"{geo.distance_km(_POSITION, 'there')} AS distance_km")
+        .groupBy(*points.columns)
+        .agg(*exprs(f"min({closeness}) FILTER (WHERE distance_km <= {max_km!r}D) AS best"))
+        .selectExpr(*points.columns, f"best.{target_id}", "best.distance_km")
     )
 
 
+def _within(probes: DataFrame, spots: DataFrame, target_id: str, radius: float) -> DataFrame:
+    """Each probe with the targets of its cube that lie within the radius, or with nulls."""
+    targets = spots.selectExpr(target_id, "there", "cell AS its_cell", "struct(x, y, z) AS its")
+    squared = " + ".join(f"({axis} - its.{axis}) * ({axis} - its.{axis})" for axis in geo.AXES)
+    return probes.join(targets, *exprs(f"cell = its_cell AND {squared} <= {radius**2!r}D"), "left")
+
+
 def _descend(
     probes: DataFrame, point_id: str, spots: DataFrame, side: float, radius: float
 ) -> DataFrame:
     """Move each probe into those smaller cubes of its cube that may hold its nearest target."""
-    boxes = spots.groupBy("cell", *exprs(f"{geo.cell(side)} AS part")).agg(*exprs(*geo.BOUNDS))
+    boxes = spots.groupBy("cell", *exprs(f"{geo.cell_key(side)} AS part")).agg(*exprs(*geo.BOUNDS))
     assured = f"min({geo.FARTHEST_IN_BOX}) OVER (PARTITION BY {point_id}) + {_SLACK_KM!r}D"
     return (
         probes.join(boxes, "cell")
-        .selectExpr("*", f"{assured} AS assured")
-        .where(f"{geo.NEAREST_IN_BOX} <= least(assured, {radius!r}D)")
-        .selectExpr(point_id, "here", *geo.AXES, "part AS cell")
+        .where(f"{geo.NEAREST_IN_BOX} <= {radius!r}D")
+        .selectExpr("* EXCEPT (cell)", "part AS cell", f"{assured} AS assured")
+        .where(f"{geo.NEAREST_IN_BOX} <= assured")
+        .select(*probes.columns)
     )
 
 
@@ -135,8 +140,8 @@ def _linked_cubes(spots: DataFrame, side: float, link_km: float) -> DataFrame:
     # A cube and the margin of one link on both sides fit into a block of five edges.
     block = 5 * side
     boxes = _boxes(spots, side)
-    around = geo.cells_around(block, radius, "box.min_", "box.max_")
-    own_block = geo.cell(block, tuple(f"box.min_{axis}" for axis in geo.AXES))
+    around = geo.keys_around(block, radius, "box.min_", "box.max_")
+    own_block = geo.cell_key(block, tuple(f"box.min_{axis}" for axis in geo.AXES))
     pairs = (
         boxes.selectExpr("box AS a", f"explode({around}) AS block")
         .join(boxes.selectExpr("box AS b", f"{own_block} AS block"), "block")

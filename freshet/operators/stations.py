@@ -1,6 +1,7 @@
 """Where stations are, and which river reach each one takes its forecast from."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freshet.functions import exprs, geo
 from freshet.functions.units import nan_to_null
@@ -12,20 +13,25 @@ MAX_SNAP_KM = 10.0
 MAX_DONOR_KM = 50.0
 SITE_LINK_KM = 0.5
 
+# The catalogue has a row per measured series. A station is where its first one says.
+_FIRST_SERIES = [
+    "min(src_order) AS src_order",
+    f"{nan_to_null('min_by(latitude, src_order)')} AS latitude",
+    f"{nan_to_null('min_by(longitude, src_order)')} AS longitude",
+    "count(src_order) AS n_series",
+]
+
+
+def _series(catalogue: DataFrame, category: str) -> DataFrame:
+    rows = catalogue.where(F.col("category") == category).where("station_id IS NOT NULL")
+    return rows.selectExpr("station_id", "src_order", "latitude", "longitude")
+
 
 def station_positions(
     catalogue: DataFrame, requested: DataFrame | None = None, category: str = SURFACE_WATER
 ) -> DataFrame:
     """One position per station of a category: that of its first catalogue row, valid or not."""
-    series = catalogue.where(catalogue["category"] == category).where("station_id IS NOT NULL")
-    positions = series.groupBy("station_id").agg(
-        *exprs(
-            "min(src_order) AS src_order",
-            f"{nan_to_null('min_by(latitude, src_order)')} AS latitude",
-            f"{nan_to_null('min_by(longitude, src_order)')} AS longitude",
-            "count(*) AS n_series",
-        )
-    )
+    positions = _series(catalogue, category).groupBy("station_id").agg(*exprs(*_FIRST_SERIES))
     if requested is None:
         return positions
     return positions.join(requested.select("station_id").distinct(), "station_id")
@@ -35,8 +41,7 @@ def snap_to_reaches(
     positions: DataFrame, reaches: DataFrame, max_km: float = MAX_SNAP_KM
 ) -> DataFrame:
     """Add each position's nearest ``reach_id`` and ``distance_km``; null if none is near enough."""
-    snapped = spatial.nearest(positions, "station_id", reaches, "reach_id", max_km)
-    return positions.join(snapped, "station_id", "left")
+    return spatial.nearest(positions, "station_id", reaches, "reach_id", max_km)
 
 
 def place_stations(
@@ -48,21 +53,31 @@ def place_stations(
 ) -> DataFrame:
     """One row per requested station: a ``reach_id`` and its ``source``, or else a ``reason``.
 
-    The registry wins. Only the stations that it lacks are looked up in the catalogue and snapped to
-    the river network.
+    What the three station tables know of an id meets in one aggregation. The registry wins, so only
+    the stations that it lacks keep a position to snap to the river network.
     """
-    listed = requested.select("station_id").distinct().join(registry, "station_id", "left")
-    positions = station_positions(catalogue, listed.where("reach_id IS NULL"))
-    located = snap_to_reaches(positions, reaches, max_km).selectExpr(
-        "station_id", "reach_id AS nearest_id", "true AS in_catalogue"
+    known = (
+        requested.selectExpr("station_id", "true AS requested")
+        .unionByName(registry, allowMissingColumns=True)
+        .unionByName(_series(catalogue, SURFACE_WATER), allowMissingColumns=True)
+        .groupBy("station_id")
+        .agg(*exprs("any(requested) AS requested", "min(reach_id) AS listed_id", *_FIRST_SERIES))
+        .where("requested")
+        .selectExpr(
+            "station_id",
+            "listed_id",
+            "n_series",
+            "if(listed_id IS NULL, latitude, NULL) AS latitude",
+            "longitude",
+        )
     )
-    return listed.join(located, "station_id", "left").selectExpr(
+    return snap_to_reaches(known, reaches, max_km).selectExpr(
         "station_id",
-        "coalesce(reach_id, nearest_id) AS reach_id",
-        """CASE WHEN reach_id IS NOT NULL THEN 'registry'
-                WHEN nearest_id IS NOT NULL THEN 'coordinates' END AS source""",
-        """CASE WHEN coalesce(reach_id, nearest_id) IS NOT NULL THEN NULL
-                WHEN in_catalogue THEN 'no_reach' ELSE 'no_location' END AS reason""",
+        "coalesce(listed_id, reach_id) AS reach_id",
+        """CASE WHEN listed_id IS NOT NULL THEN 'registry'
+                WHEN reach_id IS NOT NULL THEN 'coordinates' END AS source""",
+        """CASE WHEN coalesce(listed_id, reach_id) IS NOT NULL THEN NULL
+                WHEN n_series > 0 THEN 'no_reach' ELSE 'no_location' END AS reason""",
     )
 
 
@@ -86,8 +101,7 @@ def audit_registry(
             "station_id",
             "reach_id",
             "nearest_reach_id",
-            f"""if(station IS NULL OR reach IS NULL, NULL, {geo.distance_km("station", "reach")})
-                AS distance_km""",
+            f"{geo.distance_km('station', 'reach')} AS distance_km",
             """CASE WHEN reach IS NULL THEN 'unknown_reach'
                     WHEN station IS NULL THEN 'no_location'
                     WHEN nearest_reach_id = reach_id THEN 'agrees' ELSE 'differs' END AS status""",
@@ -110,7 +124,7 @@ def nearest_donors(
         {"station_id": "donor_id", "reach_id": "donor_reach_id"}
     )
     matches = spatial.nearest(takers, "station_id", donors, "donor_id", max_km)
-    return takers.join(matches.join(donors, "donor_id"), "station_id", "left").selectExpr(
+    return matches.join(donors, "donor_id", "left").selectExpr(
         "station_id",
         "donor_id",
         "distance_km",

@@ -256,7 +256,8 @@ def cross_validate_curves(
         .selectExpr(
             "* EXCEPT (obs, sim)",
             "array(tested.sim_cms) AS mapped",
-            *(f"if({fitted}, {bias.quantiles(name)}, NULL) AS {name}" for name in ("obs", "sim")),
+            f"if({fitted}, {arrays.quantiles('obs', bias.SEGMENTS)}, NULL) AS obs",
+            f"if({fitted}, {arrays.quantiles('sim', bias.SEGMENTS)}, NULL) AS sim",
         )
     )
 

@@ -17,25 +17,13 @@ from freshet.plans.boundaries import Boundaries
 from freshet.plans.delivery import Delivery, deliver
 from freshet.plans.inputs import Inputs
 from freshet.session import materialize
+from freshet.sources.landing import raw_table
 from freshet.sources.store import StoredTable
 
 _QUARANTINE = (
     "file_id BIGINT, reach_id BIGINT, issue_date DATE, product STRING, status STRING, text STRING"
 )
-_FILE_STEP = "file_id BIGINT, ts TIMESTAMP_NTZ, reach_id BIGINT, issue_date DATE"
-
-# Each product's parser and the schema of its raw table.
-_PRODUCTS = {
-    "ensembles": (
-        landing.ensemble_rows,
-        f"{_FILE_STEP}, flows ARRAY<DOUBLE>, loaded_at TIMESTAMP_NTZ",
-    ),
-    "stats": (
-        landing.stat_rows,
-        f"{_FILE_STEP}, {schemas.doubles(schemas.RAW_STATISTICS)}, complete BOOLEAN, "
-        "loaded_at TIMESTAMP_NTZ",
-    ),
-}
+_PARSERS = {"ensembles": landing.ensemble_rows, "stats": landing.stat_rows}
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -60,15 +48,14 @@ def validate(responses: DataFrame, folder: str) -> DataFrame:
 
 def ingest(responses: DataFrame, folder: str, product: str) -> DataFrame:
     """Add one product's new files to its raw table in ``folder``, and return that table."""
-    parse, schema = _PRODUCTS[product]
     checked, dates = _screen(responses.where(responses["product"] == product), folder)
-    table = StoredTable(responses.sparkSession, f"{folder}/{product}", schema, "issue_date")
-    table.append(parse(checked.join(table.read(dates), "file_id", "left_anti")))
+    table = raw_table(responses.sparkSession, folder, product)
+    table.append(_PARSERS[product](checked.join(table.read(dates), "file_id", "left_anti")))
     return table.read()
 
 
 def upsert_ensembles(
-    update: DataFrame, folder: str, dates: list[dt.date] | None = None, newest: str = "loaded_at"
+    update: DataFrame, folder: str, dates: list[dt.date] | None = None
 ) -> DataFrame:
     """Upsert timesteps into the table of current ensembles, and return it with their ``outcome``.
 
@@ -78,7 +65,7 @@ def upsert_ensembles(
     table = StoredTable(update.sparkSession, f"{folder}/current_ensembles", schema, "issue_date")
     if dates is None:
         dates = calendar_values(update, "issue_date")
-    table.replace(landing.merge_steps(table.read(dates), update, newest), dates)
+    table.replace(landing.merge_steps(table.read(dates), update), dates)
     return table.read().selectExpr(
         "* EXCEPT (outcome)", f"if({is_one_of('issue_date', dates)}, outcome, 'untouched') AS outcome"
     )
@@ -87,7 +74,7 @@ def upsert_ensembles(
 def merge_landed(responses: DataFrame, folder: str) -> DataFrame:
     """Upsert the landed ensemble files into the table of current ensembles."""
     checked, dates = _screen(responses.where("product = 'ensembles'"), folder)
-    return upsert_ensembles(landing.ensemble_rows(checked), folder, dates, landing.NEWEST_FILE)
+    return upsert_ensembles(landing.ensemble_rows(checked), folder, dates)
 
 
 def deliver_landed(
@@ -95,6 +82,6 @@ def deliver_landed(
 ) -> Delivery:
     """Go from landed responses straight to boundary files, storing no raw table in between."""
     checked, dates = _screen(responses, output_dir)
-    ensembles, stats = landing.as_raw_tables(checked)
-    boundaries = Boundaries(inputs.replacing(ensembles=ensembles, stats=stats), dates)
+    raw = {product: landing.as_raw(parse(checked)) for product, parse in _PARSERS.items()}
+    boundaries = Boundaries(inputs.replacing(**raw), dates)
     return deliver(boundaries, output_dir, monthly=False, tag=tag)

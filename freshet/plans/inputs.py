@@ -4,12 +4,13 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshet import schemas
-from freshet.operators import bias, daily, history, stations
-from freshet.operators.fan_out import served_only
+from freshet.operators import bias, daily, history, landing, stations
 from freshet.operators.series import calendar_values
 from freshet.session import empty_frame, materialize
+from freshet.sources.landing import PRODUCTS, raw_table
 from freshet.sources.locations import Location
 from freshet.sources.stations import read_registry
 
@@ -28,12 +29,16 @@ TABLES = {
 }
 _STATION_TABLES = ("requested", "registry", "catalogue", "reaches")
 
+# Up to this many stations, tables of one short row per station are broadcast.
+MAX_BROADCAST_STATIONS = 500_000
+
 
 class Inputs:
     """Tables from a folder of ``{name}.parquet``, any of which a keyword argument may supply.
 
-    Nothing is read until it is needed. The station tables are optional: a run without them serves
-    all stations of the built-in registry and looks none up by its coordinates.
+    Nothing is read until it is needed. The forecasts may also be the raw tables that ingestion keeps
+    in the folder. The station tables are optional: a run without them serves all stations of the
+    built-in registry and looks none up by its coordinates.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
@@ -59,6 +64,8 @@ class Inputs:
         name, schema = TABLES[table]
         if self._folder and self._folder.exists(f"{name}.parquet"):
             return self.spark.read.schema(schema).parquet(f"{self._folder.uri}/{name}.parquet")
+        if table in PRODUCTS and self._folder and self._folder.exists(table):
+            return landing.as_raw(raw_table(self.spark, self._folder.uri, table).read())
         if table == "registry":
             return read_registry(self.spark)
         if table == "requested":
@@ -68,14 +75,21 @@ class Inputs:
         raise FileNotFoundError(f"this job needs the table {name}")
 
     def served(self, table: str) -> DataFrame:
-        """A table keyed by reach, thinned at the scan to the reaches that serve a station."""
-        return served_only(self[table], self.stations, self._n_stations)
+        """A table keyed by reach, thinned at the scan to the reaches that serve a station.
+
+        This only saves work. With too many stations to broadcast the table is returned whole, and
+        the later join with the stations drops the other reaches once they are aggregated.
+        """
+        if not self._few_stations:
+            return self[table]
+        reach_ids = F.broadcast(self.stations.select("reach_id"))
+        return self[table].join(reach_ids, "reach_id", "left_semi")
 
     @cached_property
-    def _n_stations(self) -> int:
+    def _few_stations(self) -> bool:
         if self._same_stations_as:
-            return self._same_stations_as._n_stations
-        return self.stations.count()
+            return self._same_stations_as._few_stations
+        return self.stations.count() <= MAX_BROADCAST_STATIONS
 
     @cached_property
     def placed(self) -> DataFrame:
@@ -113,7 +127,8 @@ class Inputs:
     @cached_property
     def observations(self) -> DataFrame:
         """The usable observed days of each station."""
-        return history.station_observations(self.gauges, self["observed"])
+        gauges = self.gauges.hint("broadcast" if self._few_stations else "merge")
+        return history.station_observations(gauges, self["observed"])
 
     @cached_property
     def simulation(self) -> DataFrame:

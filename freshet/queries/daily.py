@@ -25,8 +25,8 @@ def kept_stats_sql(steps: str = CURRENT_STATS_SQL) -> str:
     """The timesteps that have all five statistics."""
     return f"""
     SELECT *, ts::DATE AS flow_date FROM ({steps})
-    WHERE NOT (isnan(flow_max) OR isnan(flow_p75) OR isnan(flow_avg)
-               OR isnan(flow_p25) OR isnan(flow_min))"""
+    WHERE NOT isnan(flow_max) AND NOT isnan(flow_p75) AND NOT isnan(flow_avg)
+      AND NOT isnan(flow_p25) AND NOT isnan(flow_min)"""
 
 
 def daily_members_sql(steps: str = CURRENT_ENSEMBLES_SQL, owner: str = "reach_id") -> str:

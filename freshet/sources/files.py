@@ -31,8 +31,9 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     A file is written under a temporary name and then renamed, replacing any earlier one. No reader
     sees half a file, and a task that is run again just writes the same files again.
     """
-    write = partial(_write, Location(files.sparkSession, root).uri)
-    return materialize(files.mapInArrow(write, files.drop("body").schema))
+    location = Location(files.sparkSession, root)
+    location.create()
+    return materialize(files.mapInArrow(partial(_write, location.uri), files.drop("body").schema))
 
 
 def load_bodies(listing: DataFrame, root: str) -> DataFrame:
@@ -42,12 +43,7 @@ def load_bodies(listing: DataFrame, root: str) -> DataFrame:
 
 
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``, outside hidden folders. A missing root holds none.
-
-    Spark's file source passes over empty files and names that start with a dot or an underscore.
-    An empty download must be reported and a station id may start with anything, so those few files
-    are found and read separately.
-    """
+    """Every file below ``root``, outside hidden folders. A missing root holds none."""
     location = Location(spark, root)
     if not location.exists():
         return empty_frame(spark, schemas.FILES)
@@ -61,10 +57,15 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
         )
         .where("file_path NOT RLIKE '(^|/)[._]'")
     )
-    return visible.unionByName(_overlooked_files(spark, location.uri))
+    return visible.unionByName(overlooked_files(spark, root).drop("file_time"))
+
 
+def overlooked_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that Spark's sources pass over: empty ones, and names starting with ``.`` or ``_``.
 
-def _overlooked_files(spark: SparkSession, uri: str) -> DataFrame:
+    They are few, but an empty download must be reported and a station id may start with anything.
+    """
+    uri = Location(spark, root).uri
     filesystem, base = _connect(uri)
     subfolders = [
         entry.base_name
@@ -72,7 +73,10 @@ def _overlooked_files(spark: SparkSession, uri: str) -> DataFrame:
         if not entry.is_file and not entry.base_name.startswith(_HIDDEN_PREFIXES)
     ]
     folders = spark.createDataFrame(pa.table({"folder": ["", *subfolders]}))
-    return folders.mapInArrow(lambda batches: _load(uri, _overlooked(uri, batches)), schemas.FILES)
+    return folders.mapInArrow(
+        lambda batches: _load(uri, _overlooked(uri, batches)),
+        "file_path STRING, file_time TIMESTAMP, body STRING",
+    )
 
 
 def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -130,6 +134,7 @@ def _overlooked(uri: str, batches: Batches) -> Batches:
     for batch in batches:
         for folder in batch["folder"].to_pylist():
             selector = arrow_fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=bool(folder))
-            found = filter(wanted, filesystem.get_file_info(selector))
-            paths = [entry.path[len(base) + 1 :] for entry in found]
-            yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
+            found = list(filter(wanted, filesystem.get_file_info(selector)))
+            paths = pa.array([entry.path[len(base) + 1 :] for entry in found], pa.string())
+            times = pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC"))
+            yield pa.record_batch({"file_path": paths, "file_time": times})

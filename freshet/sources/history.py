@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshet.functions import text
 from freshet.functions.dates import instant_to_utc
 from freshet.functions.names import HISTORY_SUFFIX
+from freshet.sources.files import overlooked_files
 
 FILE_SCHEMA = "flow_date DATE, flow_cmd DOUBLE, loaded_at TIMESTAMP_NTZ"
 
@@ -16,16 +18,28 @@ def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     # Spark reports names percent-encoded but leaves "+" alone, which url_decode takes for a space.
     file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    file_time = instant_to_utc("_metadata.file_modification_time")
-    return (
+    visible = (
         spark.read.schema(FILE_SCHEMA)
         .options(header=True, recursiveFileLookup=True, pathGlobFilter=f"*{HISTORY_SUFFIX}")
         .csv(folder)
+        .selectExpr("*", f"{file_name} AS file_name", "_metadata.file_modification_time AS file_time")
+    )
+    hidden = (
+        overlooked_files(spark, folder)
+        .where(f"endswith(file_path, '{HISTORY_SUFFIX}')")
+        .selectExpr(
+            f"inline(transform({text.lines('body')}, line -> from_csv(line, '{FILE_SCHEMA}')))",
+            "substring_index(file_path, '/', -1) AS file_name",
+            "file_time",
+        )
+    )
+    return (
+        visible.unionByName(hidden)
         .where("flow_date IS NOT NULL")
         .selectExpr(
-            f"{file_name} AS file_name",
+            "file_name",
             "flow_date",
             "flow_cmd",
-            f"coalesce(loaded_at, {file_time}) AS loaded_at",
+            f"coalesce(loaded_at, {instant_to_utc('file_time')}) AS loaded_at",
         )
     )

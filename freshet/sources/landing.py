@@ -10,7 +10,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshet import schemas
 from freshet.sources.files import scan_files
+from freshet.sources.store import StoredTable
 
 PRODUCTS = ("ensembles", "stats")
 
@@ -22,6 +24,18 @@ RESPONSE_PATH = (
 
 _PATTERN = r"r'^([\d-]+)/(-?\d+)_([\d-]+T\d\d)(\d\d)([\d.]+)_(-?\d+)\.csv\z'"
 
+_FILE_STEP = "file_id BIGINT, ts TIMESTAMP_NTZ, reach_id BIGINT, issue_date DATE"
+_VALUES = {
+    "ensembles": "flows ARRAY<DOUBLE>",
+    "stats": f"{schemas.doubles(schemas.RAW_STATISTICS)}, complete BOOLEAN",
+}
+
+
+def raw_table(spark: SparkSession, folder: str, product: str) -> StoredTable:
+    """The table in which a product's ingested timesteps are kept, one row per file and time."""
+    schema = f"{_FILE_STEP}, {_VALUES[product]}, loaded_at TIMESTAMP_NTZ"
+    return StoredTable(spark, f"{folder}/{product}", schema, "issue_date")
+
 
 def read_landing_folder(
     spark: SparkSession, folder: str, products: tuple[str, ...] = PRODUCTS

@@ -18,6 +18,10 @@ class Location:
     def _child(self, name: str):
         return self._path(f"{self.uri}/{name}")
 
+    def create(self) -> None:
+        """Make sure that the folder exists."""
+        self._fs.mkdirs(self._child(""))
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or an entry below it, exists."""
         return self._fs.exists(self._child(name))
