@@ -1,31 +1,34 @@
 """Linear and logistic models that Spark fits over the rows of all stations together."""
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.functions.units import is_finite
+from freshet.sources.locations import Location
 
 
 @dataclass(frozen=True)
 class PooledModel:
     """A model given by SQL ``features``, each with the weight to assume before seeing any data.
 
-    The prior enters training as one weighted row per feature. Real rows soon outweigh it, and a new
-    network with few or no verified forecasts still gets a sensible model instead of an error.
+    The prior enters training as weighted rows, worth ``prior_rows`` examples per feature. Real rows
+    outweigh it in time, and a new network without verified forecasts still gets a sensible model.
     """
 
+    name: str
     features: dict[str, float]
+    prior_rows: float
     logistic: bool = False
-    prior_rows: float = 5.0
 
-    def train(self, rows: DataFrame, label: str, path: str, weight: str = "1") -> None:
-        """Fit the model to ``label`` and save it in the new folder ``path``."""
+    def train(self, rows: DataFrame, label: str, weight: str, folder: Location) -> None:
+        """Fit the model to ``label`` and store its weights in ``folder``."""
         examples = (
             rows.selectExpr(
                 f"CAST(array({', '.join(self.features)}) AS ARRAY<DOUBLE>) AS features",
@@ -36,25 +39,35 @@ class PooledModel:
             .unionByName(self._prior(rows.sparkSession))
             .withColumn("features", array_to_vector("features"))
         )
-        estimator = LogisticRegression(tol=1e-8) if self.logistic else LinearRegression(solver="normal")
-        estimator.setFitIntercept(False).setWeightCol("weight").fit(examples).save(path)
-
-    def prediction(self, spark: SparkSession, path: str) -> str:
-        """The saved model as a SQL expression, which keeps scoring inside generated code."""
-        model = (LogisticRegressionModel if self.logistic else LinearRegressionModel).read()
-        weights = model.session(spark).load(path).coefficients.toArray().tolist()
-        score = " + ".join(f"{w!r}D * ({feature})" for w, feature in zip(weights, self.features))
+        estimator = LogisticRegression() if self.logistic else LinearRegression(solver="normal")
+        model = estimator.setFitIntercept(False).setWeightCol("weight").fit(examples)
+        # The last digits depend on the order in which tasks finish. Without them, training repeats.
+        weights = model.coefficients.toArray().round(6).tolist()
+        folder.create_text(self._file, json.dumps(dict(zip(self.features, weights)), indent=2))
+
+    def is_trained(self, folder: Location) -> bool:
+        """Whether ``folder`` holds this model."""
+        return folder.exists(self._file)
+
+    def prediction(self, folder: Location) -> str:
+        """The stored model as a SQL expression, which keeps scoring inside generated code."""
+        weights = json.loads(folder.read_text(self._file))
+        score = " + ".join(f"{float(weights[term])!r}D * ({term})" for term in self.features)
         return f"(1 / (1 + exp(-({score}))))" if self.logistic else f"({score})"
 
+    @property
+    def _file(self) -> str:
+        return f"{self.name}.json"
+
     def _prior(self, spark: SparkSession) -> DataFrame:
-        """Rows at plus and minus each unit vector, labelled as the prior weights would label them."""
+        """Rows at plus and minus each unit vector, labelled as the prior weights would do."""
         units = np.eye(len(self.features))
         points = np.vstack([units, -units])
-        labels = points @ np.array(list(self.features.values()), dtype=float)
-        weights = np.ones(len(points))
+        labels = points @ np.array(list(self.features.values()))
+        weights = np.full(len(points), self.prior_rows / 2)
         if self.logistic:
             chance = 1 / (1 + np.exp(-labels))
-            labels = np.repeat([1.0, 0.0], len(points))
-            points, weights = np.vstack([points, points]), np.concatenate([chance, 1 - chance])
-        columns = {"features": list(points), "label": labels, "weight": weights * self.prior_rows / 2}
-        return spark.createDataFrame(pa.table(columns)).coalesce(1)
+            weights = np.concatenate([weights * chance, weights * (1 - chance)])
+            points, labels = np.vstack([points, points]), np.repeat([1.0, 0.0], len(points))
+        prior = pa.table({"features": list(points), "label": labels, "weight": weights})
+        return spark.createDataFrame(prior).coalesce(1)

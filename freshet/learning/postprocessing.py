@@ -1,4 +1,4 @@
-"""From a raw forecast to what the gauge will read: a best guess, an interval, a chance of high flow.
+"""From a raw forecast to what the gauge will read: a best guess, an interval, a chance.
 
 Two things stand between them. A gauge differs from the model of its reach, which each station
 learns from its own long history. And a forecast differs from the model's later account of the same
@@ -9,6 +9,7 @@ day, more so at long leads, which all stations learn together from their past fo
 """
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,37 +19,49 @@ from freshet.functions.units import to_cms
 from freshet.learning import relation
 from freshet.learning.pooled import PooledModel
 from freshet.learning.relation import log_flow, plain_flow
-from freshet.operators.fan_out import fan_out
+from freshet.operators.bias import CAL_MONTH
+from freshet.operators.fan_out import fan_out, stations_per_reach
 from freshet.operators.high_flow import HIGH_FLOW_PCT
+from freshet.operators.series import sorted_samples
 from freshet.schemas import DAY_KEY, FORECAST_KEY, STATION_DAY_KEY
 from freshet.session import materialize
 from freshet.sources.locations import Location
 
 MIN_HISTORY_DAYS = 30
-_RECENT_DAYS = 60
 _UNKNOWN_NOISE = 0.3
 _LEAST_SCALE = 0.02
 
-_STATIONS = f"{relation.RELATIONS}, reach_id BIGINT, level_cms DOUBLE, usual DOUBLE"
+# Errors of neighbouring days and issues move together, so a few weeks of cases say less than their
+# number suggests. The priors weigh as much as a month of independent days.
+_PRIOR_ROWS = 30.0
 
-# How far the gauge will lie from what the station's relation expects. The forecast is drawn towards
-# the station's usual flow as the lead grows, and where the relation rests on few days.
+_STATIONS = (
+    f"{relation.RELATIONS}, reach_id BIGINT, n_stations BIGINT, level_cms DOUBLE, usual DOUBLE, "
+    "normals MAP<INT, DOUBLE>"
+)
+
+# How far the gauge will lie from what the station's relation expects. A forecast is drawn towards
+# the season's normal as the lead grows, and towards the gauge's usual flow if the relation is weak.
 _SHIFT = PooledModel(
+    "shift",
     {
         "wet": 0.0,
         "spread": 0.0,
         "skew": 0.0,
-        "usual - expected": 0.0,
-        "(usual - expected) * lead": 0.0,
+        "anomaly": 0.0,
+        "anomaly * lead": 0.0,
         "(usual - expected) * doubt": 0.5,
-    }
+    },
+    _PRIOR_ROWS,
 )
 
 # The mean absolute error that is left.
-_SCALE = PooledModel({"1": 0.02, "noise * wet": 1.0, "spread": 0.5, "lead * wet": 0.1})
+_SCALE = PooledModel(
+    "scale", {"1": 0.02, "noise * wet": 1.0, "spread": 0.5, "lead * wet": 0.1}, _PRIOR_ROWS
+)
 
 # The odds of high flow, from the best guess's margin over the level in units of that error.
-_HIGH = PooledModel({"1": 0.0, "asinh(margin)": 1.8}, logistic=True)
+_HIGH = PooledModel("high_flow", {"1": 0.0, "asinh(margin)": 1.8}, _PRIOR_ROWS, logistic=True)
 
 
 def summarise_members(member_days: DataFrame) -> DataFrame:
@@ -61,10 +74,13 @@ def summarise_members(member_days: DataFrame) -> DataFrame:
 
 
 class GaugeForecaster:
-    """The models stored in one folder. Training needs a new folder; predicting only reads it."""
+    """The models stored in one folder. Training needs a new folder; predicting only reads it.
+
+    The stations of a reach share their forecast's errors, so together they weigh as one in training.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self._spark, self._folder = spark, Location(spark, folder)
 
     def train(
         self, forecasts: DataFrame, observations: DataFrame, simulation: DataFrame, cut: dt.date
@@ -75,33 +91,36 @@ class GaugeForecaster:
         """
         before = f"flow_date < {date_literal(cut)}"
         known = observations.where(before)
-        modelled = relation.with_modelled_flow(simulation.where(before), "sim_cms", "reach_id")
-        _station_climates(known).join(
-            relation.fit_relations(known, modelled), "station_id", "left"
-        ).write.parquet(f"{self.folder}/stations")
+        stations = _describe_stations(known, simulation.where(before))
+        stations.write.parquet(f"{self._folder.uri}/stations")
 
         past = self._features(forecasts.where(f"issue_date < {date_literal(cut)}"))
         readings = known.selectExpr("station_id", "flow_date", "obs_cms")
         cases = materialize(past.join(readings, ["station_id", "flow_date"]))
-        error = f"{log_flow('obs_cms')} - expected"
-        _SHIFT.train(cases, error, f"{self.folder}/shift", weight=f"1 / greatest(abs({error}), 0.3)")
+        miss = f"{log_flow('obs_cms')} - expected"
+        # Large misses weigh less, which pulls the fit towards the median and past gauge spikes.
+        _SHIFT.train(cases, miss, f"share / greatest(abs({miss}), 0.3)", self._folder)
         return self._with_centre(cases).selectExpr("*", f"{log_flow('obs_cms')} - centre AS error")
 
     def train_intervals(self, cases: DataFrame, coverage: float = 0.8) -> None:
         """Learn the expected size of the error, and the multiples of it that give the coverage."""
-        scaled = self._train_scale(cases)
         tail = (1 - coverage) / 2
-        # Counted in at most 20,001 steps, the percentiles are exact and repeatable at any size.
-        steps = scaled.groupBy(*exprs("round(least(greatest(error / scale, -100), 100), 2) AS z"))
-        steps.count().selectExpr(
-            f"least(coalesce(percentile(z, {tail!r}D, count), -2D), 0D) AS low",
-            f"greatest(coalesce(percentile(z, {1 - tail!r}D, count), 2D), 0D) AS high",
-        ).write.parquet(f"{self.folder}/multiples")
+        # Counted in at most 20,001 steps, the percentiles are repeatable and small at any size.
+        multiples = (
+            self._train_scale(cases)
+            .groupBy(*exprs("round(least(greatest(error / scale, -100), 100), 2) AS z"))
+            .agg(*exprs("sum(ceil(1e6 * share)) AS n"))
+            .selectExpr(
+                f"least(coalesce(percentile(z, {tail!r}D, n), -2D), 0D) AS low",
+                f"greatest(coalesce(percentile(z, {1 - tail!r}D, n), 2D), 0D) AS high",
+            )
+        )
+        self._folder.create_text("multiples.json", json.dumps(multiples.first().asDict()))
 
     def train_high_flow(self, cases: DataFrame) -> None:
         """Learn the chance that a gauge reads above its station's high-flow level."""
         margins = _with_margin(self._train_scale(cases))
-        _HIGH.train(margins, "obs_cms > level_cms", f"{self.folder}/high")
+        _HIGH.train(margins, "obs_cms > level_cms", "share", self._folder)
 
     def predict(self, forecasts: DataFrame) -> DataFrame:
         """``raw_cms`` and ``predicted_cms`` for each trained station and forecast day."""
@@ -111,26 +130,21 @@ class GaugeForecaster:
 
     def predict_intervals(self, forecasts: DataFrame) -> DataFrame:
         """``low_cms`` and ``high_cms`` for each trained station and forecast day."""
-        reader = self.spark.read.schema("low DOUBLE, high DOUBLE")
-        multiples = reader.parquet(f"{self.folder}/multiples").first().asDict()
+        multiples = json.loads(self._folder.read_text("multiples.json"))
+        low, high = (f"centre + {float(multiples[end])!r}D * scale" for end in ("low", "high"))
         return self._with_scale(self._with_centre(self._features(forecasts))).selectExpr(
-            *STATION_DAY_KEY,
-            *(
-                f"{plain_flow(f'centre + {multiple!r}D * scale')} AS {end}_cms"
-                for end, multiple in multiples.items()
-            ),
+            *STATION_DAY_KEY, f"{plain_flow(low)} AS low_cms", f"{plain_flow(high)} AS high_cms"
         )
 
     def predict_high_flow(self, forecasts: DataFrame) -> DataFrame:
         """``level_cms`` and the ``probability`` of a reading above it."""
         scaled = self._with_scale(self._with_centre(self._features(forecasts)))
-        chance = _HIGH.prediction(self.spark, f"{self.folder}/high")
         return _with_margin(scaled).selectExpr(
-            *STATION_DAY_KEY, "level_cms", f"{chance} AS probability"
+            *STATION_DAY_KEY, "level_cms", f"{_HIGH.prediction(self._folder)} AS probability"
         )
 
     def _features(self, forecasts: DataFrame) -> DataFrame:
-        stations = self.spark.read.schema(_STATIONS).parquet(f"{self.folder}/stations")
+        stations = self._spark.read.schema(_STATIONS).parquet(f"{self._folder.uri}/stations")
         lower, upper = log_flow(to_cms("flow_p25")), log_flow(to_cms("flow_p75"))
         days = relation.with_modelled_flow(forecasts, to_cms("flow_mean"), *FORECAST_KEY)
         return fan_out(days, stations, stations).selectExpr(
@@ -142,22 +156,24 @@ class GaugeForecaster:
             "1 - exp(-expected) AS wet",
             f"{upper} - {lower} AS spread",
             f"today - ({upper} + {lower}) / 2 AS skew",
+            "coalesce(today - normals[month(flow_date)], 0D) AS anomaly",
             f"least(greatest({LEAD_DAYS}, 0) / {FORECAST_DAYS - 1}, 1) AS lead",
             f"coalesce(noise, {_UNKNOWN_NOISE}D) AS noise",
             "10 / (10 + coalesce(n_pairs, 0)) AS doubt",
+            "1 / n_stations AS share",
         )
 
     def _with_centre(self, rows: DataFrame) -> DataFrame:
-        shift = _SHIFT.prediction(self.spark, f"{self.folder}/shift")
+        shift = _SHIFT.prediction(self._folder)
         return rows.selectExpr("*", f"greatest(expected + {shift}, 0D) AS centre")
 
     def _train_scale(self, cases: DataFrame) -> DataFrame:
-        if not Location(self.spark, self.folder).exists("scale"):
-            _SCALE.train(cases, "least(abs(error), 2)", f"{self.folder}/scale")
+        if not _SCALE.is_trained(self._folder):
+            _SCALE.train(cases, "least(abs(error), 2)", "share", self._folder)
         return self._with_scale(cases)
 
     def _with_scale(self, rows: DataFrame) -> DataFrame:
-        scale = _SCALE.prediction(self.spark, f"{self.folder}/scale")
+        scale = _SCALE.prediction(self._folder)
         return rows.selectExpr("*", f"greatest({scale}, {_LEAST_SCALE}D) AS scale")
 
 
@@ -165,18 +181,27 @@ def _with_margin(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"(centre - {log_flow('level_cms')}) / scale AS margin")
 
 
-def _station_climates(observations: DataFrame) -> DataFrame:
-    """For stations with enough history: the high-flow level, and the logged flow of late."""
-    latest = f"slice(sort_array(days, false), 1, {_RECENT_DAYS}).obs_cms"
-    return (
-        observations.groupBy("station_id", "reach_id")
-        .agg(*exprs("collect_list(struct(flow_date, obs_cms)) AS days"))
+def _describe_stations(observations: DataFrame, simulation: DataFrame) -> DataFrame:
+    """For stations with enough history: their relation, level and usual flow, and monthly normals."""
+    modelled = materialize(relation.with_modelled_flow(simulation, "sim_cms", "reach_id"))
+    monthly = sorted_samples(
+        modelled.selectExpr("*", CAL_MONTH), ["reach_id", "cal_month"], "today", "days"
+    )
+    normals = monthly.groupBy("reach_id").agg(
+        *exprs(f"map_from_entries(collect_list((cal_month, {arrays.mean('days')}))) AS normals")
+    )
+    stations = materialize(
+        sorted_samples(observations, ["station_id", "reach_id"], "obs_cms", "days")
         .where(f"size(days) >= {MIN_HISTORY_DAYS}")
-        .selectExpr("*", "sort_array(days.obs_cms) AS ordered")
         .selectExpr(
             "station_id",
             "reach_id",
-            f"{arrays.rank_value('ordered', HIGH_FLOW_PCT)} AS level_cms",
-            f"{arrays.mean(latest, log_flow('v'))} AS usual",
+            f"{arrays.rank_value('days', HIGH_FLOW_PCT)} AS level_cms",
+            f"{arrays.mean('days', log_flow('v'))} AS usual",
         )
     )
+    return (
+        stations.join(stations_per_reach(stations), "reach_id")
+        .join(normals, "reach_id", "left")
+        .join(relation.fit_relations(observations, modelled), "station_id", "left")
+    )

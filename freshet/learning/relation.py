@@ -77,7 +77,7 @@ def fit_relations(observations: DataFrame, modelled: DataFrame) -> DataFrame:
         return pd.DataFrame([(days["station_id"].iat[0], len(days), weights, noise)])
 
     return (
-        observations.join(modelled, ["reach_id", "flow_date"])
+        observations.join(modelled.hint("merge"), ["reach_id", "flow_date"])
         .selectExpr(
             "station_id",
             "unix_date(flow_date) AS day",

@@ -17,6 +17,7 @@ from freshet.operators import bias, daily
 from freshet.operators.series import sorted_samples
 from freshet.schemas import STATION_DAY_KEY
 from freshet.session import materialize
+from freshet.sources.locations import Location
 
 _PCTS = (5, 25, 50, 75, 95)
 _AREA_KM = 50.0
@@ -27,7 +28,7 @@ _KINSHIPS = {
     "area": f"if({geo.VALID_POSITION}, {geo.cell(_AREA_KM)}, NULL)",
     "size": "floor(ln(1 + sim))",
 }
-_MODEL = PooledModel({"1": 0.0} | {f"{kin}_bias": 0.0 for kin in _KINSHIPS}, prior_rows=2.0)
+_MODEL = PooledModel("peers", {"1": 0.0} | {f"{kin}_bias": 0.0 for kin in _KINSHIPS}, 2.0)
 
 # A gauge is not believed to differ from the model by more than a factor of e^3.
 _MAX_BIAS = 3
@@ -63,7 +64,7 @@ def learn_curves(
     positions: DataFrame,
     observations: DataFrame,
     simulation: DataFrame,
-    model_path: str,
+    model_folder: str,
 ) -> DataFrame:
     """Curves for the stations without any observation, in the months that their reach simulates."""
     ratio = f"least(greatest(ln(obs / sim), -{_MAX_BIAS}), {_MAX_BIAS})"
@@ -85,9 +86,10 @@ def learn_curves(
     )
     knots = materialize(_with_peer_biases(knots))
     # The knots of one station move together, so a full set of them counts as a single example.
-    _MODEL.train(knots.where("bias IS NOT NULL"), "bias", model_path, f"1 / {12 * len(_PCTS)}")
+    folder = Location(knots.sparkSession, model_folder)
+    _MODEL.train(knots.where("bias IS NOT NULL"), "bias", f"1 / {12 * len(_PCTS)}", folder)
 
-    learned = f"sim * exp({_MODEL.prediction(knots.sparkSession, model_path)})"
+    learned = f"sim * exp({_MODEL.prediction(folder)})"
     pairs = (
         knots.where("gauged IS NULL")
         .groupBy(*bias.CURVE_KEY)

@@ -20,6 +20,8 @@ def data_folder(name: str) -> str:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as connection:
+        # Parquet's minima and maxima leave NaN out, from which DuckDB may infer that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name, _ in TABLES.values():
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return pa.table(connection.sql(sql).arrow())
