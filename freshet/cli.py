@@ -52,13 +52,16 @@ def _daily(inputs: Inputs, options: Options) -> None:
 def _publish(inputs: Inputs, options: Options) -> None:
     """file boundary files under monthly folders"""
     fitted = _stored_curves(inputs, options)
-    _report(delivery.publish_archive(inputs, options.output, options.issue_dates, fitted, options.tag))
+    dates = options.issue_dates
+    _report(delivery.publish_archive(inputs, options.output, dates, fitted, options.tag))
 
 
 def _backfill(inputs: Inputs, options: Options) -> None:
     """build or resume the stored boundary table"""
     corrected = delivery.is_on(options.bias_corrected)
-    store = backfill.backfill(inputs, options.output, options.issue_dates, corrected, options.average)
+    store = backfill.backfill(
+        inputs, options.output, options.issue_dates, corrected, options.average
+    )
     _report_rejects(store.rejects.read(options.issue_dates))
 
 
@@ -74,13 +77,15 @@ def _follow(inputs: Inputs, options: Options) -> None:
 def _ingest(inputs: Inputs, options: Options) -> None:
     """add the landed responses to the raw tables"""
     for product in PRODUCTS:
-        responses = read_landing_folder(inputs.spark, options.landing, (product,))
+        responses = read_landing_folder(
+            inputs.spark, options.landing, [product], options.issue_dates
+        )
         ingest.ingest(responses, options.output, product)
 
 
 def _deliver_landed(inputs: Inputs, options: Options) -> None:
     """write boundary files straight from the landed responses"""
-    responses = read_landing_folder(inputs.spark, options.landing)
+    responses = read_landing_folder(inputs.spark, options.landing, PRODUCTS, options.issue_dates)
     _report(ingest.deliver_landed(inputs, responses, options.output, options.tag))
 
 
@@ -126,8 +131,8 @@ _COMMANDS: dict[str, tuple[Callable[[Inputs, Options], None], str]] = {
     "publish": (_publish, "tables output --issue-dates --curves --tag"),
     "backfill": (_backfill, "tables output --issue-dates --bias-corrected --average"),
     "follow": (_follow, "tables inbox output --curves --every"),
-    "ingest": (_ingest, "landing output"),
-    "deliver-landed": (_deliver_landed, "tables landing output --tag"),
+    "ingest": (_ingest, "landing output --issue-dates"),
+    "deliver-landed": (_deliver_landed, "tables landing output --issue-dates --tag"),
     "monthly": (_monthly, "tables output"),
     "query": (_query, "name tables output"),
 }

@@ -31,6 +31,14 @@ def column_totals(rows: str, term: str = "v") -> str:
     )
 
 
+def column_maxima(rows: str) -> str:
+    """Position-wise maxima over an array of arrays, each at least 0."""
+    return (
+        f"aggregate({rows}, CAST(array() AS ARRAY<DOUBLE>), (tops, line) -> "
+        "zip_with(tops, line, (top, v) -> greatest(top, v, 0D)))"
+    )
+
+
 def last_per_key(keys: str, values: str) -> str:
     """From two parallel arrays, each non-null key with the last of its values, as structs."""
     entries = f"sort_array(transform({keys}, (key, i) -> struct(key, i)))"
@@ -51,7 +59,7 @@ def percentile(ordered: str, pct: int | str) -> str:
 
 
 def quantiles(ordered: str, segments: int) -> str:
-    """The ``segments + 1`` evenly spaced exact percentiles, from the least value to the greatest."""
+    """The ``segments + 1`` evenly spaced exact percentiles, from the minimum to the maximum."""
     positions = f"transform(sequence(0L, {segments}L), i -> i * (size({ordered}) - 1))"
     low = f"{ordered}[p div {segments}L]"
     high = f"{ordered}[(p + {segments - 1}L) div {segments}L]"

@@ -4,7 +4,6 @@ Searches work on Earth-centred x, y and z in kilometres. A grid of cubes in that
 at the 180th meridian and no pinch at the poles, and straight-line order equals great-circle order.
 """
 
-import itertools
 import math
 
 EARTH_RADIUS_KM = 6371.0
@@ -49,14 +48,16 @@ def cell_key(side: float, point: tuple[str, ...] = AXES) -> str:
     return f"xxhash64({', '.join(f'floor(({value}) / {side!r}D)' for value in point)})"
 
 
-def keys_around(side: float, margin: float, low: str = "", high: str = "") -> str:
-    """The at most eight cubes within ``margin`` of a point or box, given cubes at least that wide.
+def key_near(side: float, margin: float, corner: str, point: tuple[str, ...] = AXES) -> str:
+    """One of eight cubes, by a ``corner`` from 0 to 7, that start ``margin`` before a point.
 
-    ``low`` and ``high`` are the prefixes of the box's corner columns; a point needs neither.
+    Together they cover the span from there to one ``side`` further on every axis.
     """
-    ends = [(f"{low}{axis} - {margin!r}D", f"{high}{axis} + {margin!r}D") for axis in AXES]
-    corners = (cell_key(side, corner) for corner in itertools.product(*ends))
-    return f"array_distinct(array({', '.join(corners)}))"
+    indexes = (
+        f"floor(({value} - {margin!r}D) / {side!r}D) + getbit({corner}, {bit})"
+        for bit, value in enumerate(point)
+    )
+    return f"xxhash64({', '.join(indexes)})"
 
 
 def _length(component: str) -> str:
@@ -68,6 +69,11 @@ NEAREST_IN_BOX = _length("greatest(min_{0} - {0}, {0} - max_{0}, 0D)")
 FARTHEST_IN_BOX = _length("greatest({0} - min_{0}, max_{0} - {0})")
 
 
+def chord_to(other: str) -> str:
+    """The straight-line distance from a row's point to a struct of x, y and z."""
+    return _length(f"{{0}} - {other}.{{0}}")
+
+
 def gap_between(a: str, b: str) -> str:
     """The least straight-line distance between two structs that hold a bounding box."""
     return _length(f"greatest({a}.min_{{0}} - {b}.max_{{0}}, {b}.min_{{0}} - {a}.max_{{0}}, 0D)")

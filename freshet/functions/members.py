@@ -46,10 +46,11 @@ def nans_to_null(flows: str) -> str:
 def daily_means(steps: str) -> str:
     """Each member's m3/d from a day's timesteps in m3/s, a negative counting as 0.
 
-    A member's mean is unweighted and covers only the timesteps whose list is long enough to hold it.
+    A member's mean is unweighted and covers only the timesteps whose list holds that member.
     """
     # Nearly every day has lists of one length and nothing to clip, which halves the work per value.
-    plain = f"size({steps}) > 0 AND forall({steps}, a -> size(a) = size({steps}[0]) AND array_min(a) >= 0)"
+    alike = f"size(step) = size({steps}[0]) AND array_min(step) >= 0"
+    plain = f"size({steps}) > 0 AND forall({steps}, step -> {alike})"
     plain_sums = (
         f"aggregate(slice({steps}, 2, size({steps})), {steps}[0], "
         "(sums, step) -> zip_with(sums, step, (s, v) -> s + v))"

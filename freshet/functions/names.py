@@ -55,7 +55,8 @@ def boundary_file_name(station_id: str, issue_date: str, tag: str = DEFAULT_FILE
 def archive_folder(issue_date: str) -> str:
     """``forecasted_boundary_{MM_yyyy}``, the archive folder of an issue date."""
     return (
-        f"format_string('{ARCHIVE_FOLDER_PREFIX}%02d_%04d', month({issue_date}), year({issue_date}))"
+        f"format_string('{ARCHIVE_FOLDER_PREFIX}%02d_%04d', "
+        f"month({issue_date}), year({issue_date}))"
     )
 
 
@@ -65,6 +66,8 @@ def archive_path_parts(file_path: str, tag: str = DEFAULT_FILE_TAG) -> list[str]
     ``issue_date`` is null unless the path is that of a boundary file.
     """
     pattern = rf"r'(?s)^(.+)/([^/]*){_tagged_infix(tag)}(\d{{4}})(\d\d)(\d\d)\.csv\z'"
-    folder, station_id, *date = (f"regexp_extract({file_path}, {pattern}, {n})" for n in range(1, 6))
+    folder, station_id, *date = (
+        f"regexp_extract({file_path}, {pattern}, {group})" for group in range(1, 6)
+    )
     issue_date = text.day(f"concat_ws('-', {', '.join(date)})")
     return [f"{folder} AS folder", f"{station_id} AS station_id", f"{issue_date} AS issue_date"]

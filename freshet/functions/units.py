@@ -20,7 +20,8 @@ def nan_to_null(value: str) -> str:
 
 def all_present(*values: str) -> str:
     """Whether none of the numbers is null or NaN."""
-    return "(" + " AND ".join(f"{value} IS NOT NULL AND NOT isnan({value})" for value in values) + ")"
+    tests = (f"{value} IS NOT NULL AND NOT isnan({value})" for value in values)
+    return f"({' AND '.join(tests)})"
 
 
 def is_finite(value: str) -> str:

@@ -69,5 +69,5 @@ class PooledModel:
             chance = 1 / (1 + np.exp(-labels))
             weights = np.concatenate([weights * chance, weights * (1 - chance)])
             points, labels = np.vstack([points, points]), np.repeat([1.0, 0.0], len(points))
-        prior = pa.table({"features": list(points), "label": labels, "weight": weights})
-        return spark.createDataFrame(prior).coalesce(1)
+        columns = {"features": list(points), "label": labels, "weight": weights}
+        return spark.createDataFrame(pa.table(columns))

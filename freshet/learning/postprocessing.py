@@ -20,8 +20,8 @@ from freshet.learning import relation
 from freshet.learning.pooled import PooledModel
 from freshet.learning.relation import log_flow, plain_flow
 from freshet.operators.bias import CAL_MONTH
-from freshet.operators.fan_out import fan_out, stations_per_reach
 from freshet.operators.high_flow import HIGH_FLOW_PCT
+from freshet.operators.joins import fan_out, stations_per_reach
 from freshet.operators.series import sorted_samples
 from freshet.schemas import DAY_KEY, FORECAST_KEY, STATION_DAY_KEY
 from freshet.session import materialize
@@ -76,7 +76,7 @@ def summarise_members(member_days: DataFrame) -> DataFrame:
 class GaugeForecaster:
     """The models stored in one folder. Training needs a new folder; predicting only reads it.
 
-    The stations of a reach share their forecast's errors, so together they weigh as one in training.
+    The stations of a reach share their forecast's errors, so in training they weigh as one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -182,7 +182,7 @@ def _with_margin(rows: DataFrame) -> DataFrame:
 
 
 def _describe_stations(observations: DataFrame, simulation: DataFrame) -> DataFrame:
-    """For stations with enough history: their relation, level and usual flow, and monthly normals."""
+    """For stations with enough history: their relation, level, usual flow and monthly normals."""
     modelled = materialize(relation.with_modelled_flow(simulation, "sim_cms", "reach_id"))
     monthly = sorted_samples(
         modelled.selectExpr("*", CAL_MONTH), ["reach_id", "cal_month"], "today", "days"
@@ -200,8 +200,6 @@ def _describe_stations(observations: DataFrame, simulation: DataFrame) -> DataFr
             f"{arrays.mean('days', log_flow('v'))} AS usual",
         )
     )
-    return (
-        stations.join(stations_per_reach(stations), "reach_id")
-        .join(normals, "reach_id", "left")
-        .join(relation.fit_relations(observations, modelled), "station_id", "left")
-    )
+    reaches = stations_per_reach(stations).join(normals, "reach_id", "left")
+    relations = relation.fit_relations(observations, modelled)
+    return stations.join(reaches, "reach_id").join(relations, "station_id", "left")

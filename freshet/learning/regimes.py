@@ -23,9 +23,10 @@ _SETTLED_SHARE = 0.005
 
 
 def seasonal_profiles(simulation: DataFrame) -> DataFrame:
-    """Each reach's twelve monthly means as shares of their sum, if it has all twelve and any flow."""
+    """Each reach's twelve monthly means as shares of their sum, if it has all and any flow."""
+    flow = clip_negative("sim_cms")
     months = sorted_samples(
-        simulation.selectExpr("*", CAL_MONTH), ["reach_id", "cal_month"], clip_negative("sim_cms"), "days"
+        simulation.selectExpr("*", CAL_MONTH), ["reach_id", "cal_month"], flow, "days"
     )
     by_month = f"sort_array(collect_list(struct(cal_month, {arrays.mean('days')} AS flow)))"
     return (
@@ -90,7 +91,7 @@ def _spread_out(profiles: DataFrame, centres: Centres, k: int) -> Centres:
 
 
 def _settle(profiles: DataFrame, centres: Centres) -> tuple[Centres, Centres]:
-    """Run Lloyd's iteration. Returns the centres that divide the reaches, and those clusters' means."""
+    """Lloyd's iteration. Returns the centres that divide the reaches, and the clusters' means."""
     # Decimal sums are exact, so the means do not depend on the order of the rows.
     sums = ", ".join(f"double(sum(CAST(profile[{i}] AS DECIMAL(18, 17))))" for i in range(_MONTHS))
     before = None

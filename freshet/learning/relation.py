@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from freshet.learning import huber
-from freshet.operators.fan_out import fan_out
+from freshet.operators.joins import fan_out
 from freshet.session import materialize
 from freshet.sources.store import StoredTable
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from freshet.functions.units import is_finite, to_cmd
 from freshet.learning import huber
-from freshet.operators.fan_out import fan_out
+from freshet.operators.joins import fan_out
 from freshet.operators.series import latest_before_issue
 from freshet.schemas import DAY_KEY, STATION_DAY_KEY
 
 
 def fit_power_laws(history: DataFrame, delta: float = 0.25, min_days: int = 30) -> DataFrame:
-    """Per station, ``ln(obs) = intercept + slope * ln(sim)`` under a loss that spikes cannot sway."""
+    """Per station, ``ln(obs) = intercept + slope * ln(sim)`` under a loss that resists spikes."""
 
     def fit(days: pd.DataFrame) -> pd.DataFrame:
         if len(days) < min_days or days["sim_cms"].nunique() < 2:
@@ -31,7 +31,8 @@ def fit_power_laws(history: DataFrame, delta: float = 0.25, min_days: int = 30)
         .selectExpr("station_id", "unix_date(flow_date) AS flow_date", "sim_cms", "obs_cms")
         .groupBy("station_id")
         .applyInPandas(
-            fit, "station_id STRING, n_days BIGINT, intercept DOUBLE, slope DOUBLE, mean_loss DOUBLE"
+            fit,
+            "station_id STRING, n_days BIGINT, intercept DOUBLE, slope DOUBLE, mean_loss DOUBLE",
         )
     )
 

@@ -74,7 +74,9 @@ def learn_curves(
         .join(gauged, "station_id", "left")
         .selectExpr("*", "explode(sequence(1, 12)) AS cal_month")
         .join(_monthly_quantiles(simulation, "reach_id", "sim"), ["reach_id", "cal_month"])
-        .join(_monthly_quantiles(observations, "station_id", "obs"), [*bias.CURVE_KEY, "pct"], "left")
+        .join(
+            _monthly_quantiles(observations, "station_id", "obs"), [*bias.CURVE_KEY, "pct"], "left"
+        )
         .selectExpr(
             *bias.CURVE_KEY,
             "pct",
@@ -107,7 +109,7 @@ def learn_curves(
 def correct_ungauged(
     ensembles: DataFrame, stations: DataFrame, observations: DataFrame, curves: DataFrame
 ) -> DataFrame:
-    """The daily ensemble of each station without observations, before and after its learned curve."""
+    """The daily ensemble of each station without observations, before and after its curve."""
     gauged = observations.select("station_id").distinct()
     ungauged = materialize(stations.join(gauged, "station_id", "left_anti"))
     days = (

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from freshet.functions import arrays, exprs
 from freshet.functions.dates import month_start
-from freshet.operators.fan_out import fan_out
+from freshet.operators.joins import fan_out
 from freshet.operators.series import current_rows, sorted_samples
 from freshet.schemas import FORECAST_KEY, RAW_STATISTICS, STATION_FORECAST_KEY, STEP_KEY
 
@@ -26,11 +26,11 @@ CAL_MONTH = "month(flow_date) AS cal_month"
 def merge_knots(pairs: DataFrame) -> DataFrame:
     """Make curves from the quantile arrays ``sim`` and ``obs``.
 
-    Knots that share a simulated value, as in a dry month, become one with their mean observed value.
+    Knots that share a simulated value, as in a dry month, become one at their mean observed value.
     """
     starts = "filter(sequence(0, array_size(sim) - 1), i -> NOT sim[i] <=> get(sim, i - 1))"
     stop = "coalesce(get(knots, n + 1), size(obs))"
-    # Averaging the excess over the first value keeps the mean of equal values exactly equal to them.
+    # Averaging the excess over the first value keeps the mean of equal values equal to them.
     excess = arrays.mean(f"slice(obs, i + 1, {stop} - i)", "(v - obs[i])")
     merged = {
         "sim": "transform(knots, i -> sim[i])",
@@ -129,7 +129,7 @@ def correct_days(
 
 
 def _correct_steps(steps: DataFrame, stations: DataFrame, curves: DataFrame) -> DataFrame:
-    """Correct the ``flows`` of every timestep. A forecast's month travels as one row, with one curve."""
+    """Correct every timestep's ``flows``. A forecast's month travels as one row, with one curve."""
     months = steps.groupBy(*FORECAST_KEY, *exprs(f"{month_start('ts')} AS flow_date")).agg(
         *exprs("collect_list(struct(ts, flows)) AS steps")
     )

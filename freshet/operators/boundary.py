@@ -104,7 +104,7 @@ def to_csv(days: DataFrame, keys: list[str]) -> DataFrame:
         days.groupBy(*keys)
         .agg(
             *exprs(
-                f"sort_array(collect_list(struct(flow_date, members, {_PACKED_STATISTICS}))) AS days",
+                f"sort_array(collect_list((flow_date, members, {_PACKED_STATISTICS}))) AS days",
                 "max(size(members)) AS n_members",
                 "sort_array(collect_list(if(bias_corrected, flow_date, NULL))) AS corrected_dates",
             )

@@ -65,7 +65,7 @@ def steps_by_day(steps: DataFrame, *columns: str) -> DataFrame:
 
 
 def member_days(ensembles: DataFrame) -> DataFrame:
-    """One row per forecast day, with all ``members`` in m3/d. A partial day counts as a full one."""
+    """One row per forecast day, with all ``members`` in m3/d. A partial day counts as full."""
     days = steps_by_day(member_steps(ensembles), "members")
     return days.selectExpr(*DAY_KEY, f"{daily_means('members')} AS members")
 
@@ -123,4 +123,5 @@ def derived_stat_steps(ensembles: DataFrame) -> DataFrame:
     They are computed before the newest load is chosen, so six numbers are shuffled instead of 51.
     """
     summaries = with_member_statistics(with_usable_members(ensembles))
-    return current_rows(summaries, STEP_KEY, "n_members", *STATISTICS).where("n_members IS NOT NULL")
+    current = current_rows(summaries, STEP_KEY, "n_members", *STATISTICS)
+    return current.where("n_members IS NOT NULL")

@@ -17,7 +17,7 @@ from freshet.functions.dates import (
 from freshet.functions.members import high_res, is_usable
 from freshet.functions.units import all_present, clip_negative, nan_to_null, to_cmd
 from freshet.operators import daily
-from freshet.operators.fan_out import stations_per_reach
+from freshet.operators.joins import stations_per_reach
 from freshet.operators.series import current_rows, load_order
 from freshet.schemas import FORECAST_KEY, STATISTICS, STEP_KEY
 from freshet.session import materialize
@@ -207,7 +207,8 @@ def resend_changes(ensembles: DataFrame) -> DataFrame:
     )
     # Per position: the size of the change, -1 for a number against a gap, null for two gaps.
     a, b = nan_to_null("a"), nan_to_null("b")
-    change = f"CASE WHEN {a} = {b} THEN 0D WHEN NOT {a} <=> {b} THEN coalesce(abs({a} - {b}), -1D) END"
+    change = f"CASE WHEN {a} = {b} THEN 0D WHEN NOT {a} <=> {b} THEN nvl(abs({a} - {b}), -1D) END"
+    # Most re-sent lists are identical. With a number in them, they need no closer look.
     compared = (
         "if(old = new AND array_min(new) < double('NaN'), array(0D), "
         f"zip_with(coalesce(old, array()), coalesce(new, array()), (a, b) -> {change}))"

@@ -90,7 +90,8 @@ def seasonal_percentiles(stat_days: DataFrame, simulation: DataFrame) -> DataFra
     """
     calendar = ["year(flow_date) AS year", "month(flow_date) AS month"]
     flow = f"struct({to_cmd(clip_negative('sim_cms'))} AS cmd, year)"
-    pasts = sorted_samples(simulation.selectExpr("*", *calendar), ["reach_id", "month"], flow, "past")
+    dated = simulation.selectExpr("*", *calendar)
+    pasts = sorted_samples(dated, ["reach_id", "month"], flow, "past")
     below = arrays.count_below("sample", "flow_mean")
     at_most = arrays.count_below("sample", "flow_mean", inclusive=True)
     return (
@@ -130,3 +131,29 @@ def return_period_flows(
         .selectExpr("*", f"inline(array({factors})) AS (return_years, factor)")
         .selectExpr("reach_id", "return_years", "n_years", "centre + factor * spread AS flow_cms")
     )
+
+
+def flood_chances(member_days: DataFrame, flood_levels: DataFrame) -> DataFrame:
+    """Per forecast and return period: the share of members that pass that level on any day.
+
+    ``first_date`` is the first day on which a member does. Daily flows are compared, as the levels
+    come from daily flows too.
+    """
+    level = to_cmd("flow_cms")
+    return (
+        member_days.groupBy(*FORECAST_KEY)
+        .agg(*exprs("collect_list(struct(flow_date, members)) AS days"))
+        .selectExpr(
+            *FORECAST_KEY,
+            f"{arrays.column_maxima('days.members')} AS peaks",
+            "transform(days, day -> (day.flow_date, array_max(day.members) AS top)) AS days",
+        )
+        .join(flood_levels, "reach_id")
+        .selectExpr(
+            *FORECAST_KEY,
+            "return_years",
+            "flow_cms AS level_cms",
+            f"{arrays.count_where('peaks', f'v > {level}')} / size(peaks) AS probability",
+            f"array_min(filter(days, day -> day.top > {level}).flow_date) AS first_date",
+        )
+    )

@@ -9,6 +9,12 @@ from freshet.operators.series import current_rows
 
 _IS_HISTORY_FILE = f"endswith(file_name, '{HISTORY_SUFFIX}')"
 
+# Every station id that a history file's name would match.
+_BEGINNINGS = (
+    f"explode(transform(sequence(0, length(file_name) - {len(HISTORY_SUFFIX)}), "
+    "n -> substr(file_name, 1, n))) AS beginning"
+)
+
 
 def usable_readings(observed: DataFrame) -> DataFrame:
     """Each file's days whose newest load has a value. Older loads are no fallback."""
@@ -28,18 +34,32 @@ def match_history_files(stations: DataFrame, observed: DataFrame) -> DataFrame:
     Instead of testing every id against every name, each name offers all of its beginnings as join
     keys. They are aggregated first, so a beginning that all names share is still a single row.
     """
-    stem_length = f"length(file_name) - {len(HISTORY_SUFFIX)}"
     offers = (
         observed.where(_IS_HISTORY_FILE)
         .select("file_name")
         .distinct()
-        .selectExpr("file_name", f"explode(sequence(0, {stem_length})) AS id_length")
-        .groupBy(*exprs("substr(file_name, 1, id_length) AS station_id"))
+        .selectExpr("file_name", _BEGINNINGS)
+        .groupBy(*exprs("beginning AS station_id"))
         .agg(*exprs("min(file_name) AS file_name", "count(*) AS n_files"))
     )
     return stations.join(offers, "station_id", "left").fillna({"n_files": 0})
 
 
+def file_conflicts(gauges: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """The stations whose matched file more likely belongs to another, with that ``owner_id``.
+
+    A file is taken to belong to the longest of the known station ids that its name starts with.
+    """
+    claims = gauges.where("file_name IS NOT NULL").selectExpr("*", _BEGINNINGS)
+    owners = known_ids.selectExpr("station_id AS beginning").distinct()
+    return (
+        claims.where("length(beginning) > length(station_id)")
+        .join(owners, "beginning")
+        .groupBy("station_id", "file_name", "n_files")
+        .agg(*exprs("max(beginning) AS owner_id"))
+    )
+
+
 def station_observations(gauges: DataFrame, observed: DataFrame) -> DataFrame:
     """The usable days of each station's matched file, as ``obs_cmd`` and ``obs_cms``."""
     return (

@@ -11,7 +11,7 @@ from freshet.functions.members import nans_to_null
 from freshet.operators.series import current_rows
 from freshet.schemas import RAW_STATISTICS, STATISTICS, STEP_KEY
 
-_STAT_HEADERS = {name: header + names.PER_SECOND for name, header in names.STATISTIC_HEADERS.items()}
+_STAT_HEADERS = {name: label + names.PER_SECOND for name, label in names.STATISTIC_HEADERS.items()}
 
 # The member names that a header of this length must hold, in member order.
 _MEMBER_HEADERS = (
@@ -35,7 +35,7 @@ _TIME_IF_GOOD = rf"""
 
 
 def check_files(responses: DataFrame) -> DataFrame:
-    """Judge each response: its ``status``, ``header``, data ``lines`` and their ``times``.
+    """Check each response: its ``status``, ``header``, data ``lines`` and their ``times``.
 
     A bad line has a null time. An unaccepted file has no lines, and keeps its ``body`` instead.
     """
@@ -110,7 +110,7 @@ def stat_rows(checked: DataFrame) -> DataFrame:
 
 
 def as_raw(rows: DataFrame) -> DataFrame:
-    """Parsed timesteps as a raw table: an incomplete line loses a statistic, so cleaning drops it."""
+    """Parsed timesteps as a raw table. An incomplete line loses a statistic and so gets dropped."""
     if "complete" not in rows.columns:
         return rows
     return rows.withColumn("flow_avg", *exprs("if(complete, flow_avg, NULL)")).drop("complete")

@@ -10,7 +10,7 @@ from freshet.functions.dates import midnight, seconds_between, utc_day
 from freshet.functions.members import daily_means, high_res, member_number
 from freshet.functions.units import SECONDS_PER_DAY, clip_negative, to_cmd
 from freshet.operators import daily
-from freshet.operators.fan_out import fan_out, stations_per_reach
+from freshet.operators.joins import fan_out, stations_per_reach
 from freshet.operators.series import approximate_quantiles, current_rows
 from freshet.schemas import DAY_KEY, FORECAST_KEY, STEP_KEY
 
@@ -92,16 +92,12 @@ def system_total_flow(member_days: DataFrame, stations: DataFrame) -> DataFrame:
 
 def peak_outlook(member_steps: DataFrame) -> DataFrame:
     """How high each forecast's members peak and when, at the resolution of the timesteps."""
-    highest = (
-        "aggregate(steps.members, CAST(array() AS ARRAY<DOUBLE>), "
-        "(peaks, step) -> zip_with(peaks, step, (peak, v) -> greatest(peak, v, 0D)))"
-    )
     trace = f"transform(steps, step -> {clip_negative('get(step.members, i)')})"
     first_time = f"element_at(steps, int(array_position({trace}, peak))).ts"
     return (
         member_steps.groupBy(*FORECAST_KEY)
         .agg(*exprs("sort_array(collect_list(struct(ts, members))) AS steps"))
-        .selectExpr("*", f"{highest} AS peaks")
+        .selectExpr("*", f"{arrays.column_maxima('steps.members')} AS peaks")
         .selectExpr(
             *FORECAST_KEY,
             "sort_array(peaks) AS ordered",
@@ -181,7 +177,9 @@ def time_weighted_volumes(member_steps: DataFrame) -> DataFrame:
     return (
         pieces.selectExpr("*", "posexplode(at_start) AS (i, first)")
         .groupBy(*DAY_KEY, *exprs(f"{member_number('skip + i')} AS member"))
-        .agg(*exprs("sum(seconds) / 3600 AS covered_hours", f"sum(({flow}) * seconds) AS volume_m3"))
+        .agg(
+            *exprs("sum(seconds) / 3600 AS covered_hours", f"sum(({flow}) * seconds) AS volume_m3")
+        )
     )
 
 

@@ -38,14 +38,16 @@ def approximate_quantiles(
     shares = ", ".join(f"{pct / 100}D" for pct in pcts)
     return (
         rows.groupBy(*keys)
-        .agg(*exprs("count(*) AS n", f"percentile_approx({value}, array({shares}), {accuracy}) AS q"))
+        .agg(
+            *exprs("count(*) AS n", f"percentile_approx({value}, array({shares}), {accuracy}) AS q")
+        )
         .selectExpr("*", "posexplode(q) AS (i, quantile)")
         .selectExpr(*keys, f"array({', '.join(map(str, pcts))})[i] AS pct", "n", "quantile")
     )
 
 
 def latest_before_issue(rows: DataFrame, series: DataFrame, value: str, name: str) -> DataFrame:
-    """An as-of join: add the ``value`` of the station's last day in ``series`` before the issue date.
+    """An as-of join: add the ``value`` of the station's last day in ``series`` before the issue.
 
     Both sides are sorted together once per station, so no row is paired with every earlier day.
     """

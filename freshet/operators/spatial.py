@@ -6,16 +6,20 @@ those that cannot matter, until what is left is small enough to compare directly
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from freshet.functions import exprs, geo
 from freshet.operators.components import connected_components
+from freshet.operators.joins import look_up
 from freshet.session import materialize
 
-# A cube with more distinct positions, or two cubes with more pairs of them, are cut further.
+# A cube with more targets, or two cubes with more pairs of positions, are cut further. That costs
+# several stages, so it does not start for a mere cluster. Once started, it goes on to small groups.
 DIRECT_COMPARISONS = 1024
+_SMALLER_ONCE_CUT = 8
 
 # A power of two, so that the smaller cubes nest exactly in floating point.
 _CUTS_PER_EDGE = 4
@@ -37,58 +41,71 @@ def nearest(
     """
     radius = geo.chord_km(max_km) + _SLACK_KM
     side = 2 * radius + _SLACK_KM
-    spots = (
-        targets.where(geo.VALID_POSITION)
-        .groupBy("latitude", "longitude")
-        .agg(*exprs(f"min({target_id}) AS {target_id}"))
-        .selectExpr(target_id, f"{_POSITION} AS there", *geo.CARTESIAN)
+    spots = targets.where(geo.VALID_POSITION).selectExpr(
+        f"{target_id} AS id", f"{_POSITION} AS position", *geo.CARTESIAN
     )
-    # A point without a position looks into an empty cube of its own, so such points do not pile up.
-    cells = f"if({geo.VALID_POSITION}, {geo.keys_around(side, radius)}, array(xxhash64({point_id})))"
-    probes = points.selectExpr("*", *geo.CARTESIAN).selectExpr("*", f"explode({cells}) AS cell")
+    cell = f"if({geo.VALID_POSITION}, {geo.key_near(side, radius, 'corner')}, NULL)"
+    probes = points.selectExpr(
+        "*", *geo.CARTESIAN, f"explode(sequence(0, if({geo.VALID_POSITION}, 7, 0))) AS corner"
+    ).selectExpr("* EXCEPT (corner)", f"{cell} AS cell", f"{radius!r}D AS within")
 
-    candidates = []
+    ranked = f"transform(spots, t -> (rint({geo.chord_to('t')} * 1e9), t.id, t.position))"
+    return (
+        reduce(DataFrame.unionByName, _candidates(probes, point_id, spots, side))
+        .selectExpr(*points.columns, f"array_min({ranked}) AS best")
+        .groupBy(*points.columns)
+        .agg(*exprs("min(best) AS best"))
+        .selectExpr("*", f"{geo.distance_km(_POSITION, 'best.position')} AS distance_km")
+        .selectExpr(
+            *points.columns,
+            f"if(distance_km <= {max_km!r}D, best.id, NULL) AS {target_id}",
+            f"if(distance_km <= {max_km!r}D, distance_km, NULL) AS distance_km",
+        )
+    )
+
+
+def _candidates(
+    probes: DataFrame, point_id: str, spots: DataFrame, side: float
+) -> Iterator[DataFrame]:
+    """Level by level, each probe with the ``spots`` of its cube, unless that is crowded."""
+    most = DIRECT_COMPARISONS
     while True:
         spots = spots.withColumn("cell", *exprs(geo.cell_key(side)))
-        crowded = spots.groupBy("cell").count().where(f"count > {DIRECT_COMPARISONS}")
-        done = side < _SMALLEST_EDGE_KM or crowded.isEmpty()
+        sizes = spots.groupBy("cell").count()
+        fullest, n_spots = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
+        crowded = sizes.where(f"count > {most}")
+        done = fullest <= most or side < _SMALLEST_EDGE_KM
         sparse = spots if done else spots.join(crowded, "cell", "left_anti")
-        candidates.append(_within(probes, sparse, target_id, radius))
+        cubes = sparse.groupBy("cell").agg(*exprs("collect_list((id, position, x, y, z)) AS spots"))
+        yield look_up(probes, cubes, "cell", n_spots, point_id)
         if done:
-            break
-        spots = materialize(spots.join(crowded, "cell", "left_semi").hint("rebalance"))
-        side /= _CUTS_PER_EDGE
-        probes = materialize(_descend(probes, point_id, spots, side, radius))
-
-    closeness = f"struct(rint(distance_km * 1e9), {target_id}, distance_km)"
-    return (
-        reduce(DataFrame.unionByName, candidates)
-        .selectExpr("*", f"{geo.distance_km(_POSITION, 'there')} AS distance_km")
-        .groupBy(*points.columns)
-        .agg(*exprs(f"min({closeness}) FILTER (WHERE distance_km <= {max_km!r}D) AS best"))
-        .selectExpr(*points.columns, f"best.{target_id}", "best.distance_km")
-    )
+            return
 
+        side, most = side / _CUTS_PER_EDGE, DIRECT_COMPARISONS // _SMALLER_ONCE_CUT
+        spots = materialize(
+            spots.groupBy("cell", "position", *geo.AXES)
+            .agg(*exprs("min(id) AS id"))
+            .join(crowded.select("cell"), "cell")
+        )
+        parts = spots.groupBy("cell", *exprs(f"{geo.cell_key(side)} AS part"))
+        offered = look_up(probes, parts.agg(*exprs(*geo.BOUNDS)), "cell", n_spots, point_id)
+        probes = materialize(_promising(offered, point_id).select(*probes.columns))
 
-def _within(probes: DataFrame, spots: DataFrame, target_id: str, radius: float) -> DataFrame:
-    """Each probe with the targets of its cube that lie within the radius, or with nulls."""
-    targets = spots.selectExpr(target_id, "there", "cell AS its_cell", "struct(x, y, z) AS its")
-    squared = " + ".join(f"({axis} - its.{axis}) * ({axis} - its.{axis})" for axis in geo.AXES)
-    return probes.join(targets, *exprs(f"cell = its_cell AND {squared} <= {radius**2!r}D"), "left")
 
+def _promising(offered: DataFrame, point_id: str) -> DataFrame:
+    """Of the smaller cubes offered to a point, those that may hold its nearest target.
 
-def _descend(
-    probes: DataFrame, point_id: str, spots: DataFrame, side: float, radius: float
-) -> DataFrame:
-    """Move each probe into those smaller cubes of its cube that may hold its nearest target."""
-    boxes = spots.groupBy("cell", *exprs(f"{geo.cell_key(side)} AS part")).agg(*exprs(*geo.BOUNDS))
+    A box holds a target no further away than its far corner. That tightens the distance ``within``
+    which the search goes on, and a box that lies wholly beyond it is out.
+    """
     assured = f"min({geo.FARTHEST_IN_BOX}) OVER (PARTITION BY {point_id}) + {_SLACK_KM!r}D"
+    near_enough = f"part IS NOT NULL AND {geo.NEAREST_IN_BOX} <= within"
     return (
-        probes.join(boxes, "cell")
-        .where(f"{geo.NEAREST_IN_BOX} <= {radius!r}D")
-        .selectExpr("* EXCEPT (cell)", "part AS cell", f"{assured} AS assured")
-        .where(f"{geo.NEAREST_IN_BOX} <= assured")
-        .select(*probes.columns)
+        offered.where(near_enough)
+        .selectExpr(
+            "* EXCEPT (cell, within)", "part AS cell", f"least(within, {assured}) AS within"
+        )
+        .where(near_enough)
     )
 
 
@@ -140,11 +157,11 @@ def _linked_cubes(spots: DataFrame, side: float, link_km: float) -> DataFrame:
     # A cube and the margin of one link on both sides fit into a block of five edges.
     block = 5 * side
     boxes = _boxes(spots, side)
-    around = geo.keys_around(block, radius, "box.min_", "box.max_")
-    own_block = geo.cell_key(block, tuple(f"box.min_{axis}" for axis in geo.AXES))
+    low = tuple(f"box.min_{axis}" for axis in geo.AXES)
     pairs = (
-        boxes.selectExpr("box AS a", f"explode({around}) AS block")
-        .join(boxes.selectExpr("box AS b", f"{own_block} AS block"), "block")
+        boxes.selectExpr("box", "explode(sequence(0, 7)) AS corner")
+        .selectExpr("box AS a", f"{geo.key_near(block, radius, 'corner', low)} AS block")
+        .join(boxes.selectExpr("box AS b", f"{geo.cell_key(block, low)} AS block"), "block")
         .where("a.home < b.home")
     )
 

@@ -58,7 +58,7 @@ def simulation_skill(history: DataFrame) -> DataFrame:
 
 
 def error_by_lead(stat_days: DataFrame, observations: DataFrame) -> DataFrame:
-    """Errors per station and lead day, beside those of repeating the last reading before the issue."""
+    """Errors per station and lead day, beside those of repeating the last earlier reading."""
     cases = _cases(stat_days, observations).selectExpr(
         "station_id",
         "issue_date",
@@ -184,7 +184,7 @@ def archive_skill(archived_days: DataFrame, observations: DataFrame) -> DataFram
         .groupBy("station_id", *exprs(f"{month_start('issue_date')} AS issue_month"))
         .agg(
             *exprs(
-                "bigint(size(collect_set(issue_date) FILTER (WHERE error IS NOT NULL))) AS n_issues",
+                "bigint(size(collect_set(if(error IS NULL, NULL, issue_date)))) AS n_issues",
                 "count(error) AS n_cases",
                 "mean(error) AS mean_error",
                 "mean(abs(error)) AS mae",
@@ -244,7 +244,8 @@ def cross_validate_curves(
     folds = (
         observed.join(simulated, ["reach_id", "cal_month"])
         .selectExpr(
-            "*", "explode(array_distinct(filter(days, d -> d.sim_cms IS NOT NULL).year)) AS held_out"
+            "*",
+            "explode(array_distinct(filter(days, d -> d.sim_cms IS NOT NULL).year)) AS held_out",
         )
         .selectExpr(
             "station_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet import schemas
 from freshet.operators import boundary
-from freshet.operators.fan_out import fan_out
+from freshet.operators.joins import fan_out
 from freshet.plans.boundaries import Boundaries
 from freshet.plans.curves import read_curves, store_curves
 from freshet.plans.inputs import Inputs

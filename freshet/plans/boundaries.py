@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from freshet.functions.dates import is_one_of
 from freshet.operators import bias, boundary
-from freshet.operators.fan_out import fan_out
+from freshet.operators.joins import fan_out
 from freshet.operators.series import calendar_values
 from freshet.plans.inputs import Inputs
 from freshet.schemas import FORECAST_KEY, STATION_FORECAST_KEY

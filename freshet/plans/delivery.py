@@ -94,7 +94,9 @@ def publish_archive(
     return deliver(Boundaries(inputs, dates, curves), archive_dir, monthly=True, tag=tag)
 
 
-def export_table(table: DataFrame, archive_dir: str, tag: str = names.DEFAULT_FILE_TAG) -> DataFrame:
+def export_table(
+    table: DataFrame, archive_dir: str, tag: str = names.DEFAULT_FILE_TAG
+) -> DataFrame:
     """File the rows of a stored boundary table in the monthly archive, and list the files."""
     bodies = boundary.to_csv(boundary.from_wide(table), schemas.STATION_FORECAST_KEY)
     return _write(bodies, archive_dir, monthly=True, tag=tag)

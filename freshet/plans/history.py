@@ -56,7 +56,8 @@ def refresh_history(observed: DataFrame, path: str) -> DataFrame:
     for load in _pending_loads(observed, table):
         table.replace(_merged(table.read(load.flow_years), load), load.flow_years, load.progress)
     return table.read().selectExpr(
-        "* EXCEPT (loads, flow_year)", "aggregate(map_values(loads), 0L, (a, b) -> a + b) AS n_loads"
+        "* EXCEPT (loads, flow_year)",
+        "aggregate(map_values(loads), 0L, (a, b) -> a + b) AS n_loads",
     )
 
 

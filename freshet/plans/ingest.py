@@ -50,7 +50,8 @@ def ingest(responses: DataFrame, folder: str, product: str) -> DataFrame:
     """Add one product's new files to its raw table in ``folder``, and return that table."""
     checked, dates = _screen(responses.where(responses["product"] == product), folder)
     table = raw_table(responses.sparkSession, folder, product)
-    table.append(_PARSERS[product](checked.join(table.read(dates), "file_id", "left_anti")))
+    taken = table.read(dates).select("file_id").distinct()
+    table.append(_PARSERS[product](checked.join(taken, "file_id", "left_anti")))
     return table.read()
 
 
@@ -67,7 +68,8 @@ def upsert_ensembles(
         dates = calendar_values(update, "issue_date")
     table.replace(landing.merge_steps(table.read(dates), update), dates)
     return table.read().selectExpr(
-        "* EXCEPT (outcome)", f"if({is_one_of('issue_date', dates)}, outcome, 'untouched') AS outcome"
+        "* EXCEPT (outcome)",
+        f"if({is_one_of('issue_date', dates)}, outcome, 'untouched') AS outcome",
     )
 
 

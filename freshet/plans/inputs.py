@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from freshet import schemas
 from freshet.operators import bias, daily, history, landing, stations
+from freshet.operators.joins import can_broadcast
 from freshet.operators.series import calendar_values
 from freshet.session import empty_frame, materialize
 from freshet.sources.landing import PRODUCTS, raw_table
@@ -29,15 +30,12 @@ TABLES = {
 }
 _STATION_TABLES = ("requested", "registry", "catalogue", "reaches")
 
-# Up to this many stations, tables of one short row per station are broadcast.
-MAX_BROADCAST_STATIONS = 500_000
-
 
 class Inputs:
     """Tables from a folder of ``{name}.parquet``, any of which a keyword argument may supply.
 
-    Nothing is read until it is needed. The forecasts may also be the raw tables that ingestion keeps
-    in the folder. The station tables are optional: a run without them serves all stations of the
+    Nothing is read until it is needed. The forecasts may also be the raw tables that were ingested
+    into the folder. The station tables are optional: a run without them serves all stations of the
     built-in registry and looks none up by its coordinates.
     """
 
@@ -89,7 +87,7 @@ class Inputs:
     def _few_stations(self) -> bool:
         if self._same_stations_as:
             return self._same_stations_as._few_stations
-        return self.stations.count() <= MAX_BROADCAST_STATIONS
+        return can_broadcast(self.stations.count())
 
     @cached_property
     def placed(self) -> DataFrame:

@@ -23,7 +23,8 @@ def knots_sql(observed: str, simulated: str, owner: str = "station_id") -> str:
     def percentiles(days: str, value: str) -> str:
         return f"""
         SELECT {owner}, cal_month, i,
-               v[pos // 100 + 1] + (v[(pos + 99) // 100 + 1] - v[pos // 100 + 1]) * (pos % 100 / 100)
+               v[pos // 100 + 1]
+                   + (v[(pos + 99) // 100 + 1] - v[pos // 100 + 1]) * (pos % 100 / 100)
                    AS {value}
         FROM (SELECT *, (len(v) - 1) * i AS pos
               FROM (SELECT {owner}, month(flow_date)::INT AS cal_month,
@@ -54,7 +55,8 @@ def mapped_sql(flows: str, knots: str, owner: str = "station_id") -> str:
         knots=knots,
         starts=f"SELECT {owner}, cal_month, obs_cms AS first_obs FROM knots WHERE knot = 0",
         segments=f"""
-            SELECT *, sim_cms AS cms, lead(sim_cms) OVER w AS next_sim, lead(obs_cms) OVER w AS next_obs
+            SELECT *, sim_cms AS cms, lead(sim_cms) OVER w AS next_sim,
+                   lead(obs_cms) OVER w AS next_obs
             FROM knots WINDOW w AS (PARTITION BY {owner}, cal_month ORDER BY knot)""",
     )
 
@@ -87,7 +89,7 @@ REFRESH_BIAS_CURVES_SQL = with_parts(
     LEFT JOIN touched t ON t.station_id = c.station_id AND t.cal_month = c.cal_month""",
     newest="""
         SELECT date_trunc('month', max(loaded_at)) AS since
-        FROM (SELECT loaded_at FROM observed_flows UNION ALL SELECT loaded_at FROM simulated_flows)""",
+        FROM (SELECT loaded_at FROM observed_flows UNION SELECT loaded_at FROM simulated_flows)""",
     touched=f"""
         SELECT station_id, month(flow_date) AS cal_month
         FROM observed_flows JOIN ({MATCH_HISTORY_FILES_SQL}) USING (file_name)
@@ -147,7 +149,7 @@ CORRECT_STATS_SQL = with_parts(
 
 
 def nearest_donor_gauge(spark: SparkSession, folder: str) -> DataFrame:
-    """For each station without a curve, the nearest one within 50 km whose curves it could borrow."""
+    """For each station without a curve, the nearest one within 50 km that could lend its own."""
     inputs = Inputs(spark, folder)
     return stations.nearest_donors(inputs.stations, inputs.curves, inputs["catalogue"])
 

@@ -113,7 +113,8 @@ def boundary_from_members(spark: SparkSession, folder: str) -> DataFrame:
 BOUNDARY_FROM_MEMBERS_SQL = per_station_sql(
     side_by_side_sql(
         DAILY_MEMBER_FLOWS_SQL,
-        f"SELECT * REPLACE (flow_mean AS flow_avg) FROM ({daily_stats_sql(ENSEMBLE_STEP_STATS_SQL)})",
+        f"""SELECT * REPLACE (flow_mean AS flow_avg)
+            FROM ({daily_stats_sql(ENSEMBLE_STEP_STATS_SQL)})""",
     )
 )
 

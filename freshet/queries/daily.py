@@ -51,6 +51,26 @@ def daily_stats_sql(steps: str = CURRENT_STATS_SQL, owner: str = "reach_id") ->
     FROM ({kept_stats_sql(steps)}) k GROUP BY ALL"""
 
 
+def complete_ensemble_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned sub-daily ensembles in m3/s, for a model that runs at a finer step than a day."""
+    return daily.member_steps(Inputs(spark, folder)["ensembles"])
+
+
+COMPLETE_ENSEMBLE_STEPS_SQL = f"""
+SELECT reach_id, issue_date, ts, list(cms ORDER BY member) AS members
+FROM ({kept_values_sql()}) GROUP BY ALL"""
+
+
+def complete_stat_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned sub-daily statistics in m3/s."""
+    return daily.stat_steps(Inputs(spark, folder)["stats"])
+
+
+COMPLETE_STAT_STEPS_SQL = (
+    f"SELECT * EXCLUDE (high_res, loaded_at, flow_date) FROM ({kept_stats_sql()})"
+)
+
+
 def daily_member_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's daily flow in m3/d, for every reach and issue date."""
     return daily.daily_member_flows(Inputs(spark, folder)["ensembles"])

@@ -45,7 +45,8 @@ FORECAST_COMPLETENESS_SQL = with_parts(
     SELECT reach_id, issue_date, n_rows, n_loads, n_steps, coalesce(n_kept, 0) AS n_kept,
            85 - coalesce(n_expected, 0) AS n_lacking, coalesce(n_negative, 0) AS n_negative,
            has_high_res
-    FROM loaded JOIN fine USING (reach_id, issue_date) LEFT JOIN kept USING (reach_id, issue_date)""",
+    FROM loaded JOIN fine USING (reach_id, issue_date)
+    LEFT JOIN kept USING (reach_id, issue_date)""",
     loaded="""
         SELECT reach_id, issue_date, count(*) AS n_rows, count(DISTINCT loaded_at) AS n_loads,
                count(DISTINCT ts) AS n_steps
@@ -56,7 +57,8 @@ FORECAST_COMPLETENESS_SQL = with_parts(
     kept=f"""
         SELECT reach_id, issue_date, count(DISTINCT ts) AS n_kept,
                count(DISTINCT ts) FILTER (hours BETWEEN 0 AND 144 AND hours % 3 = 0
-                                       OR hours BETWEEN 150 AND 360 AND hours % 6 = 0) AS n_expected,
+                                       OR hours BETWEEN 150 AND 360 AND hours % 6 = 0)
+                   AS n_expected,
                count(*) FILTER (cms < 0) AS n_negative
         FROM (SELECT *, (epoch_us(ts) - epoch_us(issue_date::TIMESTAMP)) / 3600e6 AS hours
               FROM ({kept_values_sql()}))

@@ -74,7 +74,8 @@ def top_high_flow_reaches(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_HIGH_FLOW_REACHES_SQL = f"""
 SELECT issue_date,
-       row_number() OVER (PARTITION BY issue_date ORDER BY peak_cmd / normal_cmd DESC, reach_id)::INT
+       row_number() OVER (
+           PARTITION BY issue_date ORDER BY peak_cmd / normal_cmd DESC, reach_id)::INT
            AS place,
        reach_id, peak_cmd, normal_cmd, peak_cmd / normal_cmd AS ratio
 FROM (SELECT reach_id, issue_date, max(flow_mean) AS peak_cmd
@@ -114,3 +115,18 @@ SELECT reach_id, t AS return_years, count(*) AS n_years,
 FROM (SELECT reach_id, max(sim_cms) AS peak, unnest([2, 5, 10, 25, 50, 100]) AS t
       FROM ({SIMULATION_SQL}) GROUP BY reach_id, year(flow_date) HAVING count(*) >= 300)
 GROUP BY reach_id, t HAVING count(*) >= 2"""
+
+
+def flood_level_chances(spark: SparkSession, folder: str) -> DataFrame:
+    """Each forecast's chance of passing its reach's 2- to 100-year flood levels, and from when."""
+    inputs = Inputs(spark, folder)
+    levels = high_flow.return_period_flows(usable_simulation(inputs["simulated"]))
+    return high_flow.flood_chances(daily.member_days(inputs["ensembles"]), levels)
+
+
+FLOOD_LEVEL_CHANCES_SQL = f"""
+SELECT reach_id, issue_date, return_years, flow_cms AS level_cms,
+       count(DISTINCT member) FILTER (flow_cmd > 86400 * flow_cms) / count(DISTINCT member)
+           AS probability,
+       min(flow_date) FILTER (flow_cmd > 86400 * flow_cms) AS first_date
+FROM ({DAILY_MEMBER_FLOWS_SQL}) JOIN ({RETURN_PERIOD_FLOWS_SQL}) USING (reach_id) GROUP BY ALL"""

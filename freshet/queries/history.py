@@ -1,8 +1,11 @@
 """Queries about gauge history and the provider's simulation of the past."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.operators import gauges
+from freshet.operators.history import file_conflicts
 from freshet.plans import history
 from freshet.plans.inputs import Inputs
 from freshet.queries.sql import latest_load, nan_as_null, with_parts
@@ -37,6 +40,22 @@ JOIN ({USABLE_READINGS_SQL}) USING (file_name)
 LEFT JOIN ({SIMULATION_SQL}) USING (reach_id, flow_date)"""
 
 
+def history_file_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stations that would be corrected with another station's gauge, whose id theirs begins."""
+    inputs = Inputs(spark, folder)
+    ids = (inputs[name].select("station_id") for name in ("requested", "registry", "catalogue"))
+    return file_conflicts(inputs.gauges, reduce(DataFrame.union, ids))
+
+
+HISTORY_FILE_CONFLICTS_SQL = f"""
+SELECT m.station_id, file_name, n_files, arg_max(k.station_id, length(k.station_id)) AS owner_id
+FROM ({MATCH_HISTORY_FILES_SQL}) m
+JOIN (SELECT station_id FROM requested_stations UNION SELECT station_id FROM station_registry
+      UNION SELECT station_id FROM station_meta) k
+  ON starts_with(left(file_name, -12), k.station_id) AND length(k.station_id) > length(m.station_id)
+GROUP BY ALL"""
+
+
 def monthly_history_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The gauge history after merging every month's download into an empty table."""
     observed = Inputs(spark, folder)["observed"]
@@ -85,9 +104,11 @@ HISTORY_COVERAGE_SQL = with_parts(
         LEFT JOIN usable u ON u.file_name = c.file_name AND u.flow_date = c.flow_date GROUP BY 1""",
     gaps="""
         SELECT file_name,
-               flow_date - lag(flow_date) OVER (PARTITION BY file_name ORDER BY flow_date) - 1 AS gap
+               flow_date - lag(flow_date) OVER (PARTITION BY file_name ORDER BY flow_date) - 1
+                   AS gap
         FROM usable""",
-    months="SELECT file_name FROM usable GROUP BY file_name, month(flow_date) HAVING count(*) >= 30",
+    months="""
+        SELECT file_name FROM usable GROUP BY file_name, month(flow_date) HAVING count(*) >= 30""",
 )
 
 
@@ -115,7 +136,9 @@ HISTORY_SUSPECT_VALUES_SQL = with_parts(
                         RANGE BETWEEN CURRENT ROW AND INTERVAL 6 DAYS FOLLOWING)
         QUALIFY flow_cmd > 0 AND count(*) OVER week = 7
             AND min(flow_cmd) OVER week = max(flow_cmd) OVER week""",
-    stuck="SELECT DISTINCT file_name, flow_date + unnest(range(7))::INT AS flow_date FROM flat_weeks",
+    stuck="""
+        SELECT DISTINCT file_name, flow_date + unnest(range(7))::INT AS flow_date
+        FROM flat_weeks""",
 )
 
 

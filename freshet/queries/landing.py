@@ -8,7 +8,7 @@ from freshet.queries.daily import CURRENT_ENSEMBLES_SQL
 from freshet.queries.sql import DECIMAL_NUMBER, NON_EMPTY_LINES, nan_as_null, with_parts
 from freshet.session import scratch_folder
 
-JUDGED_FILES_SQL = f"""
+CHECKED_FILES_SQL = f"""
 SELECT *, CASE
     WHEN len(lines) = 0 THEN 'empty'
     WHEN header[1] = 'datetime' AND len(header) > 1 AND list_unique(header) = len(header) AND (
@@ -25,7 +25,7 @@ SELECT * FROM (
     SELECT *, try_strptime(cells[1], '%Y-%m-%d %H:%M:%S+00:00') AS ts
     FROM (SELECT * EXCLUDE (lines), generate_subscripts(lines, 1) AS line_number,
                  string_split(unnest(lines), ',') AS cells
-          FROM ({JUDGED_FILES_SQL}) WHERE status = 'accepted'))
+          FROM ({CHECKED_FILES_SQL}) WHERE status = 'accepted'))
 WHERE len(cells) = len(header) AND strftime(ts, '%Y-%m-%d %H:%M:%S+00:00') = cells[1]
   AND list_bool_and(list_transform(
           cells[2:], lambda c: regexp_full_match(c, '|(?i:nan)|{DECIMAL_NUMBER}')))"""
@@ -57,7 +57,7 @@ def landing_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 LANDING_VALIDATION_REPORT_SQL = f"""
 SELECT file_id, status, coalesce(good, 0) AS good_lines,
        CASE WHEN status = 'accepted' THEN len(lines) - 1 - good_lines ELSE 0 END AS bad_lines
-FROM ({JUDGED_FILES_SQL})
+FROM ({CHECKED_FILES_SQL})
 LEFT JOIN (SELECT file_id, count(*) AS good FROM ({GOOD_LINES_SQL}) GROUP BY 1) USING (file_id)"""
 
 

@@ -1,4 +1,4 @@
-"""Queries that fit a model and apply it, with the observations beside it to judge it by."""
+"""Queries that fit a model and apply it, with the observations beside it for comparison."""
 
 import datetime as dt
 
@@ -39,7 +39,8 @@ RUNNING_BIAS_CORRECTION_SQL = with_parts(
            greatest(flow_mean - 86400 * coalesce(bias_cms, 0), 0) AS corrected_cmd
     FROM forecasts LEFT JOIN biases USING (station_id, issue_date)""",
     forecasts=f"""
-        SELECT * FROM ({RESOLVE_STATION_REACHES_SQL}) JOIN ({DAILY_FLOW_STATS_SQL}) USING (reach_id)""",
+        SELECT * FROM ({RESOLVE_STATION_REACHES_SQL})
+        JOIN ({DAILY_FLOW_STATS_SQL}) USING (reach_id)""",
     aged=f"""
         SELECT station_id, issue_date, sim_cms - obs_cms AS miss,
                row_number() OVER (w ORDER BY flow_date DESC) AS age, count(*) OVER w AS oldest

@@ -16,14 +16,15 @@ from freshet.queries.stations import RESOLVE_STATION_REACHES_SQL
 
 
 def continuous_station_series(spark: SparkSession, folder: str) -> DataFrame:
-    """One daily series per station: observed flow where there is any, else the freshest forecast."""
+    """One daily series per station: the observed flow if any, else the freshest forecast."""
     inputs = Inputs(spark, folder)
     return outlook.continuous_series(inputs.observations, inputs.stat_days, inputs.stations)
 
 
 CONTINUOUS_STATION_SERIES_SQL = f"""
 SELECT * FROM (
-    SELECT station_id, flow_date, obs_cmd AS flow_cmd, 'observed' AS source, NULL::DATE AS issue_date
+    SELECT station_id, flow_date, obs_cmd AS flow_cmd, 'observed' AS source,
+           NULL::DATE AS issue_date
     FROM ({OBSERVED_DAYS_SQL})
     UNION ALL
     SELECT station_id, flow_date, flow_mean, 'forecast', issue_date

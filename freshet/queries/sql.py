@@ -3,7 +3,8 @@
 
 def with_parts(query: str, **parts: str) -> str:
     """``query``, preceded by the named statements that it selects from."""
-    return "WITH " + ",\n".join(f"{name} AS ({part})" for name, part in parts.items()) + "\n" + query
+    named = ",\n".join(f"{name} AS ({part})" for name, part in parts.items())
+    return f"WITH {named}\n{query}"
 
 
 def latest_load(table: str, key: str) -> str:
@@ -29,4 +30,6 @@ def great_circle_km(a: str, b: str) -> str:
 
 ON_THE_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 DECIMAL_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-NON_EMPTY_LINES = r"list_filter(regexp_split_to_array(coalesce(body, ''), '\r?\n'), lambda l: l <> '')"
+NON_EMPTY_LINES = (
+    r"list_filter(regexp_split_to_array(coalesce(body, ''), '\r?\n'), lambda l: l <> '')"
+)

@@ -7,7 +7,8 @@ from freshet.plans.inputs import Inputs
 from freshet.queries.sql import ON_THE_GLOBE, great_circle_km, with_parts
 
 POSITIONS_SQL = """
-SELECT station_id, src_order, latitude, longitude, count(*) OVER (PARTITION BY station_id) AS n_series
+SELECT station_id, src_order, latitude, longitude,
+       count(*) OVER (PARTITION BY station_id) AS n_series
 FROM station_meta WHERE category = 'SW' AND station_id IS NOT NULL
 QUALIFY src_order = min(src_order) OVER (PARTITION BY station_id)"""
 

@@ -71,7 +71,8 @@ def ensemble_crps(spark: SparkSession, folder: str) -> DataFrame:
 ENSEMBLE_CRPS_SQL = f"""
 SELECT station_id, lead_days, count(*) AS n_cases,
        avg(miss - list_avg(list_transform(
-               flows, lambda a: list_avg(list_transform(flows, lambda b: abs(a - b))))) / 2) AS crps,
+               flows, lambda a: list_avg(list_transform(flows, lambda b: abs(a - b))))) / 2)
+           AS crps,
        sqrt(avg(off ** 2)) AS rmse, sqrt(avg(variance)) AS spread
 FROM (SELECT station_id, issue_date, lead_days, list(flow_cmd) AS flows,
              avg(abs(flow_cmd - obs_cmd)) AS miss, avg(flow_cmd - obs_cmd) AS off,

@@ -39,7 +39,8 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
 def load_bodies(listing: DataFrame, root: str) -> DataFrame:
     """Add the ``body`` of each listed ``file_path``, without listing any folder."""
     load = partial(_load, Location(listing.sparkSession, root).uri)
-    return listing.mapInArrow(load, StructType([*listing.schema, StructField("body", StringType())]))
+    schema = StructType([*listing.schema, StructField("body", StringType())])
+    return listing.mapInArrow(load, schema)
 
 
 def scan_files(spark: SparkSession, root: str) -> DataFrame:

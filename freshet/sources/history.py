@@ -22,7 +22,9 @@ def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.schema(FILE_SCHEMA)
         .options(header=True, recursiveFileLookup=True, pathGlobFilter=f"*{HISTORY_SUFFIX}")
         .csv(folder)
-        .selectExpr("*", f"{file_name} AS file_name", "_metadata.file_modification_time AS file_time")
+        .selectExpr(
+            "*", f"{file_name} AS file_name", "_metadata.file_modification_time AS file_time"
+        )
     )
     hidden = (
         overlooked_files(spark, folder)

@@ -6,6 +6,8 @@ A response says nothing about itself, so its path records what was asked for and
     ensembles/2024-03-15/7100048522_2024-03-15T090118.25_4711.csv
 """
 
+import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,18 +40,26 @@ def raw_table(spark: SparkSession, folder: str, product: str) -> StoredTable:
 
 
 def read_landing_folder(
-    spark: SparkSession, folder: str, products: tuple[str, ...] = PRODUCTS
+    spark: SparkSession,
+    folder: str,
+    products: Sequence[str] = PRODUCTS,
+    issue_dates: Sequence[dt.date] | None = None,
 ) -> DataFrame:
-    """One row per landed response. Other paths, such as unfinished downloads, are not responses."""
-    return reduce(DataFrame.unionByName, (_responses(spark, folder, name) for name in products))
+    """One row per landed response, of all issue dates or without even listing the others.
 
+    Paths of another form, such as unfinished downloads, are not responses.
+    """
+    subfolders = [f"{day}/" for day in issue_dates] if issue_dates else [""]
+    parts = (_responses(spark, folder, name, sub) for name in products for sub in subfolders)
+    return reduce(DataFrame.unionByName, parts)
 
-def _responses(spark: SparkSession, folder: str, product: str) -> DataFrame:
+
+def _responses(spark: SparkSession, folder: str, product: str, subfolder: str) -> DataFrame:
     issue_date, reach_id, *time, file_id = (
-        f"regexp_extract(file_path, {_PATTERN}, {group})" for group in range(1, 7)
+        f"regexp_extract('{subfolder}' || file_path, {_PATTERN}, {n})" for n in range(1, 7)
     )
     return (
-        scan_files(spark, f"{folder}/{product}")
+        scan_files(spark, f"{folder}/{product}/{subfolder}")
         .selectExpr(
             f"try_cast({file_id} AS BIGINT) AS file_id",
             f"try_cast({reach_id} AS BIGINT) AS reach_id",

@@ -9,7 +9,7 @@ from freshet import schemas
 from freshet.functions import exprs
 from freshet.functions.units import nan_to_null
 from freshet.operators import daily
-from freshet.operators.fan_out import fan_out
+from freshet.operators.joins import fan_out, look_up
 from freshet.operators.series import calendar_values, current_rows
 from freshet.schemas import FORECAST_KEY, STATISTICS, STEP_KEY
 from freshet.session import materialize
@@ -32,7 +32,7 @@ def _recompute_touched(
 
 
 class DailyStats(StreamJob):
-    """Keeps each forecast's daily statistics current. A revised timestep replaces the earlier one."""
+    """Keeps each forecast's daily statistics current. A revised timestep replaces the old one."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -103,6 +103,7 @@ class HighFlowAlerts(StreamJob):
     def __init__(self, levels: DataFrame, folder: str):
         super().__init__(levels.sparkSession, folder)
         self._levels = materialize(levels)
+        self._n_levels = self._levels.count()
         self._steps = self.table(
             "steps",
             f"{_STEP}, level_cms DOUBLE, is_high BOOLEAN, high_at TIMESTAMP_NTZ, high_cms DOUBLE",
@@ -117,12 +118,13 @@ class HighFlowAlerts(StreamJob):
         return stats.selectExpr(*STEP_KEY, "loaded_at", f"{nan_to_null('flow_avg')} AS high_cms")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        judged = rows.join(self._levels, "reach_id").selectExpr(
+        levelled = look_up(rows, self._levels, "reach_id", self._n_levels, "ts, loaded_at")
+        flagged = levelled.where("level_cms IS NOT NULL").selectExpr(
             "*",
             "coalesce(high_cms > level_cms, false) AS is_high",
             "if(high_cms > level_cms, loaded_at, NULL) AS high_at",
         )
-        batch.append_once(self._steps, self._per_step(judged))
+        batch.append_once(self._steps, self._per_step(flagged))
         _recompute_touched(self._steps, self.output, self._alerts)
 
     @staticmethod

@@ -40,7 +40,8 @@ class IssueReadiness(StreamJob):
             .agg(*exprs("min(ensembles_at) AS ensembles_at", "min(stats_at) AS stats_at"))
             .selectExpr(
                 "*",
-                """if(ensembles_at IS NULL OR stats_at IS NULL, NULL, greatest(ensembles_at, stats_at))
+                """if(ensembles_at IS NULL OR stats_at IS NULL, NULL,
+                      greatest(ensembles_at, stats_at))
                    AS ready_at""",
                 f"""CASE WHEN ready_at IS NULL THEN 'waiting'
                          WHEN {by_end_of_issue_date("ready_at")} THEN 'on_time'

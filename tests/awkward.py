@@ -98,7 +98,8 @@ def _forecasts(rng: random.Random, values) -> list[tuple]:
 
 def _file_names(rng: random.Random) -> list[str]:
     endings = ["_FLOW_cmd.csv", "FLOW_cmd.csv", "_old_FLOW_cmd.csv", "_FLOW_cmd.csv.bak"]
-    return [station + ending for station in STATIONS[1:3] + STATIONS[4:] for ending in rng.sample(endings, 2)]
+    gauged = STATIONS[1:3] + STATIONS[4:]
+    return [station + ending for station in gauged for ending in rng.sample(endings, 2)]
 
 
 def _history(rng: random.Random, keys: list, unit: float) -> list[tuple]:
@@ -150,16 +151,19 @@ def _damaged(rng: random.Random, lines: list[list[str]]) -> str | None:
 def _landing(rng: random.Random) -> list[tuple]:
     rows = []
     for file_id in range(80):
-        product, issue = rng.choice(["ensembles", "stats"]), rng.choice(ISSUES[2:] + [ISSUES[3] + DAY])
+        product = rng.choice(["ensembles", "stats"])
+        issue = rng.choice(ISSUES[2:] + [ISSUES[3] + DAY])
         header = [f"ensemble_{n:02d}" for n in range(1, rng.choice([53, 52, 4]))]
         if product == "stats":
             header = [*names.STATISTIC_HEADERS.values(), "flow_mid"][: rng.choice([5, 6, 7])]
         lines = [["datetime", *(name + names.PER_SECOND for name in header)]]
         for hours in (0, 3, 24, 26, 26.5):
             flows = (_flow(rng, gaps=0.2 / len(header)) for _ in header)
-            lines.append([f"{at(hours, issue)}+00:00", *("" if v is None else str(v) for v in flows)])
+            cells = ["" if flow is None else str(flow) for flow in flows]
+            lines.append([f"{at(hours, issue)}+00:00", *cells])
         loaded_at = at(rng.choice([9, 9, 26.5, 90.0001]), issue)
-        rows.append((file_id - 3, rng.choice(REACHES), issue, product, _damaged(rng, lines), loaded_at))
+        reach = rng.choice(REACHES)
+        rows.append((file_id - 3, reach, issue, product, _damaged(rng, lines), loaded_at))
     return [*rows, (999, 1, ISSUES[0], "records", "datetime,x\n", at(0))]
 
 

@@ -10,7 +10,7 @@ from freshet.sources.locations import Location
 
 @contextmanager
 def stopped_at_commit(number: int, table: str = ""):
-    """Expect the enclosed job to die at its ``number``-th commit, counting those of one ``table``."""
+    """Expect the enclosed job to die at its ``number``-th commit, to any table or to ``table``."""
     create_text, commits = Location.create_text, itertools.count(1)
 
     def failing(location: Location, name: str, content: str) -> None:
@@ -18,6 +18,6 @@ def stopped_at_commit(number: int, table: str = ""):
             raise RuntimeError("stopped by the test")
         create_text(location, name, content)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(Location, "create_text", failing)
         yield

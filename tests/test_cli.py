@@ -34,7 +34,7 @@ def test_ingested_and_direct_delivery_write_the_same_file(landing, tmp_path, cap
     main(["ingest", landing, raw])
     main(["daily", raw, str(tmp_path / "daily"), "--issue-date", "20241027"])
     assert "rejected with no_forecast: 28" in capsys.readouterr().out
-    main(["deliver-landed", raw, landing, str(tmp_path / "direct")])
+    main(["deliver-landed", raw, landing, str(tmp_path / "direct"), "--issue-dates", "20241027"])
 
     body = (tmp_path / "daily" / FILE_NAME).read_text()
     assert body.splitlines()[1] == "2024-10-27" + ",86400.0" * 6
@@ -45,7 +45,8 @@ def test_follow_catches_up_and_stops(spark, tmp_path):
     frame(spark, "ensembles", [step(0, [1.0], REACH)]).write.parquet(f"{tmp_path}/in/ensembles")
     frame(spark, "stats", [stat(0, 1.0, REACH)]).write.parquet(f"{tmp_path}/in/stats")
     main(["follow", str(tmp_path), f"{tmp_path}/in", f"{tmp_path}/out"])
-    assert rows_of(BoundaryStore(spark, f"{tmp_path}/out").boundary.read(), "station_id") == [("S77_S",)]
+    stored = BoundaryStore(spark, f"{tmp_path}/out").boundary.read()
+    assert rows_of(stored, "station_id") == [("S77_S",)]
 
 
 def test_the_monthly_job_leaves_curves_to_publish_with(tmp_path):
@@ -60,7 +61,8 @@ def test_the_monthly_job_leaves_curves_to_publish_with(tmp_path):
 
 def test_backfill_and_query_write_tables(spark, tmp_path):
     tables = data_folder("sf0.001")
-    main(["backfill", tables, f"{tmp_path}/table", "--issue-dates", "2024-02-29", "--average", "mean"])
+    options = ["--issue-dates", "2024-02-29", "--average", "mean"]
+    main(["backfill", tables, f"{tmp_path}/table", *options])
     rows = BoundaryStore(spark, f"{tmp_path}/table").boundary.read()
     assert not rows.isEmpty() and rows.where("flow_avg > flow_max * 1.000001").isEmpty()
     main(["query", "daily.daily_flow_stats", tables, f"{tmp_path}/result"])

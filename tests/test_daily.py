@@ -61,7 +61,8 @@ def test_members_beyond_the_high_resolution_run_keep_their_numbers(spark):
 @pytest.mark.parametrize(("average", "expected"), [("sum", 561600), ("mean", 280800)])
 def test_the_average_is_summed_unless_the_mean_is_asked_for(spark, average, expected):
     paired = boundary.paired_steps(frame(spark, "ensembles", STEPS), frame(spark, "stats", STATS))
-    assert rows_of(boundary.roll_up(paired, average), "flow_date", "flow_avg")[0] == (ISSUE, expected)
+    first_day = rows_of(boundary.roll_up(paired, average), "flow_date", "flow_avg")[0]
+    assert first_day == (ISSUE, expected)
 
 
 def test_equally_many_but_different_days_are_not_put_side_by_side(spark):
@@ -90,7 +91,8 @@ def test_a_full_forecast_has_the_invariants_of_a_boundary_file(spark):
     assert list(a.index) == [ISSUE + lead * DAY for lead in range(16)]
     assert (a[MEMBER_COLUMNS].min(axis=1) >= a["flow_min"]).all()
     assert (a[MEMBER_COLUMNS].max(axis=1) <= a["flow_max"]).all()
-    np.testing.assert_allclose(a["flow_avg"] / a[MEMBER_COLUMNS].mean(axis=1), [8] * 6 + [4] * 9 + [1])
+    steps_per_day = a["flow_avg"] / a[MEMBER_COLUMNS].mean(axis=1)
+    np.testing.assert_allclose(steps_per_day, [8] * 6 + [4] * 9 + [1])
     np.testing.assert_allclose(a[STATISTICS].iloc[-1], 86400 * stats[-1, :5])
 
 

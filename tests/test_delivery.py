@@ -1,4 +1,4 @@
-"""The daily run and the monthly archive, judged by the files that they leave."""
+"""The daily run and the monthly archive, seen through the files that they leave."""
 
 import datetime as dt
 

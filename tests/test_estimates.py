@@ -1,4 +1,4 @@
-"""The queries that SQL cannot state: sketches against exact counts, searches against brute force."""
+"""What SQL cannot state: sketches against exact counts, and searches against brute force."""
 
 import datetime as dt
 
@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from freshet.learning import huber, regimes, station_fits
 from freshet.operators.history import usable_simulation
-from freshet.queries import history, learning, outlook, verification
+from freshet.queries import history, outlook, verification
 from freshet.queries.daily import DAILY_MEMBER_FLOWS_SQL, kept_values_sql
 from tests.compare import data_folder, run_sql
 from tests.tables import NAN, frame, inputs_of, rows_of, series
@@ -78,7 +78,7 @@ def greedy_scenarios(flows):
     while len(chosen) < min(5, len(members)):
         left = [member for member in members if member not in chosen]
         chosen.append(
-            first_least(left, lambda new: sum(min(gap[m, c] for c in [*chosen, new]) for m in members))
+            first_least(left, lambda n: sum(min(gap[m, c] for c in [*chosen, n]) for m in members))
         )
     homes = [first_least(chosen, lambda pick: gap[member, pick]) for member in members]
     return [(turn, pick, homes.count(pick) / len(members)) for turn, pick in enumerate(chosen, 1)]
@@ -109,7 +109,9 @@ def least_huber_loss(x, y):
 
 
 @settings(max_examples=25, deadline=None, database=None)
-@given(seed=st.integers(0, 10**6), noise=st.sampled_from([0, 0.1, 3, 30]), levels=st.integers(2, 40))
+@given(
+    seed=st.integers(0, 10**6), noise=st.sampled_from([0, 0.1, 3, 30]), levels=st.integers(2, 40)
+)
 def test_the_huber_fit_reaches_the_least_loss(seed, noise, levels):
     rng = np.random.default_rng(seed)
     x = np.resize(rng.normal(size=levels), 40)

@@ -96,7 +96,9 @@ def responses(spark, load=10):
     )
     bodies = [good, "<html>", None, "datetime,ensemble_02_m^3/s\n"]
     return frame(
-        spark, "landing", [(n, 1, ISSUE, "ensembles", body, at(load)) for n, body in enumerate(bodies)]
+        spark,
+        "landing",
+        [(n, 1, ISSUE, "ensembles", body, at(load)) for n, body in enumerate(bodies)],
     )
 
 

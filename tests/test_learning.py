@@ -87,7 +87,9 @@ def test_nothing_from_the_cut_on_leaks_into_a_prediction(spark, tmp_path, query,
         ensemble_raw=f"if(issue_date > {cut}, [0], flows) AS flows",
     )
     first, second = (
-        query(spark, tables).where(f"issue_date = {cut}").select("station_id", "flow_date", *columns)
+        query(spark, tables)
+        .where(f"issue_date = {cut}")
+        .select("station_id", "flow_date", *columns)
         for tables in (folder, changed)
     )
     assert not first.isEmpty()

@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet import session
-from freshet.operators import daily, fan_out, high_flow
+from freshet.operators import daily, high_flow, joins
 from freshet.operators.history import usable_simulation
-from freshet.plans import inputs as inputs_module
 from freshet.plans.inputs import Inputs
 from freshet.queries import boundary, verification
 from tests.compare import assert_same_rows, data_folder, run_sql
@@ -52,16 +51,26 @@ def test_the_top_reaches_are_cut_before_they_are_gathered(inputs):
 @pytest.mark.parametrize("max_salted", [1, 100])
 def test_a_crowded_reach_is_spread_over_tasks(spark, settings, monkeypatch, max_salted):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(fan_out, "MAX_SALTED_REACHES", max_salted)
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", max_salted)
     stations = spark.range(6000).selectExpr(
         "string(id) AS station_id", "if(id < 4000, 0, id % 20 + 1) AS reach_id"
     )
-    copies = fan_out.fan_out(spark.range(30).toDF("reach_id"), stations)
+    copies = joins.fan_out(spark.range(30).toDF("reach_id"), stations)
     assert_same_rows(copies.select(*stations.columns), stations)
     per_task = copies.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 6000 / 4
 
 
+def test_a_lookup_too_large_to_broadcast_spreads_its_crowded_key(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(600_000).selectExpr("id", "if(id < 400000, 0, id % 5) AS key")
+    table = spark.range(4).selectExpr("id AS key", "id + 1 AS value")
+    found = joins.look_up(rows, table, "key", joins.MAX_BROADCAST_ROWS + 1, "id")
+    assert_same_rows(found, rows.join(table, "key", "left"))
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("value").alias("count"))
+    assert per_task.agg(F.max("count")).first()[0] < 600_000 / 3
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -75,7 +84,7 @@ def test_results_are_the_same_with_too_many_stations_to_broadcast(
     spark, settings, monkeypatch, awkward_folder, query, sql
 ):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(inputs_module, "MAX_BROADCAST_STATIONS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert "Broadcast" not in plan_of(Inputs(spark, awkward_folder).history)
     assert_same_rows(query(spark, awkward_folder), run_sql(awkward_folder, sql))
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from freshet.operators import spatial, stations
+from freshet.operators import joins, spatial, stations
 from freshet.operators.components import connected_components
 from freshet.plans.inputs import Inputs
 from tests.tables import NAN, frame, inputs_of, rows_of
@@ -65,8 +65,10 @@ def test_mirrored_reaches_tie_on_the_lowest_id(spark):
         assert rows_of(stations.snap_to_reaches(positions, reaches), "reach_id") == [(1,)]
 
 
-@pytest.mark.parametrize("direct_comparisons", [20, 10_000])
-def test_nearest_reach_equals_brute_force(spark, monkeypatch, direct_comparisons):
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+@pytest.mark.parametrize("direct_comparisons", [160, 10_000])
+def test_nearest_reach_equals_brute_force(spark, monkeypatch, direct_comparisons, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(spatial, "DIRECT_COMPARISONS", direct_comparisons)
     rng = np.random.default_rng(2)
     points, targets = crowds(rng, 400, [0.002, 0.05, 0.3]), crowds(rng, 900, [0.002, 0.02, 0.1])
