@@ -96,13 +96,16 @@ def _settle(profiles: DataFrame, centres: Centres) -> tuple[Centres, Centres]:
     sums = ", ".join(f"double(sum(CAST(profile[{i}] AS DECIMAL(18, 17))))" for i in range(_MONTHS))
     before = None
     for _ in range(_MAX_ITERATIONS):
+        # A gain within rounding is no move, or nearly equal profiles could swap clusters for ever.
+        moved = f"gaps[{_nearest(before)}] > array_min(gaps) + 1e-28" if before else "true"
         clusters = (
-            profiles.selectExpr("*", f"{_nearest(centres)} AS regime")
+            profiles.selectExpr("*", f"{_squared_distances(centres)} AS gaps")
+            .selectExpr("*", "array_position(gaps, array_min(gaps)) AS regime")
             .groupBy("regime")
             .agg(
                 *exprs(
                     "count(*) AS n",
-                    f"count_if(regime <> {_nearest(before) if before else -1}) AS moved",
+                    f"count_if({moved}) AS moved",
                     f"array({sums}) AS sums",
                 )
             )

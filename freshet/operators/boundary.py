@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from freshet.functions import arrays, exprs, names, text
+from freshet.functions import arrays, exprs, let, names, text
 from freshet.functions.dates import date_array
 from freshet.functions.members import daily_means
 from freshet.functions.units import clip_negative, to_cmd
@@ -121,16 +121,15 @@ def to_csv(days: DataFrame, keys: list[str]) -> DataFrame:
 def from_csv(files: DataFrame) -> DataFrame:
     """The days of bodies that ``to_csv`` wrote, with columns bound by each file's own header."""
     wanted = text.string_array(names.DAILY_MEMBER_HEADERS + names.DAILY_STATISTIC_HEADERS)
+    numbers = "try_cast(slice(cells, 2, size(cells)) AS ARRAY<DOUBLE>)"
+    picked = let("numbers", numbers, "transform(places, place -> get(numbers, place - 1))")
     flows = (f"flows[{i}] AS {name}" for i, name in enumerate(MEMBER_COLUMNS + STATISTICS))
     return (
         files.selectExpr("*", f"{text.lines('body')} AS lines")
         .selectExpr("*", f"{text.indexes_of(text.cells('lines[0]'), wanted)} AS places")
         .selectExpr("*", "explode(slice(lines, 2, size(lines))) AS line")
-        .selectExpr(
-            "*",
-            "date(substring_index(line, ',', 1)) AS flow_date",
-            f"{text.numbers_at('line', 'places')} AS flows",
-        )
+        .selectExpr("*", f"{text.cells('line')} AS cells")
+        .selectExpr("*", "date(cells[0]) AS flow_date", f"{picked} AS flows")
         .selectExpr(
             *STATION_DAY_KEY, *flows, "array_contains(corrected_dates, flow_date) AS bias_corrected"
         )

@@ -41,23 +41,25 @@ def knots_sql(observed: str, simulated: str, owner: str = "station_id") -> str:
 def mapped_sql(flows: str, knots: str, owner: str = "station_id") -> str:
     """The given rows with their ``cms`` sent through the knots as ``mapped``."""
     return with_parts(
-        f"""
-        SELECT v.*, e.first_obs IS NOT NULL AS bias_corrected,
-               CASE WHEN cms IS NULL OR e.first_obs IS NULL THEN cms
-                    WHEN s.sim_cms IS NULL THEN e.first_obs
-                    WHEN next_sim IS NOT NULL THEN s.obs_cms
-                        + (next_obs - s.obs_cms) * (cms - s.sim_cms) / (next_sim - s.sim_cms)
-                    WHEN s.sim_cms = 0 THEN s.obs_cms
-                    ELSE cms * s.obs_cms / s.sim_cms END AS mapped
-        FROM (SELECT *, month(flow_date) AS cal_month FROM ({flows})) v
-        ASOF LEFT JOIN segments s USING ({owner}, cal_month, cms)
-        LEFT JOIN starts e USING ({owner}, cal_month)""",
-        knots=knots,
-        starts=f"SELECT {owner}, cal_month, obs_cms AS first_obs FROM knots WHERE knot = 0",
+        """
+        SELECT *, lowest IS NOT NULL AS bias_corrected,
+               CASE WHEN cms IS NULL OR lowest IS NULL THEN cms
+                    WHEN s IS NULL THEN lowest
+                    WHEN s.x1 IS NOT NULL THEN s.y0 + (s.y1 - s.y0) * (cms - s.x0) / (s.x1 - s.x0)
+                    WHEN s.x0 = 0 THEN s.y0
+                    ELSE cms * s.y0 / s.x0 END AS mapped
+        FROM among_knots WHERE segment IS NULL""",
         segments=f"""
-            SELECT *, sim_cms AS cms, lead(sim_cms) OVER w AS next_sim,
-                   lead(obs_cms) OVER w AS next_obs
-            FROM knots WINDOW w AS (PARTITION BY {owner}, cal_month ORDER BY knot)""",
+            SELECT {owner}, cal_month, sim_cms AS cms,
+                   struct_pack(x0 := sim_cms, x1 := lead(sim_cms) OVER w,
+                               y0 := obs_cms, y1 := lead(obs_cms) OVER w) AS segment
+            FROM ({knots}) WINDOW w AS (PARTITION BY {owner}, cal_month ORDER BY knot)""",
+        among_knots=f"""
+            SELECT *, min(segment.y0) OVER curve AS lowest,
+                   last_value(segment IGNORE NULLS) OVER (curve ORDER BY cms) AS s
+            FROM (SELECT *, month(flow_date) AS cal_month FROM ({flows})
+                  UNION ALL BY NAME SELECT * FROM segments)
+            WINDOW curve AS (PARTITION BY {owner}, cal_month)""",
     )
 
 

@@ -21,6 +21,9 @@ from freshet.sources.locations import Location
 
 Batches = Iterator[pa.RecordBatch]
 
+# A filter for Spark's file sources, which list a name with a colon but then fail to open it.
+SPARK_CAN_OPEN = "NOT contains(_metadata.file_name, ':')"
+
 _HIDDEN_PREFIXES = (".", "_")
 _BODIES_PER_BATCH = 256
 
@@ -52,6 +55,7 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(location.uri)
+        .where(SPARK_CAN_OPEN)
         .selectExpr(
             f"substr(path, {len(location.uri) + 2}) AS file_path",
             "make_valid_utf8(string(content)) AS body",
@@ -62,9 +66,9 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overlooked_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files that Spark's sources pass over: empty ones, and names starting with ``.`` or ``_``.
+    """The files that Spark's sources miss: empty ones, hidden names and names with a colon.
 
-    They are few, but an empty download must be reported and a station id may start with anything.
+    They are few, but an empty download must be reported, and a station id may hold anything.
     """
     uri = Location(spark, root).uri
     filesystem, base = _connect(uri)
@@ -130,7 +134,8 @@ def _overlooked(uri: str, batches: Batches) -> Batches:
         *folders, name = entry.path[len(base) + 1 :].split("/")
         if not entry.is_file or any(folder.startswith(_HIDDEN_PREFIXES) for folder in folders):
             return False
-        return entry.size == 0 or (name.startswith(_HIDDEN_PREFIXES) and not name.endswith(".crc"))
+        hidden = name.startswith(_HIDDEN_PREFIXES) and not name.endswith(".crc")
+        return hidden or entry.size == 0 or ":" in name
 
     for batch in batches:
         for folder in batch["folder"].to_pylist():

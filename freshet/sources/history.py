@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freshet.functions import text
 from freshet.functions.dates import instant_to_utc
 from freshet.functions.names import HISTORY_SUFFIX
-from freshet.sources.files import overlooked_files
+from freshet.sources.files import SPARK_CAN_OPEN, overlooked_files
 
 FILE_SCHEMA = "flow_date DATE, flow_cmd DOUBLE, loaded_at TIMESTAMP_NTZ"
 
@@ -22,6 +22,7 @@ def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.schema(FILE_SCHEMA)
         .options(header=True, recursiveFileLookup=True, pathGlobFilter=f"*{HISTORY_SUFFIX}")
         .csv(folder)
+        .where(SPARK_CAN_OPEN)
         .selectExpr(
             "*", f"{file_name} AS file_name", "_metadata.file_modification_time AS file_time"
         )

@@ -22,7 +22,7 @@ STATIONS = [
     "50%2B",
     "x'y\"z,w\\",
     "[q]*{1}?",
-    "#1",
+    "#1:2",
     "N_FLOW_cmd_forecast_20240101",
     "_low",
     ".dot",

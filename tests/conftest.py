@@ -9,10 +9,10 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session west of UTC with daylight saving, which no result may notice."""
+    """A session that retries failed tasks, in a zone with daylight saving that must not show."""
     session = (
         session_builder("tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

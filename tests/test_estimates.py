@@ -171,3 +171,11 @@ def test_there_are_no_more_regimes_than_distinct_profiles(spark, tmp_path):
     found = regimes.cluster_regimes(seasonal_reaches(spark, [10, 10, 10, 200, 200]), str(tmp_path))
     labels = [regime for _, regime in rows_of(found, "reach_id", "regime")]
     assert labels in ([0, 0, 0, 1, 1], [1, 1, 1, 0, 0])
+
+
+def test_profiles_that_differ_by_a_trickle_still_settle(spark, tmp_path):
+    january = dt.date(2023, 1, 1)
+    rows = [row for n in range(3) for row in series(n, january, [n * 1e-37] * 31 + [1] * 334)]
+    simulation = usable_simulation(frame(spark, "simulated", rows))
+    found = regimes.cluster_regimes(simulation, str(tmp_path))
+    assert rows_of(found, "regime") == [(0,), (1,), (2,)]

@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from freshet.sources.files import load_bodies, scan_files, write_files
 from freshet.sources.history import read_history_folder
@@ -62,6 +63,22 @@ def test_named_files_survive_a_round_trip(spark, tmp_path):
     assert rows_of(scan_files(spark, root)) == sorted(files)
 
 
+def test_a_task_that_dies_is_retried_without_doubling_files(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+
+    def dying(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    files = spark.range(40, numPartitions=2).selectExpr(
+        "id || '.csv' AS file_path", "repeat(string(id), 50000) AS body"
+    )
+    listing = write_files(files.mapInArrow(dying, files.schema), str(tmp_path))
+    assert_same_rows(load_bodies(listing, str(tmp_path)), files)
+    assert len(list(tmp_path.glob("*.csv"))) == 40
+
+
 def test_a_path_may_not_leave_the_output_folder(spark, tmp_path):
     with pytest.raises(Exception, match="leads out of the output folder"):
         write_files(frame(spark, "archive", [("../escaped.csv", "x")]), str(tmp_path / "out"))
