@@ -39,13 +39,13 @@ def distance_km(a: str, b: str) -> str:
 
 def cell(side: float, point: tuple[str, ...] = AXES) -> str:
     """The coordinates of the grid cube with edges of ``side`` kilometres that holds a point."""
-    indexes = (f"floor(({value}) / {side!r}D) AS {axis}" for axis, value in zip(AXES, point))
+    indexes = (f"floor(({value}) / {side}D) AS {axis}" for axis, value in zip(AXES, point))
     return f"struct({', '.join(indexes)})"
 
 
 def cell_key(side: float, point: tuple[str, ...] = AXES) -> str:
     """A cube as one number to join on. Two cubes that collide only add candidates to a search."""
-    return f"xxhash64({', '.join(f'floor(({value}) / {side!r}D)' for value in point)})"
+    return f"xxhash64({', '.join(f'floor(({value}) / {side}D)' for value in point)})"
 
 
 def key_near(side: float, margin: float, corner: str, point: tuple[str, ...] = AXES) -> str:
@@ -54,7 +54,7 @@ def key_near(side: float, margin: float, corner: str, point: tuple[str, ...] = A
     Together they cover the span from there to one ``side`` further on every axis.
     """
     indexes = (
-        f"floor(({value} - {margin!r}D) / {side!r}D) + getbit({corner}, {bit})"
+        f"floor(({value} - {margin}D) / {side}D) + getbit({corner}, {bit})"
         for bit, value in enumerate(point)
     )
     return f"xxhash64({', '.join(indexes)})"

@@ -52,7 +52,7 @@ class PooledModel:
     def prediction(self, folder: Location) -> str:
         """The stored model as a SQL expression, which keeps scoring inside generated code."""
         weights = json.loads(folder.read_text(self._file))
-        score = " + ".join(f"{float(weights[term])!r}D * ({term})" for term in self.features)
+        score = " + ".join(f"{float(weights[term])}D * ({term})" for term in self.features)
         return f"(1 / (1 + exp(-({score}))))" if self.logistic else f"({score})"
 
     @property

@@ -111,8 +111,8 @@ class GaugeForecaster:
             .groupBy(*exprs("round(least(greatest(error / scale, -100), 100), 2) AS z"))
             .agg(*exprs("sum(ceil(1e6 * share)) AS n"))
             .selectExpr(
-                f"least(coalesce(percentile(z, {tail!r}D, n), -2D), 0D) AS low",
-                f"greatest(coalesce(percentile(z, {1 - tail!r}D, n), 2D), 0D) AS high",
+                f"least(coalesce(percentile(z, {tail}D, n), -2D), 0D) AS low",
+                f"greatest(coalesce(percentile(z, {1 - tail}D, n), 2D), 0D) AS high",
             )
         )
         self._folder.create_text("multiples.json", json.dumps(multiples.first().asDict()))
@@ -131,7 +131,7 @@ class GaugeForecaster:
     def predict_intervals(self, forecasts: DataFrame) -> DataFrame:
         """``low_cms`` and ``high_cms`` for each trained station and forecast day."""
         multiples = json.loads(self._folder.read_text("multiples.json"))
-        low, high = (f"centre + {float(multiples[end])!r}D * scale" for end in ("low", "high"))
+        low, high = (f"centre + {float(multiples[end])}D * scale" for end in ("low", "high"))
         return self._with_scale(self._with_centre(self._features(forecasts))).selectExpr(
             *STATION_DAY_KEY, f"{plain_flow(low)} AS low_cms", f"{plain_flow(high)} AS high_cms"
         )

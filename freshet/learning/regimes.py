@@ -57,7 +57,7 @@ def cluster_regimes(simulation: DataFrame, centres_path: str, k: int = 4) -> Dat
 
 
 def _literal(centres: Centres) -> str:
-    rows = (f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    rows = (f"array({', '.join(f'{value}D' for value in centre)})" for centre in centres)
     return f"CAST(array({', '.join(rows)}) AS ARRAY<ARRAY<DOUBLE>>)"
 
 

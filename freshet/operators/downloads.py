@@ -156,7 +156,7 @@ def reconcile_stats(
     given = daily.stat_steps(stats).selectExpr(*STEP_KEY, f"{packed} AS given")
     differences = {name: f"abs(derived.{name} - given.{name})" for name in STATISTICS}
     disagrees = " OR ".join(
-        f"{difference} > {absolute!r}D + {relative!r}D * abs(given.{name})"
+        f"{difference} > {absolute}D + {relative}D * abs(given.{name})"
         for name, difference in differences.items()
     )
     return (

@@ -120,7 +120,7 @@ def return_period_flows(
         reduced = math.log(math.log(years / (years - 1)))
         return -math.sqrt(6) / math.pi * (_EULER_MASCHERONI + reduced)
 
-    factors = ", ".join(f"({years}, {frequency_factor(years)!r}D)" for years in return_years)
+    factors = ", ".join(f"({years}, {frequency_factor(years)}D)" for years in return_years)
     return (
         simulation.groupBy("reach_id", *exprs("year(flow_date)"))
         .agg(*exprs("count(*) AS n_days", "max(sim_cms) AS peak"))

@@ -47,7 +47,7 @@ def nearest(
     cell = f"if({geo.VALID_POSITION}, {geo.key_near(side, radius, 'corner')}, NULL)"
     probes = points.selectExpr(
         "*", *geo.CARTESIAN, f"explode(sequence(0, if({geo.VALID_POSITION}, 7, 0))) AS corner"
-    ).selectExpr("* EXCEPT (corner)", f"{cell} AS cell", f"{radius!r}D AS within")
+    ).selectExpr("* EXCEPT (corner)", f"{cell} AS cell", f"{radius}D AS within")
 
     ranked = f"transform(spots, t -> (rint({geo.chord_to('t')} * 1e9), t.id, t.position))"
     return (
@@ -58,8 +58,8 @@ def nearest(
         .selectExpr("*", f"{geo.distance_km(_POSITION, 'best.position')} AS distance_km")
         .selectExpr(
             *points.columns,
-            f"if(distance_km <= {max_km!r}D, best.id, NULL) AS {target_id}",
-            f"if(distance_km <= {max_km!r}D, distance_km, NULL) AS distance_km",
+            f"if(distance_km <= {max_km}D, best.id, NULL) AS {target_id}",
+            f"if(distance_km <= {max_km}D, distance_km, NULL) AS distance_km",
         )
     )
 
@@ -98,7 +98,7 @@ def _promising(offered: DataFrame, point_id: str) -> DataFrame:
     A box holds a target no further away than its far corner. That tightens the distance ``within``
     which the search goes on, and a box that lies wholly beyond it is out.
     """
-    assured = f"min({geo.FARTHEST_IN_BOX}) OVER (PARTITION BY {point_id}) + {_SLACK_KM!r}D"
+    assured = f"min({geo.FARTHEST_IN_BOX}) OVER (PARTITION BY {point_id}) + {_SLACK_KM}D"
     near_enough = f"part IS NOT NULL AND {geo.NEAREST_IN_BOX} <= within"
     return (
         offered.where(near_enough)
@@ -152,7 +152,7 @@ def _linked_cubes(spots: DataFrame, side: float, link_km: float) -> DataFrame:
     homes = ["home_a", "home_b"]
 
     def within_link(a: str, b: str) -> str:
-        return f"{geo.distance_km(a, b)} <= {link_km!r}D"
+        return f"{geo.distance_km(a, b)} <= {link_km}D"
 
     # A cube and the margin of one link on both sides fit into a block of five edges.
     block = 5 * side
@@ -168,7 +168,7 @@ def _linked_cubes(spots: DataFrame, side: float, link_km: float) -> DataFrame:
     links = []
     while True:
         pairs = materialize(
-            pairs.where(f"{geo.gap_between('a', 'b')} <= {radius!r}D").selectExpr(
+            pairs.where(f"{geo.gap_between('a', 'b')} <= {radius}D").selectExpr(
                 "a.home AS home_a",
                 "b.home AS home_b",
                 "a.cell AS cell_a",

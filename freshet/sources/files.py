@@ -127,7 +127,7 @@ def _load(uri: str, batches: Batches) -> Batches:
 
 
 def _overlooked(uri: str, batches: Batches) -> Batches:
-    """List the empty and the hidden files of each folder; "" stands for the root's own files."""
+    """List the overlooked files of each folder; "" stands for the root's own files."""
     filesystem, base = _connect(uri)
 
     def wanted(entry: arrow_fs.FileInfo) -> bool:

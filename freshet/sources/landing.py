@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet import schemas
 from freshet.sources.files import scan_files
+from freshet.sources.locations import Location
 from freshet.sources.store import StoredTable
 
 PRODUCTS = ("ensembles", "stats")
@@ -49,6 +50,8 @@ def read_landing_folder(
 
     Paths of another form, such as unfinished downloads, are not responses.
     """
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(folder)
     subfolders = [f"{day}/" for day in issue_dates] if issue_dates else [""]
     parts = (_responses(spark, folder, name, sub) for name in products for sub in subfolders)
     return reduce(DataFrame.unionByName, parts)

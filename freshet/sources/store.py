@@ -4,7 +4,7 @@ Spark's own partition overwrite deletes before it renames, so a stop in between
 cannot empty a partition. Here each write goes to a new folder, and takes effect only when a small
 commit file names that folder as the home of its partitions::
 
-    table/write=5f0c.../issue_date=2024-02-29/part-*.parquet
+    table/_data/write=5f0c.../issue_date=2024-02-29/part-*.parquet
     table/_commits/00000007.json
 
 The commit also carries the job's progress, so data and progress can never disagree. A table has
@@ -32,8 +32,9 @@ class StoredTable:
         self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
     ):
         self.spark = spark
-        self._root = Location(spark, path)
-        self._commits = Location(spark, f"{self._root.uri}/_commits")
+        # Hidden from a plain Parquet scan of the folder, which would mix current and replaced rows.
+        self._data = Location(spark, f"{path}/_data")
+        self._commits = Location(spark, f"{path}/_commits")
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self._known = self._newest_commit()
@@ -85,22 +86,22 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """Folders that hold no current rows. They may be expired while no job uses the table."""
         homes = self._head()["partitions"]
-        writes = [name for name in self._root.names() if name.startswith("write=")]
+        writes = [name for name in self._data.names() if name.startswith("write=")]
         unused = []
         for write in sorted(writes):
             live = {folder for folder, home in homes.items() if write in home}
             if not live:
                 unused.append(write)
             elif self._partition_by:
-                stale = {name for name in self._root.names(write) if "=" in name} - live
+                stale = {name for name in self._data.names(write) if "=" in name} - live
                 unused += [f"{write}/{folder}" for folder in sorted(stale)]
-        return [f"{self._root.uri}/{folder}" for folder in unused]
+        return [f"{self._data.uri}/{folder}" for folder in unused]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self._schema.toDDL())
-        reader = self.spark.read.schema(self._schema).option("basePath", self._root.uri)
-        rows = reader.parquet(*(f"{self._root.uri}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(self._schema).option("basePath", self._data.uri)
+        rows = reader.parquet(*(f"{self._data.uri}/{folder}" for folder in folders))
         return rows.selectExpr(*self._schema.names)
 
     def _folders(self, partitions: Iterable) -> set[str]:
@@ -133,11 +134,11 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, write: str) -> list[str]:
         """Write the rows and return the partition folders that they went to."""
-        path = f"{self._root.uri}/{write}"
+        path = f"{self._data.uri}/{write}"
         if not self._partition_by:
             rows.write.parquet(path)
             return [_UNPARTITIONED]
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         balanced = rows.hint("rebalance", self._partition_by)
         balanced.write.partitionBy(self._partition_by).parquet(path)
-        return [name for name in self._root.names(write) if "=" in name]
+        return [name for name in self._data.names(write) if "=" in name]

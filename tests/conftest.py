@@ -8,7 +8,7 @@ from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """A session that retries failed tasks, in a zone with daylight saving that must not show."""
     session = (
         session_builder("tests")
@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
