@@ -6,6 +6,8 @@ from freshet.session import session_builder
 from tests import awkward
 from tests.tables import write_tables
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,6 +16,8 @@ def spark():
         session_builder("tests")
         .master("local[*,2]")
         .config("spark.driver.memory", "4g")
+        # Plans over a few rows never repay the optimising compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")

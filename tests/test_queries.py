@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,23 +20,32 @@ def _queries():
 
 
 QUERIES = list(_queries())
-STATED = [case for case in QUERIES if case.values[1]]
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_matches_sql_on_ordinary_tables(spark, query, sql):
-    folder = data_folder("sf0.001")
-    assert_same_rows(query(spark, folder), run_sql(folder, sql))
+@pytest.fixture(scope="module")
+def folders(awkward_folder, empty_folder):
+    return {"ordinary": data_folder("sf0.001"), "awkward": awkward_folder, "empty": empty_folder}
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_handles_awkward_tables(spark, awkward_folder, query, sql):
-    result = query(spark, awkward_folder).toArrow()
-    assert result.num_rows > 0
-    if sql:
-        assert_same_rows(result, run_sql(awkward_folder, sql))
+@pytest.fixture(scope="module")
+def running(request, spark, folders):
+    """The selected cases, started side by side because each one alone leaves most cores idle."""
+
+    def run(query, tables):
+        return query(spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [(case["query"], case["tables"]) for case in selected]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_gives_no_rows_for_empty_tables(spark, empty_folder, query, sql):
-    assert query(spark, empty_folder).collect() == []
+def test_the_result_is_what_the_sql_states(running, folders, query, sql, tables):
+    result = running[query, tables].result()
+    if tables != "ordinary":
+        assert (result.num_rows == 0) == (tables == "empty")
+    if sql and tables != "empty":
+        assert_same_rows(result, run_sql(folders[tables], sql))
