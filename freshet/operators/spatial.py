@@ -44,7 +44,8 @@ def nearest(
     spots = targets.where(geo.VALID_POSITION).selectExpr(
         f"{target_id} AS id", f"{_POSITION} AS position", *geo.CARTESIAN
     )
-    cell = f"if({geo.VALID_POSITION}, {geo.key_near(side, radius, 'corner')}, NULL)"
+    # Points without a position share a key that no cube has. Unlike null, it can be salted.
+    cell = f"if({geo.VALID_POSITION}, {geo.key_near(side, radius, 'corner')}, 0L)"
     probes = points.selectExpr(
         "*", *geo.CARTESIAN, f"explode(sequence(0, if({geo.VALID_POSITION}, 7, 0))) AS corner"
     ).selectExpr("* EXCEPT (corner)", f"{cell} AS cell", f"{radius}D AS within")

@@ -44,6 +44,22 @@ def test_a_stopped_backfill_resumes_with_the_dates_still_to_do(spark, tmp_path):
     assert first_members(backfill(forecasts(spark, 3.0), str(tmp_path))) == [3, 3, 3]
 
 
+def test_a_corrected_backfill_resumes_with_the_curves_that_it_began_with(spark, tmp_path):
+    def gauged(factor):
+        october = dt.date(2023, 10, 1)
+        readings = series("A_FLOW_cmd.csv", october, [86400 * factor * n for n in range(31)])
+        return forecasts(spark, 15.0).replacing(
+            observed=frame(spark, "observed", readings),
+            simulated=frame(spark, "simulated", series(1, october, list(range(31)))),
+        )
+
+    with stopped_at_commit(2, "boundary"):
+        backfill(gauged(2), str(tmp_path), bias_corrected=True, dates_per_commit=2)
+    for expected in (30, 45):
+        store = backfill(gauged(3), str(tmp_path), bias_corrected=True)
+        assert first_members(store) == [expected] * 3
+
+
 def test_rerunning_a_date_replaces_or_empties_only_that_date(spark, tmp_path):
     backfill(forecasts(spark, 1.0), str(tmp_path))
     assert first_members(backfill(forecasts(spark, 2.0), str(tmp_path), ISSUES[1:2])) == [1, 2, 1]
