@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from freshet.functions import exprs
+from freshet.operators.joins import salted_look_up
 from freshet.session import materialize
 
 
@@ -47,18 +48,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def smallest_connected(edges: DataFrame) -> DataFrame:
+    """Like ``connected_components``, with the smallest node of each as its ``component``."""
+    components = materialize(connected_components(edges))
+    smallest = components.groupBy("component").agg(*exprs("min(node) AS smallest"))
+    named = salted_look_up(components, smallest, "component", "node")
+    return named.selectExpr("node", "smallest AS component")
+
+
+def unite(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, once the edges ``a``, ``b`` join those of ``leader``."""
+    leader = leader.copy()
+    while (leader[a] != leader[b]).any():
+        ends = leader[a], leader[b]
+        np.minimum.at(leader, np.maximum(*ends), np.minimum(*ends))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
+
+
 def _merge_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each batch of edges, every node with the lowest-ranked node connected to it there."""
     for batch in batches:
         ranks = pd.concat([batch.set_index("a")["rank_a"], batch.set_index("b")["rank_b"]])
         ranks = ranks[~ranks.index.duplicated()].sort_values()
         a, b = ranks.index.get_indexer(batch["a"]), ranks.index.get_indexer(batch["b"])
-        leader = np.arange(len(ranks))
-        while (leader[a] != leader[b]).any():
-            ends = leader[a], leader[b]
-            np.minimum.at(leader, np.maximum(*ends), np.minimum(*ends))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
+        leader = unite(np.arange(len(ranks)), a, b)
         yield pd.DataFrame(
             {"node": ranks.index, "leader": ranks.index[leader], "rank": ranks.to_numpy()[leader]}
         )

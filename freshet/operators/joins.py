@@ -58,6 +58,11 @@ def look_up(
     """A left join with a table of known size: broadcast if that is small, and salted if not."""
     if can_broadcast(table_size):
         return rows.join(F.broadcast(table), key, "left")
+    return salted_look_up(rows, table, key, spread_by)
+
+
+def salted_look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join that deals the rows of a crowded key over many tasks, by ``spread_by``."""
     shards = _Shards(rows, key, _LOOKUPS_PER_SHARD)
     copies = shards.copy(table).hint("merge")
     return shards.deal(rows, spread_by).join(copies, [key, "shard"], "left").drop("shard")

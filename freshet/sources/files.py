@@ -7,6 +7,7 @@ file systems. Paths are relative to a root folder.
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote
 
@@ -71,7 +72,7 @@ def overlooked_files(spark: SparkSession, root: str) -> DataFrame:
     They are few, but an empty download must be reported, and a station id may hold anything.
     """
     uri = Location(spark, root).uri
-    filesystem, base = _connect(uri)
+    filesystem, base = connect(uri)
     subfolders = [
         entry.base_name
         for entry in filesystem.get_file_info(arrow_fs.FileSelector(base))
@@ -84,7 +85,7 @@ def overlooked_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+def connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop URI."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
@@ -93,8 +94,22 @@ def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
+@contextmanager
+def whole_file(filesystem: arrow_fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream to a draft that becomes ``path`` when it is complete, and is removed if it fails."""
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.part"
+    stream = filesystem.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            yield stream
+        filesystem.move(draft, path)
+    except BaseException:
+        filesystem.delete_file(draft)
+        raise
+
+
 def _write(uri: str, batches: Batches) -> Batches:
-    filesystem, base = _connect(uri)
+    filesystem, base = connect(uri)
     prepared = set()
     for batch in batches:
         for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
@@ -105,15 +120,13 @@ def _write(uri: str, batches: Batches) -> Batches:
             if folder not in prepared:
                 filesystem.create_dir(folder)
                 prepared.add(folder)
-            draft = f"{folder}/.{uuid.uuid4().hex}.part"
-            with filesystem.open_output_stream(draft, compression=None) as stream:
+            with whole_file(filesystem, target) as stream:
                 stream.write(body.as_buffer() or b"")
-            filesystem.move(draft, target)
         yield batch.drop_columns("body")
 
 
 def _load(uri: str, batches: Batches) -> Batches:
-    filesystem, base = _connect(uri)
+    filesystem, base = connect(uri)
 
     def read(file_path: str) -> str:
         with filesystem.open_input_stream(f"{base}/{file_path}", compression=None) as stream:
@@ -128,7 +141,7 @@ def _load(uri: str, batches: Batches) -> Batches:
 
 def _overlooked(uri: str, batches: Batches) -> Batches:
     """List the overlooked files of each folder; "" stands for the root's own files."""
-    filesystem, base = _connect(uri)
+    filesystem, base = connect(uri)
 
     def wanted(entry: arrow_fs.FileInfo) -> bool:
         *folders, name = entry.path[len(base) + 1 :].split("/")
