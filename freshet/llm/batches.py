@@ -28,7 +28,7 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
 def slices(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The same rows in batches of about ``SLICE_BYTES`` of ``text``."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch["text"]).to_numpy()
         for start, end in equal_runs(offsets_of(sizes)[:-1] // SLICE_BYTES):
             yield batch.slice(start, end - start)
 

@@ -9,7 +9,6 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable
-from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -125,8 +124,14 @@ def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
 
     Overlapping secrets share one mark. Texts without a secret, and null ones, stay as they are.
     """
-    valid = docs.withColumn("text", F.make_valid_utf8("text"))
-    return valid.mapInArrow(partial(_redact, mark), valid.schema)
+
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        redact = Scanner().redact
+        plain = (text.as_py() for text in texts)
+        return pa.array((text and redact(text, mark) for text in plain), pa.string())
+
+    return docs.withColumn("text", redacted(F.make_valid_utf8("text")))
 
 
 class Scanner:
@@ -158,26 +163,18 @@ class Scanner:
                         found.append((start, number, match.end(), match.start("value")))
         return [Span(KINDS[number].name, start, *rest) for start, number, *rest in sorted(found)]
 
-
-def _find(batches: Batches) -> Batches:
-    scan = Scanner().scan
-    for batch in slices(batches):
-        spans = pa.array([scan(text) for text in batch["text"].to_pylist()], pa.list_(_SPAN))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
-
-
-def _redact(mark: str, batches: Batches) -> Batches:
-    scan = Scanner().scan
-
-    def redacted(text: str) -> str:
+    def redact(self, text: str, mark: str) -> str:
+        """One text with ``mark`` in place of its secrets."""
         kept, position = [], 0
-        for start, end in sorted((span.value_start, span.end) for span in scan(text)):
+        for start, end in sorted((span.value_start, span.end) for span in self.scan(text)):
             if start >= position:
                 kept.append(text[position:start])
             position = max(position, end)
         return mark.join([*kept, text[position:]])
 
+
+def _find(batches: Batches) -> Batches:
+    scan = Scanner().scan
     for batch in slices(batches):
-        at = batch.schema.get_field_index("text")
-        texts = [text and redacted(text) for text in batch[at].to_pylist()]
-        yield batch.set_column(at, batch.field(at), pa.array(texts, batch[at].type))
+        spans = pa.array([scan(text) for text in batch["text"].to_pylist()], pa.list_(_SPAN))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})

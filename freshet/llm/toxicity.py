@@ -16,11 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions import exprs
-from freshet.llm.batches import Batches, id_and_text, mix, offsets_of, owners, ranges, slices
+from freshet.llm.batches import TEXT, Batches, id_and_text, mix, offsets_of, owners, ranges, slices
 from freshet.llm.words import split_words
 from freshet.session import materialize
 
@@ -106,13 +106,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts score like any text without evidence. Repeated rows and null ids keep their
     rows.
     """
-    return id_and_text(docs).mapInArrow(partial(_score, model), "doc_id BIGINT, score DOUBLE")
+    return docs.select("doc_id", _score(model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold``. Nothing is shuffled."""
-    valid = docs.withColumn("text", F.make_valid_utf8("text"))
-    return valid.mapInArrow(partial(_keep, model, threshold), valid.schema)
+    return docs.where(_score(model) < threshold)
+
+
+def _score(model: ToxicityModel) -> Column:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([model.scores(part["text"]) for part in parts]))
+
+    return score(F.expr(TEXT))
 
 
 def _train_dictionaries(examples: DataFrame) -> Dictionaries:
@@ -186,7 +194,7 @@ def _calibrate(
 def _fit_logistic(
     evidence: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray
 ) -> tuple[float, tuple[float, ...]]:
-    """The loss and weights of a ridge logistic regression, by Newton steps that are halved at need."""
+    """The loss and weights of a ridge logistic regression, by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
         odds = evidence @ weights
@@ -232,14 +240,3 @@ def _measure(dictionaries: Dictionaries, batches: Batches) -> Batches:
         savings = dictionaries.savings(batch["text"])
         evidence = np.hstack([_evidence(*savings, least) for least in _MIN_SAVINGS])
         yield batch.select(["doc_id", "toxic"]).append_column("evidence", pa.array(list(evidence)))
-
-
-def _score(model: ToxicityModel, batches: Batches) -> Batches:
-    for batch in slices(batches):
-        scores = model.scores(batch["text"])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
-
-
-def _keep(model: ToxicityModel, threshold: float, batches: Batches) -> Batches:
-    for batch in slices(batches):
-        yield batch.filter(model.scores(batch["text"].fill_null("")) < threshold)
