@@ -202,4 +202,4 @@ def _describe_stations(observations: DataFrame, simulation: DataFrame) -> DataFr
     )
     reaches = stations_per_reach(stations).join(normals, "reach_id", "left")
     relations = relation.fit_relations(observations, modelled)
-    return stations.join(reaches, "reach_id").join(relations, "station_id", "left")
+    return fan_out(reaches, stations, stations).join(relations, "station_id", "left")

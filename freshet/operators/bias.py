@@ -6,12 +6,13 @@ A *curve* belongs to a station and a calendar month. It is one row with three pa
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from freshet.functions import arrays, exprs
 from freshet.functions.dates import month_start
+from freshet.functions.members import nans_to_null
 from freshet.operators.joins import fan_out
 from freshet.operators.series import current_rows, sorted_samples
 from freshet.schemas import FORECAST_KEY, RAW_STATISTICS, STATION_FORECAST_KEY, STEP_KEY
@@ -45,6 +46,7 @@ def merge_knots(pairs: DataFrame) -> DataFrame:
 def fit_curves(
     observations: DataFrame,
     simulation: DataFrame,
+    stations: DataFrame,
     segments: int = SEGMENTS,
     min_sample: int = MIN_SAMPLE,
 ) -> DataFrame:
@@ -61,8 +63,8 @@ def fit_curves(
         )
 
     observed = monthly(observations, ["station_id", "reach_id", "file_name"], "obs")
-    pairs = observed.join(monthly(simulation, ["reach_id"], "sim"), ["reach_id", "cal_month"])
-    return merge_knots(pairs)
+    simulated = monthly(simulation, ["reach_id"], "sim")
+    return merge_knots(fan_out(simulated, stations, observed, "cal_month"))
 
 
 def one_row_per_knot(curves: DataFrame, *extra: str) -> DataFrame:
@@ -105,11 +107,15 @@ def apply_curves(rows: DataFrame, *columns: str) -> DataFrame:
 
     Below the first knot a flow becomes that knot's observed value. Above the last it is scaled by
     that knot's ratio, so floods are not capped. Rows without a curve pass through, as
-    ``bias_corrected`` records. NaN becomes null.
+    ``bias_corrected`` records, and their flows never leave the JVM. NaN becomes null.
     """
-    corrected = {column: _map_flows(column, "sim", "obs") for column in columns}
+
+    def corrected(column: str) -> Column:
+        mapped = _map_flows(F.expr(f"if(sim IS NULL, NULL, {column})"), "sim", "obs")
+        return F.coalesce(mapped, F.expr(f"transform({column}, raw -> {nans_to_null('raw')})"))
+
     flagged = rows.selectExpr("*", "sim IS NOT NULL AS bias_corrected")
-    return flagged.withColumns(corrected).drop("sim", "obs")
+    return flagged.withColumns({name: corrected(name) for name in columns}).drop("sim", "obs")
 
 
 def correct_days(

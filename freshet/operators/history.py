@@ -60,20 +60,22 @@ def file_conflicts(gauges: DataFrame, known_ids: DataFrame) -> DataFrame:
     )
 
 
-def station_observations(gauges: DataFrame, observed: DataFrame) -> DataFrame:
-    """The usable days of each station's matched file, as ``obs_cmd`` and ``obs_cms``."""
-    return (
-        usable_readings(observed.where(_IS_HISTORY_FILE))
-        .join(gauges, "file_name")
-        .selectExpr(
-            "station_id",
-            "flow_date",
-            "reach_id",
-            "file_name",
-            "flow_cmd AS obs_cmd",
-            f"{to_cms('flow_cmd')} AS obs_cms",
-        )
-    )
+def station_observations(
+    gauges: DataFrame, observed: DataFrame, match_first: bool = False
+) -> DataFrame:
+    """The usable days of each station's matched file, as ``obs_cmd`` and ``obs_cms``.
+
+    Gauges that are broadcast should ``match_first``, so that no unmatched file is shuffled. Others
+    are joined once repeated loads have been reduced.
+    """
+    observed = observed.where(_IS_HISTORY_FILE)
+    keys = ["station_id", "flow_date", "reach_id", "file_name"]
+    if match_first:
+        days = current_rows(observed.join(gauges, "file_name"), keys, "flow_cmd")
+        days = days.where(all_present("flow_cmd"))
+    else:
+        days = usable_readings(observed).join(gauges, "file_name")
+    return days.selectExpr(*keys, "flow_cmd AS obs_cmd", f"{to_cms('flow_cmd')} AS obs_cms")
 
 
 def station_history(observations: DataFrame, simulation: DataFrame) -> DataFrame:

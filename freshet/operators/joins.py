@@ -68,19 +68,35 @@ def salted_look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str)
     return shards.deal(rows, spread_by).join(copies, [key, "shard"], "left").drop("shard")
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame, n_listed: int, spread_by: str) -> DataFrame:
+    """A semi join on all columns of ``listed``: broadcast if that is small, and salted if not."""
+    if can_broadcast(n_listed):
+        return rows.join(F.broadcast(listed), listed.columns, "left_semi").select(*rows.columns)
+    key = f"struct({', '.join(listed.columns)}) AS listed_key"
+    marks = listed.selectExpr(key, "true AS is_listed").distinct()
+    marked = salted_look_up(rows.selectExpr("*", key), marks, "listed_key", spread_by)
+    return marked.where("is_listed").select(*rows.columns)
+
+
 def fan_out(
-    per_reach: DataFrame, stations: DataFrame, station_rows: DataFrame | None = None, *also_on: str
+    per_reach: DataFrame,
+    stations: DataFrame,
+    station_rows: DataFrame | None = None,
+    *also_on: str,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Give each station its reach's rows, spreading a crowded reach over many tasks.
 
-    ``station_rows``, if given, are joined in place of the bare stations, also on ``also_on``.
+    ``station_rows``, if given, are joined in place of the bare stations, also on ``also_on``. With
+    ``keep_unmatched``, those that their reach has nothing for stay, with nulls.
     """
     if station_rows is None:
         station_rows = stations.select("station_id", "reach_id")
     shards = _Shards(stations, "reach_id", STATIONS_PER_SHARD)
     # Never a broadcast join: all copies of a reach would be multiplied in the task that holds it.
     dealt = shards.deal(station_rows, "station_id").hint("merge")
-    return shards.copy(per_reach).join(dealt, ["reach_id", "shard", *also_on]).drop("shard")
+    how = "right" if keep_unmatched else "inner"
+    return shards.copy(per_reach).join(dealt, ["reach_id", "shard", *also_on], how).drop("shard")
 
 
 def stations_per_reach(stations: DataFrame) -> DataFrame:

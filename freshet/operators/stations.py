@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freshet.functions import exprs, geo
 from freshet.functions.units import nan_to_null
 from freshet.operators import spatial
+from freshet.operators.joins import fan_out, salted_look_up
 from freshet.session import materialize
 
 SURFACE_WATER = "SW"
@@ -94,18 +95,16 @@ def audit_registry(
     snapped = snap_to_reaches(station_positions(catalogue, registry), reaches, max_km).selectExpr(
         "station_id", "reach_id AS nearest_reach_id", f"{position} AS station"
     )
-    return (
-        registry.join(snapped, "station_id", "left")
-        .join(reaches.selectExpr("reach_id", f"{position} AS reach"), "reach_id", "left")
-        .selectExpr(
-            "station_id",
-            "reach_id",
-            "nearest_reach_id",
-            f"{geo.distance_km('station', 'reach')} AS distance_km",
-            """CASE WHEN reach IS NULL THEN 'unknown_reach'
-                    WHEN station IS NULL THEN 'no_location'
-                    WHEN nearest_reach_id = reach_id THEN 'agrees' ELSE 'differs' END AS status""",
-        )
+    points = reaches.selectExpr("reach_id", f"{position} AS reach")
+    entries = registry.join(snapped, "station_id", "left")
+    return fan_out(points, registry, entries, keep_unmatched=True).selectExpr(
+        "station_id",
+        "reach_id",
+        "nearest_reach_id",
+        f"{geo.distance_km('station', 'reach')} AS distance_km",
+        """CASE WHEN reach IS NULL THEN 'unknown_reach'
+                WHEN station IS NULL THEN 'no_location'
+                WHEN nearest_reach_id = reach_id THEN 'agrees' ELSE 'differs' END AS status""",
     )
 
 
@@ -123,8 +122,8 @@ def nearest_donors(
     donors = network.where("donor_months IS NOT NULL").withColumnsRenamed(
         {"station_id": "donor_id", "reach_id": "donor_reach_id"}
     )
-    matches = spatial.nearest(takers, "station_id", donors, "donor_id", max_km)
-    return matches.join(donors, "donor_id", "left").selectExpr(
+    matches = materialize(spatial.nearest(takers, "station_id", donors, "donor_id", max_km))
+    return salted_look_up(matches, donors, "donor_id", "station_id").selectExpr(
         "station_id",
         "donor_id",
         "distance_km",
@@ -139,4 +138,4 @@ def site_groups(catalogue: DataFrame, link_km: float = SITE_LINK_KM) -> DataFram
     sites = groups.groupBy("component").agg(
         *exprs("min(station_id) AS site_id", "count(*) AS site_size")
     )
-    return groups.join(sites, "component").drop("component")
+    return salted_look_up(groups, sites, "component", "station_id").drop("component")

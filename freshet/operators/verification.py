@@ -1,8 +1,7 @@
 """Scores of the simulation, the forecasts and the bias correction against the gauges.
 
-A *case* is a station's observed day together with one issue's forecast for it. Cases are joined on
-reach and day, so even a reach that serves very many stations spreads over its days. Whatever
-depends on the forecast alone is computed before that join, once per reach.
+A *case* is a station's observed day together with one issue's forecast for it. Whatever depends
+on the forecast alone is computed once per reach, and then fanned out to the reach's stations.
 """
 
 from pyspark.sql import DataFrame
@@ -11,13 +10,14 @@ from freshet.functions import arrays, exprs
 from freshet.functions.dates import LEAD_DAYS, month_start
 from freshet.functions.units import clip_negative, to_cmd
 from freshet.operators import bias, daily, high_flow
+from freshet.operators.joins import fan_out
 from freshet.operators.series import approximate_quantiles, latest_before_issue, sorted_samples
 
 EXCEEDANCE_PCTS = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 
 
-def _cases(forecast_days: DataFrame, observations: DataFrame) -> DataFrame:
-    cases = forecast_days.join(observations, ["reach_id", "flow_date"])
+def _cases(forecast_days: DataFrame, observations: DataFrame, stations: DataFrame) -> DataFrame:
+    cases = fan_out(forecast_days, stations, observations, "flow_date")
     return cases.withColumn("lead_days", *exprs(LEAD_DAYS))
 
 
@@ -57,9 +57,9 @@ def simulation_skill(history: DataFrame) -> DataFrame:
     )
 
 
-def error_by_lead(stat_days: DataFrame, observations: DataFrame) -> DataFrame:
+def error_by_lead(stat_days: DataFrame, observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Errors per station and lead day, beside those of repeating the last earlier reading."""
-    cases = _cases(stat_days, observations).selectExpr(
+    cases = _cases(stat_days, observations, stations).selectExpr(
         "station_id",
         "issue_date",
         "lead_days",
@@ -83,7 +83,9 @@ def error_by_lead(stat_days: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def ensemble_crps(member_days: DataFrame, observations: DataFrame) -> DataFrame:
+def ensemble_crps(
+    member_days: DataFrame, observations: DataFrame, stations: DataFrame
+) -> DataFrame:
     """The continuous ranked probability score per station and lead day, with error and spread.
 
     Half the mean difference over all pairs of members is a weighted sum of the sorted members, so
@@ -101,7 +103,7 @@ def ensemble_crps(member_days: DataFrame, observations: DataFrame) -> DataFrame:
     )
     score = f"greatest({arrays.mean('ordered', 'abs(v - obs_cmd)')} - dispersion, 0D)"
     return (
-        _cases(summaries, observations)
+        _cases(summaries, observations, stations)
         .groupBy("station_id", "lead_days")
         .agg(
             *exprs(
@@ -114,11 +116,13 @@ def ensemble_crps(member_days: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def rank_histogram(member_days: DataFrame, observations: DataFrame) -> DataFrame:
+def rank_histogram(
+    member_days: DataFrame, observations: DataFrame, stations: DataFrame
+) -> DataFrame:
     """How often the observation takes each rank among the members, empty ranks included."""
     half_ranks = "aggregate(members, 0, (n, v) -> n + int(v < obs_cmd) + int(v <= obs_cmd))"
     return (
-        _cases(member_days, observations)
+        _cases(member_days, observations, stations)
         .selectExpr("lead_days", "size(members) AS n_members", f"int({half_ranks} div 2) AS rank")
         .groupBy("lead_days", "n_members", "rank")
         .count()
@@ -141,7 +145,8 @@ def high_flow_reliability(chances: DataFrame, observations: DataFrame, bins: int
     )
     squared_error = "n_high * pow(1 - probability, 2) + (n - n_high) * pow(probability, 2)"
     return (
-        _cases(chances, tallies)
+        chances.join(tallies, ["reach_id", "flow_date"])
+        .withColumn("lead_days", *exprs(LEAD_DAYS))
         .groupBy(
             "lead_days",
             *exprs(f"int(least({bins} * n_above div n_members, {bins - 1})) AS chance_bin"),
@@ -160,11 +165,12 @@ def high_flow_reliability(chances: DataFrame, observations: DataFrame, bins: int
 def error_quantiles(
     member_days: DataFrame,
     observations: DataFrame,
+    stations: DataFrame,
     pcts: tuple[int, ...] = (1, 5, 25, 50, 75, 95, 99),
     accuracy: int = 5000,
 ) -> DataFrame:
     """Approximate quantiles of the member errors of the whole system, per lead day."""
-    errors = _cases(member_days, observations).selectExpr(
+    errors = _cases(member_days, observations, stations).selectExpr(
         "lead_days", "obs_cmd", "explode_outer(members) AS flow_cmd"
     )
     quantiles = approximate_quantiles(errors, ["lead_days"], "flow_cmd - obs_cmd", pcts, accuracy)
@@ -194,33 +200,45 @@ def archive_skill(archived_days: DataFrame, observations: DataFrame) -> DataFram
     )
 
 
-def correction_benefit(stats: DataFrame, observations: DataFrame, curves: DataFrame) -> DataFrame:
-    """Each station's mean absolute forecast error without and with the given curves."""
+def correction_benefit(
+    stats: DataFrame, observations: DataFrame, stations: DataFrame, curves: DataFrame
+) -> DataFrame:
+    """Each station's mean absolute forecast error without and with the given curves.
+
+    The cases of a station, issue and month travel as one row, with one copy of their curve.
+    """
 
-    def error(steps: str) -> str:
-        return f"mean(abs({to_cmd(arrays.mean(steps, clip_negative('v')))} - obs_cmd))"
+    def error(days: str) -> str:
+        forecast = to_cmd(arrays.mean("steps", clip_negative("v")))
+        errors = f"zip_with({days}, cases.obs_cmd, (steps, seen) -> abs({forecast} - seen))"
+        return f"sum({arrays.total(errors)}) / sum(size(cases))"
 
-    cases = (
-        _cases(daily.steps_by_day(daily.stat_steps(stats), "flow_avg"), observations)
-        .selectExpr("*", "array(flow_avg) AS mapped", bias.CAL_MONTH)
+    months = (
+        _cases(daily.steps_by_day(daily.stat_steps(stats), "flow_avg"), observations, stations)
+        .groupBy("station_id", "issue_date", *exprs(bias.CAL_MONTH))
+        .agg(*exprs("collect_list(struct(flow_avg, obs_cmd)) AS cases"))
+        .selectExpr("*", "cases.flow_avg AS mapped")
         .join(curves, bias.CURVE_KEY, "left")
     )
     return (
-        bias.apply_curves(cases, "mapped")
+        bias.apply_curves(months, "mapped")
         .groupBy("station_id")
         .agg(
             *exprs(
-                "count(*) AS n_cases",
-                "count_if(bias_corrected) AS n_corrected",
-                f"{error('flow_avg')} AS mae_raw",
-                f"{error('mapped[0]')} AS mae_corrected",
+                "sum(size(cases)) AS n_cases",
+                "sum(if(bias_corrected, size(cases), 0)) AS n_corrected",
+                f"{error('cases.flow_avg')} AS mae_raw",
+                f"{error('mapped')} AS mae_corrected",
             )
         )
     )
 
 
 def cross_validate_curves(
-    history: DataFrame, simulation: DataFrame, min_sample: int = bias.MIN_SAMPLE
+    history: DataFrame,
+    simulation: DataFrame,
+    stations: DataFrame,
+    min_sample: int = bias.MIN_SAMPLE,
 ) -> DataFrame:
     """The error of the quantile mapping in each year, with curves fitted on the other years.
 
@@ -242,7 +260,7 @@ def cross_validate_curves(
     )
     fitted = f"least(size(obs), size(sim)) >= {min_sample}"
     folds = (
-        observed.join(simulated, ["reach_id", "cal_month"])
+        fan_out(simulated, stations, observed, "cal_month")
         .selectExpr(
             "*",
             "explode(array_distinct(filter(days, d -> d.sim_cms IS NOT NULL).year)) AS held_out",

@@ -1,19 +1,19 @@
 """The input tables of a run, and the views of them that most jobs start from."""
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freshet import schemas
 from freshet.operators import bias, daily, history, landing, stations
-from freshet.operators.joins import can_broadcast
+from freshet.operators.joins import can_broadcast, keep_listed
 from freshet.operators.series import calendar_values
 from freshet.session import empty_frame, materialize
 from freshet.sources.landing import PRODUCTS, raw_table
 from freshet.sources.locations import Location
-from freshet.sources.stations import read_registry
+from freshet.sources.stations import read_catalogue, read_registry, station_list
 
 # Each input's file name and declared schema.
 TABLES = {
@@ -56,6 +56,23 @@ class Inputs:
             other._same_stations_as = self
         return other
 
+    def serving(
+        self,
+        station_ids: Iterable[str] | None = None,
+        registry_csv: str | None = None,
+        catalogue_csv: str | None = None,
+        encoding: str = "UTF-8",
+    ) -> "Inputs":
+        """These inputs with the given stations, registry file and catalogue file, where given."""
+        tables = {}
+        if station_ids is not None:
+            tables["requested"] = station_list(self.spark, station_ids)
+        if registry_csv is not None:
+            tables["registry"] = read_registry(self.spark, registry_csv)
+        if catalogue_csv is not None:
+            tables["catalogue"] = read_catalogue(self.spark, catalogue_csv, encoding)
+        return self.replacing(**tables) if tables else self
+
     def __getitem__(self, table: str) -> DataFrame:
         if table in self._given:
             return self._given[table]
@@ -73,21 +90,16 @@ class Inputs:
         raise FileNotFoundError(f"this job needs the table {name}")
 
     def served(self, table: str) -> DataFrame:
-        """A table keyed by reach, thinned at the scan to the reaches that serve a station.
-
-        This only saves work. With too many stations to broadcast the table is returned whole, and
-        the later join with the stations drops the other reaches once they are aggregated.
-        """
-        if not self._few_stations:
-            return self[table]
-        reach_ids = F.broadcast(self.stations.select("reach_id"))
-        return self[table].join(reach_ids, "reach_id", "left_semi")
+        """The rows of a table keyed by reach whose reach serves a station."""
+        reach_ids = self.stations.select("reach_id")
+        time = "flow_date" if table == "simulated" else "ts"
+        return keep_listed(self[table], reach_ids, self._n_stations, f"{time}, loaded_at")
 
     @cached_property
-    def _few_stations(self) -> bool:
+    def _n_stations(self) -> int:
         if self._same_stations_as:
-            return self._same_stations_as._few_stations
-        return can_broadcast(self.stations.count())
+            return self._same_stations_as._n_stations
+        return self.stations.count()
 
     @cached_property
     def placed(self) -> DataFrame:
@@ -125,8 +137,9 @@ class Inputs:
     @cached_property
     def observations(self) -> DataFrame:
         """The usable observed days of each station."""
-        gauges = self.gauges.hint("broadcast" if self._few_stations else "merge")
-        return history.station_observations(gauges, self["observed"])
+        few = can_broadcast(self._n_stations)
+        gauges = self.gauges.hint("broadcast" if few else "merge")
+        return history.station_observations(gauges, self["observed"], match_first=few)
 
     @cached_property
     def simulation(self) -> DataFrame:
@@ -141,4 +154,4 @@ class Inputs:
     @cached_property
     def curves(self) -> DataFrame:
         """Bias curves fitted on the whole history."""
-        return bias.fit_curves(self.observations, self.simulation)
+        return bias.fit_curves(self.observations, self.simulation, self.stations)

@@ -46,7 +46,7 @@ GROUP BY station_id"""
 def forecast_error_by_lead(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast errors per station and lead day, beside those of repeating the last reading."""
     inputs = Inputs(spark, folder)
-    return verification.error_by_lead(inputs.stat_days, inputs.observations)
+    return verification.error_by_lead(inputs.stat_days, inputs.observations, inputs.stations)
 
 
 FORECAST_ERROR_BY_LEAD_SQL = with_parts(
@@ -65,7 +65,7 @@ FORECAST_ERROR_BY_LEAD_SQL = with_parts(
 def ensemble_crps(spark: SparkSession, folder: str) -> DataFrame:
     """The ensemble's continuous ranked probability score, error and spread per station and lead."""
     inputs = Inputs(spark, folder)
-    return verification.ensemble_crps(inputs.member_days, inputs.observations)
+    return verification.ensemble_crps(inputs.member_days, inputs.observations, inputs.stations)
 
 
 ENSEMBLE_CRPS_SQL = f"""
@@ -84,7 +84,7 @@ GROUP BY ALL"""
 def rank_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Where the observations fall among the members, per lead day."""
     inputs = Inputs(spark, folder)
-    return verification.rank_histogram(inputs.member_days, inputs.observations)
+    return verification.rank_histogram(inputs.member_days, inputs.observations, inputs.stations)
 
 
 RANK_HISTOGRAM_SQL = with_parts(
@@ -129,8 +129,10 @@ def correction_benefit(spark: SparkSession, folder: str) -> DataFrame:
         days.where(days["flow_date"] < first_issue)
         for days in (inputs.observations, inputs.simulation)
     )
-    curves = bias.fit_curves(*earlier)
-    return verification.correction_benefit(inputs.served("stats"), inputs.observations, curves)
+    curves = bias.fit_curves(*earlier, inputs.stations)
+    return verification.correction_benefit(
+        inputs.served("stats"), inputs.observations, inputs.stations, curves
+    )
 
 
 _BEFORE_FORECASTS = "WHERE flow_date < (SELECT min(issue_date) FROM stats_raw)"
@@ -158,7 +160,7 @@ CORRECTION_BENEFIT_SQL = with_parts(
 def bias_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The correction tested out of sample, leaving out one year of history at a time."""
     inputs = Inputs(spark, folder)
-    return verification.cross_validate_curves(inputs.history, inputs.simulation)
+    return verification.cross_validate_curves(inputs.history, inputs.simulation, inputs.stations)
 
 
 _OTHER_YEARS = "JOIN folds USING (station_id) WHERE year(flow_date) <> held_out_year"
@@ -190,4 +192,4 @@ BIAS_CROSS_VALIDATION_SQL = with_parts(
 def approx_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of the member errors of the whole system, per lead day."""
     inputs = Inputs(spark, folder)
-    return verification.error_quantiles(inputs.member_days, inputs.observations)
+    return verification.error_quantiles(inputs.member_days, inputs.observations, inputs.stations)

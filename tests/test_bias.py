@@ -20,7 +20,8 @@ def small_network(spark, simulated, observed, **forecasts):
         observed=series("A_FLOW_cmd.csv", OCTOBER, [86400 * flow for flow in observed]),
         **forecasts,
     )
-    return inputs, bias.fit_curves(inputs.observations, inputs.simulation, segments=4, min_sample=5)
+    history = inputs.observations, inputs.simulation, inputs.stations
+    return inputs, bias.fit_curves(*history, segments=4, min_sample=5)
 
 
 def test_knots_with_one_simulated_value_are_merged(spark):
