@@ -11,9 +11,12 @@ from freshet.functions import exprs
 from freshet.operators.joins import salted_look_up
 from freshet.session import materialize
 
+# Contraction stops at this many edges, a few megabytes, which one task then finishes.
+EDGES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` for each ``node`` of the edges ``a``, ``b``. It is one of the nodes.
+    """For each ``node`` of the edges ``a``, ``b``, the smallest connected node as ``component``.
 
     Each pass ranks the nodes by a fresh hash and merges every node into the lowest-ranked one that
     it reaches within a batch of edges. A constant share of the nodes vanishes per pass however the
@@ -25,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(
             edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
-        if edges.isEmpty():
+        if edges.count() <= EDGES_PER_TASK:
             break
         merged = materialize(
             edges.selectExpr("*", *(f"xxhash64({end}, {number}) AS rank_{end}" for end in "ab"))
@@ -40,17 +43,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("leader_a AS a", "leader_b AS b")
         )
 
+    finished = edges.coalesce(1).mapInPandas(_finish, f"node {node_type}, component {node_type}")
+    components = materialize(finished)
+    if not merges:
+        return components
+
     # Unwinding from the last and smallest pass joins the full node set only once.
-    components = edges.toDF("node", "component").limit(0)
     for merged in reversed(merges):
-        components = merged.join(components.toDF("leader", "component"), "leader", "left")
+        leaders = components.toDF("leader", "component")
+        components = salted_look_up(merged, leaders, "leader", "node")
         components = components.selectExpr("node", "coalesce(component, leader) AS component")
-    return components
-
-
-def smallest_connected(edges: DataFrame) -> DataFrame:
-    """Like ``connected_components``, with the smallest node of each as its ``component``."""
-    components = materialize(connected_components(edges))
+    components = materialize(components)
     smallest = components.groupBy("component").agg(*exprs("min(node) AS smallest"))
     named = salted_look_up(components, smallest, "component", "node")
     return named.selectExpr("node", "smallest AS component")
@@ -67,6 +70,14 @@ def unite(leader: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return leader
 
 
+def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every node of the remaining edges with the smallest node connected to it."""
+    if ends := [batch.to_numpy() for batch in batches]:
+        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+        leader = unite(np.arange(len(nodes)), *places.reshape(-1, 2).T)
+        yield pd.DataFrame({"node": nodes, "component": nodes[leader]})
+
+
 def _merge_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each batch of edges, every node with the lowest-ranked node connected to it there."""
     for batch in batches:

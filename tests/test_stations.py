@@ -3,8 +3,7 @@
 import numpy as np
 import pytest
 
-from freshet.operators import joins, spatial, stations
-from freshet.operators.components import connected_components
+from freshet.operators import components, joins, spatial, stations
 from freshet.plans.inputs import Inputs
 from tests.tables import NAN, frame, inputs_of, rows_of
 
@@ -100,9 +99,12 @@ def test_sites_equal_brute_force(spark, monkeypatch, direct_comparisons):
     assert rows_of(stations.site_groups(frame(spark, "catalogue", catalogue))) == expected
 
 
-def test_components_join_chains_that_are_scattered_over_batches(spark, settings):
+@pytest.mark.parametrize("edges_per_task", [0, 100, 1000])
+def test_components_join_chains_that_are_scattered_over_batches(
+    spark, settings, monkeypatch, edges_per_task
+):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     edges = spark.range(599).where("id <> 199").selectExpr("id AS a", "id + 1 AS b")
-    labels = [component for _, component in rows_of(connected_components(edges))]
-    assert labels == [labels[0]] * 200 + [labels[-1]] * 400
-    assert labels[0] < 200 <= labels[-1]
+    labels = [component for _, component in rows_of(components.connected_components(edges))]
+    assert labels == [0] * 200 + [200] * 400
