@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from freshet.functions import exprs
 from freshet.llm.batches import Batches
 from freshet.llm.tiles import CELL, deal_to_cells
-from freshet.operators.components import smallest_connected, unite
+from freshet.operators.components import connected_components, unite
 from freshet.operators.joins import salted_look_up
 from freshet.session import materialize
 
@@ -55,7 +55,8 @@ def embedding_classes(
         .agg(*exprs("min(vec_id) AS node", "count(*) AS n_copies", "first(embedding) AS embedding"))
     )
     axes = embeddings.sparkSession.sparkContext.broadcast(principal_axes(vectors))
-    cells = deal_to_cells(vectors.selectExpr("*", "1 AS size", "true AS probe"), "digest", tile_rows)
+    members = vectors.selectExpr("*", "1 AS size", "true AS probe")
+    cells = deal_to_cells(members, "digest", tile_rows)
     linked = materialize(
         cells.groupBy(*CELL).applyInArrow(
             lambda cell: _link_cell(axes.value, threshold, cell),
@@ -65,7 +66,7 @@ def embedding_classes(
     degrees = linked.groupBy("digest").agg(*exprs("sum(n_links) AS n_links"))
     found = (
         vectors.join(degrees, "digest", "left")
-        .join(smallest_connected(linked.select("a", "b")), "node", "left")
+        .join(connected_components(linked.select("a", "b")), "node", "left")
         .selectExpr(
             "digest", "n_copies - 1 + nvl(n_links, 0) AS n_links", "nvl(component, node) AS node"
         )

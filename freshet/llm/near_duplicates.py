@@ -14,7 +14,7 @@ from freshet.functions import exprs
 from freshet.llm.batches import TEXT, from_binary, id_and_text, offsets_of, ranges
 from freshet.llm.shingle_weights import ROUNDING, CorpusSize, Similarity, weighted_vectors
 from freshet.llm.tiles import CELL, deal_to_cells
-from freshet.operators.components import connected_components, smallest_connected
+from freshet.operators.components import connected_components
 from freshet.operators.joins import MAX_SALTED_KEYS, can_broadcast, salted_look_up
 from freshet.session import materialize
 
@@ -74,7 +74,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     n_blocks = max(n_bytes // BLOCK_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
     blocks = _distinct_texts(texts, originals, n_blocks)
     vectors = weighted_vectors(blocks, CorpusSize(n_texts, n_bytes, n_blocks), similarity)
-    components = smallest_connected(_links(materialize(vectors), similarity.threshold))
+    components = connected_components(_links(materialize(vectors), similarity.threshold))
     classes = originals.join(components, "node", "left").selectExpr(
         "digest", "coalesce(component, node) AS class_id"
     )
@@ -119,13 +119,13 @@ def _links(vectors: DataFrame, threshold: float) -> DataFrame:
     crowded = members.where(f"n_texts > {CROWDED_BUCKET}")
     if crowded.isEmpty():
         return links
-    components = materialize(connected_components(links))
+    components = connected_components(links)
     rest = _verify(_unsettled(crowded, components), vectors, threshold)
     return components.toDF("a", "b").union(rest)
 
 
 def _unsettled(crowded: DataFrame, components: DataFrame) -> DataFrame:
-    """Pools in which the texts outside a bucket's largest component meet all texts of the bucket."""
+    """Pools in which the texts outside a bucket's largest component meet all others of it."""
     placed = crowded.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.selectExpr("bucket", "doc_id", "size", "nvl(component, doc_id) AS component")
     hosts = (
