@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from freshet.llm.batches import Batches, offsets_of, ranges, to_binary
+from freshet.llm.batches import Batches, ranges, to_binary
 from freshet.llm.shards import each_shard, ordered_shards
-from freshet.llm.sharing import share
-from freshet.llm.tokenizing import Pretokens, Tokenizer, append_end_id
+from freshet.llm.tokenizing import Pretokens, Tokenizer, append_end_id, share_tokenizer
 
 PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, "
@@ -64,7 +63,7 @@ def pack(
     """
     if window < 1:
         raise ValueError("window must hold at least one token")
-    tokenizer = share(docs.sparkSession, Tokenizer.from_file(tokenizer_path))
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     pack_shards = partial(_pack_shards, tokenizer, end_id, window, penalties)
     return ordered_shards(docs, shard_bytes).mapInArrow(pack_shards, PIECES)
 

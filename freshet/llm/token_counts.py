@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from freshet.llm.batches import Batches, id_and_text, offsets_of, slices
 from freshet.llm.hash_table import MISSING, HashTable
 from freshet.llm.sharing import share
-from freshet.llm.tokenizing import Tokenizer
+from freshet.llm.tokenizing import share_tokenizer
 
 # A table of this many entries takes 1.5 MB and so stays in a core's cache.
 TABLE_ENTRIES = 1 << 16
@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, table: HashTable | None =
     """
     spark = docs.sparkSession
     frequent = share(spark, table or frequent_lengths(docs, tokenizer_path))
-    count = partial(_count, share(spark, Tokenizer.from_file(tokenizer_path)), frequent)
+    count = partial(_count, share_tokenizer(spark, tokenizer_path), frequent)
     return id_and_text(docs).mapInArrow(count, "doc_id BIGINT, n_bytes BIGINT, n_tokens BIGINT")
 
 
@@ -46,7 +46,7 @@ def frequent_lengths(
 
     Tasks summarise their texts, and the summaries are merged in a tree until one is left.
     """
-    tokenizer = share(docs.sparkSession, Tokenizer.from_file(tokenizer_path))
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     texts = id_and_text(docs).select("text")
     n_summaries = texts.rdd.getNumPartitions()
     summaries = texts.mapInArrow(partial(_summarise, tokenizer, n_entries), "summary BINARY")

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freshet.llm.batches import Batches, equal_runs, offsets_of, to_binary
 from freshet.llm.plane_format import Layout, PlaneReader, PlaneWriter
 from freshet.llm.shards import each_shard, ordered_shards, running_total
-from freshet.llm.sharing import share
-from freshet.llm.tokenizing import Tokenizer, append_end_id
+from freshet.llm.tokenizing import append_end_id, share_tokenizer
 from freshet.session import materialize
 from freshet.sources.files import connect, whole_file
 from freshet.sources.locations import Location
@@ -50,10 +49,8 @@ def write_token_files(
     if location.exists(_MANIFEST):
         raise FileExistsError(f"{location.uri} already holds a corpus")
     location.create()
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    id_bits = max(tokenizer.highest_id, end_id).bit_length()
-    layout = Layout(chunk_ids, plane_bits, n_planes=-(-id_bits // plane_bits))
-    write = partial(_write_shards, location.uri, share(spark, tokenizer), end_id, layout)
+    tokenizer = share_tokenizer(spark, tokenizer_path)
+    write = partial(_write_shards, location.uri, tokenizer, end_id, plane_bits, chunk_ids)
     files = ordered_shards(docs, shard_bytes).mapInArrow(write, "file_name STRING, n_tokens BIGINT")
     manifest, _ = running_total(materialize(files), "file_name", "n_tokens")
     manifest.withColumnRenamed("before", "start").write.parquet(f"{location.uri}/{_MANIFEST}")
@@ -73,10 +70,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_shards(
-    uri: str, shared: Broadcast, end_id: int, layout: Layout, batches: Batches
+    uri: str, shared: Broadcast, end_id: int, plane_bits: int, chunk_ids: int, batches: Batches
 ) -> Batches:
     filesystem, base = connect(uri)
     tokenizer = shared.value
+    id_bits = max(tokenizer.highest_id, end_id).bit_length()
+    layout = Layout(chunk_ids, plane_bits, n_planes=-(-id_bits // plane_bits))
     for shard, rows in each_shard(batches):
         name = f"{shard:07d}.planes"
         with whole_file(filesystem, f"{base}/{name}") as stream:

@@ -16,9 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 from freshet.llm.batches import from_binary, hash_runs, offsets_of, ranges
 from freshet.llm.hash_table import MISSING, HashTable
+from freshet.llm.sharing import share
 
 ID_TYPE = "<u4"
 
@@ -55,7 +58,6 @@ class Tokenizer:
     """
 
     def __init__(self, suffix: str, content: bytes):
-        self._file = suffix, content
         if suffix == ".model":
             whole = sentencepiece.SentencePieceProcessor(model_proto=content)
             bare = sentencepiece.SentencePieceProcessor(model_proto=content + _NO_DUMMY_PREFIX)
@@ -83,13 +85,9 @@ class Tokenizer:
 
     @classmethod
     def from_file(cls, path: str) -> "Tokenizer":
-        """Load a ``.json`` or ``.model`` file. Only the machine that starts the job needs it."""
+        """Load a ``.json`` or ``.model`` file."""
         return cls(Path(path).suffix, Path(path).read_bytes())
 
-    def __reduce__(self) -> tuple:
-        """Travel as the file's few megabytes, and arrive with an empty cache."""
-        return type(self), self._file
-
     def split(self, texts: pa.Array) -> Pretokens:
         """Cut where white space begins, and between a letter and punctuation."""
         if self._prefix:
@@ -151,6 +149,21 @@ class Tokenizer:
         return entries
 
 
+class _TokenizerFile:
+    """Travels as the file's few megabytes, and arrives as a ``Tokenizer``."""
+
+    def __init__(self, path: str):
+        self._file = Path(path).suffix, Path(path).read_bytes()
+
+    def __reduce__(self) -> tuple:
+        return Tokenizer, self._file
+
+
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """Give every worker its own tokenizer, from a file that only this machine needs to have."""
+    return share(spark, _TokenizerFile(path))
+
+
 def append_end_id(
     ids: np.ndarray, offsets: np.ndarray, end_id: int
 ) -> tuple[np.ndarray, np.ndarray]:
