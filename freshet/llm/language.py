@@ -56,7 +56,7 @@ class _Frequencies:
     def mean_gains(
         self, hashes: np.ndarray, word: np.ndarray, n_words: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """By word and language, the mean gain of a word's known features, and which words have any."""
+        """The mean gain of each word's known features by language, and which words have any."""
         feature = self._table.get(hashes)
         feature, word = feature[feature != MISSING], word[feature != MISSING]
         entry = ranges(self._starts[feature], self._counts[feature])

@@ -61,7 +61,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the basic kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of basic kinds."""
     basic = "assign", "access", "hex"
 
     def listed(spans: str) -> str:

@@ -12,7 +12,7 @@ from freshet.functions import exprs
 from freshet.llm.batches import Batches, equal_runs, id_and_text, offsets_of, slices
 from freshet.session import materialize
 
-# Shards grow rather than exceed this number, which bounds the broadcast of their first ids at 32 MB.
+# Shards grow rather than exceed this number, so their first ids take at most 32 MB to broadcast.
 MAX_SHARDS = 1 << 22
 
 # What a row weighs apart from its text, so that empty texts fill shards too.
@@ -46,7 +46,7 @@ def ordered_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
         *exprs(f"sum(octet_length(text) + {_ROW_BYTES}L) AS size")
     )
     sizes, total = running_total(sizes, "doc_id", "size")
-    shard = F.expr(f"before DIV {max(shard_bytes, total // MAX_SHARDS + 1)}")
+    shard = F.expr(f"before DIV {max(shard_bytes, -(-total // MAX_SHARDS))}")
     first_ids = sizes.groupBy(shard).agg(F.min("doc_id").alias("doc_id")).select("doc_id").toArrow()
     bounds = spark.sparkContext.broadcast(np.sort(first_ids["doc_id"].to_numpy())[1:])
 

@@ -15,5 +15,5 @@ class _WithItsCode:
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object with its class. A Python worker loads it once and keeps it between tasks."""
+    """Broadcast an object with its class. A worker loads it once and keeps it between tasks."""
     return spark.sparkContext.broadcast(_WithItsCode(value))

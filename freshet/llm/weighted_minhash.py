@@ -11,7 +11,7 @@ _ELEMENTS_AT_ONCE = 1024
 class Sampler:
     """Draws ``n_samples`` from weighted sets of 64-bit elements.
 
-    An element's random numbers are rows of four fixed tables, each picked by other bits of its hash.
+    An element's random numbers are rows of four fixed tables, picked by parts of its hash.
     """
 
     def __init__(self, n_samples: int):
@@ -23,7 +23,7 @@ class Sampler:
         self._columns = np.arange(n_samples)
 
     def sample(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Hashed samples, in each of which two sets agree with their weighted Jaccard similarity."""
+        """Hashed samples. Two sets agree in one as often as their weighted Jaccard similarity."""
         gamma, uniform, first_exponential, second_exponential = self._tables
         lowest = np.full(len(self._columns), np.inf, np.float32)
         samples = np.zeros(len(self._columns), np.uint64)
