@@ -19,7 +19,8 @@ _MEMBER_HEADERS = (
 )
 
 _STATUS = f"""
-    CASE WHEN header IS NULL THEN 'empty'
+    CASE WHEN reach_id IS NULL THEN 'bad_name'
+         WHEN header IS NULL THEN 'empty'
          WHEN header[0] <> '{names.TIME_HEADER}' OR size(header) < 2
            OR size(array_distinct(header)) < size(header) THEN 'bad_header'
          WHEN product = 'ensembles' AND size(array_except({_MEMBER_HEADERS}, header)) = 0

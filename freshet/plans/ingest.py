@@ -5,6 +5,7 @@ may be run again over the same responses without doubling a row.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ from freshet.plans.boundaries import Boundaries
 from freshet.plans.delivery import Delivery, deliver
 from freshet.plans.inputs import Inputs
 from freshet.session import materialize
-from freshet.sources.landing import raw_table
+from freshet.sources.files import QUARANTINE_FOLDER
+from freshet.sources.landing import list_landing_folder, load_responses, raw_table
 from freshet.sources.store import StoredTable
 
 _QUARANTINE = (
@@ -28,16 +30,16 @@ _PARSERS = {"ensembles": landing.ensemble_rows, "stats": landing.stat_rows}
 
 def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
     """The unreadable files and lines that the jobs have set aside in a folder."""
-    return StoredTable(spark, f"{folder}/_quarantine", _QUARANTINE, "issue_date")
+    return StoredTable(spark, f"{folder}/{QUARANTINE_FOLDER}", _QUARANTINE, "issue_date")
 
 
 def _screen(responses: DataFrame, folder: str) -> tuple[DataFrame, list[dt.date]]:
     """Read and check the responses once, quarantine the unreadable, and name their issue dates."""
     checked = materialize(landing.check_files(responses))
-    dates = calendar_values(checked, "issue_date")
+    well_named = dict(checked.groupBy("issue_date").agg({"reach_id": "count"}).collect())
     quarantine = quarantine_table(responses.sparkSession, folder)
-    quarantine.append_unseen(landing.quarantined(checked), ["file_id"], dates)
-    return checked, dates
+    quarantine.append_unseen(landing.quarantined(checked), ["file_id"], list(well_named))
+    return checked, sorted(day for day, n_files in well_named.items() if n_files)
 
 
 def validate(responses: DataFrame, folder: str) -> DataFrame:
@@ -55,6 +57,23 @@ def ingest(responses: DataFrame, folder: str, product: str) -> DataFrame:
     return table.read()
 
 
+def ingest_folder(
+    spark: SparkSession,
+    landing_dir: str,
+    folder: str,
+    product: str,
+    issue_dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
+    """``ingest`` a landing folder, opening only the files that no finished run has taken."""
+    taken = StoredTable(spark, f"{folder}/{product}/_taken", "file_id BIGINT")
+    listing = list_landing_folder(spark, landing_dir, [product], issue_dates)
+    new = listing.join(taken.read(), "file_id", "left_anti")
+    new = materialize(new.repartition(spark.sparkContext.defaultParallelism))
+    rows = ingest(load_responses(new, landing_dir), folder, product)
+    taken.append(new.hint("rebalance"))
+    return rows
+
+
 def upsert_ensembles(
     update: DataFrame, folder: str, dates: list[dt.date] | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ file systems. Paths are relative to a root folder.
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote
@@ -14,75 +14,81 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
-from freshet import schemas
 from freshet.session import empty_frame, materialize
 from freshet.sources.locations import Location
 
 Batches = Iterator[pa.RecordBatch]
 
-# A filter for Spark's file sources, which list a name with a colon but then fail to open it.
-SPARK_CAN_OPEN = "NOT contains(_metadata.file_name, ':')"
+# The folders that jobs keep for themselves at the top of an output folder.
+REJECTS_FOLDER = "_rejects"
+REPORTS_FOLDER = "_reports"
+QUARANTINE_FOLDER = "_quarantine"
+WITHDRAWN_FOLDER = "_withdrawn"
 
-_HIDDEN_PREFIXES = (".", "_")
-_BODIES_PER_BATCH = 256
+_OWN_FOLDERS = (REJECTS_FOLDER, REPORTS_FOLDER, QUARANTINE_FOLDER, WITHDRAWN_FOLDER)
+_ENTRIES = "file_path STRING, file_time TIMESTAMP, is_file BOOLEAN"
+_FILES_PER_BATCH = 256
+_FILES_PER_TASK = 5000
 
 
-def write_files(files: DataFrame, root: str) -> DataFrame:
+def write_files(files: DataFrame, root: str, carry_on: bool = False) -> DataFrame:
     """Write each ``body`` as UTF-8 to its ``file_path`` and return the rows without their bodies.
 
     A file is written under a temporary name and then renamed, replacing any earlier one. No reader
-    sees half a file, and a task that is run again just writes the same files again.
+    sees half a file, and a task that is run again just writes the same files again. With
+    ``carry_on``, a file that fails twice stops no other, and its row has the ``write_error``.
     """
-    location = Location(files.sparkSession, root)
-    location.create()
-    return materialize(files.mapInArrow(partial(_write, location.uri), files.drop("body").schema))
+    Location(files.sparkSession, root).create()
+    write = partial(_write, carry_on)
+    written = _per_file(files, root, write, "write_error", StringType(), "body")
+    return materialize(written if carry_on else written.drop("write_error"))
 
 
 def load_bodies(listing: DataFrame, root: str) -> DataFrame:
     """Add the ``body`` of each listed ``file_path``, without listing any folder."""
-    load = partial(_load, Location(listing.sparkSession, root).uri)
-    schema = StructType([*listing.schema, StructField("body", StringType())])
-    return listing.mapInArrow(load, schema)
+    return _per_file(listing, root, _read, "body", StringType())
 
 
-def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``, outside hidden folders. A missing root holds none."""
+def existing_files(listing: DataFrame, root: str) -> DataFrame:
+    """The rows whose ``file_path`` names a file at the time of this call."""
+    probed = _per_file(listing, root, _is_file, "is_file", BooleanType())
+    return materialize(probed.where("is_file").drop("is_file"))
+
+
+def withdraw_files(listing: DataFrame, root: str) -> None:
+    """Take the listed files out of service. They are kept, in a new folder below ``_withdrawn``."""
+    move = partial(_move_below, f"{WITHDRAWN_FOLDER}/{uuid.uuid4().hex}")
+    materialize(_per_file(listing, root, move, "kept_as", StringType()))
+
+
+def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """The ``file_path`` and ``file_time`` of every file below ``root``, whatever its name or size.
+
+    One task lists the top level, and its folders are then listed side by side, each once. The paths
+    come dealt evenly over partitions. Only the jobs' own folders and Hadoop's hidden checksum files
+    are left out. A missing root holds no files.
+    """
     location = Location(spark, root)
     if not location.exists():
-        return empty_frame(spark, schemas.FILES)
-    visible = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(location.uri)
-        .where(SPARK_CAN_OPEN)
-        .selectExpr(
-            f"substr(path, {len(location.uri) + 2}) AS file_path",
-            "make_valid_utf8(string(content)) AS body",
-        )
-        .where("file_path NOT RLIKE '(^|/)[._]'")
-    )
-    return visible.unionByName(overlooked_files(spark, root).drop("file_time"))
-
-
-def overlooked_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files that Spark's sources miss: empty ones, hidden names and names with a colon.
-
-    They are few, but an empty download must be reported, and a station id may hold anything.
-    """
-    uri = Location(spark, root).uri
-    filesystem, base = connect(uri)
-    subfolders = [
-        entry.base_name
-        for entry in filesystem.get_file_info(arrow_fs.FileSelector(base))
-        if not entry.is_file and not entry.base_name.startswith(_HIDDEN_PREFIXES)
-    ]
-    folders = spark.createDataFrame(pa.table({"folder": ["", *subfolders]}))
-    return folders.mapInArrow(
-        lambda batches: _load(uri, _overlooked(uri, batches)),
-        "file_path STRING, file_time TIMESTAMP, body STRING",
-    )
+        return empty_frame(spark, _ENTRIES).drop("is_file")
+    n_cores = spark.sparkContext.defaultParallelism
+    top = spark.sql("SELECT '' AS file_path")
+    entries = materialize(top.mapInArrow(partial(_list, location.uri, False), _ENTRIES))
+    if recursive:
+        folders = entries.where(f"NOT is_file AND file_path NOT IN {_OWN_FOLDERS}")
+        folders = folders.repartition(n_cores)
+        below = folders.mapInArrow(partial(_list, location.uri, True), _ENTRIES)
+        entries = entries.union(materialize(below))
+    files = entries.where(r"is_file AND file_path NOT RLIKE r'(^|/)\.[^/]*\.crc\z'").drop("is_file")
+    return files.repartition(max(n_cores, files.count() // _FILES_PER_TASK))
+
+
+def scan_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` and ``body`` of every file that ``list_files`` finds."""
+    return load_bodies(list_files(spark, root).drop("file_time"), root)
 
 
 def connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -108,52 +114,75 @@ def whole_file(filesystem: arrow_fs.FileSystem, path: str) -> Iterator[pa.Native
         raise
 
 
-def _write(uri: str, batches: Batches) -> Batches:
-    filesystem, base = connect(uri)
-    prepared = set()
-    for batch in batches:
-        for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
-            if ".." in file_path.split("/"):
-                raise ValueError(f"{file_path!r} leads out of the output folder")
-            target = f"{base}/{file_path}"
-            folder = posixpath.dirname(target)
-            if folder not in prepared:
-                filesystem.create_dir(folder)
-                prepared.add(folder)
-            with whole_file(filesystem, target) as stream:
-                stream.write(body.as_buffer() or b"")
-        yield batch.drop_columns("body")
-
-
-def _load(uri: str, batches: Batches) -> Batches:
-    filesystem, base = connect(uri)
+def _per_file(
+    rows: DataFrame, root: str, action: Callable, name: str, kind: DataType, *used_up: str
+) -> DataFrame:
+    """Add what ``action`` gives for each ``file_path`` and the ``used_up`` columns, which go."""
+    uri, arrow_type = Location(rows.sparkSession, root).uri, to_arrow_type(kind)
 
-    def read(file_path: str) -> str:
-        with filesystem.open_input_stream(f"{base}/{file_path}", compression=None) as stream:
-            return stream.read().decode(errors="replace")
+    def apply(batches: Batches) -> Batches:
+        act = partial(action, *connect(uri))
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+                part = batch.slice(start, _FILES_PER_BATCH)
+                results = map(act, *part.select(["file_path", *used_up]).to_pydict().values())
+                yield part.drop_columns(used_up).append_column(name, pa.array(results, arrow_type))
 
-    for batch in batches:
-        for start in range(0, batch.num_rows, _BODIES_PER_BATCH):
-            part = batch.slice(start, _BODIES_PER_BATCH)
-            bodies = [read(file_path) for file_path in part["file_path"].to_pylist()]
-            yield part.append_column("body", pa.array(bodies, pa.string()))
+    schema = StructType([*rows.drop(*used_up).schema, StructField(name, kind)])
+    return rows.mapInArrow(apply, schema)
 
 
-def _overlooked(uri: str, batches: Batches) -> Batches:
-    """List the overlooked files of each folder; "" stands for the root's own files."""
-    filesystem, base = connect(uri)
+def _write(
+    carry_on: bool, filesystem: arrow_fs.FileSystem, base: str, file_path: str, body: str | None
+) -> str | None:
+    if ".." in file_path.split("/"):
+        raise ValueError(f"{file_path!r} leads out of the output folder")
+    target = f"{base}/{file_path}"
+
+    def attempt() -> None:
+        with whole_file(filesystem, target) as stream:
+            stream.write((body or "").encode())
+
+    try:
+        try:
+            attempt()
+        except OSError:
+            filesystem.create_dir(posixpath.dirname(target))
+            attempt()
+    except OSError as error:
+        if not carry_on:
+            raise
+        return str(error)
+    return None
+
+
+def _read(filesystem: arrow_fs.FileSystem, base: str, file_path: str) -> str:
+    with filesystem.open_input_stream(f"{base}/{file_path}", compression=None) as stream:
+        return stream.read().decode(errors="replace")
 
-    def wanted(entry: arrow_fs.FileInfo) -> bool:
-        *folders, name = entry.path[len(base) + 1 :].split("/")
-        if not entry.is_file or any(folder.startswith(_HIDDEN_PREFIXES) for folder in folders):
-            return False
-        hidden = name.startswith(_HIDDEN_PREFIXES) and not name.endswith(".crc")
-        return hidden or entry.size == 0 or ":" in name
-
-    for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            selector = arrow_fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=bool(folder))
-            found = list(filter(wanted, filesystem.get_file_info(selector)))
-            paths = pa.array([entry.path[len(base) + 1 :] for entry in found], pa.string())
-            times = pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC"))
-            yield pa.record_batch({"file_path": paths, "file_time": times})
+
+def _is_file(filesystem: arrow_fs.FileSystem, base: str, file_path: str) -> bool:
+    return filesystem.get_file_info(f"{base}/{file_path}").is_file
+
+
+def _move_below(folder: str, filesystem: arrow_fs.FileSystem, base: str, file_path: str) -> str:
+    # An earlier attempt of the task may have moved the file already.
+    if _is_file(filesystem, base, file_path):
+        filesystem.create_dir(posixpath.dirname(f"{base}/{folder}/{file_path}"))
+        filesystem.move(f"{base}/{file_path}", f"{base}/{folder}/{file_path}")
+    return f"{folder}/{file_path}"
+
+
+def _list(uri: str, recursive: bool, folders: Batches) -> Batches:
+    filesystem, base = connect(uri)
+    for batch in folders:
+        for folder in batch["file_path"].to_pylist():
+            selector = arrow_fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)
+            if found := filesystem.get_file_info(selector):
+                yield pa.record_batch(
+                    {
+                        "file_path": [entry.path[len(base) + 1 :] for entry in found],
+                        "file_time": pa.array([e.mtime for e in found], pa.timestamp("us", "UTC")),
+                        "is_file": [entry.is_file for entry in found],
+                    }
+                )

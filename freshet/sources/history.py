@@ -1,44 +1,50 @@
-"""A folder of gauge history files, one per station."""
+"""A folder of gauge history files, one per station.
+
+Columns are found by their header names, in any order and any case, and other columns are ignored.
+A file needs a day and a flow in m3/d. It may give the UTC time of each download as ``loaded_at``,
+for which its own time stands in otherwise.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.functions import text
 from freshet.functions.dates import instant_to_utc
 from freshet.functions.names import HISTORY_SUFFIX
-from freshet.sources.files import SPARK_CAN_OPEN, overlooked_files
+from freshet.sources.files import list_files, load_bodies
+from freshet.sources.locations import Location
+
+# Each column's type, and what a header may call it.
+COLUMNS = {
+    "flow_date": ("DATE", "flow_date|date|datetime"),
+    "flow_cmd": ("DOUBLE", "flow|.*flow_cmd"),
+    "loaded_at": ("TIMESTAMP_NTZ", "loaded_at"),
+}
 
-FILE_SCHEMA = "flow_date DATE, flow_cmd DOUBLE, loaded_at TIMESTAMP_NTZ"
+_PROBLEM = """
+    CASE WHEN header IS NULL THEN 'empty'
+         WHEN size(flow_date_places) = 0 THEN 'no_date_column'
+         WHEN size(flow_cmd_places) = 0 THEN 'no_flow_column'
+         WHEN size(flow_date_places) + size(flow_cmd_places) > 2 THEN 'ambiguous_columns' END"""
 
 
-def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Gauge readings from every file below ``folder`` whose name ends in ``FLOW_cmd.csv``.
+def read_history_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """Gauge readings from the files in ``folder`` whose names end in ``FLOW_cmd.csv``.
 
-    After a header, a line holds a day, a flow in m3/d and optionally the UTC time of its download,
-    for which the file's own time stands in. A line without a readable day is no reading.
+    Subfolders, which may hold backups under the same names, count only if ``recursive``. A line
+    without a readable day is no reading. A file that ``unfit_history_files`` lists gives one row
+    without day or flow, so that its station does not fall back on another file.
     """
-    # Spark reports names percent-encoded but leaves "+" alone, which url_decode takes for a space.
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    visible = (
-        spark.read.schema(FILE_SCHEMA)
-        .options(header=True, recursiveFileLookup=True, pathGlobFilter=f"*{HISTORY_SUFFIX}")
-        .csv(folder)
-        .where(SPARK_CAN_OPEN)
-        .selectExpr(
-            "*", f"{file_name} AS file_name", "_metadata.file_modification_time AS file_time"
-        )
-    )
-    hidden = (
-        overlooked_files(spark, folder)
-        .where(f"endswith(file_path, '{HISTORY_SUFFIX}')")
-        .selectExpr(
-            f"inline(transform({text.lines('body')}, line -> from_csv(line, '{FILE_SCHEMA}')))",
-            "substring_index(file_path, '/', -1) AS file_name",
-            "file_time",
-        )
+    values = (
+        f"try_cast(nullif(get(cells, get({name}_places, 0)), '') AS {kind}) AS {name}"
+        for name, (kind, _) in COLUMNS.items()
     )
+    data_lines = "if(problem IS NULL, slice(lines, 2, size(lines)), array(''))"
     return (
-        visible.unionByName(hidden)
-        .where("flow_date IS NOT NULL")
+        _files(spark, folder, recursive)
+        .selectExpr("* EXCEPT (body, lines)", f"explode({data_lines}) AS line")
+        .selectExpr("*", f"{_cells('line')} AS cells")
+        .selectExpr("file_name", "file_time", "problem", f"inline(array(({', '.join(values)})))")
+        .where("flow_date IS NOT NULL OR problem IS NOT NULL")
         .selectExpr(
             "file_name",
             "flow_date",
@@ -46,3 +52,36 @@ def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
             f"coalesce(loaded_at, {instant_to_utc('file_time')}) AS loaded_at",
         )
     )
+
+
+def unfit_history_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The ``file_path``, ``problem`` and ``header`` of each history file that cannot be read."""
+    unfit = _files(spark, folder, recursive).where("problem IS NOT NULL")
+    return unfit.select("file_path", "problem", "header")
+
+
+def _cells(line: str) -> str:
+    """A line's cells without their quotes. A comma within quotes is part of its cell."""
+    quoted = f"""regexp_extract_all({line} || ',', '((?:"[^"]*+"|[^,])*+),')"""
+    unquoted = f"""transform({quoted}, cell -> btrim(cell, '" '))"""
+    return f"""if(contains({line}, '"'), {unquoted}, {text.cells(line)})"""
+
+
+def _files(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(folder)
+
+    def places(name: str) -> str:
+        fits = f"trim(label) RLIKE '^({COLUMNS[name][1]})$'"
+        numbered = f"transform({_cells('lower(header)')}, (label, n) -> if({fits}, n, NULL))"
+        return f"array_compact({numbered}) AS {name}_places"
+
+    listing = list_files(spark, folder, recursive).where(f"endswith(file_path, '{HISTORY_SUFFIX}')")
+    without_byte_order_mark = r"replace(body, '\uFEFF', '')"
+    return (
+        load_bodies(listing, folder)
+        .selectExpr("*", f"{text.lines(without_byte_order_mark)} AS lines")
+        .selectExpr("*", "get(lines, 0) AS header")
+        .selectExpr("*", *map(places, COLUMNS), "substring_index(file_path, '/', -1) AS file_name")
+        .selectExpr("*", f"{_PROBLEM} AS problem")
+    )

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet import schemas
-from freshet.sources.files import scan_files
+from freshet.sources.files import list_files, load_bodies
 from freshet.sources.locations import Location
 from freshet.sources.store import StoredTable
 
@@ -40,36 +40,67 @@ def raw_table(spark: SparkSession, folder: str, product: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/{product}", schema, "issue_date")
 
 
-def read_landing_folder(
+def list_landing_folder(
     spark: SparkSession,
     folder: str,
     products: Sequence[str] = PRODUCTS,
     issue_dates: Sequence[dt.date] | None = None,
 ) -> DataFrame:
-    """One row per landed response, of all issue dates or without even listing the others.
+    """What each landed file's path says, for all issue dates or without even listing the others.
 
-    Paths of another form, such as unfinished downloads, are not responses.
+    Files that do not end in ``.csv``, such as unfinished downloads, are not responses. One that
+    does but is otherwise misnamed has a null ``reach_id``, a hash of its path as its id, and the
+    date of its folder or else 1970-01-01, so that it can be quarantined like any other.
     """
     if not Location(spark, folder).exists():
         raise FileNotFoundError(folder)
     subfolders = [f"{day}/" for day in issue_dates] if issue_dates else [""]
-    parts = (_responses(spark, folder, name, sub) for name in products for sub in subfolders)
+    parts = (_listing(spark, folder, name, sub) for name in products for sub in subfolders)
     return reduce(DataFrame.unionByName, parts)
 
 
-def _responses(spark: SparkSession, folder: str, product: str, subfolder: str) -> DataFrame:
+def load_responses(listing: DataFrame, folder: str) -> DataFrame:
+    """The listed responses with their bodies. A misnamed one has its path as its body."""
+    body = "if(reach_id IS NULL, file_path, body) AS body"
+    loaded = load_bodies(listing, folder)
+    return loaded.selectExpr("file_id", "reach_id", "issue_date", "product", body, "loaded_at")
+
+
+def read_landing_folder(
+    spark: SparkSession,
+    folder: str,
+    products: Sequence[str] = PRODUCTS,
+    issue_dates: Sequence[dt.date] | None = None,
+) -> DataFrame:
+    """One row per response that ``list_landing_folder`` finds."""
+    return load_responses(list_landing_folder(spark, folder, products, issue_dates), folder)
+
+
+def _listing(spark: SparkSession, folder: str, product: str, subfolder: str) -> DataFrame:
     issue_date, reach_id, *time, file_id = (
-        f"regexp_extract('{subfolder}' || file_path, {_PATTERN}, {n})" for n in range(1, 7)
+        f"regexp_extract(path, {_PATTERN}, {n})" for n in range(1, 7)
+    )
+    well_named = " AND ".join(
+        f"{name} IS NOT NULL" for name in ("file_id", "reach_id", "issue_date", "loaded_at")
     )
     return (
-        scan_files(spark, f"{folder}/{product}/{subfolder}")
+        list_files(spark, f"{folder}/{product}/{subfolder}")
+        .where("file_path ILIKE '%.csv'")
+        .selectExpr(f"'{subfolder}' || file_path AS path")
         .selectExpr(
+            "path",
             f"try_cast({file_id} AS BIGINT) AS file_id",
             f"try_cast({reach_id} AS BIGINT) AS reach_id",
             f"try_cast({issue_date} AS DATE) AS issue_date",
-            f"'{product}' AS product",
-            "body",
             f"try_cast(concat_ws(':', {', '.join(time)}) AS TIMESTAMP_NTZ) AS loaded_at",
+            f"'{product}/' || path AS file_path",
+        )
+        .selectExpr(
+            f"if({well_named}, file_id, xxhash64(file_path)) AS file_id",
+            f"if({well_named}, reach_id, NULL) AS reach_id",
+            "nvl(try_cast(substring_index(path, '/', 1) AS DATE), DATE '1970-01-01') AS issue_date",
+            f"'{product}' AS product",
+            "loaded_at",
+            "file_path",
         )
-        .dropna(subset=["file_id", "reach_id", "issue_date", "loaded_at"])
     )

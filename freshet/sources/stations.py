@@ -57,21 +57,21 @@ def station_list(spark: SparkSession, station_ids: Iterable[str]) -> DataFrame:
 def read_registry(spark: SparkSession, path: str | None = None) -> DataFrame:
     """The registry from a CSV of ``station_id,reach_id``, or the built-in one."""
     if path is not None:
-        return _read_csv(spark, path, schemas.REGISTRY, "UTF-8")
+        return _read_csv(spark, path, schemas.REGISTRY)
     columns = {"station_id": list(DEFAULT_REGISTRY), "reach_id": list(DEFAULT_REGISTRY.values())}
     return spark.createDataFrame(pa.table(columns))
 
 
 def read_catalogue(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """The catalogue from CSV, with quoted commas, line breaks and outer spaces intact."""
-    return _read_csv(spark, path, schemas.CATALOGUE, encoding)
+    return _read_csv(spark, path, schemas.CATALOGUE, encoding=encoding, multiLine=True)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: str, encoding: str) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
     # A header that contradicts the schema is an error rather than a silent swap of columns. With
     # a null marker that no text holds, only a bare empty cell is null and "" is the empty string.
     return (
         spark.read.schema(schema)
-        .options(**CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue="\uffff")
-        .csv(path, encoding=encoding)
+        .options(**CSV_DIALECT, enforceSchema=False, nullValue="\uffff")
+        .csv(path, **options)
     )
