@@ -11,65 +11,81 @@ The commit also carries the job's progress, so data and progress can never disag
 one writer at a time. Nothing is deleted: ``superseded`` tells a retention policy what may go.
 """
 
-import datetime as dt
 import json
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from freshet.session import empty_frame
 from freshet.sources.locations import Location
 
-_UNPARTITIONED = ""
+# Enough for a regional network. Choose more where one bucket of a partition outgrows a file or two.
+DEFAULT_BUCKETS = 4
+
+
+class Buckets(NamedTuple):
+    """A split by a hash of ``key``, so that an update of a few keys rewrites only their buckets."""
+
+    key: str
+    count: int = DEFAULT_BUCKETS
 
 
 class StoredTable:
-    """A Parquet table with a declared schema, optionally partitioned by a date or integer."""
+    """A Parquet table with a declared schema, partitioned by a date or integer, buckets, or both.
+
+    A partition is named by a tuple of its value and its bucket, or of the one that the table has.
+    A bare value stands for all of its buckets.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        buckets: Buckets | None = None,
     ):
         self.spark = spark
         # Hidden from a plain Parquet scan of the folder, which would mix current and replaced rows.
         self._data = Location(spark, f"{path}/_data")
         self._commits = Location(spark, f"{path}/_commits")
         self._schema = StructType.fromDDL(schema)
-        self._partition_by = partition_by
-        self._known = self._newest_commit()
+        self._known = {"version": 0, "partitions": {}, "progress": {}, "buckets": buckets}
+        self._levels = {partition_by: partition_by} if partition_by else {}
+        # A table keeps the buckets that it was first written with.
+        if stored := self._head().get("buckets"):
+            self._levels["bucket"] = "int(pmod(xxhash64({}), {}))".format(*stored)
 
     @property
     def progress(self) -> dict:
         """What the committed writes have recorded about themselves."""
         return self._head()["progress"]
 
-    @property
-    def last_written(self) -> list:
-        """The partitions to which the latest commit added rows."""
-        is_date = self._schema[self._partition_by].dataType == DateType()
-        parse = dt.date.fromisoformat if is_date else int
-        return sorted(parse(folder.partition("=")[2]) for folder in self._head()["written"])
+    def partitions_of(self, rows: DataFrame) -> list[tuple]:
+        """The partitions that these rows belong to. The calendar and the buckets bound them."""
+        return sorted(map(tuple, rows.selectExpr(*self._levels.values()).distinct().collect()))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The committed rows, or those of some partitions. Later writes do not affect them."""
         homes = self._head()["partitions"]
-        wanted = homes if partitions is None else self._folders(partitions)
-        return self._scan(
-            [f"{write}/{folder}" for folder in sorted(wanted) for write in homes.get(folder, [])]
-        )
-
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the latest commit added."""
-        head = self._head()
-        return self._scan([f"{head['partitions'][name][-1]}/{name}" for name in head["written"]])
+        paths = [
+            f"{self._data.uri}/{write}/{folder}"
+            for folder in sorted(self._folders(partitions))
+            for write in homes[folder]
+        ]
+        if not paths:
+            return empty_frame(self.spark, self._schema.toDDL())
+        reader = self.spark.read.schema(self._schema).option("basePath", self._data.uri)
+        return reader.parquet(*paths).selectExpr(*self._schema.names)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable | None = None, progress: dict | None = None
     ) -> None:
         """Make ``rows`` the content of some partitions, or of the whole table."""
-        homes = self._head()["partitions"]
-        cleared = homes if partitions is None else self._folders(partitions)
+        homes, cleared = self._head()["partitions"], self._folders(partitions)
         kept = {folder: writes for folder, writes in homes.items() if folder not in cleared}
         self._commit(rows, kept, progress)
 
@@ -90,55 +106,61 @@ class StoredTable:
         unused = []
         for write in sorted(writes):
             live = {folder for folder, home in homes.items() if write in home}
-            if not live:
-                unused.append(write)
-            elif self._partition_by:
-                stale = {name for name in self._data.names(write) if "=" in name} - live
-                unused += [f"{write}/{folder}" for folder in sorted(stale)]
+            stale = [f"{write}/{folder}" for folder in self._written(write) if folder not in live]
+            unused += stale if live else [write]
         return [f"{self._data.uri}/{folder}" for folder in unused]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self._schema.toDDL())
-        reader = self.spark.read.schema(self._schema).option("basePath", self._data.uri)
-        rows = reader.parquet(*(f"{self._data.uri}/{folder}" for folder in folders))
-        return rows.selectExpr(*self._schema.names)
-
-    def _folders(self, partitions: Iterable) -> set[str]:
-        return {f"{self._partition_by}={value}" for value in partitions}
-
-    def _newest_commit(self) -> dict:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        if not names:
-            return {"version": 0, "partitions": {}, "written": [], "progress": {}}
-        return json.loads(self._commits.read_text(max(names)))
+    def _folders(self, partitions: Iterable | None) -> set[str]:
+        """The stored partition folders that are meant."""
+        stored = self._known["partitions"]
+        if partitions is None:
+            return set(stored)
+        tuples = (named if isinstance(named, tuple) else (named,) for named in partitions)
+        meant = {"/".join(map("{}={}".format, self._levels, values)) for values in tuples}
+        return {folder for folder in stored if {folder, folder.partition("/")[0]} & meant}
 
     def _head(self) -> dict:
-        if self._commits.exists(f"{self._known['version'] + 1:08d}.json"):
-            self._known = self._newest_commit()
+        """The newest commit. Versions have no gaps, so doubling and halving steps find it."""
+        version, step = self._known["version"], 1
+        while step:
+            if self._commits.exists(_commit_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version > self._known["version"]:
+            self._known = json.loads(self._commits.read_text(_commit_name(version)))
         return self._known
 
     def _commit(self, rows: DataFrame, homes: dict, progress: dict | None) -> None:
         write = f"write={uuid.uuid4()}"
-        written = self._write(rows.selectExpr(*self._schema.names), write)
-        for folder in written:
+        columns = {name: name for name in self._schema.names} | self._levels
+        rows = rows.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+        if self._levels:
+            # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+            rows = rows.hint("rebalance", *self._levels)
+        rows.write.partitionBy(*self._levels).parquet(f"{self._data.uri}/{write}")
+        for folder in self._written(write):
             homes[folder] = [*homes.get(folder, []), write]
-        commit = {
+        commit = self._known | {
             "version": self._known["version"] + 1,
             "partitions": homes,
-            "written": written,
             "progress": self._known["progress"] | (progress or {}),
         }
-        self._commits.create_text(f"{commit['version']:08d}.json", json.dumps(commit))
+        self._commits.create_text(_commit_name(commit["version"]), json.dumps(commit))
         self._known = commit
 
-    def _write(self, rows: DataFrame, write: str) -> list[str]:
-        """Write the rows and return the partition folders that they went to."""
-        path = f"{self._data.uri}/{write}"
-        if not self._partition_by:
-            rows.write.parquet(path)
-            return [_UNPARTITIONED]
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        balanced = rows.hint("rebalance", self._partition_by)
-        balanced.write.partitionBy(self._partition_by).parquet(path)
-        return [name for name in self._data.names(write) if "=" in name]
+    def _written(self, write: str) -> list[str]:
+        """The partition folders of one write."""
+        folders = [""]
+        for _ in self._levels:
+            folders = [
+                f"{folder}/{name}".lstrip("/")
+                for folder in folders
+                for name in self._data.names(f"{write}/{folder}")
+                if "=" in name
+            ]
+        return sorted(folders)
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:08d}.json"

@@ -6,21 +6,28 @@ from freshet import schemas
 from freshet.plans.backfill import BoundaryStore
 from freshet.plans.boundaries import Boundaries
 from freshet.plans.inputs import Inputs
-from freshet.streaming.job import Batch, StreamJob, both_products
+from freshet.sources.store import DEFAULT_BUCKETS
+from freshet.streaming.job import Batch, StreamJob, both_products, newest_steps
 
 
 class ArchiveUpdate(StreamJob):
-    """Keeps arriving rows in two raw tables and rebuilds the issue dates that they touch.
+    """Keeps each timestep's newest load in two raw tables, and rebuilds the issue dates touched.
 
     The rebuild is the batch job's own code, so a forecast appears once its two halves agree and
     vanishes if a revision makes them disagree.
     """
 
-    def __init__(self, inputs: Inputs, folder: str, curves: DataFrame | None = None):
-        super().__init__(inputs.spark, folder)
+    def __init__(
+        self,
+        inputs: Inputs,
+        folder: str,
+        curves: DataFrame | None = None,
+        n_buckets: int = DEFAULT_BUCKETS,
+    ):
+        super().__init__(inputs.spark, folder, n_buckets)
         self._inputs, self._curves = inputs, curves
-        self._ensembles = self.table("ensembles", schemas.ENSEMBLES)
-        self._stats = self.table("stats", schemas.STATS)
+        self.ensembles = self.bucketed_table("ensembles", schemas.ENSEMBLES)
+        self.stats = self.bucketed_table("stats", schemas.STATS)
         self.store = BoundaryStore(inputs.spark, folder)
         self.output = self.store.boundary
 
@@ -28,13 +35,12 @@ class ArchiveUpdate(StreamJob):
         return both_products(ensembles, stats)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        dates = sorted(
-            {
-                *batch.append_once(self._ensembles, rows.where("is_ensemble")),
-                *batch.append_once(self._stats, rows.where("NOT is_ensemble")),
-            }
-        )
+        touched = [
+            *batch.merge_once(self.ensembles, rows.where("is_ensemble"), newest_steps),
+            *batch.merge_once(self.stats, rows.where("NOT is_ensemble"), newest_steps),
+        ]
+        dates = sorted({partition[0] for partition in touched})
         arrived = self._inputs.replacing(
-            ensembles=self._ensembles.read(dates), stats=self._stats.read(dates)
+            ensembles=self.ensembles.read(dates), stats=self.stats.read(dates)
         )
         self.store.replace(Boundaries(arrived, dates, self._curves))

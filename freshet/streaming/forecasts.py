@@ -1,8 +1,5 @@
 """Daily statistics, the newest outlook and high-flow alerts from a stream of statistics rows."""
 
-import datetime as dt
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet import schemas
@@ -10,34 +7,22 @@ from freshet.functions import exprs
 from freshet.functions.units import nan_to_null
 from freshet.operators import daily
 from freshet.operators.joins import fan_out, look_up
-from freshet.operators.series import calendar_values, current_rows
 from freshet.schemas import FORECAST_KEY, STATISTICS, STEP_KEY
 from freshet.session import materialize
-from freshet.sources.store import StoredTable
-from freshet.streaming.job import Batch, StreamJob
+from freshet.sources.store import DEFAULT_BUCKETS
+from freshet.streaming.job import Batch, StreamJob, newest_steps
 
 _FORECAST = "reach_id BIGINT, issue_date DATE"
 _STEP = f"{_FORECAST}, ts TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ"
 
 
-def _recompute_touched(
-    steps: StoredTable, output: StoredTable, summarise: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Replace the output rows of the forecasts in the latest append to ``steps``, and no others."""
-    dates = steps.last_written
-    touched = steps.read_last_write().select(*FORECAST_KEY).distinct()
-    fresh = summarise(steps.read(dates).join(touched, FORECAST_KEY, "left_semi"))
-    kept = output.read(dates).join(touched, FORECAST_KEY, "left_anti")
-    output.replace(kept.unionByName(fresh), dates)
-
-
 class DailyStats(StreamJob):
     """Keeps each forecast's daily statistics current. A revised timestep replaces the old one."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.steps = self.table("steps", f"{_STEP}, {schemas.doubles(STATISTICS)}")
-        self.output = self.table(
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, folder, n_buckets)
+        self.steps = self.bucketed_table("steps", f"{_STEP}, {schemas.doubles(STATISTICS)}")
+        self.output = self.bucketed_table(
             "days",
             f"{_FORECAST}, flow_date DATE, lead_days INT, n_steps BIGINT, "
             f"{schemas.doubles([*STATISTICS, 'flow_mean'])}",
@@ -47,18 +32,18 @@ class DailyStats(StreamJob):
         return stats.drop("high_res")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        batch.append_once(self.steps, current_rows(rows, STEP_KEY, "loaded_at", *STATISTICS))
-        _recompute_touched(self.steps, self.output, daily.daily_stats)
+        touched = batch.merge_once(self.steps, rows, newest_steps)
+        self.output.replace(daily.daily_stats(self.steps.read(touched)), touched)
 
 
 class LatestOutlook(StreamJob):
     """Serves each station the days of its reach's newest issue that has any."""
 
-    def __init__(self, stations: DataFrame, folder: str):
-        super().__init__(stations.sparkSession, folder)
+    def __init__(self, stations: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS):
+        super().__init__(stations.sparkSession, folder, n_buckets)
         self._stations = stations
-        self._daily = DailyStats(self.spark, folder)
-        self.output = self.table(
+        self._daily = DailyStats(self.spark, folder, n_buckets)
+        self.output = self.bucketed_table(
             "outlook",
             "station_id STRING, flow_date DATE, issue_date DATE, "
             "flow_min DOUBLE, flow_mean DOUBLE, flow_max DOUBLE, reach_id BIGINT",
@@ -70,27 +55,31 @@ class LatestOutlook(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._daily.apply(rows, batch)
-        reaches = self._daily.steps.read_last_write().select("reach_id").distinct()
-        served = self.output.read()
-        days = self._daily.output.read(self._dates_to_search(served.join(reaches, "reach_id")))
+        delivered = materialize(rows.select(*FORECAST_KEY).distinct())
+        reaches = delivered.select("reach_id").distinct()
+        buckets = self.output.partitions_of(reaches)
+        served = self.output.read(buckets)
+        shown = served.select(*FORECAST_KEY).distinct().join(reaches, "reach_id")
+        days = self._days_to_search(shown, delivered)
         newest = (
             days.join(reaches, "reach_id", "left_semi")
             .groupBy("reach_id")
             .agg(*exprs("max(issue_date) AS issue_date"))
         )
         fresh = fan_out(days.join(newest, FORECAST_KEY), self._stations)
-        kept = served.join(reaches, "reach_id", "left_anti")
-        self.output.replace(kept.unionByName(fresh.select(*served.columns)))
+        marks = reaches.selectExpr("*", "true AS is_touched")
+        marked = fan_out(marks, self._stations, served, keep_unmatched=True)
+        kept = marked.where("is_touched IS NULL")
+        self.output.replace(kept.unionByName(fresh, allowMissingColumns=True), buckets)
 
-    def _dates_to_search(self, affected: DataFrame) -> set[dt.date] | None:
-        """Where the touched reaches' newest issues can be: the served and the delivered dates.
+    def _days_to_search(self, shown: DataFrame, delivered: DataFrame) -> DataFrame:
+        """Where the touched reaches' newest issues can be: among the shown and the delivered.
 
-        Only when a revision has emptied a served issue must all earlier dates be searched.
+        Only when a revision has emptied a shown issue must all earlier dates be searched.
         """
-        forecasts = affected.select(*FORECAST_KEY).distinct()
-        dates = {*calendar_values(forecasts, "issue_date"), *self._daily.steps.last_written}
-        emptied = forecasts.join(self._daily.output.read(dates), FORECAST_KEY, "left_anti")
-        return dates if emptied.isEmpty() else None
+        table = self._daily.output
+        days = table.read(table.partitions_of(shown.unionByName(delivered)))
+        return days if shown.join(days, FORECAST_KEY, "left_anti").isEmpty() else table.read()
 
 
 class HighFlowAlerts(StreamJob):
@@ -100,15 +89,15 @@ class HighFlowAlerts(StreamJob):
     whether its newest load is high.
     """
 
-    def __init__(self, levels: DataFrame, folder: str):
-        super().__init__(levels.sparkSession, folder)
+    def __init__(self, levels: DataFrame, folder: str, n_buckets: int = DEFAULT_BUCKETS):
+        super().__init__(levels.sparkSession, folder, n_buckets)
         self._levels = materialize(levels)
         self._n_levels = self._levels.count()
-        self._steps = self.table(
+        self._steps = self.bucketed_table(
             "steps",
             f"{_STEP}, level_cms DOUBLE, is_high BOOLEAN, high_at TIMESTAMP_NTZ, high_cms DOUBLE",
         )
-        self.output = self.table(
+        self.output = self.bucketed_table(
             "alerts",
             f"{_FORECAST}, level_cms DOUBLE, raised_at TIMESTAMP_NTZ, first_high_ts TIMESTAMP_NTZ, "
             "peak_cms DOUBLE, withdrawn BOOLEAN",
@@ -124,8 +113,8 @@ class HighFlowAlerts(StreamJob):
             "coalesce(high_cms > level_cms, false) AS is_high",
             "if(high_cms > level_cms, loaded_at, NULL) AS high_at",
         )
-        batch.append_once(self._steps, self._per_step(flagged))
-        _recompute_touched(self._steps, self.output, self._alerts)
+        touched = batch.merge_once(self._steps, flagged, self._per_step)
+        self.output.replace(self._alerts(self._steps.read(touched)), touched)
 
     @staticmethod
     def _per_step(facts: DataFrame) -> DataFrame:
@@ -139,11 +128,11 @@ class HighFlowAlerts(StreamJob):
             )
         )
 
-    def _alerts(self, facts: DataFrame) -> DataFrame:
+    @staticmethod
+    def _alerts(steps: DataFrame) -> DataFrame:
         raised_at = f"min(high_at) OVER (PARTITION BY {', '.join(FORECAST_KEY)})"
         return (
-            self._per_step(facts)
-            .where("high_at IS NOT NULL")
+            steps.where("high_at IS NOT NULL")
             .selectExpr("*", f"{raised_at} AS raised_at")
             .groupBy(*FORECAST_KEY, "raised_at")
             .agg(

@@ -1,14 +1,15 @@
-"""What the streaming jobs share: the file source, the checkpoint and exactly-once appends."""
+"""What the streaming jobs share: the file source, the checkpoint and exactly-once merges."""
 
-import datetime as dt
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet import schemas
-from freshet.sources.store import StoredTable
+from freshet.operators.series import current_rows
+from freshet.sources.store import DEFAULT_BUCKETS, Buckets, StoredTable
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: str, **options) -> DataFrame:
@@ -40,20 +41,38 @@ class Batch:
     query_id: str
     number: int
 
-    def append_once(self, table: StoredTable, rows: DataFrame) -> list[dt.date]:
-        """Append this batch's rows unless the table has them, and return the dates they touch."""
+    def merge_once(
+        self, table: StoredTable, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+    ) -> list[tuple]:
+        """Merge this batch's rows into a table that lacks them, and return their partitions.
+
+        ``reduce`` leaves one row per key. Only the partitions that the batch touches are read and
+        replaced, so a table grows with its keys and not with its deliveries.
+        """
+        partitions = table.partitions_of(rows)
         if table.progress.get(self.query_id) != self.number:
-            table.append(rows, {self.query_id: self.number})
-        return table.last_written
+            stored = table.read(partitions)
+            merged = reduce(stored.unionByName(rows.select(*stored.columns)))
+            table.replace(merged, partitions, {self.query_id: self.number})
+        return partitions
+
+
+def newest_steps(loads: DataFrame) -> DataFrame:
+    """Each forecast timestep's row from its newest load."""
+    return current_rows(loads, schemas.STEP_KEY, *loads.drop(*schemas.STEP_KEY).columns)
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoint live in one folder, from which it restarts."""
+    """A job whose tables and checkpoint live in one folder, from which it restarts.
+
+    Large tables are split into ``n_buckets`` by reach, a number that is fixed by the first run.
+    """
 
     output: StoredTable
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEFAULT_BUCKETS):
         self.spark, self.folder = spark, folder
+        self._buckets = Buckets("reach_id", n_buckets)
 
     @abstractmethod
     def select(self, *streams: DataFrame) -> DataFrame:
@@ -83,6 +102,12 @@ class StreamJob(ABC):
         """One of this job's tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
+    def bucketed_table(
+        self, name: str, schema: str, partition_by: str | None = "issue_date"
+    ) -> StoredTable:
+        """One of this job's tables that is also split by reach."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by, self._buckets)
+
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.apply(rows, Batch(str(query_id), number))

@@ -54,8 +54,8 @@ class IssueReadiness(StreamJob):
 class LoadMonitor(StreamJob):
     """Keeps exact hourly counts of ensemble rows, downloads and reaches.
 
-    A download may be spread over deliveries, so each delivery's counts are kept per download, and
-    the hours of the touched days are totalled from those.
+    A download may be spread over deliveries, so counts are kept per download, and the hours of
+    the touched days are totalled from those.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -77,27 +77,30 @@ class LoadMonitor(StreamJob):
         return ensembles.selectExpr(*DOWNLOAD_KEY, f"{is_usable('flows')} AS usable")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        counted = rows.groupBy(*DOWNLOAD_KEY).agg(
-            *exprs(
-                "count(*) AS n_rows",
-                "count_if(NOT usable) AS n_unusable",
-                f"{utc_day('loaded_at')} AS load_date",
-            )
+        counted = rows.selectExpr(
+            "*",
+            "1L AS n_rows",
+            "bigint(NOT usable) AS n_unusable",
+            f"{utc_day('loaded_at')} AS load_date",
         )
-        dates = batch.append_once(self._downloads, counted)
+        dates = batch.merge_once(self._downloads, counted, self._per_download)
         self.output.replace(self._hours(self._downloads.read(dates)), dates)
 
     @staticmethod
-    def _hours(parts: DataFrame) -> DataFrame:
-        def sums(*columns: str) -> list[str]:
-            return [f"sum({column}) AS {column}" for column in ("n_rows", "n_unusable", *columns)]
+    def _per_download(counted: DataFrame) -> DataFrame:
+        return counted.groupBy(*DOWNLOAD_KEY, "load_date").agg(*exprs(*_sums()))
 
+    @staticmethod
+    def _hours(downloads: DataFrame) -> DataFrame:
         late = f"count_if(NOT {by_end_of_issue_date('loaded_at')}) AS n_late"
+        hour = f"{hour_start('loaded_at')} AS hour_start"
         return (
-            parts.groupBy(*DOWNLOAD_KEY, "load_date")
-            .agg(*exprs(*sums()))
-            .groupBy("load_date", *exprs(f"{hour_start('loaded_at')} AS hour_start"), "reach_id")
-            .agg(*exprs(*sums(), "count(*) AS n_downloads", late))
+            downloads.groupBy("load_date", *exprs(hour), "reach_id")
+            .agg(*exprs(*_sums(), "count(*) AS n_downloads", late))
             .groupBy("load_date", "hour_start")
-            .agg(*exprs(*sums("n_downloads", "n_late"), "count(*) AS n_reaches"))
+            .agg(*exprs(*_sums("n_downloads", "n_late"), "count(*) AS n_reaches"))
         )
+
+
+def _sums(*further: str) -> list[str]:
+    return [f"sum({column}) AS {column}" for column in ("n_rows", "n_unusable", *further)]

@@ -8,10 +8,11 @@ import pytest
 from pyspark import TaskContext
 
 from freshet.sources.files import load_bodies, scan_files, write_files
-from freshet.sources.history import read_history_folder
+from freshet.sources.history import read_history_folder, unfit_history_files
 from freshet.sources.landing import read_landing_folder
+from freshet.sources.locations import Location
 from freshet.sources.stations import CSV_DIALECT, read_catalogue, read_registry
-from freshet.sources.store import StoredTable
+from freshet.sources.store import Buckets, StoredTable
 from tests import awkward
 from tests.compare import assert_same_rows
 from tests.stops import stopped_at_commit
@@ -50,8 +51,29 @@ def test_another_handle_sees_a_commit(spark, table, tmp_path):
     other = StoredTable(spark, str(tmp_path / "a table"), "value BIGINT, part INT", "part")
     other.append(one_row(spark, 12, 1), {"batch": 4})
     assert rows_of(table.read([1])) == [(10, 1), (12, 1)]
-    assert rows_of(table.read_last_write()) == [(12, 1)]
-    assert (table.progress, table.last_written) == ({"batch": 4}, [1])
+    assert table.progress == {"batch": 4}
+
+
+def test_a_table_is_opened_without_listing_its_commits(spark, table, tmp_path, monkeypatch):
+    for batch in range(5):
+        table.append(one_row(spark, 0, 1).limit(0), {"batch": batch})
+    monkeypatch.delattr(Location, "names")
+    reopened = StoredTable(spark, str(tmp_path / "a table"), "value BIGINT, part INT", "part")
+    assert reopened.progress == {"batch": 4}
+
+
+def test_a_table_keeps_the_buckets_that_it_began_with(spark, tmp_path):
+    def opened(n_buckets):
+        schema, buckets = "value BIGINT, part INT", Buckets("value", n_buckets)
+        return StoredTable(spark, str(tmp_path), schema, "part", buckets)
+
+    opened(3).replace(spark.range(40).selectExpr("id AS value", "int(id % 2) AS part"))
+    table = opened(50)
+    [partition] = table.partitions_of(one_row(spark, 7, 1))
+    in_bucket = rows_of(table.read([partition]))
+    assert (7, 1) in in_bucket and table.read([1]).count() == 20 > len(in_bucket)
+    table.replace(one_row(spark, 7, 1), [partition])
+    assert table.read().count() == 41 - len(in_bucket)
 
 
 def test_named_files_survive_a_round_trip(spark, tmp_path):
@@ -63,6 +85,13 @@ def test_named_files_survive_a_round_trip(spark, tmp_path):
     assert rows_of(scan_files(spark, root)) == sorted(files)
 
 
+def test_only_the_folders_of_the_jobs_themselves_are_skipped(spark, tmp_path):
+    wanted = [("_old/A.csv", "a"), (".hidden/_x/B.csv", "b"), ("m/_rejects/C.csv", "c")]
+    own = [("_rejects/D.csv", "d"), ("_withdrawn/1/m/E.csv", "e"), ("m/.F.csv.crc", "f")]
+    write_files(frame(spark, "archive", wanted + own), str(tmp_path))
+    assert rows_of(scan_files(spark, str(tmp_path))) == sorted(wanted)
+
+
 def test_a_task_that_dies_is_retried_without_doubling_files(spark, settings, tmp_path):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
 
@@ -113,6 +142,32 @@ def test_history_files_keep_their_names_and_default_to_their_own_time(spark, tmp
     assert rows_of(read_history_folder(spark, str(tmp_path))) == sorted(expected)
 
 
+def test_history_columns_are_bound_by_name_or_the_file_is_reported(spark, tmp_path):
+    # The files are made up for the test, and the last four are unreadable on purpose.
+    bodies = {
+        "staged": "date,stage_ft,flow_cmd\n2024-02-29,14.2,5\n",
+        "indexed": ",date,flow\r\n0,2024-02-29,5\r\n",
+        "swapped": "\ufeffFLOW_cmd, flow_date\n5, 2024-02-29\n",
+        "quoted": '"","note","date","S1_FLOW_cmd"\n"1","high, ""very""","2024-02-29",5\n',
+        "bare": "2024-02-29,5\n",
+        "empty": "",
+        "feet": "date,flow_cfs\n2024-02-29,5\n",
+        "twice": "date,flow,flow_cmd\n2024-02-29,4,5\n",
+    }
+    (tmp_path / "backup").mkdir()
+    for name, body in [*bodies.items(), ("backup/staged", "date,flow\n2024-02-29,99\n")]:
+        (tmp_path / f"{name}_FLOW_cmd.csv").write_text(body)
+    readings = read_history_folder(spark, str(tmp_path)).drop("loaded_at")
+    expected = [(dt.date(2024, 2, 29), 5)] * 4 + [(None, None)] * 4
+    assert rows_of(readings) == sorted((f"{a}_FLOW_cmd.csv", *b) for a, b in zip(bodies, expected))
+    assert rows_of(unfit_history_files(spark, str(tmp_path)), "file_path", "problem") == [
+        ("bare_FLOW_cmd.csv", "no_date_column"),
+        ("empty_FLOW_cmd.csv", "empty"),
+        ("feet_FLOW_cmd.csv", "no_flow_column"),
+        ("twice_FLOW_cmd.csv", "ambiguous_columns"),
+    ]
+
+
 def test_the_landing_folder_reports_empty_responses_and_skips_unfinished_ones(spark, tmp_path):
     folder = tmp_path / "stats" / "2024-03-10"
     folder.mkdir(parents=True)

@@ -55,9 +55,8 @@ def test_the_archive_equals_the_batch_result_however_it_arrives(spark, awkward_f
         run()
     inbox.deliver(stats=rows["stats"][1::2])
     store = run()
-    assert_same_rows(
-        store.boundary.read().drop("bias_corrected"), run_sql(awkward_folder, BOUNDARY_BACKFILL_SQL)
-    )
+    usual = store.boundary.read().drop("bias_corrected", "further_members")
+    assert_same_rows(usual, run_sql(awkward_folder, BOUNDARY_BACKFILL_SQL))
     assert_same_rows(store.rejects.read(), run_sql(awkward_folder, STATION_REJECTS_SQL))
 
     files = sorted(store.boundary.read().inputFiles())
@@ -86,6 +85,19 @@ def test_daily_stats_equal_the_batch_result_after_a_stop(spark, inbox):
     assert_same_rows(days, daily.daily_stats(frame(spark, "stats", rows)))
 
 
+def test_a_delivery_of_one_reach_rewrites_one_bucket_and_keeps_no_old_rows(spark, inbox):
+    stations = inputs_of(spark, registry=[(f"S{reach}", reach) for reach in range(20)]).stations
+    job, days = LatestOutlook(stations, inbox.job_folder), DailyStats(spark, inbox.job_folder)
+    tables, files = (days.steps, days.output, job.output), []
+    for rows in ([stat(0, 1.0, reach) for reach in range(20)], [stat(0, 2.0, 7, load=10)]):
+        inbox.deliver(stats=rows)
+        job.catch_up(inbox.stats)
+        files.append([set(table.read().inputFiles()) for table in tables])
+    assert [(len(old), len(old & new)) for old, new in zip(*files)] == [(4, 3)] * 3
+    assert [table.read().count() for table in tables] == [20] * 3
+    assert rows_of(job.output.read().where("flow_mean > 86400"), "station_id") == [("S7",)]
+
+
 def test_the_outlook_follows_the_newest_issue_that_has_days(spark, inbox):
     stations = inputs_of(spark, registry=[("A", 1), ("B", 2)]).stations
     older, newer = ISSUE - DAY, ISSUE + DAY
