@@ -3,9 +3,13 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshet.functions.dates import in_month, month_start
 from freshet.operators import bias
+from freshet.operators.history import station_observations, usable_simulation
+from freshet.operators.joins import fan_out, keep_listed
+from freshet.operators.series import calendar_values
 from freshet.plans.inputs import Inputs
 from freshet.session import materialize
 from freshet.sources.store import StoredTable
@@ -19,16 +23,23 @@ _SCHEMA = (
 )
 
 
+def curve_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table of curves, partitioned by calendar month."""
+    return StoredTable(spark, path, _SCHEMA, "cal_month")
+
+
 def read_curves(spark: SparkSession, path: str) -> DataFrame:
     """The stored curves. ``refitted`` marks those that the latest write fitted anew."""
-    return StoredTable(spark, path, _SCHEMA).read()
+    table = curve_table(spark, path)
+    rewritten = F.col("cal_month").isin(table.progress.get("rewritten_months", []))
+    return table.read().withColumn("refitted", F.col("refitted") & rewritten)
 
 
 def store_curves(inputs: Inputs, path: str) -> DataFrame:
     """Fit all curves, store them in place of any earlier ones, and return the stored curves."""
-    table = StoredTable(inputs.spark, path, _SCHEMA)
-    table.replace(inputs.curves.selectExpr("*", "true AS refitted"))
-    return table.read()
+    fitted = inputs.curves.selectExpr("*", "true AS refitted")
+    curve_table(inputs.spark, path).replace(fitted, None, {"rewritten_months": list(range(1, 13))})
+    return read_curves(inputs.spark, path)
 
 
 def latest_load_month(inputs: Inputs) -> dt.date | None:
@@ -37,41 +48,50 @@ def latest_load_month(inputs: Inputs) -> dt.date | None:
     return loads.selectExpr(month_start("max(loaded_at)")).first()[0]
 
 
-def refresh_curves(inputs: Inputs, path: str, load_month: dt.date) -> DataFrame:
-    """Refit only the station months that the history loaded in ``load_month`` touches.
+def refresh_curves(
+    inputs: Inputs, path: str, *load_months: dt.date, progress: dict | None = None
+) -> DataFrame:
+    """Refit only the station months that the history loaded in ``load_months`` touches.
 
-    ``inputs`` holds the whole history, that load included. A station without a stored curve from
+    ``inputs`` holds the whole history, those loads included. A station without a stored curve from
     its present file and reach is fitted for all months. Each touched curve is replaced whole, or
-    removed if too few values are left.
+    removed if too few values are left, and only calendar months with such a curve are rewritten.
     """
-    table = StoredTable(inputs.spark, path, _SCHEMA)
-    gauges = inputs.gauges.where("file_name IS NOT NULL").select(*_ORIGIN)
-    stored = table.read().join(gauges, _ORIGIN, "left_semi")
+    table = curve_table(inputs.spark, path)
+    gauges = materialize(inputs.gauges.where("file_name IS NOT NULL").select(*_ORIGIN))
+    stored = table.read()
+    is_new = " OR ".join(["false", *(in_month("loaded_at", month) for month in load_months)])
 
-    def touched_through(history: str, key: str) -> DataFrame:
-        load = inputs[history].where(in_month("loaded_at", load_month))
-        return gauges.join(load.selectExpr(key, bias.CAL_MONTH).distinct(), key)
+    def new_months(history: str, key: str) -> DataFrame:
+        return inputs[history].where(is_new).selectExpr(key, bias.CAL_MONTH).distinct()
 
-    unfitted = gauges.join(stored, _ORIGIN, "left_anti")
     due = materialize(
-        unfitted.selectExpr("*", "explode(sequence(1, 12)) AS cal_month")
-        .unionByName(touched_through("observed", "file_name"))
-        .unionByName(touched_through("simulated", "reach_id"))
+        gauges.join(stored, _ORIGIN, "left_anti")
+        .selectExpr("*", "explode(sequence(1, 12)) AS cal_month")
+        .unionByName(gauges.join(new_months("observed", "file_name"), "file_name"))
+        .unionByName(fan_out(new_months("simulated", "reach_id"), gauges, gauges))
         .distinct()
     )
+    n_due = due.count()
 
-    def due_days(series: DataFrame, key: str) -> DataFrame:
-        months = due.select(key, "cal_month").distinct()
-        days = series.selectExpr("*", bias.CAL_MONTH)
-        return days.join(months, [key, "cal_month"]).drop("cal_month")
+    def due_rows(rows: DataFrame, key: str) -> DataFrame:
+        months = due.select(key, "cal_month")
+        kept = keep_listed(rows.selectExpr("*", bias.CAL_MONTH), months, n_due, "flow_date")
+        return kept.drop("cal_month")
 
-    refitted = bias.fit_curves(
-        due_days(inputs.observations, "station_id"), due_days(inputs.simulation, "reach_id")
-    )
-    kept = stored.join(due, bias.CURVE_KEY, "left_anti")
+    # Raw rows are thinned before their newest load is chosen, so only due months are aggregated.
+    readings = station_observations(gauges, due_rows(inputs["observed"], "file_name"))
+    simulation = usable_simulation(due_rows(inputs["simulated"], "reach_id"))
+    refitted = materialize(bias.fit_curves(due_rows(readings, "station_id"), simulation, gauges))
+
+    kept = stored.join(gauges, _ORIGIN, "left_semi").join(due, bias.CURVE_KEY, "left_anti")
+    outdated = stored.select(*bias.CURVE_KEY).subtract(kept.select(*bias.CURVE_KEY))
+    months = calendar_values(outdated.union(refitted.select(*bias.CURVE_KEY)), "cal_month")
     table.replace(
-        kept.selectExpr("* EXCEPT (refitted)", "false AS refitted").unionByName(
-            refitted.selectExpr("*", "true AS refitted")
-        )
+        kept.where(F.col("cal_month").isin(months))
+        .withColumn("refitted", F.lit(False))
+        .unionByName(refitted.withColumn("refitted", F.lit(True))),
+        months,
+        (progress or {}) | {"rewritten_months": months},
     )
-    return table.read()
+    return read_curves(inputs.spark, path)

@@ -1,88 +1,92 @@
-"""The monthly jobs that keep the gauge history and the simulation cache current.
+"""The stored gauge history, the stored simulation and the simulation cache.
 
-Both take one calendar month of loads per commit, and record with it how many rows that month had.
-A run therefore resumes with the first month not yet taken, and takes a month again only if it grew.
+Each takes one calendar month of loads per commit, and records with it the state of that month. A
+run thus resumes with the first month not yet taken, and takes a month again only if it changed.
 """
 
-import datetime as dt
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from freshet.functions import exprs
 from freshet.functions.dates import in_month, month_start
 from freshet.functions.units import nan_to_null
-from freshet.sources.store import StoredTable
+from freshet.sources.store import DEFAULT_BUCKETS, Buckets, StoredTable
 
-_HISTORY_KEY = ["file_name", "flow_date"]
-_HISTORY = (
-    "file_name STRING, flow_date DATE, flow_cmd DOUBLE, loaded_at TIMESTAMP_NTZ, "
-    "first_loaded_at TIMESTAMP_NTZ, loads MAP<DATE, BIGINT>, flow_year INT"
-)
 _CACHE_KEY = ["reach_id", "flow_date"]
 _CACHE = "reach_id BIGINT, flow_date DATE, flow_cms DOUBLE, cached_at TIMESTAMP_NTZ, flow_year INT"
 _FLOW_YEAR = "year(flow_date) AS flow_year"
 
 
-@dataclass(frozen=True)
-class _MonthlyLoad:
-    month: dt.date
-    rows: DataFrame
-    flow_years: list[int]
-    progress: dict
+class Series(NamedTuple):
+    """A kind of daily series: the column that tells series apart, its type, and the flow column."""
 
+    owner: str
+    owner_type: str
+    flow: str
 
-def _pending_loads(loads: DataFrame, table: StoredTable) -> Iterator[_MonthlyLoad]:
-    """The months of loads that the table has not taken in their present state, oldest first."""
-    months = loads.groupBy(*exprs(f"{month_start('loaded_at')} AS month")).agg(
-        *exprs(
-            "collect_set(year(flow_date)) AS flow_years",
-            "concat(count(*), ' rows until ', max(loaded_at)) AS state",
+    def table(
+        self, spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS
+    ) -> StoredTable:
+        """The table of each day's newest load, by year and by buckets of series."""
+        schema = (
+            f"{self.owner} {self.owner_type}, flow_date DATE, {self.flow} DOUBLE, "
+            "loaded_at TIMESTAMP_NTZ, first_loaded_at TIMESTAMP_NTZ, loads MAP<DATE, BIGINT>, "
+            "flow_year INT"
         )
-    )
-    for month, flow_years, state in sorted(months.collect()):
-        if table.progress.get(str(month)) != state:
-            rows = loads.where(in_month("loaded_at", month))
-            yield _MonthlyLoad(month, rows, flow_years, {str(month): state})
-
-
-def refresh_history(observed: DataFrame, path: str) -> DataFrame:
-    """Merge gauge downloads into the stored history, the newest load winning, and return it.
-
-    Only the years that a month's loads mention are rewritten.
-    """
-    table = StoredTable(observed.sparkSession, path, _HISTORY, "flow_year")
-    for load in _pending_loads(observed, table):
-        table.replace(_merged(table.read(load.flow_years), load), load.flow_years, load.progress)
-    return table.read().selectExpr(
-        "* EXCEPT (loads, flow_year)",
-        "aggregate(map_values(loads), 0L, (a, b) -> a + b) AS n_loads",
-    )
+        return StoredTable(spark, path, schema, "flow_year", Buckets(self.owner, n_buckets))
 
+    def merge(self, loads: DataFrame, table: StoredTable) -> None:
+        """Upsert downloads, rewriting only the partitions that each month's loads mention."""
+        for rows, partitions, progress in _pending_loads(loads, table):
+            table.replace(self._merged(table.read(partitions), rows), partitions, progress)
 
-def _merged(stored: DataFrame, load: _MonthlyLoad) -> DataFrame:
-    """Upsert one month. Loads are counted per month, so merging a month twice counts them once."""
-    update = (
-        load.rows.groupBy(*_HISTORY_KEY)
-        .agg(
+    def _merged(self, stored: DataFrame, month: DataFrame) -> DataFrame:
+        """Loads are counted per month, so merging a month twice counts them once."""
+        key = [self.owner, "flow_date"]
+        update = month.groupBy(*key).agg(
             *exprs(
-                f"{nan_to_null('max_by(flow_cmd, loaded_at)')} AS new_cmd",
+                f"{nan_to_null(f'max_by({self.flow}, loaded_at)')} AS new_flow",
                 "max(loaded_at) AS last_at",
                 "min(loaded_at) AS first_at",
-                "count(DISTINCT loaded_at) AS n",
+                f"map({month_start('max(loaded_at)')}, count(DISTINCT loaded_at)) AS new_loads",
             )
         )
-        .selectExpr("*", f"map({month_start('last_at')}, n) AS new_loads")
+        both = "map_zip_with(loads, new_loads, (month, before, now) -> greatest(before, now))"
+        return stored.join(update, key, "full").selectExpr(
+            *key,
+            f"if(last_at IS NULL OR last_at <= loaded_at, {self.flow}, new_flow) AS {self.flow}",
+            "greatest(loaded_at, last_at) AS loaded_at",
+            "least(first_loaded_at, first_at) AS first_loaded_at",
+            f"coalesce({both}, loads, new_loads) AS loads",
+            _FLOW_YEAR,
+        )
+
+
+OBSERVED = Series("file_name", "STRING", "flow_cmd")
+SIMULATED = Series("reach_id", "BIGINT", "flow_cms")
+
+
+def _pending_loads(loads: DataFrame, table: StoredTable) -> Iterator[tuple[DataFrame, list, dict]]:
+    """The rows, partitions and state of each month that the table lacks as it is, oldest first."""
+    loads = loads.where("flow_date IS NOT NULL")
+    months = loads.groupBy(*exprs(f"{month_start('loaded_at')} AS month")).agg(
+        *exprs("concat(count(*), ' rows, digest ', sum(bigint(hash(*)))) AS state")
     )
-    both = "map_zip_with(loads, new_loads, (month, before, now) -> greatest(before, now))"
-    return stored.join(update, _HISTORY_KEY, "full").selectExpr(
-        *_HISTORY_KEY,
-        "if(last_at IS NULL OR last_at <= loaded_at, flow_cmd, new_cmd) AS flow_cmd",
-        "greatest(loaded_at, last_at) AS loaded_at",
-        "least(first_loaded_at, first_at) AS first_loaded_at",
-        f"coalesce({both}, loads, new_loads) AS loads",
-        _FLOW_YEAR,
+    for month, state in sorted(months.collect()):
+        if table.progress.get(str(month)) != state:
+            rows = loads.where(in_month("loaded_at", month)).selectExpr("*", _FLOW_YEAR)
+            yield rows, table.partitions_of(rows), {str(month): state}
+
+
+def refresh_history(observed: DataFrame, path: str) -> DataFrame:
+    """Merge gauge downloads into the stored history, the newest load winning, and return it."""
+    table = OBSERVED.table(observed.sparkSession, path)
+    OBSERVED.merge(observed, table)
+    return table.read().selectExpr(
+        "* EXCEPT (loads, flow_year)",
+        "aggregate(map_values(loads), 0L, (a, b) -> a + b) AS n_loads",
     )
 
 
@@ -94,9 +98,9 @@ def sync_simulation_cache(simulated: DataFrame, path: str | None) -> DataFrame:
     if path is None:
         return _first_loads(simulated)
     table = StoredTable(simulated.sparkSession, path, _CACHE, "flow_year")
-    for load in _pending_loads(simulated, table):
-        offered = _first_loads(load.rows).selectExpr("*", _FLOW_YEAR)
-        table.append_unseen(offered, _CACHE_KEY, load.flow_years, load.progress)
+    for rows, years, progress in _pending_loads(simulated, table):
+        offered = _first_loads(rows).selectExpr("*", _FLOW_YEAR)
+        table.append_unseen(offered, _CACHE_KEY, years, progress)
     return table.read().drop("flow_year")
 
 
