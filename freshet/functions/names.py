@@ -26,8 +26,8 @@ STATISTIC_HEADERS = {
 DAILY_MEMBER_HEADERS = [f"ensemble_{member:02d}{PER_DAY}" for member in range(1, N_MEMBERS + 1)]
 DAILY_STATISTIC_HEADERS = [STATISTIC_HEADERS[name] + PER_DAY for name in STATISTICS]
 
-# Boundary files order their members as text: 1, 10 to 19, 2, 20 to 29 and so on.
-MEMBER_FILE_ORDER = sorted(range(1, N_MEMBERS + 1), key=str)
+# With the rest of a file's name, a longer id would pass the 255 bytes that file systems allow.
+MAX_ID_BYTES = 200
 
 
 def member_header(member: str, unit: str) -> str:
@@ -41,15 +41,15 @@ def _tagged_infix(tag: str) -> str:
     return f"{BOUNDARY_INFIX}{tag}_"
 
 
-def boundary_file_name(station_id: str, issue_date: str, tag: str = DEFAULT_FILE_TAG) -> str:
-    """``{station_id}_FLOW_cmd_{tag}_{yyyyMMdd}.csv``.
+def can_name_file(station_id: str) -> str:
+    """Whether an id can stand in a file name: it holds no slash or NUL and is not too long."""
+    return rf"({station_id} NOT RLIKE r'[/\x00]' AND octet_length({station_id}) <= {MAX_ID_BYTES})"
 
-    The id stands verbatim, except for the slash, which would lead out of the output folder.
-    """
-    return (
-        f"concat(replace({station_id}, '/', '%2F'), '{_tagged_infix(tag)}', "
-        f"replace(string({issue_date}), '-', ''), '.csv')"
-    )
+
+def boundary_file_name(station_id: str, issue_date: str, tag: str = DEFAULT_FILE_TAG) -> str:
+    """``{station_id}_FLOW_cmd_{tag}_{yyyyMMdd}.csv``, with the id verbatim."""
+    day = f"replace(string({issue_date}), '-', '')"
+    return f"concat({station_id}, '{_tagged_infix(tag)}', {day}, '.csv')"
 
 
 def archive_folder(issue_date: str) -> str:

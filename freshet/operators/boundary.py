@@ -10,10 +10,19 @@ from pyspark.sql import DataFrame
 
 from freshet.functions import arrays, exprs, let, names, text
 from freshet.functions.dates import date_array
-from freshet.functions.members import daily_means
+from freshet.functions.members import daily_means, member_number
 from freshet.functions.units import clip_negative, to_cmd
 from freshet.operators import daily
-from freshet.schemas import FORECAST_KEY, MEMBER_COLUMNS, STATION_DAY_KEY, STATISTICS, STEP_KEY
+from freshet.operators.joins import fan_out
+from freshet.operators.stations import resolved
+from freshet.schemas import (
+    FORECAST_KEY,
+    MEMBER_COLUMNS,
+    STATION_DAY_KEY,
+    STATION_FORECAST_KEY,
+    STATISTICS,
+    STEP_KEY,
+)
 
 _OVER_ARRAY = {
     "max": "array_max({})".format,
@@ -76,14 +85,18 @@ def roll_up(days: DataFrame, average: str = "sum") -> DataFrame:
 
 
 def to_wide(station_days: DataFrame) -> DataFrame:
-    """One column per member, null where a day lacks that member."""
+    """A column for each of the 51 usual members, null if absent, and any ``further_members``."""
     members = (f"get(members, {index}) AS {name}" for index, name in enumerate(MEMBER_COLUMNS))
-    return station_days.selectExpr(*STATION_DAY_KEY, *members, *STATISTICS, "bias_corrected")
+    further = f"slice(members, {len(MEMBER_COLUMNS) + 1}, size(members)) AS further_members"
+    return station_days.selectExpr(
+        *STATION_DAY_KEY, *members, *STATISTICS, "bias_corrected", further
+    )
 
 
 def from_wide(table: DataFrame) -> DataFrame:
     """The inverse of ``to_wide``."""
-    members = f"array_compact(array({', '.join(MEMBER_COLUMNS)})) AS members"
+    usual = f"array_compact(array({', '.join(MEMBER_COLUMNS)}))"
+    members = f"concat({usual}, coalesce(further_members, array())) AS members"
     return table.selectExpr(*STATION_DAY_KEY, members, *STATISTICS, "bias_corrected")
 
 
@@ -92,13 +105,15 @@ def to_csv(days: DataFrame, keys: list[str]) -> DataFrame:
 
     The format has no place for ``bias_corrected``, so ``corrected_dates`` goes beside the body.
     """
-    file_order = f"array({', '.join(map(str, names.MEMBER_FILE_ORDER))})"
-    member_headers = f"transform(shown, n -> {names.member_header('n', names.PER_DAY)})"
+    # Files order their members as text: 1, 10 to 19, 2, 20 to 29 and so on.
+    numbered = f"transform(sequence(0, n_members - 1), i -> (string({member_number('i')}), i))"
+    member_header = names.member_header(member_number("i"), names.PER_DAY)
+    member_headers = f"transform(shown, i -> {member_header})"
     header = (
         f"concat_ws(',', '{names.DATE_HEADER}', {member_headers}, "
         f"{text.string_array(names.DAILY_STATISTIC_HEADERS)})"
     )
-    flows = "concat(transform(shown, n -> get(day.members, n - 1)), day.stats)"
+    flows = "concat(transform(shown, i -> get(day.members, i)), day.stats)"
     line = f"concat(day.flow_date, ',', array_join(CAST({flows} AS ARRAY<STRING>), ',', ''))"
     return (
         days.groupBy(*keys)
@@ -109,7 +124,7 @@ def to_csv(days: DataFrame, keys: list[str]) -> DataFrame:
                 "sort_array(collect_list(if(bias_corrected, flow_date, NULL))) AS corrected_dates",
             )
         )
-        .selectExpr("*", f"filter({file_order}, n -> n <= n_members) AS shown")
+        .selectExpr("*", f"sort_array({numbered}).i AS shown")
         .selectExpr(
             *keys,
             "corrected_dates",
@@ -137,7 +152,7 @@ def from_csv(files: DataFrame) -> DataFrame:
 
 
 def manifest(files: DataFrame) -> DataFrame:
-    """What each written file holds: its header, its days and the total of its member cells."""
+    """What each written file holds: its header, its days, and its members' total and number."""
     member_cells = f"slice({text.cells('line')}, 2, n_members)"
     line_total = arrays.total(member_cells, "if(v = '', 0D, double(v))")
     return (
@@ -157,6 +172,7 @@ def manifest(files: DataFrame) -> DataFrame:
             "date(substring_index(element_at(days, 1), ',', 1)) AS first_date",
             "date(substring_index(element_at(days, -1), ',', 1)) AS last_date",
             f"{arrays.total(f'transform(days, line -> {line_total})')} AS member_total",
+            "bigint(n_members) AS n_members",
         )
     )
 
@@ -168,13 +184,8 @@ def rejects(placed: DataFrame, forecasts: DataFrame, issue_dates: Iterable[dt.da
     """
     wanted = placed.selectExpr("*", f"explode({date_array(issue_dates)}) AS issue_date")
     outcomes = forecasts.selectExpr(*FORECAST_KEY, "coalesce(reason, 'delivered') AS outcome")
-    return (
-        wanted.join(outcomes, FORECAST_KEY, "left")
-        .selectExpr(
-            "station_id",
-            "issue_date",
-            "reach_id",
-            "coalesce(reason, outcome, 'no_forecast') AS reason",
-        )
-        .where("reason <> 'delivered'")
-    )
+    judged = fan_out(
+        outcomes, resolved(placed), resolved(wanted), "issue_date", keep_unmatched=True
+    ).selectExpr(*STATION_FORECAST_KEY, "reach_id", "coalesce(outcome, 'no_forecast') AS reason")
+    unplaced = wanted.where("reach_id IS NULL").select(*judged.columns)
+    return judged.where("reason <> 'delivered'").union(unplaced)

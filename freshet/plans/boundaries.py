@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from freshet.functions.dates import is_one_of
+from freshet.functions.dates import date_array, is_one_of
 from freshet.operators import bias, boundary
 from freshet.operators.joins import fan_out
 from freshet.operators.series import calendar_values
@@ -42,6 +42,11 @@ class Boundaries:
         self._days = materialize(days)
         self._deliverable = self._days.where("reason IS NULL")
 
+    def wanted(self) -> DataFrame:
+        """Each requested station and issue date, with the station's reach if it has one."""
+        issue_date = f"explode({date_array(self.issue_dates)}) AS issue_date"
+        return self._inputs.placed.selectExpr("station_id", issue_date, "reach_id")
+
     def table(self) -> DataFrame:
         """One wide row per station, issue date and day."""
         if self._curves is None:

@@ -13,31 +13,65 @@ from freshet.operators import boundary
 from freshet.plans.boundaries import Boundaries
 from freshet.plans.history import sync_simulation_cache
 from freshet.plans.inputs import Inputs
-from freshet.sources.files import load_bodies, write_files
+from freshet.session import materialize
+from freshet.sources.files import (
+    REJECTS_FOLDER,
+    REPORTS_FOLDER,
+    existing_files,
+    load_bodies,
+    withdraw_files,
+    write_files,
+)
 from freshet.sources.history import read_history_folder
-from freshet.sources.stations import station_list
+from freshet.sources.locations import Location
+from freshet.sources.stations import CSV_DIALECT
 from freshet.sources.store import StoredTable
 
 # The words that turn a switch on, in any case.
 SWITCH_ON = ("true", "yes", "y", "1")
 
+_KEY = schemas.STATION_FORECAST_KEY
+_CAN_NAME_FILE = names.can_name_file("station_id")
+_CONTENT = ("n_members", "n_days", "member_total")
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """What a job wrote below ``folder``, one row per file, and the stations that got nothing."""
+    """What a job wrote below ``folder``, one row per file, and the stations that got nothing.
+
+    ``earlier`` has the stations and issue dates whose file was there before the job.
+    """
 
     folder: str
     files: DataFrame
     rejects: DataFrame
+    earlier: DataFrame
 
     def read_back(self) -> DataFrame:
-        """The written files as a boundary table."""
+        """The written files as a boundary table of the 51 usual members."""
         return boundary.from_csv(load_bodies(self.files, self.folder))
 
     def manifest(self) -> DataFrame:
         """A summary of each written file, from reading it back."""
         return boundary.manifest(load_bodies(self.files, self.folder))
 
+    def outcomes(self) -> DataFrame:
+        """Each station's file as written, replaced, withdrawn or skipped, with its content."""
+        outcome = """CASE WHEN reason IS NULL THEN if(existed, 'replaced', 'written')
+                          ELSE if(existed, 'withdrawn', 'skipped') END AS outcome"""
+        return materialize(
+            self.manifest()
+            .unionByName(self.rejects, allowMissingColumns=True)
+            .join(self.earlier.selectExpr(*_KEY, "true AS existed"), _KEY, "left")
+            .selectExpr("issue_date", "station_id", outcome, "reason", "file_path", *_CONTENT)
+        )
+
+    def export_rejects(self) -> str:
+        """Write the rejected stations with their reasons as CSV, and return that new folder."""
+        report = f"{self.folder}/{REPORTS_FOLDER}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}"
+        self.rejects.orderBy("issue_date", "station_id").write.options(**CSV_DIALECT).csv(report)
+        return report
+
 
 def is_on(switch: bool | str) -> bool:
     """Read a switch that may come from a command line or an environment."""
@@ -54,6 +88,7 @@ def run_daily(
     cache_dir: str | None = None,
     average: str = "sum",
     tag: str = names.DEFAULT_FILE_TAG,
+    curves: DataFrame | None = None,
 ) -> Delivery:
     """Write one boundary CSV per station for one issue date, replacing earlier ones.
 
@@ -62,58 +97,103 @@ def run_daily(
         output_dir: Where the files go. Rejected stations are stored in its ``_rejects`` table.
         stations: The station ids to serve, in place of the table of requested stations.
         issue_date: The forecasts' first day; today in UTC by default.
-        bias_corrected: Whether to correct the stations that have enough history.
+        bias_corrected: Whether to fit curves and correct the stations that have enough history.
         history_dir: A folder of gauge history files, in place of the table of observed flows.
-        cache_dir: A simulation cache to bring up to date and to fit the correction from.
+        cache_dir: A simulation cache to bring up to date. It supplies the days that are no longer
+            offered, and never overrides a newer load.
         average: ``"sum"`` for the customary summed ``flow_avg``, or ``"mean"`` for the true one.
         tag: The word before the date in the file names.
+        curves: Stored curves to correct with. No history is read then.
     """
-    if stations is not None:
-        inputs = inputs.replacing(requested=station_list(inputs.spark, stations))
-    curves = None
-    if is_on(bias_corrected):
+    inputs = inputs.serving(stations)
+    if curves is None and is_on(bias_corrected):
         if history_dir is not None:
             inputs = inputs.replacing(observed=read_history_folder(inputs.spark, history_dir))
         if cache_dir is not None:
-            cached = sync_simulation_cache(inputs["simulated"], cache_dir)
-            inputs = inputs.replacing(simulated=cached.withColumnRenamed("cached_at", "loaded_at"))
+            offered = inputs["simulated"]
+            cached = sync_simulation_cache(offered, cache_dir)
+            cached = cached.withColumnRenamed("cached_at", "loaded_at")
+            inputs = inputs.replacing(simulated=offered.unionByName(cached))
         curves = inputs.curves
     boundaries = Boundaries(inputs, [parse_issue_date(issue_date)], curves, average)
     return deliver(boundaries, output_dir, monthly=False, tag=tag)
 
 
+def file_run(
+    inputs: Inputs,
+    archive_dir: str,
+    stations: Iterable[str] | None = None,
+    issue_dates: Sequence[dt.date | str] | None = None,
+    registry_csv: str | None = None,
+    catalogue_csv: str | None = None,
+) -> Delivery:
+    """File today's run, or that of the given dates, under its month, and export its rejects as CSV.
+
+    The station list, the registry and the catalogue are those of ``inputs`` unless given here.
+    """
+    dates = sorted({*map(parse_issue_date, [None] if issue_dates is None else issue_dates)})
+    inputs = inputs.serving(stations, registry_csv, catalogue_csv)
+    filed = publish_archive(inputs, archive_dir, dates)
+    filed.export_rejects()
+    return filed
+
+
 def publish_archive(
     inputs: Inputs,
     archive_dir: str,
     issue_dates: Sequence[dt.date] | None = None,
     curves: DataFrame | None = None,
     tag: str = names.DEFAULT_FILE_TAG,
+    average: str = "sum",
 ) -> Delivery:
     """File the boundary CSVs of some or all issue dates under their months, touching no others."""
     dates = inputs.issue_dates if issue_dates is None else issue_dates
-    return deliver(Boundaries(inputs, dates, curves), archive_dir, monthly=True, tag=tag)
+    return deliver(Boundaries(inputs, dates, curves, average), archive_dir, monthly=True, tag=tag)
 
 
 def export_table(
     table: DataFrame, archive_dir: str, tag: str = names.DEFAULT_FILE_TAG
 ) -> DataFrame:
-    """File the rows of a stored boundary table in the monthly archive, and list the files."""
-    bodies = boundary.to_csv(boundary.from_wide(table), schemas.STATION_FORECAST_KEY)
-    return _write(bodies, archive_dir, monthly=True, tag=tag)
+    """File a stored boundary table's stations whose ids can name a file, and list the files."""
+    days = boundary.from_wide(table.where(_CAN_NAME_FILE))
+    bodies = boundary.to_csv(days, _KEY)
+    return write_files(bodies.selectExpr("*", _file_path(True, tag)), archive_dir)
 
 
 def deliver(
     boundaries: Boundaries, folder: str, monthly: bool, tag: str = names.DEFAULT_FILE_TAG
 ) -> Delivery:
-    """Write the boundaries as files, flat or in monthly folders, and store the rejects."""
-    files = _write(boundaries.bodies(), folder, monthly, tag)
-    rejects = StoredTable(files.sparkSession, f"{folder}/_rejects", schemas.REJECTS, "issue_date")
-    rejects.replace(boundaries.rejects(), boundaries.issue_dates)
-    return Delivery(folder, files, rejects.read(boundaries.issue_dates))
-
-
-def _write(bodies: DataFrame, folder: str, monthly: bool, tag: str) -> DataFrame:
-    path = names.boundary_file_name("station_id", "issue_date", tag)
-    if monthly:
-        path = f"concat({names.archive_folder('issue_date')}, '/', {path})"
-    return write_files(bodies.selectExpr("*", f"{path} AS file_path"), folder)
+    """Write the boundaries as files, flat or in monthly folders, and store the rejects.
+
+    Beyond the reasons that a forecast gives, a station is rejected with ``bad_id`` if its id cannot
+    name a file, and with ``write_failed`` if the storage refuses that file. A rejected station's
+    earlier file of the same issue date is withdrawn, so that no water model reads it again.
+    """
+    wanted, path = boundaries.wanted(), _file_path(monthly, tag)
+    spark = wanted.sparkSession
+    paths = wanted.where(_CAN_NAME_FILE).selectExpr(*_KEY, path)
+    is_rerun = Location(spark, folder).exists()
+    earlier = existing_files(paths, folder) if is_rerun else paths.limit(0)
+
+    bodies = boundaries.bodies().where(_CAN_NAME_FILE).selectExpr("*", path)
+    attempts = write_files(bodies, folder, carry_on=True)
+    failed = wanted.join(attempts.where("write_error IS NOT NULL"), _KEY, "left_semi")
+    table = StoredTable(spark, f"{folder}/{REJECTS_FOLDER}", schemas.REJECTS, "issue_date")
+    table.replace(
+        boundaries.rejects()
+        .where(_CAN_NAME_FILE)
+        .unionByName(wanted.where(f"NOT {_CAN_NAME_FILE}").selectExpr("*", "'bad_id' AS reason"))
+        .unionByName(failed.selectExpr("*", "'write_failed' AS reason")),
+        boundaries.issue_dates,
+    )
+    rejects = table.read(boundaries.issue_dates)
+    if is_rerun:
+        withdraw_files(earlier.join(rejects, _KEY, "left_semi"), folder)
+    files = attempts.where("write_error IS NULL").drop("write_error")
+    return Delivery(folder, files, rejects, earlier)
+
+
+def _file_path(monthly: bool, tag: str) -> str:
+    name = names.boundary_file_name("station_id", "issue_date", tag)
+    path = f"concat({names.archive_folder('issue_date')}, '/', {name})" if monthly else name
+    return f"{path} AS file_path"

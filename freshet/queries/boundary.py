@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshet.functions.dates import by_end_of_issue_date
 from freshet.operators import boundary, downloads
 from freshet.plans import backfill, delivery
 from freshet.plans.inputs import Inputs
@@ -15,7 +16,7 @@ from freshet.queries.daily import (
     daily_members_sql,
     daily_stats_sql,
 )
-from freshet.queries.sql import with_parts
+from freshet.queries.sql import latest_load, with_parts
 from freshet.queries.stations import RESOLVE_STATION_REACHES_SQL, UNPLACED_STATIONS_SQL
 from freshet.session import scratch_folder
 
@@ -47,7 +48,7 @@ def per_station_sql(per_reach: str) -> str:
 def boundary_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The stored boundary table of all requested stations and all issue dates."""
     store = backfill.backfill(Inputs(spark, folder), scratch_folder(spark, "backfill"))
-    return store.boundary.read().drop("bias_corrected")
+    return store.boundary.read().drop("bias_corrected", "further_members")
 
 
 BOUNDARY_BACKFILL_SQL = per_station_sql(
@@ -58,7 +59,8 @@ BOUNDARY_BACKFILL_SQL = per_station_sql(
 def corrected_boundary_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The stored boundary table of all issue dates, corrected where a station has a curve."""
     output = scratch_folder(spark, "backfill")
-    return backfill.backfill(Inputs(spark, folder), output, bias_corrected=True).boundary.read()
+    store = backfill.backfill(Inputs(spark, folder), output, bias_corrected=True)
+    return store.boundary.read().drop("further_members")
 
 
 CORRECTED_BOUNDARY_BACKFILL_SQL = with_parts(
@@ -107,7 +109,7 @@ CORRECTED_BOUNDARY_RUN_SQL = (
 def boundary_from_members(spark: SparkSession, folder: str) -> DataFrame:
     """The stored boundary table from the ensembles alone, with a true daily average."""
     table = backfill.backfill_from_members(Inputs(spark, folder), scratch_folder(spark, "backfill"))
-    return table.drop("bias_corrected")
+    return table.drop("bias_corrected", "further_members")
 
 
 BOUNDARY_FROM_MEMBERS_SQL = per_station_sql(
@@ -122,27 +124,91 @@ BOUNDARY_FROM_MEMBERS_SQL = per_station_sql(
 def monthly_archive_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of a monthly archive with the boundary files of all issue dates."""
     archive = scratch_folder(spark, "archive")
-    return delivery.publish_archive(Inputs(spark, folder), archive).manifest()
+    return delivery.publish_archive(Inputs(spark, folder), archive).manifest().drop("n_members")
 
 
+ARCHIVE_PATH_SQL = """strftime(issue_date, 'forecasted_boundary_%m_%Y/') || station_id
+    || strftime(issue_date, '_FLOW_cmd_forecast_%Y%m%d.csv')"""
+
 MONTHLY_ARCHIVE_PUBLISH_SQL = with_parts(
-    """
-    SELECT strftime(issue_date, 'forecasted_boundary_%m_%Y/') || station_id
-               || strftime(issue_date, '_FLOW_cmd_forecast_%Y%m%d.csv') AS file_path,
-           station_id, issue_date,
+    f"""
+    SELECT {ARCHIVE_PATH_SQL} AS file_path, station_id, issue_date,
            'date,' || names || ',flow_max_m^3/d,flow_75%_m^3/d,flow_avg_m^3/d,flow_25%_m^3/d'
                || ',flow_min_m^3/d' AS header,
            n_days, first_date, last_date, member_total
     FROM totals JOIN headers USING (station_id, issue_date)""",
-    cells=f"UNPIVOT ({BOUNDARY_BACKFILL_SQL}) ON COLUMNS('^ensemble_') INTO NAME label VALUE cmd",
+    cells=f"""
+        FROM ({per_station_sql(DAILY_MEMBER_FLOWS_SQL)})
+        SEMI JOIN ({BOUNDARY_BACKFILL_SQL}) USING (station_id, issue_date)""",
     totals="""
         SELECT station_id, issue_date, count(DISTINCT flow_date) AS n_days,
-               min(flow_date) AS first_date, max(flow_date) AS last_date, sum(cmd) AS member_total
+               min(flow_date) AS first_date, max(flow_date) AS last_date,
+               sum(flow_cmd) AS member_total
         FROM cells GROUP BY ALL""",
     headers="""
         SELECT station_id, issue_date,
-               string_agg(label || '_m^3/d', ',' ORDER BY right(label, 2)::INT::VARCHAR) AS names
-        FROM (SELECT DISTINCT station_id, issue_date, label FROM cells) GROUP BY ALL""",
+               string_agg(printf('ensemble_%02d_m^3/d', member), ',' ORDER BY member::VARCHAR)
+                   AS names
+        FROM (SELECT DISTINCT station_id, issue_date, member FROM cells) GROUP BY ALL""",
+)
+
+
+def daily_delivery_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """What each station got on the day of each issue, and then after late files and revisions."""
+    inputs, archive = Inputs(spark, folder), scratch_folder(spark, "archive")
+    in_time = by_end_of_issue_date("loaded_at")
+    as_issued = {name: inputs[name].where(in_time) for name in ("ensembles", "stats")}
+
+    def run(number: int, seen: Inputs) -> DataFrame:
+        filed = delivery.file_run(seen, archive, issue_dates=inputs.issue_dates)
+        return filed.outcomes().selectExpr(f"{number} AS run_no", "*")
+
+    return run(1, inputs.replacing(**as_issued)).union(run(2, inputs))
+
+
+def deliverable_sql(loads: str) -> str:
+    """Each forecast with both halves among the given loads: whether they agree, and its content."""
+
+    def current(table: str) -> str:
+        return latest_load(f"(FROM {table} WHERE {loads})", "reach_id, issue_date, ts")
+
+    days = "reach_id, issue_date, list(DISTINCT flow_date ORDER BY flow_date) AS days"
+    return f"""
+    SELECT reach_id, issue_date, m.days = s.days AS days_agree, len(m.days) AS n_days,
+           n_members, member_total
+    FROM (SELECT {days}, count(DISTINCT member) AS n_members, sum(flow_cmd) AS member_total
+          FROM ({daily_members_sql(current("ensemble_raw"))}) GROUP BY ALL) m
+    JOIN (SELECT {days} FROM ({daily_stats_sql(current("stats_raw"))}) GROUP BY ALL) s
+         USING (reach_id, issue_date)"""
+
+
+DAILY_DELIVERY_CYCLE_SQL = with_parts(
+    f"""
+    SELECT run_no, issue_date, station_id,
+           CASE WHEN failure IS NULL THEN if(existed, 'replaced', 'written')
+                ELSE if(existed, 'withdrawn', 'skipped') END AS outcome,
+           failure AS reason, if(failure IS NULL, {ARCHIVE_PATH_SQL}, NULL) AS file_path,
+           if(failure IS NULL, n_members, NULL) AS n_members,
+           if(failure IS NULL, n_days, NULL) AS n_days,
+           if(failure IS NULL, member_total, NULL) AS member_total
+    FROM (SELECT *, lag(failure IS NULL) OVER (PARTITION BY station_id, issue_date ORDER BY run_no)
+                        AS existed
+          FROM judged)""",
+    forecasts=f"""
+        SELECT 1 AS run_no, * FROM ({deliverable_sql("loaded_at < issue_date + INTERVAL 1 DAY")})
+        UNION ALL SELECT 2, * FROM ({deliverable_sql("true")})""",
+    wanted="""
+        FROM (VALUES (1), (2)) runs(run_no), (SELECT DISTINCT station_id FROM requested_stations),
+             (SELECT issue_date FROM ensemble_raw UNION SELECT issue_date FROM stats_raw)""",
+    judged=f"""
+        SELECT *, CASE WHEN contains(station_id, '/') OR contains(station_id, chr(0))
+                            OR strlen(station_id) > 200 THEN 'bad_id'
+                       WHEN reason IS NOT NULL THEN reason
+                       WHEN days_agree IS NULL THEN 'no_forecast'
+                       WHEN NOT days_agree THEN 'day_mismatch' END AS failure
+        FROM wanted LEFT JOIN ({UNPLACED_STATIONS_SQL}) USING (station_id)
+        LEFT JOIN ({RESOLVE_STATION_REACHES_SQL}) USING (station_id)
+        LEFT JOIN forecasts USING (run_no, reach_id, issue_date)""",
 )
 
 

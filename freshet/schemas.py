@@ -49,6 +49,6 @@ FILES = "file_path STRING, body STRING"
 
 BOUNDARY = (
     f"station_id STRING, issue_date DATE, flow_date DATE, {doubles(MEMBER_COLUMNS + STATISTICS)}, "
-    "bias_corrected BOOLEAN"
+    "bias_corrected BOOLEAN, further_members ARRAY<DOUBLE>"
 )
 REJECTS = "station_id STRING, issue_date DATE, reach_id BIGINT, reason STRING"

@@ -10,7 +10,7 @@ from freshet.plans import backfill, delivery
 from freshet.sources.files import scan_files
 from tests import awkward
 from tests.compare import assert_same_rows
-from tests.tables import DAY, ISSUE, inputs_of, rows_of, series, stat, step
+from tests.tables import DAY, ISSUE, NAN, frame, inputs_of, rows_of, series, stat, step
 
 STATISTIC_HEADERS = "flow_max_m^3/d,flow_75%_m^3/d,flow_avg_m^3/d,flow_25%_m^3/d,flow_min_m^3/d"
 
@@ -57,11 +57,72 @@ def test_a_rerun_replaces_the_files_without_losing_precision(spark, tmp_path):
     assert written.rejects.count() == 1
 
 
-def test_a_slash_in_an_id_stays_inside_the_folder(spark, tmp_path):
-    inputs = network(spark).replacing(registry=spark.sql("SELECT '../up' station_id, 1L reach_id"))
+def test_an_id_that_cannot_name_a_file_is_rejected_and_stops_no_other(spark, tmp_path):
+    bad, good = ["../up", "A/B", "A\0", "é" * 101], ["A%2FB", "x" * 200]
+    registry = frame(spark, "registry", [(station, 1) for station in [*bad, *good, "BLOCKED"]])
+    (tmp_path / "BLOCKED_FLOW_cmd_model_20241027.csv").mkdir()
+    inputs = network(spark).replacing(registry=registry)
     written = delivery.run_daily(inputs, str(tmp_path), issue_date=ISSUE, tag="model")
-    assert list(contents(tmp_path)) == ["..%2Fup_FLOW_cmd_model_20241027.csv"]
-    assert set(rows_of(written.read_back(), "station_id")) == {("../up",)}
+    files = sorted(path.name for path in tmp_path.iterdir() if path.is_file())
+    assert files == [f"{station}_FLOW_cmd_model_20241027.csv" for station in good]
+    reasons = dict.fromkeys(bad, "bad_id") | {"BLOCKED": "write_failed"}
+    assert rows_of(written.rejects, "station_id", "reason") == sorted(reasons.items())
+
+
+def test_a_newly_rejected_forecast_has_just_its_own_file_withdrawn(spark, tmp_path):
+    def run(b_flow, *issues):
+        halves = [(reach, issue) for reach in (1, 2) for issue in issues]
+        inputs = inputs_of(
+            spark,
+            registry=[("A", 1), ("B", 2), ("DRY", 3)],
+            ensembles=[step(0, [b_flow if half[0] == 2 else 1.0], *half) for half in halves],
+            stats=[stat(0, 1.0, *half) for half in halves],
+        )
+        return delivery.file_run(inputs, str(tmp_path), issue_dates=issues)
+
+    def in_service():
+        return dict(rows_of(scan_files(spark, str(tmp_path))))
+
+    run(1.0, ISSUE, ISSUE + DAY)
+    before = in_service()
+    outcomes = rows_of(run(NAN, ISSUE).outcomes(), "station_id", "outcome", "reason", "n_members")
+    assert outcomes == [
+        ("A", "replaced", None, 1),
+        ("B", "withdrawn", "no_forecast", None),
+        ("DRY", "skipped", "no_forecast", None),
+    ]
+    stale = before.pop("forecasted_boundary_10_2024/B_FLOW_cmd_forecast_20241027.csv")
+    assert in_service() == before
+    assert list(contents(tmp_path / "_withdrawn").values()) == [stale.encode()]
+    report = spark.read.csv(f"{max((tmp_path / '_reports').iterdir())}", header=True)
+    assert rows_of(report, "station_id", "reason") == [("B", "no_forecast"), ("DRY", "no_forecast")]
+
+
+def test_members_beyond_the_usual_ones_reach_files_and_table(spark, tmp_path):
+    ensembles = [step(0, [float(member) for member in range(1, 55)])]
+    inputs = inputs_of(spark, registry=[("A", 1)], ensembles=ensembles, stats=[stat(0, 1.0)])
+    delivery.publish_archive(inputs, str(tmp_path / "published"))
+    [body] = contents(tmp_path / "published").values()
+    header, cells = (line.split(",")[1:-5] for line in body.decode().splitlines())
+    members = sorted({*range(1, 55)} - {52}, key=str)
+    assert header == [f"ensemble_{member:02d}_m^3/d" for member in members]
+    assert list(map(float, cells)) == [86400 * member for member in members]
+    table = backfill.backfill(inputs, str(tmp_path / "table")).boundary.read()
+    delivery.export_table(table, str(tmp_path / "exported"))
+    assert contents(tmp_path / "exported") == contents(tmp_path / "published")
+
+
+def test_the_cache_does_not_hide_a_revised_simulation(spark, tmp_path):
+    october, flows = dt.date(2023, 10, 1), list(range(31))
+    inputs = network(
+        spark,
+        observed=series("B_FLOW_cmd.csv", october, [6 * 86400 * flow for flow in flows]),
+        simulated=series(1, october, flows) + series(1, october, [2 * n for n in flows], load=5),
+    )
+    written = delivery.run_daily(
+        inputs, f"{tmp_path}/out", ["B"], ISSUE, bias_corrected=True, cache_dir=f"{tmp_path}/cache"
+    )
+    assert rows_of(written.read_back(), "ensemble_01") == [(pytest.approx(3 * 86400),)] * 2
 
 
 def test_correction_reads_a_history_folder_and_fills_the_cache(spark, tmp_path):
@@ -130,4 +191,5 @@ def test_table_files_and_archive_reader_agree(spark, tmp_path):
 
     files = scan_files(spark, str(tmp_path / "published"))
     assert rows_of(archive.audit(files), "verdict") == [("ok",)] * len(awkward.STATIONS)
-    assert_same_rows(archive.boundary_rows(files).drop("flow_mean"), table.drop("bias_corrected"))
+    usual = table.drop("bias_corrected", "further_members")
+    assert_same_rows(archive.boundary_rows(files).drop("flow_mean"), usual)
