@@ -3,10 +3,12 @@
 A gauged station's bias is the log ratio of observed to simulated flow at a few quantiles of each
 month. A station's peers are the gauged stations on its reach, those in its area, and those on
 rivers of its size. How far to trust each kind of peer is learned by predicting every gauged station
-from its peers without itself. Where peers say nothing about each other, the weights come out near
-0 and the forecast is left nearly as it is.
+from its peers without itself. A fifth of the gauges are held out from all of this, and curves are
+given only if they bring the simulation clearly closer to those gauges.
 """
 
+import json
+
 from pyspark.sql import DataFrame
 
 from freshet.functions import arrays, exprs, geo
@@ -14,6 +16,7 @@ from freshet.functions.members import daily_means
 from freshet.functions.units import clip_negative
 from freshet.learning.pooled import PooledModel
 from freshet.operators import bias, daily
+from freshet.operators.joins import fan_out, salted_look_up
 from freshet.operators.series import sorted_samples
 from freshet.schemas import STATION_DAY_KEY
 from freshet.session import materialize
@@ -25,7 +28,7 @@ _AREA_KM = 50.0
 # What a station must share with another to be its peer.
 _KINSHIPS = {
     "reach": "reach_id",
-    "area": f"if({geo.VALID_POSITION}, {geo.cell(_AREA_KM)}, NULL)",
+    "area": f"if({geo.VALID_POSITION}, {geo.cell_key(_AREA_KM)}, NULL)",
     "size": "floor(ln(1 + sim))",
 }
 _MODEL = PooledModel("peers", {"1": 0.0} | {f"{kin}_bias": 0.0 for kin in _KINSHIPS}, 2.0)
@@ -33,6 +36,9 @@ _MODEL = PooledModel("peers", {"1": 0.0} | {f"{kin}_bias": 0.0 for kin in _KINSH
 # A gauge is not believed to differ from the model by more than a factor of e^3.
 _MAX_BIAS = 3
 
+_HELD_OUT = "pmod(xxhash64(station_id), 5) = 0"
+SCORE_FILE = "held_out.json"
+
 
 def _monthly_quantiles(series: DataFrame, key: str, name: str) -> DataFrame:
     keys = [key, "cal_month"]
@@ -47,16 +53,42 @@ def _monthly_quantiles(series: DataFrame, key: str, name: str) -> DataFrame:
 
 def _with_peer_biases(knots: DataFrame) -> DataFrame:
     """Add each kind of peers' mean bias, without the station's own and shrunk if they are few."""
-    rows = knots
-    for kin in _KINSHIPS:
-        keys = [kin, "cal_month", "pct"]
-        peers = knots.groupBy(*keys).agg(*exprs("sum(bias) AS total", "count(bias) AS n"))
-        others = "n - int(bias IS NOT NULL)"
-        rows = rows.join(peers, keys, "left").selectExpr(
-            "* EXCEPT (total, n)",
-            f"coalesce((total - coalesce(bias, 0)) / ({others} + 1), 0) AS {kin}_bias",
+    groups = ", ".join(f"('{kin}' AS kin, {kin} AS shared, cal_month, pct)" for kin in _KINSHIPS)
+    members = knots.selectExpr("*", f"explode(array({groups})) AS peers")
+    members = members.where("peers.shared IS NOT NULL")
+    totals = members.groupBy("peers").agg(*exprs("sum(bias) AS total", "count(bias) AS n"))
+    of_others = "(total - coalesce(bias, 0)) / (n - int(bias IS NOT NULL) + 1)"
+    per_kin = (
+        f"coalesce(max({of_others}) FILTER (WHERE peers.kin = '{kin}'), 0) AS {kin}_bias"
+        for kin in _KINSHIPS
+    )
+    return (
+        salted_look_up(members, totals, "peers", "station_id")
+        .groupBy(*knots.drop(*_KINSHIPS).columns)
+        .agg(*exprs(*per_kin))
+    )
+
+
+def _held_out_score(knots: DataFrame, prediction: str) -> dict:
+    """The held-out gauges' mean absolute log errors, and whether the gain is beyond chance."""
+    per_station = (
+        knots.where("held_out_bias IS NOT NULL")
+        .groupBy("station_id")
+        .agg(
+            *exprs(
+                "mean(abs(held_out_bias)) AS raw",
+                f"mean(abs(held_out_bias - {prediction})) AS corrected",
+            )
         )
-    return rows
+    )
+    clear_gain = "mean(raw - corrected) * sqrt(count(*)) > 2 * stddev(raw - corrected)"
+    score = per_station.selectExpr(
+        "count(*) AS n_stations",
+        "mean(raw) AS raw_error",
+        "mean(corrected) AS corrected_error",
+        f"coalesce({clear_gain}, false) AS beats_raw",
+    )
+    return score.first().asDict()
 
 
 def learn_curves(
@@ -66,14 +98,19 @@ def learn_curves(
     simulation: DataFrame,
     model_folder: str,
 ) -> DataFrame:
-    """Curves for the stations without any observation, in the months that their reach simulates."""
+    """Curves for the stations without any observation, in the months that their reach simulates.
+
+    There are none unless the held-out score, which is stored beside the model, beats the raw flow.
+    """
     ratio = f"least(greatest(ln(obs / sim), -{_MAX_BIAS}), {_MAX_BIAS})"
     gauged = observations.selectExpr("station_id", "true AS gauged").distinct()
-    knots = materialize(
+    months = (
         stations.join(positions.selectExpr("*", *geo.CARTESIAN), "station_id", "left")
         .join(gauged, "station_id", "left")
         .selectExpr("*", "explode(sequence(1, 12)) AS cal_month")
-        .join(_monthly_quantiles(simulation, "reach_id", "sim"), ["reach_id", "cal_month"])
+    )
+    knots = materialize(
+        fan_out(_monthly_quantiles(simulation, "reach_id", "sim"), stations, months, "cal_month")
         .join(
             _monthly_quantiles(observations, "station_id", "obs"), [*bias.CURVE_KEY, "pct"], "left"
         )
@@ -82,7 +119,8 @@ def learn_curves(
             "pct",
             "sim",
             "gauged",
-            f"if(obs > 0 AND sim > 0, {ratio}, NULL) AS bias",
+            f"if(obs > 0 AND sim > 0 AND NOT {_HELD_OUT}, {ratio}, NULL) AS bias",
+            f"if(obs > 0 AND sim > 0 AND {_HELD_OUT}, {ratio}, NULL) AS held_out_bias",
             *(f"{shared} AS {kin}" for kin, shared in _KINSHIPS.items()),
         )
     )
@@ -90,10 +128,13 @@ def learn_curves(
     # The knots of one station move together, so a full set of them counts as a single example.
     folder = Location(knots.sparkSession, model_folder)
     _MODEL.train(knots.where("bias IS NOT NULL"), "bias", f"1 / {12 * len(_PCTS)}", folder)
+    prediction = _MODEL.prediction(folder)
+    score = _held_out_score(knots, prediction)
+    folder.create_text(SCORE_FILE, json.dumps(score, indent=2))
 
-    learned = f"sim * exp({_MODEL.prediction(folder)})"
+    learned = f"sim * exp({prediction})"
     pairs = (
-        knots.where("gauged IS NULL")
+        knots.where(f"gauged IS NULL AND {score['beats_raw']}")
         .groupBy(*bias.CURVE_KEY)
         .agg(
             *exprs(

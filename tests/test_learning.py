@@ -1,6 +1,7 @@
 """The learned models: their accuracy on held-out days, and that nothing leaks from those days."""
 
 import datetime as dt
+import json
 import shutil
 
 import numpy as np
@@ -106,31 +107,44 @@ def test_the_held_out_year_leaks_into_no_estimate(spark, tmp_path):
     assert_same_rows(first, second)
 
 
-def test_an_ungauged_station_learns_the_bias_that_its_peers_share(spark, tmp_path):
+def ungauged_ratios(spark, folder, factor_of):
+    """How much three ungauged stations are corrected, and the score on the held-out gauges."""
     start, flows = dt.date(2023, 1, 1), 1 + np.arange(365) % 30
-    factors = {reach: 2.0 if reach % 2 else 0.5 for reach in range(8)}
-    gauged = [(f"G{reach}{n}", reach) for reach in factors for n in range(5)]
+    gauged = [(f"G{reach}{n}", reach) for reach in range(8) for n in range(8)]
     inputs = inputs_of(
         spark,
         registry=[*gauged, ("LOW", 0), ("HIGH", 1), ("UNSIMULATED", 99)],
-        simulated=[row for reach in factors for row in series(reach, start, flows)],
+        simulated=[row for reach in range(8) for row in series(reach, start, flows)],
         observed=[
             row
             for station, reach in gauged
-            for row in series(f"{station}_FLOW_cmd.csv", start, 86400 * factors[reach] * flows)
+            for row in series(f"{station}_FLOW_cmd.csv", start, 86400 * factor_of(reach) * flows)
         ],
         ensembles=[step(0, [10.0, 20.0], reach) for reach in (0, 1, 99)],
     )
     positions = station_positions(inputs["catalogue"])
     curves = ungauged.learn_curves(
-        inputs.stations, positions, inputs.observations, inputs.simulation, str(tmp_path / "model")
+        inputs.stations, positions, inputs.observations, inputs.simulation, str(folder)
     )
     result = ungauged.correct_ungauged(
         inputs["ensembles"], inputs.stations, inputs.observations, curves
     )
     ratios = result.selectExpr("station_id", "corrected_cmd / raw_cmd AS ratio", "bias_corrected")
-    assert rows_of(ratios) == [
+    return rows_of(ratios), json.loads((folder / ungauged.SCORE_FILE).read_text())
+
+
+def test_an_ungauged_station_learns_the_bias_that_its_peers_share(spark, tmp_path):
+    ratios, score = ungauged_ratios(spark, tmp_path, lambda reach: 2.0 if reach % 2 else 0.5)
+    assert ratios == [
         ("HIGH", pytest.approx(2, rel=0.1), True),
         ("LOW", pytest.approx(0.5, rel=0.1), True),
         ("UNSIMULATED", 1, False),
     ]
+    assert score["corrected_error"] < 0.2 * score["raw_error"]
+
+
+def test_forecasts_pass_through_when_held_out_gauges_gain_nothing(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    ratios, score = ungauged_ratios(spark, tmp_path, lambda reach: np.exp(chance.normal()))
+    assert {row[1:] for row in ratios} == {(1, False)}
+    assert score["n_stations"] > 5 and not score["beats_raw"]
