@@ -8,28 +8,58 @@ from pyspark.sql import DataFrame
 
 from freshet.functions.dates import parse_issue_date
 from freshet.functions.names import DEFAULT_FILE_TAG
-from freshet.plans import backfill, curves, delivery, history, ingest
+from freshet.operators import archive
+from freshet.plans import backfill, curves, delivery, ingest, monthly
 from freshet.plans.inputs import Inputs
-from freshet.session import session_builder
+from freshet.session import materialize, session_builder
+from freshet.sources.files import scan_files
+from freshet.sources.history import read_history_folder, unfit_history_files
 from freshet.sources.landing import PRODUCTS, read_landing_folder
+from freshet.sources.stations import CSV_DIALECT
+from freshet.sources.store import DEFAULT_BUCKETS
 from freshet.streaming.archive import ArchiveUpdate
 from freshet.streaming.job import ensemble_stream, stats_stream
 
 Options = argparse.Namespace
 
+_LINES_SHOWN = 20
 
-def _report_rejects(rejects: DataFrame) -> None:
-    for reason, count in sorted(rejects.groupBy("reason").count().collect()):
-        print(f"rejected with {reason}: {count}")
+
+def _summarise(rows: DataFrame, verb: str, cause: str, name: str) -> None:
+    """Print how many rows have each cause, and the first few names with theirs."""
+    for value, count in sorted(rows.groupBy(cause).count().collect()):
+        print(f"{verb} with {value}: {count}")
+    for row in rows.select(name, cause).distinct().orderBy(name, cause).take(_LINES_SHOWN):
+        print(f"  {row[name]!r}: {row[cause]}")
 
 
 def _report(written: delivery.Delivery) -> None:
     print(f"files written to {written.folder}: {written.files.count()}")
-    _report_rejects(written.rejects)
+    _summarise(written.rejects, "rejected", "reason", "station_id")
+    print(f"all rejected stations: {written.export_rejects()}")
+    if not written.rejects.where("reason = 'write_failed'").isEmpty():
+        raise SystemExit("some files could not be written")
+
+
+def _inputs(options: Options) -> Inputs:
+    """The folder of tables, with whatever the options supply in place of some of them."""
+    spark = session_builder().getOrCreate()
+    inputs = Inputs(spark, options.tables).serving(
+        options.stations, options.registry, options.catalogue, options.encoding
+    )
+    if options.history_dir:
+        unfit = unfit_history_files(spark, options.history_dir)
+        _summarise(materialize(unfit), "unread", "problem", "file_path")
+        inputs = inputs.replacing(observed=read_history_folder(spark, options.history_dir))
+    return inputs
 
 
 def _stored_curves(inputs: Inputs, options: Options) -> DataFrame | None:
-    return options.curves and curves.read_curves(inputs.spark, options.curves)
+    if options.curves is None:
+        return None
+    if not curves.curve_table(inputs.spark, options.curves).progress:
+        raise SystemExit(f"{options.curves} holds no stored curves")
+    return curves.read_curves(inputs.spark, options.curves)
 
 
 def _daily(inputs: Inputs, options: Options) -> None:
@@ -38,22 +68,22 @@ def _daily(inputs: Inputs, options: Options) -> None:
         delivery.run_daily(
             inputs,
             options.output,
-            stations=options.stations,
             issue_date=options.issue_date,
             bias_corrected=options.bias_corrected,
-            history_dir=options.history_dir,
             cache_dir=options.cache_dir,
             average=options.average,
             tag=options.tag,
+            curves=_stored_curves(inputs, options),
         )
     )
 
 
 def _publish(inputs: Inputs, options: Options) -> None:
-    """file boundary files under monthly folders"""
+    """file today's boundary files, or those of other dates, under monthly folders"""
+    dates = None if options.all_dates else options.issue_dates or [parse_issue_date(None)]
     fitted = _stored_curves(inputs, options)
-    dates = options.issue_dates
-    _report(delivery.publish_archive(inputs, options.output, dates, fitted, options.tag))
+    form = {"tag": options.tag, "average": options.average}
+    _report(delivery.publish_archive(inputs, options.output, dates, fitted, **form))
 
 
 def _backfill(inputs: Inputs, options: Options) -> None:
@@ -62,12 +92,12 @@ def _backfill(inputs: Inputs, options: Options) -> None:
     store = backfill.backfill(
         inputs, options.output, options.issue_dates, corrected, options.average
     )
-    _report_rejects(store.rejects.read(options.issue_dates))
+    _summarise(store.rejects.read(options.issue_dates), "rejected", "reason", "station_id")
 
 
 def _follow(inputs: Inputs, options: Options) -> None:
     """keep the stored boundary table current as downloads arrive"""
-    ArchiveUpdate(inputs, options.output, _stored_curves(inputs, options)).start(
+    ArchiveUpdate(inputs, options.output, _stored_curves(inputs, options), options.buckets).start(
         ensemble_stream(inputs.spark, f"{options.inbox}/ensembles"),
         stats_stream(inputs.spark, f"{options.inbox}/stats"),
         every=options.every,
@@ -77,10 +107,9 @@ def _follow(inputs: Inputs, options: Options) -> None:
 def _ingest(inputs: Inputs, options: Options) -> None:
     """add the landed responses to the raw tables"""
     for product in PRODUCTS:
-        responses = read_landing_folder(
-            inputs.spark, options.landing, [product], options.issue_dates
+        ingest.ingest_folder(
+            inputs.spark, options.landing, options.output, product, options.issue_dates
         )
-        ingest.ingest(responses, options.output, product)
 
 
 def _deliver_landed(inputs: Inputs, options: Options) -> None:
@@ -90,11 +119,30 @@ def _deliver_landed(inputs: Inputs, options: Options) -> None:
 
 
 def _monthly(inputs: Inputs, options: Options) -> None:
-    """update the stored gauge history, simulation cache and bias curves"""
-    history.refresh_history(inputs["observed"], f"{options.output}/history")
-    history.sync_simulation_cache(inputs["simulated"], f"{options.output}/cache")
-    if month := curves.latest_load_month(inputs):
-        curves.refresh_curves(inputs, f"{options.output}/curves", month)
+    """update the stored gauge history, simulation and bias curves"""
+    print(f"curves stored: {monthly.run_monthly(inputs, options.output, options.buckets).count()}")
+
+
+def _export(inputs: Inputs, options: Options) -> None:
+    """copy a stored boundary table to plain Parquet, and its rejects to CSV"""
+    store = backfill.BoundaryStore(inputs.spark, options.store)
+    boundary = store.boundary.read(options.issue_dates)
+    boundary.write.partitionBy("issue_date").parquet(f"{options.output}/boundary")
+    rejects = store.rejects.read(options.issue_dates)
+    rejects.write.options(**CSV_DIALECT).csv(f"{options.output}/rejects")
+
+
+def _audit(inputs: Inputs, options: Options) -> None:
+    """check an archive folder, and write verdicts, gaps and differing copies as CSV"""
+    files = scan_files(inputs.spark, options.archive)
+    reports = {
+        "verdicts": materialize(archive.audit(files, options.tag)),
+        "gaps": archive.gaps(files, options.tag),
+        "shared_reaches": archive.shared_reach_check(files, inputs.stations, options.tag),
+    }
+    for name, rows in reports.items():
+        rows.write.options(**CSV_DIALECT).csv(f"{options.output}/{name}")
+    _summarise(reports["verdicts"].where("verdict <> 'ok'"), "failed", "verdict", "file_path")
 
 
 def _query(inputs: Inputs, options: Options) -> None:
@@ -109,10 +157,17 @@ _ARGUMENTS = {
     "output": {"help": "the folder to write to"},
     "landing": {"help": "the folder of landed provider responses"},
     "inbox": {"help": "the folder whose ensembles/ and stats/ receive Parquet files"},
+    "store": {"help": "the folder that backfill or follow writes to"},
+    "archive": {"help": "the folder above the monthly folders"},
     "name": {"help": "a query of freshet.queries, such as verification.ensemble_crps"},
     "--stations": {"nargs": "+", "help": "station ids; the requested stations by default"},
+    "--registry": {"help": "a CSV of station_id,reach_id"},
+    "--catalogue": {"help": "the station catalogue as CSV"},
+    "--encoding": {"default": "UTF-8", "help": "the catalogue's encoding"},
     "--issue-date": {"type": parse_issue_date, "help": "yyyyMMdd; today in UTC by default"},
-    "--issue-dates": {"nargs": "+", "type": parse_issue_date, "help": "yyyyMMdd; all by default"},
+    "--issue-dates": {"nargs": "+", "type": parse_issue_date, "help": "only these, as yyyyMMdd"},
+    "--all-dates": {"action": "store_true", "help": "every issue date instead of today"},
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "how finely new tables split"},
     "--bias-corrected": {"default": "false", "help": "true, yes, y or 1 turns correction on"},
     "--history-dir": {"help": "a folder of gauge history files"},
     "--cache-dir": {"help": "a simulation cache"},
@@ -122,18 +177,28 @@ _ARGUMENTS = {
     "--every": {"help": "an interval such as '5 minutes'; by default stop once caught up"},
 }
 
+_NETWORK = "--stations --registry --catalogue --encoding"
+
 _COMMANDS: dict[str, tuple[Callable[[Inputs, Options], None], str]] = {
     "daily": (
         _daily,
-        "tables output --stations --issue-date --bias-corrected --history-dir --cache-dir "
-        "--average --tag",
+        f"tables output {_NETWORK} --issue-date --curves --bias-corrected --history-dir "
+        "--cache-dir --average --tag",
+    ),
+    "publish": (
+        _publish,
+        f"tables output {_NETWORK} --issue-dates --all-dates --curves --average --tag",
+    ),
+    "backfill": (
+        _backfill,
+        f"tables output {_NETWORK} --issue-dates --bias-corrected --history-dir --average",
     ),
-    "publish": (_publish, "tables output --issue-dates --curves --tag"),
-    "backfill": (_backfill, "tables output --issue-dates --bias-corrected --average"),
-    "follow": (_follow, "tables inbox output --curves --every"),
+    "follow": (_follow, f"tables inbox output {_NETWORK} --curves --every --buckets"),
     "ingest": (_ingest, "landing output --issue-dates"),
-    "deliver-landed": (_deliver_landed, "tables landing output --issue-dates --tag"),
-    "monthly": (_monthly, "tables output"),
+    "deliver-landed": (_deliver_landed, f"tables landing output {_NETWORK} --issue-dates --tag"),
+    "monthly": (_monthly, f"tables output {_NETWORK} --history-dir --buckets"),
+    "export": (_export, "store output --issue-dates"),
+    "audit": (_audit, "archive output --registry --tag"),
     "query": (_query, "name tables output"),
 }
 
@@ -141,11 +206,13 @@ _COMMANDS: dict[str, tuple[Callable[[Inputs, Options], None], str]] = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = argparse.ArgumentParser(prog="freshet", description="River-flow boundary jobs.")
+    sources = "tables", "stations", "registry", "catalogue", "encoding", "history_dir"
+    parser.set_defaults(**dict.fromkeys(sources))
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__)
-        command.set_defaults(run=run, tables=None)
+        command.set_defaults(run=run)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
     options = parser.parse_args(argv)
-    options.run(Inputs(session_builder().getOrCreate(), options.tables), options)
+    options.run(_inputs(options), options)

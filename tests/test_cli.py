@@ -1,11 +1,14 @@
 """The command line, from landed responses to files and tables."""
 
+import datetime as dt
+
 import pytest
 
 from freshet.cli import main
+from freshet.functions.dates import parse_issue_date
 from freshet.plans.backfill import BoundaryStore
 from tests.compare import data_folder
-from tests.tables import frame, rows_of, stat, step
+from tests.tables import DAY, frame, rows_of, series, stat, step, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -59,11 +62,67 @@ def test_the_monthly_job_leaves_curves_to_publish_with(tmp_path):
     assert bodies[0].keys() == bodies[1].keys() and bodies[0] != bodies[1]
 
 
-def test_backfill_and_query_write_tables(spark, tmp_path):
+def test_curves_from_gauge_files_correct_as_a_direct_run_does(tmp_path, capsys):
+    october = dt.date(2023, 10, 1)
+    rows = {
+        "registry": [("A", 1)],
+        "requested": [("A",)],
+        "ensembles": [step(0, [1.0])],
+        "stats": [stat(0, 1.0)],
+        "simulated": series(1, october, list(range(31))),
+    }
+    tables, gauges = write_tables(tmp_path / "tables", rows), ["--history-dir", str(tmp_path)]
+    readings = "".join(f"{3 * 86400 * n},{october + n * DAY}\n" for n in range(31))
+    (tmp_path / "A_FLOW_cmd.csv").write_text("flow,date\n" + readings)
+    (tmp_path / "B_FLOW_cmd.csv").write_text(readings)
+    main(["monthly", tables, f"{tmp_path}/kept", *gauges])
+    assert "'B_FLOW_cmd.csv': no_date_column" in capsys.readouterr().out
+
+    bodies = []
+    for correction in (["--curves", f"{tmp_path}/kept/curves"], ["--bias-corrected", "y", *gauges]):
+        main(["daily", tables, f"{tmp_path}/out", "--issue-date", "20241027", *correction])
+        bodies.append((tmp_path / "out" / "A_FLOW_cmd_forecast_20241027.csv").read_text())
+    assert bodies[0] == bodies[1]
+    assert float(bodies[0].split(",")[-1]) == pytest.approx(3 * 86400)
+
+
+def test_todays_run_is_filed_from_csv_station_tables_and_audited(spark, tmp_path, capsys):
+    today = parse_issue_date(None)
+    issues = [today - DAY, today, today + DAY]
+    rows = {
+        "reaches": [(1, 27.0, -81.0)],
+        "ensembles": [step(0, [1.0], issue=issue) for issue in issues],
+        "stats": [stat(0, 1.0, issue=issue) for issue in issues],
+    }
+    (tmp_path / "registry.csv").write_text("station_id,reach_id\nLISTED,1\n")
+    (tmp_path / "catalogue.csv").write_text(
+        "src_order,station_id,category,latitude,longitude,data_type,remarks\n"
+        "1,NEAR,SW,27.01,-81,FLOW,\n"
+    )
+    network = [f"--{name}={tmp_path}/{name}.csv" for name in ("registry", "catalogue")]
+    archive, stations = tmp_path / "archive", ["--stations", "LISTED", "NEAR", "LOST"]
+    main(["publish", write_tables(tmp_path / "tables", rows), str(archive), *network, *stations])
+    assert "'LOST': no_location" in capsys.readouterr().out
+    assert sorted(str(path.relative_to(archive)) for path in archive.glob("*/*.csv")) == [
+        f"forecasted_boundary_{today:%m_%Y}/{station}_FLOW_cmd_forecast_{today:%Y%m%d}.csv"
+        for station in ("LISTED", "NEAR")
+    ]
+    [report] = archive.glob("_reports/*/*.csv")
+    assert report.read_text().splitlines()[1:] == [f"LOST,{today},,no_location"]
+
+    main(["audit", str(archive), f"{tmp_path}/audit", network[0]])
+    verdicts = spark.read.csv(f"{tmp_path}/audit/verdicts", header=True)
+    assert rows_of(verdicts, "verdict") == [("header",)] * 2
+
+
+def test_backfill_export_and_query_write_tables(spark, tmp_path):
     tables = data_folder("sf0.001")
     options = ["--issue-dates", "2024-02-29", "--average", "mean"]
     main(["backfill", tables, f"{tmp_path}/table", *options])
     rows = BoundaryStore(spark, f"{tmp_path}/table").boundary.read()
     assert not rows.isEmpty() and rows.where("flow_avg > flow_max * 1.000001").isEmpty()
+    main(["export", f"{tmp_path}/table", f"{tmp_path}/plain"])
+    assert spark.read.parquet(f"{tmp_path}/plain/boundary").count() == rows.count()
+    assert "reason" in spark.read.csv(f"{tmp_path}/plain/rejects", header=True).columns
     main(["query", "daily.daily_flow_stats", tables, f"{tmp_path}/result"])
     assert not spark.read.parquet(f"{tmp_path}/result").isEmpty()
