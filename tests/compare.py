@@ -14,6 +14,8 @@ from freshet.plans.inputs import TABLES
 
 def data_folder(name: str) -> str:
     """One of the folders of input tables below ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -1,12 +1,14 @@
 """Stopping, resuming and repeating the jobs that keep stored tables."""
 
 import datetime as dt
+from pathlib import Path
 
-from freshet.operators import landing
-from freshet.plans import history, ingest
+from freshet.operators import bias, landing
+from freshet.plans import history, ingest, monthly
 from freshet.plans.backfill import BoundaryStore, backfill
 from freshet.plans.inputs import Inputs
 from freshet.queries.landing import LANDED_ENSEMBLES_SQL
+from freshet.sources.landing import load_responses
 from tests.compare import assert_same_rows, run_sql
 from tests.stops import stopped_at_commit
 from tests.tables import DAY, ISSUE, NAN, at, frame, inputs_of, rows_of, series, stat, step
@@ -132,6 +134,51 @@ def test_ingesting_twice_doubles_neither_rows_nor_quarantine(spark, tmp_path):
     ]
 
 
+def test_a_second_ingest_opens_no_old_file_and_misnamed_ones_are_quarantined(
+    spark, tmp_path, monkeypatch
+):
+    day = tmp_path / "in" / "ensembles" / str(ISSUE)
+    day.mkdir(parents=True)
+    opened = []
+
+    def watched(listing, folder):
+        opened.append([Path(row.file_path).name for row in listing.collect()])
+        return load_responses(listing, folder)
+
+    monkeypatch.setattr(ingest, "load_responses", watched)
+    deliveries = [["1_2024-10-27T090000_1.csv", "copy of 1.csv"], ["1_2024-10-27T100000_2.csv"]]
+    for names in deliveries:
+        for name in names:
+            (day / name).write_text("datetime,ensemble_01_m^3/s\n2024-10-27 00:00:00+00:00,1\n")
+        table = ingest.ingest_folder(spark, f"{tmp_path}/in", f"{tmp_path}/raw", "ensembles")
+    assert list(map(sorted, opened)) == deliveries
+    assert rows_of(table, "file_id") == [(1,), (2,)]
+    quarantine = ingest.quarantine_table(spark, f"{tmp_path}/raw").read()
+    misnamed = f"ensembles/{ISSUE}/copy of 1.csv"
+    assert rows_of(quarantine, "status", "text") == [("bad_name", misnamed)]
+
+
+def test_monthly_runs_on_new_loads_alone_give_the_curves_of_a_full_fit(spark, tmp_path):
+    october, november, flows = dt.date(2023, 10, 1), dt.date(2023, 11, 1), list(range(92))
+    loads = [
+        (series("A_FLOW_cmd.csv", october, flows), series(1, october, flows)),
+        (series("A_FLOW_cmd.csv", october, [9e6], MONTH), []),
+        ([], series(1, november, [500], 2 * MONTH)),
+    ]
+
+    def given(*months):
+        observed, simulated = (sum(parts, []) for parts in zip(*months))
+        return inputs_of(spark, registry=[("A", 1)], observed=observed, simulated=simulated)
+
+    first = monthly.run_monthly(given(loads[0]), str(tmp_path))
+    with stopped_at_commit(1, "curves"):
+        monthly.run_monthly(given(loads[1]), str(tmp_path))
+    stored = monthly.run_monthly(given(loads[2]), str(tmp_path))
+    assert_same_rows(bias.one_row_per_knot(stored), bias.one_row_per_knot(given(*loads).curves))
+    assert rows_of(stored, "cal_month", "refitted") == [(10, True), (11, True), (12, False)]
+    assert len({*first.inputFiles()} & {*stored.inputFiles()}) == 1
+
+
 def test_awkward_responses_parse_as_sql_does(spark, awkward_folder):
     parsed = landing.ensemble_rows(landing.check_files(Inputs(spark, awkward_folder)["landing"]))
     assert_same_rows(parsed, run_sql(awkward_folder, LANDED_ENSEMBLES_SQL))

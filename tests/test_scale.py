@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet import session
-from freshet.operators import daily, high_flow, joins
+from freshet.operators import bias, daily, high_flow, joins
+from freshet.operators import verification as scores
+from freshet.operators.boundary import rejects
 from freshet.operators.history import usable_simulation
 from freshet.plans.inputs import Inputs
 from freshet.queries import boundary, verification
 from tests.compare import assert_same_rows, data_folder, run_sql
+from tests.tables import ISSUE, frame
 
 
 def plan_of(rows):
@@ -85,10 +88,46 @@ def test_results_are_the_same_with_too_many_stations_to_broadcast(
 ):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    assert "Broadcast" not in plan_of(Inputs(spark, awkward_folder).history)
+    plan = plan_of(Inputs(spark, awkward_folder).history)
+    assert plan.count("BroadcastExchange") == plan.count(f"(limit={joins.MAX_SALTED_KEYS},")
     assert_same_rows(query(spark, awkward_folder), run_sql(awkward_folder, sql))
 
 
+@pytest.mark.parametrize("table", ["stats", "simulated"])
+def test_the_served_rows_do_not_depend_on_the_number_of_stations(inputs, monkeypatch, table):
+    reach_id = inputs[table].first().reach_id
+    registry = frame(inputs.spark, "registry", [("A", reach_id)])
+    inputs = inputs.serving(["A"]).replacing(registry=registry)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(inputs.served(table), inputs[table].where(f"reach_id = {reach_id}"))
+
+
+def crowded_joins(spark):
+    """Joins of 3000 stations, of which a third share a reach and a third have none."""
+    placed = spark.range(3000).selectExpr(
+        "string(id) AS station_id",
+        "CASE WHEN id < 1000 THEN 0 WHEN id < 2000 THEN id END AS reach_id",
+        "if(id < 2000, NULL, 'no_reach') AS reason",
+    )
+    stations, day = placed.where("reason IS NULL").drop("reason"), f"DATE '{ISSUE}' AS flow_date"
+    observed = stations.selectExpr("*", day, "'f' AS file_name", "1D AS obs_cms")
+    reaches = stations.select("reach_id").distinct()
+    simulated = reaches.selectExpr("*", day, "1D AS sim_cms")
+    forecasts = reaches.selectExpr("*", day, "flow_date AS issue_date", "'day_mismatch' AS reason")
+    return {
+        "cases": scores._cases(forecasts, observed, stations),
+        "curves": bias.fit_curves(observed, simulated, stations, segments=1, min_sample=1),
+        "rejects": rejects(placed, forecasts, [ISSUE]),
+    }
+
+
+@pytest.mark.parametrize("join", ["cases", "curves", "rejects"])
+def test_no_task_gets_all_stations_of_a_crowded_reach(spark, settings, join):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    per_task = crowded_joins(spark)[join].groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 600
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
