@@ -95,7 +95,7 @@ def _distinct_texts(texts: DataFrame, originals: DataFrame, n_blocks: int) -> Da
     return (
         texts.join(F.broadcast(bulkiest), "digest", "left")
         .where("node IS NULL OR node = doc_id")
-        .withColumn("block", F.expr(f"int(pmod(xxhash64(digest), {n_blocks}))"))
+        .withColumn("block", F.expr(f"pmod(xxhash64(digest), {n_blocks})"))
         .repartition("block")
         .groupBy("block", "digest")
         .agg(*exprs("min(doc_id) AS doc_id", "first(text) AS text"))

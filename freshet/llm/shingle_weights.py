@@ -3,9 +3,12 @@
 A row per shingle would shuffle several times the size of the text. Instead, each block of texts
 counts its shingles and sends them, sorted and packed, to the tasks that own their hash ranges.
 These answer with the totals in the same order. A shingle that stands in a third of all texts thus
-costs one entry per block.
+costs one entry per block. With very many blocks the counts travel in several hops and are added up
+on the way, so that messages stay large and no task hears from more than ``MAX_FAN_OUT`` others.
 """
 
+import itertools
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,6 +25,12 @@ from freshet.llm.words import split_words
 # Weights travel in single precision, so a similarity this close to the threshold reaches it.
 ROUNDING = 1e-6
 
+# With blocks of 8 MB, one hop serves 68 GB of text and two serve 560 TB.
+MAX_FAN_OUT = 8192
+
+_REQUESTS = "sender BIGINT, hash_range BIGINT, shingles BINARY, frequencies BINARY"
+_ANSWERS = "sender BIGINT, hash_range BIGINT, frequencies BINARY"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -64,21 +73,41 @@ def weighted_vectors(texts: DataFrame, corpus: CorpusSize, similarity: Similarit
     ``rarity`` is a text's mean idf, and ``size`` the number of its shingles.
     """
     sampler = share(texts.sparkSession, Sampler(similarity.n_bands * similarity.samples_per_band))
+    n_hops = next(n for n in itertools.count(1) if MAX_FAN_OUT**n >= corpus.n_blocks)
+    fan_out = math.ceil(corpus.n_blocks ** (1 / n_hops))
+
+    def count(block: pa.Table) -> pa.Table:
+        postings = _postings(block, corpus, similarity.shingle_words)
+        return _ask(block["block"][0], postings.shingles, np.bincount(postings.shingle), fan_out)
+
     blocks = texts.groupBy("block")
-    requests = blocks.applyInArrow(
-        lambda block: _request(corpus, similarity, block),
-        "block INT, hash_range INT, shingles BINARY, frequencies BINARY",
-    )
-    answers = requests.groupBy("hash_range").applyInArrow(
-        _answer, "block INT, hash_range INT, frequencies BINARY"
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    answers = _answers(blocks.applyInArrow(count, _REQUESTS), fan_out, 1, n_hops)
+    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(
         lambda block, answered: _weigh(corpus, similarity, sampler.value, block, answered),
         "doc_id BIGINT, rarity DOUBLE, size BIGINT, "
         "shingles BINARY, weights BINARY, bands ARRAY<BIGINT>",
     )
 
 
+def _answers(requests: DataFrame, fan_out: int, hop: int, n_hops: int) -> DataFrame:
+    """For each request, the frequencies of its shingles in the whole corpus.
+
+    A task adds up what a team of senders asks about one hash range. Unless that team is everyone,
+    it asks on in its turn, about narrower ranges, and passes the answers back.
+    """
+
+    def ask_on(asked: pa.Table) -> pa.Table:
+        shingles, frequencies, _ = _added_up(asked)
+        return _ask(asked["team"][0], shingles, frequencies, fan_out ** (hop + 1))
+
+    teams = requests.selectExpr("*", f"sender DIV {fan_out} AS team").groupBy("hash_range", "team")
+    if hop == n_hops:
+        return teams.applyInArrow(lambda asked: _answer(asked, None), _ANSWERS)
+    heard = _answers(teams.applyInArrow(ask_on, _REQUESTS), fan_out, hop + 1, n_hops)
+    heard = heard.selectExpr("*", f"hash_range DIV {fan_out} AS wider_range")
+    return teams.cogroup(heard.groupBy("wider_range", "sender")).applyInArrow(_answer, _ANSWERS)
+
+
 class _Postings(NamedTuple):
     """A block's distinct shingles in ascending order, and text by text which it has how often."""
 
@@ -108,36 +137,48 @@ def _postings(block: pa.Table, corpus: CorpusSize, shingle_words: int) -> _Posti
     return _Postings(shingles, pairs >> 32, pairs & 0xFFFFFFFF, count)
 
 
-def _request(corpus: CorpusSize, similarity: Similarity, block: pa.Table) -> pa.Table:
-    postings = _postings(block, corpus, similarity.shingle_words)
-    frequencies = np.bincount(postings.shingle)
-    hash_range = (postings.shingles >> 32) * corpus.n_blocks >> 32
+def _ask(
+    sender: pa.Scalar, shingles: np.ndarray, frequencies: np.ndarray, n_ranges: int
+) -> pa.Table:
+    """Ascending shingles and their counts so far, as one request per hash range."""
+    hash_range = (shingles >> 32) * n_ranges >> 32
     parts = [slice(*run) for run in equal_runs(hash_range)]
-    gaps = [np.diff(postings.shingles[part], prepend=np.uint64(0)) for part in parts]
     return pa.table(
         {
-            "block": pa.repeat(block["block"][0], len(parts)),
-            "hash_range": hash_range[[part.start for part in parts]].astype(np.int32),
-            "shingles": _pack(gaps),
+            "sender": pa.repeat(sender, len(parts)),
+            "hash_range": hash_range[[part.start for part in parts]].astype(np.int64),
+            "shingles": _pack([np.diff(shingles[part], prepend=np.uint64(0)) for part in parts]),
             "frequencies": _pack([frequencies[part] for part in parts]),
         }
     )
 
 
-def _answer(requests: pa.Table) -> pa.Table:
+def _added_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct shingles of some requests, their counts, and which ones each request names."""
     asked = [np.cumsum(gaps) for gaps in _unpack(requests["shingles"])]
-    _, shingle = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(shingle, np.concatenate(_unpack(requests["frequencies"])))[shingle]
-    answers = np.split(totals, offsets_of(list(map(len, asked)))[1:-1])
-    return requests.select(["block", "hash_range"]).append_column("frequencies", _pack(answers))
+    shingles, places = np.unique(np.concatenate(asked), return_inverse=True)
+    frequencies = np.bincount(places, np.concatenate(_unpack(requests["frequencies"])))
+    return shingles, frequencies, np.split(places, offsets_of(list(map(len, asked)))[1:-1])
+
+
+def _answer(requests: pa.Table, heard: pa.Table | None) -> pa.Table:
+    _, frequencies, places = _added_up(requests)
+    if heard is not None:
+        frequencies = _frequencies(heard)
+    answers = _pack([frequencies[named] for named in places])
+    return requests.select(["sender", "hash_range"]).append_column("frequencies", answers)
+
+
+def _frequencies(answers: pa.Table) -> np.ndarray:
+    """The answers to one sender, in the order of the shingles that it asked about."""
+    return np.concatenate([np.zeros(0), *_unpack(answers.sort_by("hash_range")["frequencies"])])
 
 
 def _weigh(
     corpus: CorpusSize, similarity: Similarity, sampler: Sampler, block: pa.Table, answers: pa.Table
 ) -> pa.Table:
     shingles, text, shingle, count = _postings(block, corpus, similarity.shingle_words)
-    answered = _unpack(answers.sort_by("hash_range")["frequencies"])
-    frequency = np.concatenate([np.zeros(0), *answered])[shingle]
+    frequency = _frequencies(answers)[shingle]
     weight = count * similarity.idf(frequency, corpus.n_texts)
     unique = np.flatnonzero(frequency == 1)
     total = np.bincount(text, weight, len(block))

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from freshet.llm import near_duplicates
+from freshet.llm import near_duplicates, shingle_weights
 from freshet.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from freshet.llm.shingle_weights import Similarity
 from freshet.llm.tiles import CELL, deal_to_cells
@@ -64,10 +64,11 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     assert found == [(key, first, key == first) for key, first in enumerate(expected)]
 
 
-def test_small_blocks_tiles_and_buckets_lose_no_link(spark, monkeypatch):
+def test_small_blocks_hops_tiles_and_buckets_lose_no_link(spark, monkeypatch):
     sizes = {"BLOCK_BYTES": 4000, "TILE_SHINGLES": 2000, "CROWDED_BUCKET": 2, "MAX_SALTED_KEYS": 1}
     for name, value in sizes.items():
         monkeypatch.setattr(near_duplicates, name, value)
+    monkeypatch.setattr(shingle_weights, "MAX_FAN_OUT", 4)
     texts = families()
     found = duplicate_classes(documents(spark, enumerate(texts)))
     assert [row[1] for row in rows_of(found)] == brute_force_classes(texts)
