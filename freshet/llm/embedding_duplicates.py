@@ -5,6 +5,9 @@ dimensions first. What the remaining dimensions can add is at most the product o
 comparison stops as soon as it cannot reach the threshold.
 """
 
+import math
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +23,10 @@ from freshet.session import materialize
 # Longer vectors keep their own axes, which bounds the broadcast at 32 MB and changes no result.
 MAX_ROTATED_DIMENSIONS = 2048
 
-_ROWS_AT_ONCE = 128
+# The most numbers in a tile, 16 MB in double precision.
+MAX_TILE_VALUES = 1 << 21
+
+_ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 128, 2048
 _STEPS = 4
 # The bound is loosened by far more than the rounding of a rotation.
 _SLACK = 1e-9
@@ -31,14 +37,15 @@ _COMPARABLE = """label IS NOT NULL
 
 
 def embedding_classes(
-    embeddings: DataFrame, threshold: float = 0.93, tile_rows: int = 2048
+    embeddings: DataFrame, threshold: float = 0.93, tile_rows: int | None = None
 ) -> DataFrame:
     """For each ``vec_id``, with an ``embedding`` and a ``label``, what it is linked with.
 
     ``n_links`` counts the other vectors of its label and length at a cosine of at least
     ``threshold``. ``component_id`` is the smallest id that links lead to, and that vector is
     ``kept``. Equal vectors are compared once. The work grows with the square of a label's distinct
-    vectors and is spread evenly, two tiles of about ``tile_rows`` to a task.
+    vectors and is spread evenly, two tiles of about ``tile_rows`` to a task. By default tiles grow
+    with the root of the input, up to a fixed size, since larger ones are shipped less often.
 
     A null label links with nothing, nor does a vector that is null, empty, zero or has a null or
     non-finite component. Repeated rows count once, and rows with a null id are left out. An id with
@@ -55,8 +62,9 @@ def embedding_classes(
         .agg(*exprs("min(vec_id) AS node", "count(*) AS n_copies", "first(embedding) AS embedding"))
     )
     axes = embeddings.sparkSession.sparkContext.broadcast(principal_axes(vectors))
-    members = vectors.selectExpr("*", "1 AS size", "true AS probe")
-    cells = deal_to_cells(members, "digest", tile_rows)
+    tile_rows = tile_rows or max(256, 4 * math.isqrt(vectors.count()))
+    size = f"greatest(size(embedding), {MAX_TILE_VALUES // tile_rows}) AS size"
+    cells = deal_to_cells(vectors.selectExpr("*", size, "true AS probe"), "digest", MAX_TILE_VALUES)
     linked = materialize(
         cells.groupBy(*CELL).applyInArrow(
             lambda cell: _link_cell(axes.value, threshold, cell),
@@ -131,6 +139,10 @@ def _second_moments(batches: Batches) -> Batches:
     yield pa.record_batch({"place": np.arange(len(moments)), "moment": moments})
 
 
+def _pieces(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return [values[start : start + size] for start in range(0, len(values), size)]
+
+
 def _link_cell(axes: np.ndarray, threshold: float, cell: pa.Table) -> pa.Table:
     """Each vector's number of links in a cell, and one edge that stands for all of them."""
     unit = _unit_vectors(cell["embedding"].combine_chunks())
@@ -139,13 +151,11 @@ def _link_cell(axes: np.ndarray, threshold: float, cell: pa.Table) -> pa.Table:
     # Rows that lie close on the first axis tend to drop the same columns.
     order = np.argsort(turned[:, 0])
     first, second = (order[tile[order] == cell[name][0].as_py()] for name in CELL[1:])
-    right = turned[second]
 
     n_links, leader = np.zeros(len(cell), np.int64), np.arange(len(cell))
-    for start in range(0, len(first), _ROWS_AT_ONCE):
-        some = first[start : start + _ROWS_AT_ONCE]
-        rows, columns = within_reach(turned[some], right, threshold)
-        rows, columns = some[rows], second[columns]
+    for left, right in product(_pieces(first, _ROWS_AT_ONCE), _pieces(second, _COLUMNS_AT_ONCE)):
+        rows, columns = within_reach(turned[left], turned[right], threshold)
+        rows, columns = left[rows], right[columns]
         at_row, at_column = np.nonzero(unit[rows] @ unit[columns].T >= threshold)
         a, b = rows[at_row], columns[at_column]
         once = (tile[a] != tile[b]) | (a < b)
