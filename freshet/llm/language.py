@@ -35,6 +35,8 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 5
 MAX_LANGUAGES = 1000
 
+_PART = 64
+
 
 class _Frequencies:
     """The log frequencies of words or n-grams in the languages that have them.
@@ -43,7 +45,7 @@ class _Frequencies:
     """
 
     def __init__(self, entries: pa.Table, languages: pa.Array):
-        hashes = hash_strings(entries["feature"].combine_chunks())
+        hashes = entries["feature"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
         features, self._counts = np.unique(hashes, return_counts=True)
         share = entries["share"].to_numpy()[order]
@@ -103,11 +105,15 @@ def train_language_model(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
-    by_length = [
-        f"regexp_extract_all(concat(' ', feature, ' '), '(?=(.{{{length}}}))')"
+    # An endless word is taken in overlapping parts, so that no row holds all of its n-grams.
+    part = f"(?=(.{{1,{_PART + LONGEST_GRAM - 1}}})).{{1,{_PART}}}"
+    parts = f"explode(regexp_extract_all(concat(' ', feature, ' '), '{part}')) AS part"
+    by_length = ", ".join(
+        f"slice(regexp_extract_all(part, '(?=(.{{{length}}}))'), 1, {_PART})"
         for length in range(1, LONGEST_GRAM + 1)
-    ]
-    grams = words.selectExpr("lang", "n", f"explode(concat({', '.join(by_length)})) AS feature")
+    )
+    grams = words.selectExpr("lang", "n", parts)
+    grams = grams.selectExpr("lang", "n", f"explode(concat({by_length})) AS feature")
     grams = grams.where("feature <> ' '").groupBy("lang", "feature").agg(*exprs("sum(n) AS n"))
     return LanguageModel(
         languages,
@@ -128,10 +134,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, n_entries: int) -> pa.Table:
-    """The features with the highest ``share`` among all of their ``kind`` in their language."""
+    """The features, hashed, with the highest ``share`` of their ``kind`` in their language."""
+
+    @F.arrow_udf("long")
+    def hashed(features: pa.Array) -> pa.Array:
+        return pa.array(hash_strings(features).view(np.int64))
+
     totals = counts.groupBy("lang", "kind").agg(*exprs("sum(n) AS total"))
-    shares = counts.join(F.broadcast(totals), ["lang", "kind"]).selectExpr(
-        "lang", "feature", "n / total AS share"
+    shares = counts.join(F.broadcast(totals), ["lang", "kind"]).select(
+        "lang", hashed("feature").alias("feature"), F.expr("n / total AS share")
     )
     return shares.orderBy(F.desc("share"), "feature", "lang").limit(n_entries).toArrow()
 

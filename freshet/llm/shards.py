@@ -23,8 +23,8 @@ _ID_OR_LOWEST = f"coalesce(doc_id, {-(2**63)}L)"
 def running_total(rows: DataFrame, order: str, value: str) -> tuple[DataFrame, int]:
     """Add ``before``, the sum of ``value`` over all rows earlier in the unique ``order``.
 
-    Also returns the total. Ranges of rows are summed side by side, and the driver sees one number
-    per shuffle partition.
+    Also returns the total. Ranges of rows are summed side by side, and only one number per
+    shuffle partition is collected.
     """
     ranged = materialize(rows.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
     sums = ranged.groupBy("part").agg(F.sum(value).alias("total")).toArrow().sort_by("part")

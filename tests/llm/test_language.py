@@ -26,7 +26,9 @@ def labelled(spark, seeds, n_words):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(labelled(spark, range(10), 30)[1])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("freshet.llm.language._PART", 3)
+        return train_language_model(labelled(spark, range(10), 30)[1])
 
 
 def test_word_scores_follow_the_backoff_rule(spark, model):
