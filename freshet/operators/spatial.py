@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from freshet.functions import exprs, geo
 from freshet.operators.components import connected_components
-from freshet.operators.joins import look_up
+from freshet.operators.joins import look_up, salted_look_up
 from freshet.session import materialize
 
 # A cube with more targets, or two cubes with more pairs of positions, are cut further. That costs
@@ -130,7 +130,7 @@ def linked_groups(points: DataFrame, point_id: str, link_km: float) -> DataFrame
         .select("a", "b")
     )
     groups = nodes.join(connected_components(edges), "node", "left")
-    return placed.join(groups, "home").selectExpr(
+    return salted_look_up(placed, groups, "home", point_id).selectExpr(
         point_id, "coalesce(component, node) AS component"
     )
 

@@ -55,8 +55,11 @@ def place_stations(
     """One row per requested station: a ``reach_id`` and its ``source``, or else a ``reason``.
 
     What the three station tables know of an id meets in one aggregation. The registry wins, so only
-    the stations that it lacks keep a position to snap to the river network.
+    the stations that it lacks keep a position to snap to the river network. If it lacks none,
+    neither the catalogue nor the network is read.
     """
+    if requested.join(registry, "station_id", "left_anti").isEmpty():
+        catalogue, reaches = catalogue.limit(0), reaches.limit(0)
     known = (
         requested.selectExpr("station_id", "true AS requested")
         .unionByName(registry, allowMissingColumns=True)

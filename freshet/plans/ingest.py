@@ -25,6 +25,7 @@ from freshet.sources.store import StoredTable
 _QUARANTINE = (
     "file_id BIGINT, reach_id BIGINT, issue_date DATE, product STRING, status STRING, text STRING"
 )
+_TAKEN = "file_id BIGINT, issue_date DATE"
 _PARSERS = {"ensembles": landing.ensemble_rows, "stats": landing.stat_rows}
 
 
@@ -65,12 +66,12 @@ def ingest_folder(
     issue_dates: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """``ingest`` a landing folder, opening only the files that no finished run has taken."""
-    taken = StoredTable(spark, f"{folder}/{product}/_taken", "file_id BIGINT")
+    taken = StoredTable(spark, f"{folder}/{product}/_taken", _TAKEN, "issue_date")
     listing = list_landing_folder(spark, landing_dir, [product], issue_dates)
-    new = listing.join(taken.read(), "file_id", "left_anti")
+    new = listing.join(taken.read(issue_dates or None), "file_id", "left_anti")
     new = materialize(new.repartition(spark.sparkContext.defaultParallelism))
     rows = ingest(load_responses(new, landing_dir), folder, product)
-    taken.append(new.hint("rebalance"))
+    taken.append(new)
     return rows
 
 

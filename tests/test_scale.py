@@ -12,7 +12,8 @@ from freshet.operators import bias, daily, high_flow, joins
 from freshet.operators import verification as scores
 from freshet.operators.boundary import rejects
 from freshet.operators.history import usable_simulation
-from freshet.plans.inputs import Inputs
+from freshet.operators.stations import site_groups
+from freshet.plans.inputs import TABLES, Inputs
 from freshet.queries import boundary, verification
 from tests.compare import assert_same_rows, data_folder, run_sql
 from tests.tables import ISSUE, frame
@@ -102,6 +103,15 @@ def test_the_served_rows_do_not_depend_on_the_number_of_stations(inputs, monkeyp
     assert_same_rows(inputs.served(table), inputs[table].where(f"reach_id = {reach_id}"))
 
 
+def test_a_complete_registry_spares_the_catalogue_and_the_river_network(spark):
+    def unreadable(name):
+        row = f"CAST(raise_error(string(id)) AS STRUCT<{TABLES[name][1]}>)"
+        return spark.range(1).selectExpr(f"inline(array({row}))")
+
+    inputs = Inputs(spark, catalogue=unreadable("catalogue"), reaches=unreadable("reaches"))
+    assert inputs.stations.count() == 29
+
+
 def crowded_joins(spark):
     """Joins of 3000 stations, of which a third share a reach and a third have none."""
     placed = spark.range(3000).selectExpr(
@@ -114,17 +124,22 @@ def crowded_joins(spark):
     reaches = stations.select("reach_id").distinct()
     simulated = reaches.selectExpr("*", day, "1D AS sim_cms")
     forecasts = reaches.selectExpr("*", day, "flow_date AS issue_date", "'day_mismatch' AS reason")
+    catalogue = stations.selectExpr(
+        "*", "0L AS src_order", "'SW' AS category", "reach_id / 50 AS latitude", "0D AS longitude"
+    )
     return {
-        "cases": scores._cases(forecasts, observed, stations),
-        "curves": bias.fit_curves(observed, simulated, stations, segments=1, min_sample=1),
-        "rejects": rejects(placed, forecasts, [ISSUE]),
+        "cases": lambda: scores._cases(forecasts, observed, stations),
+        "curves": lambda: bias.fit_curves(observed, simulated, stations, segments=1, min_sample=1),
+        "rejects": lambda: rejects(placed, forecasts, [ISSUE]),
+        "sites": lambda: site_groups(catalogue),
     }
 
 
-@pytest.mark.parametrize("join", ["cases", "curves", "rejects"])
-def test_no_task_gets_all_stations_of_a_crowded_reach(spark, settings, join):
+@pytest.mark.parametrize("join", ["cases", "curves", "rejects", "sites"])
+def test_no_task_gets_all_stations_of_a_crowded_reach(spark, settings, monkeypatch, join):
+    monkeypatch.setattr(joins, "_LOOKUPS_PER_SHARD", joins.STATIONS_PER_SHARD)
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    per_task = crowded_joins(spark)[join].groupBy(F.spark_partition_id()).count()
+    per_task = crowded_joins(spark)[join]().checkpoint().groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 600
 
 
