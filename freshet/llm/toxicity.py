@@ -30,8 +30,9 @@ STRETCH_WINDOWS = 16
 
 _EVERYDAY_WORDS = 512
 _MARKING_WORDS = 4096
-# A word marks a class if it is this many times as common there, with this log-likelihood ratio.
-_MIN_RATIO, _MIN_SIGNIFICANCE = 8, 8
+# A word marks a class if it is this many times as common there, and if that is unlikely to be
+# chance: its log-likelihood ratio must reach the log of the number of examples.
+_MIN_RATIO = 8
 # The savings, in bytes, from which calibration may let a window count.
 _MIN_SAVINGS = (1, 2, 3, 4, 6, 8)
 # Zstandard stores a window uncompressed unless it shrinks by a margin, which this tail ensures.
@@ -130,6 +131,7 @@ def _train_dictionaries(examples: DataFrame) -> Dictionaries:
             *exprs("count_if(toxic) AS toxic", "count_if(NOT toxic) AS ordinary")
         )
     )
+    n_examples = examples.count()
     totals = counts.selectExpr("nvl(sum(toxic), 0) + 1", "nvl(sum(ordinary), 0) + 1").first()
     share = {name: f"{total / sum(totals)}D" for name, total in zip(Dictionaries._fields, totals)}
     significance = " + ".join(
@@ -138,7 +140,7 @@ def _train_dictionaries(examples: DataFrame) -> Dictionaries:
 
     def marks(own: str, other: str) -> str:
         commoner = f"{own} / {share[own]} >= {_MIN_RATIO} * {other} / {share[other]}"
-        return f"{commoner} AND {significance} >= {_MIN_SIGNIFICANCE}"
+        return f"{commoner} AND {significance} >= ln({n_examples + 1})"
 
     def codes(condition: str, merit: str, n_words: int) -> bytes:
         best = counts.where(condition).orderBy(F.expr(merit).desc(), "word").take(n_words)
