@@ -25,6 +25,7 @@ TILE_SHINGLES = 1 << 17
 CROWDED_BUCKET = 32
 
 _DIGEST = f"unhex(sha2({TEXT}, 256))"
+_SURPLUS_BYTES = "(n_copies - 1) * (n_bytes + 64L)"
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -70,9 +71,12 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             *exprs("min(doc_id) AS node", "sum(n_rows) AS n_copies", "max(n_bytes) AS n_bytes")
         )
     )
-    n_texts, n_bytes = originals.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
+    n_texts, n_bytes, bulk = originals.selectExpr(
+        "count(*)", "nvl(sum(n_bytes), 0)", f"nvl(sum({_SURPLUS_BYTES}), 0)"
+    ).first()
+    bulkiest = originals.where(f"{_SURPLUS_BYTES} > {bulk // MAX_SALTED_KEYS}")
     n_blocks = max(n_bytes // BLOCK_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    blocks = _distinct_texts(texts, originals, n_blocks)
+    blocks = _distinct_texts(texts, bulkiest.select("digest", "node"), n_blocks)
     vectors = weighted_vectors(blocks, CorpusSize(n_texts, n_bytes, n_blocks), similarity)
     components = connected_components(_links(materialize(vectors), similarity.threshold))
     classes = originals.join(components, "node", "left").selectExpr(
@@ -81,17 +85,12 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return salted_look_up(documents, classes, "digest", "doc_id")
 
 
-def _distinct_texts(texts: DataFrame, originals: DataFrame, n_blocks: int) -> DataFrame:
+def _distinct_texts(texts: DataFrame, bulkiest: DataFrame, n_blocks: int) -> DataFrame:
     """Each text once, under its smallest id, in a ``block`` that the text alone decides.
 
-    The bulkiest groups of copies shrink before the shuffle, and all others within their block.
+    The ``bulkiest`` groups of copies shrink before the shuffle, and all others within their block.
+    Each of them holds a fixed share of all surplus bytes, which bounds how many are broadcast.
     """
-    bulkiest = (
-        originals.where("n_copies > 1")
-        .orderBy(F.expr("n_copies * n_bytes").desc(), "digest")
-        .limit(MAX_SALTED_KEYS)
-        .select("digest", "node")
-    )
     return (
         texts.join(F.broadcast(bulkiest), "digest", "left")
         .where("node IS NULL OR node = doc_id")
