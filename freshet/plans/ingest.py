@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet import schemas
 from freshet.functions import names
-from freshet.functions.dates import is_one_of
+from freshet.functions.dates import is_one_of, month_start
 from freshet.operators import landing
 from freshet.operators.series import calendar_values
 from freshet.plans.boundaries import Boundaries
@@ -25,7 +25,7 @@ from freshet.sources.store import StoredTable
 _QUARANTINE = (
     "file_id BIGINT, reach_id BIGINT, issue_date DATE, product STRING, status STRING, text STRING"
 )
-_TAKEN = "file_id BIGINT, issue_date DATE"
+_TAKEN = "file_id BIGINT, issue_month DATE"
 _PARSERS = {"ensembles": landing.ensemble_rows, "stats": landing.stat_rows}
 
 
@@ -66,12 +66,13 @@ def ingest_folder(
     issue_dates: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """``ingest`` a landing folder, opening only the files that no finished run has taken."""
-    taken = StoredTable(spark, f"{folder}/{product}/_taken", _TAKEN, "issue_date")
+    taken = StoredTable(spark, f"{folder}/{product}/_taken", _TAKEN, "issue_month")
+    months = [day.replace(day=1) for day in issue_dates] if issue_dates else None
     listing = list_landing_folder(spark, landing_dir, [product], issue_dates)
-    new = listing.join(taken.read(issue_dates or None), "file_id", "left_anti")
+    new = listing.join(taken.read(months), "file_id", "left_anti")
     new = materialize(new.repartition(spark.sparkContext.defaultParallelism))
     rows = ingest(load_responses(new, landing_dir), folder, product)
-    taken.append(new)
+    taken.append(new.selectExpr("file_id", f"{month_start('issue_date')} AS issue_month"))
     return rows
 
 
