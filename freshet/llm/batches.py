@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 Batches = Iterator[pa.RecordBatch]
 
 # Tasks work on this much text at a time, or on one text if that is longer.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 TEXT = "make_valid_utf8(coalesce(text, ''))"
 

@@ -19,7 +19,7 @@ from freshet.operators.joins import MAX_SALTED_KEYS, can_broadcast, salted_look_
 from freshet.session import materialize
 
 # What a task holds at a time: the bytes of a block of texts, and the shingles of a tile of them.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 TILE_SHINGLES = 1 << 17
 # In a bucket with more texts, they are at first compared only with the most typical one.
 CROWDED_BUCKET = 32

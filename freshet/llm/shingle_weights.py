@@ -25,7 +25,7 @@ from freshet.llm.words import split_words
 # Weights travel in single precision, so a similarity this close to the threshold reaches it.
 ROUNDING = 1e-6
 
-# With blocks of 8 MB, one hop serves 68 GB of text and two serve 560 TB.
+# With blocks of 4 MB, one hop serves 34 GB of text and two serve 280 TB.
 MAX_FAN_OUT = 8192
 
 _REQUESTS = "sender BIGINT, hash_range BIGINT, shingles BINARY, frequencies BINARY"

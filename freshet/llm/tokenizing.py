@@ -25,9 +25,9 @@ from freshet.llm.sharing import share
 
 ID_TYPE = "<u4"
 
-# A worker's cache starts afresh when it reaches either size, which together are about 100 MB.
-CACHED_PRETOKENS = 1 << 21
-CACHED_IDS = 1 << 23
+# A worker's cache starts afresh when it reaches either size, which together are about 50 MB.
+CACHED_PRETOKENS = 1 << 20
+CACHED_IDS = 5 << 20
 
 _PRETOKENS_PER_CALL = 4096
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
