@@ -141,10 +141,19 @@ def _most_frequent(counts: DataFrame, n_entries: int) -> pa.Table:
         return pa.array(hash_strings(features).view(np.int64))
 
     totals = counts.groupBy("lang", "kind").agg(*exprs("sum(n) AS total"))
-    shares = counts.join(F.broadcast(totals), ["lang", "kind"]).select(
-        "lang", hashed("feature").alias("feature"), F.expr("n / total AS share")
+    shares = counts.join(F.broadcast(totals), ["lang", "kind"]).selectExpr(
+        "lang", "feature", "n / total AS share", "floor(8 * log2(n / total)) AS level"
+    )
+    # A histogram finds the cut first, or each partition would send its top entries to one task.
+    levels = shares.groupBy("level").count().toArrow().sort_by([("level", "descending")])
+    needed = levels["level"].to_numpy()[offsets_of(levels["count"].to_numpy())[:-1] < n_entries]
+    return (
+        shares.where(f"level >= {needed.min(initial=0)}")
+        .select("lang", hashed("feature").alias("feature"), "share")
+        .orderBy(F.desc("share"), "feature", "lang")
+        .limit(n_entries)
+        .toArrow()
     )
-    return shares.orderBy(F.desc("share"), "feature", "lang").limit(n_entries).toArrow()
 
 
 def _count_words(batches: Batches) -> Batches:
