@@ -25,6 +25,8 @@ TABLES = {
     "stats": ("stats_raw", schemas.STATS),
     "observed": ("observed_flows", schemas.OBSERVED),
     "simulated": ("simulated_flows", schemas.SIMULATED),
+    "network": ("network_flows", schemas.NETWORK),
+    "traits": ("station_traits", schemas.TRAITS),
     "landing": ("landing_files", schemas.LANDING),
     "archive": ("archive_files", schemas.FILES),
 }

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.functions.dates import date_literal
-from freshet.learning import regimes, relation, station_fits, ungauged
+from freshet.learning import regimes, regional, relation, station_fits, ungauged
 from freshet.learning.postprocessing import GaugeForecaster, summarise_members
 from freshet.operators.history import usable_simulation
 from freshet.operators.stations import station_positions
@@ -133,3 +133,23 @@ def learned_ungauged_correction(spark: SparkSession, folder: str) -> DataFrame:
     return ungauged.correct_ungauged(
         inputs.served("ensembles"), inputs.stations, observations, curves
     )
+
+
+def _regional_factors(inputs: Inputs, days: DataFrame) -> DataFrame:
+    positions, model = station_positions(inputs["catalogue"]), scratch_folder(inputs.spark, "model")
+    return regional.learn_factors(inputs.stations, inputs["traits"], positions, days, model)
+
+
+def regional_forecast_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every station's daily forecast, scaled as its catchment and the gauges around it suggest."""
+    inputs = Inputs(spark, folder)
+    days = regional.paired_days(inputs["network"], inputs.simulation, inputs.stations)
+    factors = _regional_factors(inputs, days)
+    return regional.correct_forecasts(inputs.stat_days, inputs.stations, factors)
+
+
+def regional_correction_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """What that correction gains at each gauge that was set aside while it was learned."""
+    inputs = Inputs(spark, folder)
+    days = materialize(regional.paired_days(inputs["network"], inputs.simulation, inputs.stations))
+    return regional.held_out_skill(days, inputs["traits"], _regional_factors(inputs, days))

@@ -41,6 +41,11 @@ STATS = (
 )
 OBSERVED = "file_name STRING, flow_date DATE, flow_cmd DOUBLE, loaded_at TIMESTAMP_NTZ"
 SIMULATED = "reach_id BIGINT, flow_date DATE, flow_cms DOUBLE, loaded_at TIMESTAMP_NTZ"
+NETWORK = "station_id STRING, flow_date DATE, flow_cms DOUBLE, loaded_at TIMESTAMP_NTZ"
+TRAITS = (
+    "station_id STRING, structure STRING, drainage_km2 DOUBLE, reach_drainage_km2 DOUBLE, "
+    "storage_share DOUBLE, irrigated_share DOUBLE, elevation_m DOUBLE, held_out BOOLEAN"
+)
 LANDING = (
     "file_id BIGINT, reach_id BIGINT, issue_date DATE, product STRING, body STRING, "
     "loaded_at TIMESTAMP_NTZ"

@@ -52,6 +52,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "landing": _landing(rng),
         "archive": _archive(rng),
     }
+    made |= {"network": _network(made["simulated"]), "traits": _traits(random.Random(seed))}
     for rows in made.values():
         rng.shuffle(rows)
     return made
@@ -118,6 +119,24 @@ def _history(rng: random.Random, keys: list, unit: float) -> list[tuple]:
     return rows + rng.sample(rows, 50)
 
 
+def _network(simulated: list[tuple]) -> list[tuple]:
+    return [
+        (station, day, flow and flow * (n + 1), loaded_at)
+        for n, station in enumerate([*STATIONS[:8], "UNLISTED"])
+        for reach, day, flow, loaded_at in simulated
+        if reach == REACHES[n % 2]
+    ]
+
+
+def _traits(rng: random.Random) -> list[tuple]:
+    numbers = [None, NAN, float("inf"), -999.0, 0.0, 0.3, 0.9, 250.0]
+    structures = [None, "channel", "PUMP", "fish pass"]
+    return [
+        (station, rng.choice(structures), *rng.choices(numbers, k=5), n % 3 == 0)
+        for n, station in enumerate([*STATIONS[:-2], "SPARE"])
+    ]
+
+
 def _damaged(rng: random.Random, lines: list[list[str]]) -> str | None:
     """CSV text from a header and data lines, often with one thing wrong."""
     row, column = rng.randrange(1, len(lines)), rng.randrange(1, len(lines[0]))

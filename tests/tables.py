@@ -17,6 +17,7 @@ _TYPES = {
     "STRING": pa.string(),
     "BIGINT": pa.int64(),
     "DOUBLE": pa.float64(),
+    "BOOLEAN": pa.bool_(),
     "DATE": pa.date32(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
     "ARRAY<DOUBLE>": pa.list_(pa.float64()),
