@@ -4,6 +4,7 @@ One Aho-Corasick pass finds the keywords of all kinds. A kind's regular expressi
 where one of its keywords stands, and a secret that carries a checksum counts only if it is right.
 """
 
+import base64
 import hashlib
 import re
 import zlib
@@ -22,6 +23,16 @@ from freshet.llm.batches import Batches, id_and_text, slices
 # The digits of base 62 as access tokens use it, and of Base58Check.
 _BASE62 = digits + ascii_uppercase + ascii_lowercase
 _BASE58 = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
+# The digits of Bech32, and the generator of its checksum (BIP 173).
+_BECH32 = "qpzry9x8gf2tvdw0s3jn54khce6mua7l"
+_BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
+
+# The names under which secrets are assigned, and the values that need no quotes.
+_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
+_ASSIGNED = rf"""(?i:{"|".join(_NAMES)})["']? *[:=] *"""
+_PLAIN = "[A-Za-z0-9+/_.=-]+"
+# What manuals and templates write in place of a secret: $NAME, ${NAME}, <name>, [name] or stars.
+_PLACEHOLDER = r"\$[A-Z_]+|\$?[\[({<].*[\])}>]|\*+"
 
 # Keywords are sought in lower case and with every hex digit as 0, so a run of them is a keyword.
 _FOLD = bytes(range(256)).lower().translate(bytes.maketrans(b"123456789abcdef", b"0" * 15))
@@ -50,6 +61,23 @@ def _has_mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _has_bech32_checksum(key: str) -> bool:
+    prefix, _, data = key.lower().rpartition("1")
+    values = [*(ord(c) >> 5 for c in prefix), 0, *(ord(c) & 31 for c in prefix)]
+    remainder = 1
+    for value in [*values, *map(_BECH32.index, data)]:
+        overflow, remainder = divmod(remainder << 5 | value, 1 << 30)
+        for bit, term in enumerate(_BECH32_GENERATOR):
+            remainder ^= term * (overflow >> bit & 1)
+    return remainder == 1
+
+
+def _is_signed(token: str) -> bool:
+    header, *rest = token.split(".")
+    fields = base64.urlsafe_b64decode(header[: len(header) // 4 * 4])
+    return len(rest) == 2 and len(rest[1]) >= 16 and b'"alg"' in fields
+
+
 class Kind(NamedTuple):
     """A kind of secret. Matches begin with a keyword, and their group ``value`` must be valid."""
 
@@ -62,9 +90,8 @@ class Kind(NamedTuple):
 KINDS = (
     Kind(
         "assign",
-        ("password", "passwd", "secret", "token", "apikey", "api_key"),
-        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
-        r"(?P<value>[A-Za-z0-9+/_.=-]+)",
+        _NAMES,
+        rf"""{_ASSIGNED}["']?(?P<value>{_PLAIN})""",
         lambda value: len(value) >= 6,
     ),
     Kind("access", ("AKIA",), r"(?P<value>AKIA[A-Z0-9]{16,})"),
@@ -91,8 +118,33 @@ KINDS = (
     Kind(
         "private_key",
         ("-----BEGIN ",),
-        r"(?P<value>-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----|(?:\s+[\w+/=]{16,})++))",
+        r"(?P<value>-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"|(?:\s+[\w+/=]{16,})++))",
+    ),
+    Kind(
+        "bech32_key",
+        ("AGE-SECRET-KEY-1", "nsec1"),
+        rf"(?P<value>AGE-SECRET-KEY-1[{_BECH32.upper()}]{{58}}|nsec1[{_BECH32}]{{58}})",
+        _has_bech32_checksum,
+    ),
+    Kind("web_token", ("eyJ",), r"(?P<value>eyJ[\w-]*(?:\.[\w-]+){0,2})", _is_signed),
+    Kind(
+        "service_key",
+        ("AIza", "glpat-", "rk_live_", "sk_live_", "xoxb-", "xoxp-"),
+        r"\b(?P<value>AIza[\w-]{35}|(?:glpat-|[rs]k_live_|xox[bp]-)[\w-]{20,})",
+    ),
+    Kind(
+        "quoted",
+        _NAMES,
+        rf"""{_ASSIGNED}(["'])(?P<value>(?:(?!\1)\S)*+)(?=\1)""",
+        lambda value: len(value) >= 6 and not re.fullmatch(f"{_PLAIN}|{_PLACEHOLDER}", value),
+    ),
+    Kind(
+        "url_password",
+        ("://",),
+        r"""://[\w.%+-]*+:(?P<value>[^\s/?#@"']++)(?=@)""",
+        lambda value: not re.fullmatch(_PLACEHOLDER, value),
     ),
 )
 

@@ -1,5 +1,6 @@
 """The secret scan against plain regular expressions. All credentials are made up for the test."""
 
+import base64
 import hashlib
 import re
 import zlib
@@ -52,6 +53,8 @@ def made_up_secrets():
     return {
         "checked_token": f"ghp_{body}{spelled(zlib.crc32(body.encode()), base62, 6)}",
         "wallet_key": spelled(int.from_bytes(checked), re.sub("[0OIl]", "", base62), 111),
+        # The example key of the age format's specification, 32 bytes of 0x42.
+        "bech32_key": "AGE-SECRET-KEY-1" + "GFPYYSJZ" * 6 + "GFPQ4EGAEX",
         "card": "Card no. 4111 1111 1111 1111",
         "iban": "IBAN: GB82 WEST 1234 5698 7654 32",
     }
@@ -80,6 +83,47 @@ def test_a_key_block_is_found_even_if_cut_off(end):
     assert [span[:3] for span in scan(block + "\nand on")] == [("private_key", 0, len(block))]
 
 
+def web_token(header):
+    parts = header, b'{"sub":"made up"}', b"made up for the test"
+    return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
+
+
+@pytest.mark.parametrize(
+    ("around", "secret"),
+    [
+        ('password = "{}" # made up', "p@ss'w0rd!"),
+        ("{{'secret': '{}'}}", "MadeUp!and#more"),
+        ("postgres://admin:{}@db.example/x", "made%20up"),
+        ("Authorization: Bearer {}.", web_token(b'{"alg":"HS256"}')),
+        ("key {} here", "sk_live_" + "MadeUp" * 4),
+        ("{}.", "-----BEGIN {0}-----\nMadeUp\n-----END {0}-----".format("PGP PRIVATE KEY BLOCK")),
+    ],
+)
+def test_no_part_of_a_secret_survives_redaction(around, secret):
+    redacted = Scanner().redact(around.format(secret), "[REDACTED]")
+    assert redacted == around.format("[REDACTED]")
+    assert scan(redacted) == []
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        'password = "${DB_PASSWORD}", token: "<your-token>", secret="********"',
+        "https://example.org:8080/a@b and ftp://user:$PASSWORD@example.org",
+        'The secret: "never tell anyone"',
+        "task_live_" + "x" * 30,
+        web_token(b'{"name":"value"}'),
+    ],
+)
+def test_placeholders_and_lookalikes_are_no_secrets(text):
+    assert scan(text) == []
+
+
+@pytest.mark.parametrize("keyword", ["eyJ", "://x:", "token", "nsec1", "-----BEGIN "])
+def test_a_text_of_nothing_but_keywords_is_clean(keyword):
+    assert scan(keyword * 100_000) == []
+
+
 def test_odd_rows_keep_their_texts_and_secrets_are_redacted(spark):
     long = prose(1, 60_000)
     leaks = [(200, f'{long} token = "{"ab12" * 10}" é'), (201, f"AKIA{'Q' * 16}passwd=qwerty")]
