@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from freshet.functions import exprs, let
 from freshet.llm.batches import TEXT
 from freshet.llm.words import words_of
-from freshet.operators.joins import can_broadcast
+from freshet.operators.joins import can_broadcast, salted_look_up
 from freshet.session import materialize
 
 
@@ -36,8 +36,9 @@ RULES = (
 
 # Seeds with the words around them take 300 bytes each. More than this many are shuffled.
 MAX_BROADCAST_SEEDS = 100_000
+# Their Bloom filter has a 64-bit word for every two seeds, up to 32 MB of bits.
+MAX_FILTER_WORDS = 1 << 22
 
-_FILTER_WORDS = 1 << 19
 _MARGIN = WINDOW - 1
 
 
@@ -60,7 +61,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if sum(n_seeds.values()) <= MAX_BROADCAST_SEEDS:
         hits = probes.join(F.broadcast(seeds), "seed")
     else:
-        hits = _likely_hits(probes, seeds).join(seeds.hint("merge"), "seed")
+        # A phrase of the benchmark may stand in a large share of all documents.
+        likely = materialize(_likely_hits(probes, seeds, sum(n_seeds.values())))
+        hits = salted_look_up(likely, seeds, "seed", "doc_id, at").where("width IS NOT NULL")
     windows = hits.selectExpr("doc_id", "item_id", "width", f"inline({_matching_windows()})")
     return windows.groupBy("doc_id", "item_id").agg(
         *exprs(
@@ -119,10 +122,10 @@ def _item_seeds(items: DataFrame, rule: Rule) -> DataFrame:
     return seeds.drop("at").distinct()
 
 
-def _likely_hits(probes: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The probes that pass a Bloom filter of the seeds, whose size is fixed."""
-    slot = f"pmod(seed, {_FILTER_WORDS}) AS slot"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in (40, 46, 52))
+def _likely_hits(probes: DataFrame, seeds: DataFrame, n_seeds: int) -> DataFrame:
+    """The probes that pass a Bloom filter of the seeds: all true hits, and a few others."""
+    slot = f"pmod(seed & 4294967295L, {min(n_seeds // 2 + 1, MAX_FILTER_WORDS)}) AS slot"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in range(32, 62, 6))
     bloom = seeds.groupBy(F.expr(slot)).agg(*exprs(f"bit_or({bits}) AS set_bits"))
     slotted = probes.selectExpr("*", slot).join(F.broadcast(bloom), "slot")
     return slotted.where(f"({bits}) & ~set_bits = 0").select(*probes.columns)

@@ -86,3 +86,13 @@ def test_empty_tables_have_no_overlaps(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark)).isEmpty()
     docs = documents(spark, [(1, ITEMS[-1])])
     assert rows_of(flag_contaminated(docs, benchmark(spark, []))) == [(1, False, 0)]
+
+
+def test_the_filter_of_a_large_benchmark_keeps_every_hit_and_little_else(spark):
+    n_seeds, n_hits, n_others = 3_000_000, 1000, 200_000
+    seeds = spark.range(n_seeds).selectExpr("xxhash64(id) AS seed")
+    probes = spark.range(-n_others, n_hits).selectExpr("id", "xxhash64(id) AS seed")
+    likely = decontamination._likely_hits(probes, seeds, n_seeds)
+    hits, others = likely.selectExpr("count_if(id >= 0)", "count_if(id < 0)").first()
+    assert hits == n_hits
+    assert others < n_others / 1000
