@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from freshet.functions import exprs
 from freshet.llm.batches import Batches, ranges, to_binary
 from freshet.llm.shards import each_shard, ordered_shards
 from freshet.llm.tokenizing import Pretokens, Tokenizer, append_end_id, share_tokenizer
@@ -68,6 +69,31 @@ def pack(
     return ordered_shards(docs, shard_bytes).mapInArrow(pack_shards, PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
+    """One row per sequence of ``pack``, as a trainer reads it: ``ids`` filled up with ``pad_id``.
+
+    ``n_tokens`` of the ids are real. ``offsets`` and ``doc_ids`` say where each piece begins and
+    whose it is, for masking attention across documents. A sequence longer than ``window`` is an
+    error, and no pieces give no rows.
+    """
+    sequences = pieces.groupBy("sequence_id").agg(
+        *exprs(
+            "sum(length) AS n_tokens",
+            "sort_array(collect_list(struct(offset, doc_id))) AS places",
+            "listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids",
+        )
+    )
+    padded = f"rpad(ids, {4 * window}, X'{pad_id.to_bytes(4, 'little').hex()}')"
+    too_long = "raise_error('the pieces were packed for a longer window')"
+    return sequences.selectExpr(
+        "sequence_id",
+        "n_tokens",
+        "places.offset AS offsets",
+        "places.doc_id AS doc_ids",
+        f"if(n_tokens <= {window}, {padded}, {too_long}) AS ids",
+    )
+
+
 def choose_cuts(positions: list[int], penalties: list[int], window: int) -> list[int]:
     """The cheapest cuts from 0 to the last of the ascending ``positions``, both included.
 
