@@ -1,6 +1,7 @@
 """The corpus operators applied to whole tables. Each query takes a session and a folder of tables.
 
 Tokenizer files are read from ``tokenizer_dir``, by default the folder named in ``TOKENIZER_DIR``.
+The DuckDB statements beside some queries give the same rows by exhaustive search, for testing.
 """
 
 import os
@@ -19,6 +20,7 @@ from freshet.llm import (
     token_files,
     toxicity,
 )
+from freshet.llm.words import LETTERS_AND_DIGITS, UNSPACED
 from freshet.session import scratch_folder
 
 CONTEXT_TOKENS = 4096
@@ -39,11 +41,46 @@ def _tokenizer(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def _grams_sql(table: str, key: str, n_words: int) -> str:
+    """DuckDB SQL for each ``word`` of each text, its ``place`` and the ``gram`` that it begins."""
+    spaced = rf"regexp_replace(lower(text), '[{UNSPACED}]', ' \0 ', 'g')"
+    following = ", ".join(f"lead(word, {n}) OVER in_text" for n in range(n_words))
+    return f"""
+        SELECT *, concat_ws(' ', {following}) AS gram
+        FROM (SELECT {key}, len(words) AS n_words, unnest(words) AS word,
+                     generate_subscripts(words, 1) AS place
+              FROM (SELECT {key}, regexp_extract_all({spaced}, '[{LETTERS_AND_DIGITS}]+') AS words
+                    FROM {table}))
+        WINDOW in_text AS (PARTITION BY {key} ORDER BY place)"""
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
     return near_duplicates.duplicate_classes(read_table(spark, folder, "documents"))
 
 
+NEAR_DUPLICATE_CLASSES_SQL = f"""
+    WITH RECURSIVE
+    texts AS (SELECT coalesce(text, '') AS text, min(doc_id) AS node FROM documents GROUP BY 1),
+    counts AS (
+        SELECT node, gram, count(*) AS n_uses, count(*) OVER (PARTITION BY gram) AS n_texts
+        FROM ({_grams_sql("texts", "node", 5)})
+        WHERE place <= greatest(n_words - 4, 1) GROUP BY node, gram),
+    weights AS (
+        SELECT node, gram, weight, sum(weight) OVER (PARTITION BY node) AS total
+        FROM (SELECT *, n_uses * (1 - ln(n_texts) / (SELECT 2 * ln(count(*) + 1) FROM texts))
+                        AS weight
+              FROM counts)),
+    links AS (
+        SELECT x.node AS a, y.node AS b FROM weights x JOIN weights y USING (gram) GROUP BY 1, 2
+        HAVING 1.8 * sum(least(x.weight, y.weight)) >= 0.8 * max(x.total + y.total) - 1e-9),
+    reached(node, other) AS (
+        SELECT node, node FROM texts UNION SELECT node, b FROM reached JOIN links ON other = a)
+    SELECT doc_id, min(other) AS class_id, doc_id = min(other) AS kept
+    FROM documents JOIN texts ON coalesce(documents.text, '') = texts.text JOIN reached USING (node)
+    GROUP BY doc_id"""
+
+
 def document_token_counts(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -60,6 +97,29 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Wherever its replaced words fall, an overlap holds four equal words in a row.
+BENCHMARK_CONTAMINATION_SQL = f"""
+    WITH
+    docs AS ({_grams_sql("documents", "doc_id", 4)}),
+    items AS (FROM ({_grams_sql("benchmark", "item_id", 4)}) WHERE n_words >= 5),
+    alignments AS (
+        SELECT DISTINCT doc_id, item_id, docs.place - items.place AS shift
+        FROM docs JOIN items USING (gram)),
+    windows AS (
+        SELECT docs.doc_id, item_id, items.n_words, count(*) OVER latest AS width,
+               sum((docs.word <> items.word)::INT) OVER latest AS n_replaced
+        FROM alignments JOIN items USING (item_id)
+        JOIN docs ON docs.doc_id = alignments.doc_id AND docs.place = items.place + shift
+        WINDOW latest AS (
+            PARTITION BY docs.doc_id, item_id, shift ORDER BY items.place ROWS 12 PRECEDING)),
+    found AS (
+        SELECT doc_id, item_id FROM windows
+        WHERE width = least(n_words, 13)
+          AND n_replaced <= (n_words >= 8)::INT + (n_words >= 13)::INT)
+    SELECT doc_id, count(item_id) > 0 AS contaminated, count(DISTINCT item_id) AS n_items
+    FROM documents LEFT JOIN found USING (doc_id) GROUP BY doc_id"""
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of basic kinds."""
     basic = "assign", "access", "hex"
@@ -80,6 +140,23 @@ def embedding_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_duplicates.embedding_classes(read_table(spark, folder, "embeddings"))
 
 
+EMBEDDING_DUPLICATE_CLASSES_SQL = """
+    WITH RECURSIVE
+    vectors AS MATERIALIZED (
+        SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+        WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+          AND list_bool_or([x <> 0 FOR x IN embedding])),
+    links AS (
+        SELECT x.vec_id AS a, y.vec_id AS b FROM vectors x JOIN vectors y USING (label)
+        WHERE a <> b AND if(len(x.v) = len(y.v), list_cosine_similarity(x.v, y.v), 0) >= 0.93),
+    reached(vec_id, other) AS (
+        SELECT vec_id, vec_id FROM embeddings
+        UNION SELECT vec_id, b FROM reached JOIN links ON other = a)
+    SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links,
+           min(other) AS component_id, vec_id = min(other) AS kept
+    FROM reached GROUP BY vec_id"""
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, if any."""
     return licenses.document_licenses(read_table(spark, folder, "documents"))

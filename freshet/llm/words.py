@@ -14,12 +14,12 @@ from freshet.llm.batches import hash_strings, offsets_of, ranges
 LETTERS = r"\p{L}\p{M}"
 LETTERS_AND_DIGITS = LETTERS + r"\p{N}"
 # The letters of hiragana and katakana, and the unified ideographs.
-_UNSPACED = r"\x{3041}-\x{3096}\x{30A1}-\x{30FA}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}"
+UNSPACED = r"\x{3041}-\x{3096}\x{30A1}-\x{30FA}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}"
 
 
 def words_of(text: str) -> str:
     """SQL for the array of words of a text."""
-    word = f"[{LETTERS_AND_DIGITS}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
+    word = f"[{LETTERS_AND_DIGITS}&&[^{UNSPACED}]]+|[{UNSPACED}]"
     return f"regexp_extract_all(lower({text}), r'{word}', 0)"
 
 
@@ -45,7 +45,7 @@ def split_words(texts: pa.Array, characters: str = LETTERS_AND_DIGITS) -> Words:
     distinct = chunks.flatten().dictionary_encode()
     lowered = pc.utf8_lower(distinct.dictionary)
     cleaned = pc.replace_substring_regex(lowered, f"[^{characters}]+", " ")
-    parts = pc.split_pattern(pc.replace_substring_regex(cleaned, f"[{_UNSPACED}]", r" \0 "), " ")
+    parts = pc.split_pattern(pc.replace_substring_regex(cleaned, f"[{UNSPACED}]", r" \0 "), " ")
     is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
     words = parts.flatten().filter(is_word).dictionary_encode()
 
