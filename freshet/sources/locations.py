@@ -1,6 +1,7 @@
 """Path handling through the same Hadoop file systems that Spark reads and writes with."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._class = partial(getattr, context._jvm)
+        self._path = self._class("org.apache.hadoop.fs.Path")
         given = self._path(str(path))
         self._fs = given.getFileSystem(context._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(given).toString().rstrip("/")
@@ -26,11 +28,20 @@ class Location:
         """Whether the folder, or an entry below it, exists."""
         return self._fs.exists(self._child(name))
 
-    def names(self, folder: str = "") -> list[str]:
-        """The entries of a folder below this one; none if it does not exist."""
+    def names(self, folder: str = "", depth: int = 1) -> list[str]:
+        """The relative paths that lie ``depth`` levels inside a folder; none if it does not exist.
+
+        However many they are, they come from the JVM as one string.
+        """
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._child(folder))]
+        paths = top = self._child(folder)
+        paths_of = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths
+        for _ in range(depth):
+            paths = paths_of(self._fs.listStatus(paths))
+        in_braces = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *inside = f",{in_braces[1:-1]}".split(f",{top.toString().rstrip('/')}/")
+        return [path for path in inside if path.count("/") == depth - 1]
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -151,15 +151,9 @@ class StoredTable:
 
     def _written(self, write: str) -> list[str]:
         """The partition folders of one write."""
-        folders = [""]
-        for _ in self._levels:
-            folders = [
-                f"{folder}/{name}".lstrip("/")
-                for folder in folders
-                for name in self._data.names(f"{write}/{folder}")
-                if "=" in name
-            ]
-        return sorted(folders)
+        depth = len(self._levels)
+        names = self._data.names(write, depth) if depth else [""]
+        return sorted(name for name in names if name.count("=") == depth)
 
 
 def _commit_name(version: int) -> str:
