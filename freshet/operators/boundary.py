@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from freshet.functions import arrays, exprs, let, names, text
 from freshet.functions.dates import date_array
 from freshet.functions.members import daily_means, member_number
-from freshet.functions.units import clip_negative, to_cmd
+from freshet.functions.units import all_present, clip_negative, to_cmd
 from freshet.operators import daily
 from freshet.operators.joins import fan_out
 from freshet.operators.stations import resolved
@@ -38,9 +38,10 @@ def paired_steps(ensembles: DataFrame, stats: DataFrame) -> DataFrame:
 
     The two sides meet by date in one aggregation, never by row position and without a join.
     """
-    packed = daily.stat_steps(stats).selectExpr(*STEP_KEY, _PACKED_STATISTICS)
-    steps = daily.member_steps(ensembles).unionByName(packed, allowMissingColumns=True)
-    return daily.steps_by_day(steps, "members", "stats")
+    usable = f"if({all_present(*STATISTICS)}, array({', '.join(STATISTICS)}), NULL) AS stats"
+    return daily.current_steps_by_day(
+        members=daily.with_usable_members(ensembles), stats=stats.selectExpr("*", usable)
+    )
 
 
 def self_paired_steps(ensembles: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from freshet.plans.backfill import BoundaryStore
 from freshet.plans.boundaries import Boundaries
 from freshet.plans.inputs import Inputs
 from freshet.sources.store import DEFAULT_BUCKETS
-from freshet.streaming.job import Batch, StreamJob, both_products, newest_steps
+from freshet.streaming.job import Batch, StreamJob, both_products
 
 
 class ArchiveUpdate(StreamJob):
@@ -36,8 +36,8 @@ class ArchiveUpdate(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         touched = [
-            *batch.merge_once(self.ensembles, rows.where("is_ensemble"), newest_steps),
-            *batch.merge_once(self.stats, rows.where("NOT is_ensemble"), newest_steps),
+            *batch.merge_steps(self.ensembles, rows.where("is_ensemble")),
+            *batch.merge_steps(self.stats, rows.where("NOT is_ensemble")),
         ]
         dates = sorted({partition[0] for partition in touched})
         arrived = self._inputs.replacing(

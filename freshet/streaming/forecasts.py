@@ -10,7 +10,7 @@ from freshet.operators.joins import fan_out, look_up
 from freshet.schemas import FORECAST_KEY, STATISTICS, STEP_KEY
 from freshet.session import materialize
 from freshet.sources.store import DEFAULT_BUCKETS
-from freshet.streaming.job import Batch, StreamJob, newest_steps
+from freshet.streaming.job import Batch, StreamJob
 
 _FORECAST = "reach_id BIGINT, issue_date DATE"
 _STEP = f"{_FORECAST}, ts TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ"
@@ -32,7 +32,7 @@ class DailyStats(StreamJob):
         return stats.drop("high_res")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        touched = batch.merge_once(self.steps, rows, newest_steps)
+        touched = batch.merge_steps(self.steps, rows)
         self.output.replace(daily.daily_stats(self.steps.read(touched)), touched)
 
 

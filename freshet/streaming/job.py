@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet import schemas
+from freshet.functions import exprs
 from freshet.operators.series import current_rows
+from freshet.session import materialize
 from freshet.sources.store import DEFAULT_BUCKETS, Buckets, StoredTable
 
+# The most loads of one timestep that are sent to a task without being reduced first.
+_MAX_LOADS_PER_STEP = 500_000
+
 
 def _file_stream(spark: SparkSession, folder: str, schema: str, **options) -> DataFrame:
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
@@ -49,11 +54,35 @@ class Batch:
         ``reduce`` leaves one row per key. Only the partitions that the batch touches are read and
         replaced, so a table grows with its keys and not with its deliveries.
         """
-        partitions = table.partitions_of(rows)
+        return self._merge(table, rows, table.partitions_of(rows), reduce, rebalance=True)
+
+    def merge_steps(self, table: StoredTable, rows: DataFrame) -> list[tuple]:
+        """``merge_once`` for a table that keeps each forecast timestep's newest load.
+
+        One shuffle both brings a timestep's loads together and gives each task a run of issue
+        dates to write. A batch with a flood of one timestep is reduced in its scan tasks first.
+        """
+        sizes = materialize(rows.groupBy(*schemas.FORECAST_KEY, *exprs("hour(ts)")).count())
+        flooded = not sizes.where(f"count > {_MAX_LOADS_PER_STEP}").isEmpty()
+
+        def by_date(loads: DataFrame) -> DataFrame:
+            loads = newest_steps(loads) if flooded else loads
+            return newest_steps(loads.repartitionByRange("issue_date", "reach_id", "ts"))
+
+        return self._merge(table, rows, table.partitions_of(sizes), by_date, rebalance=False)
+
+    def _merge(
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        partitions: list[tuple],
+        reduce: Callable[[DataFrame], DataFrame],
+        rebalance: bool,
+    ) -> list[tuple]:
         if table.progress.get(self.query_id) != self.number:
             stored = table.read(partitions)
             merged = reduce(stored.unionByName(rows.select(*stored.columns)))
-            table.replace(merged, partitions, {self.query_id: self.number})
+            table.replace(merged, partitions, {self.query_id: self.number}, rebalance)
         return partitions
 
 
