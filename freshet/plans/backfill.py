@@ -13,6 +13,9 @@ from freshet.plans.curves import read_curves, store_curves
 from freshet.plans.inputs import Inputs
 from freshet.sources.store import StoredTable
 
+# A task writes a file for each issue date. Beyond this many, the rows are gathered by date first.
+_FILES_PER_TASK = 31
+
 
 class BoundaryStore:
     """A folder with the ``boundary`` table and the ``rejects`` of the same issue dates."""
@@ -23,8 +26,10 @@ class BoundaryStore:
 
     def replace(self, boundaries: Boundaries, progress: dict | None = None) -> None:
         """Replace some issue dates. The boundary goes last, since its commit marks them as done."""
-        self.rejects.replace(boundaries.rejects(), boundaries.issue_dates)
-        self.boundary.replace(boundaries.table(), boundaries.issue_dates, progress)
+        dates = boundaries.issue_dates
+        self.rejects.replace(boundaries.rejects(), dates)
+        rebalance = len(dates) > _FILES_PER_TASK
+        self.boundary.replace(boundaries.table(), dates, progress, rebalance)
 
 
 def backfill(

@@ -7,9 +7,11 @@ import pytest
 
 from freshet import schemas
 from freshet.operators import boundary, series
+from freshet.plans import backfill
+from freshet.plans.boundaries import Boundaries
 from freshet.sources.store import Buckets, StoredTable
 from freshet.streaming import job
-from tests.tables import DAY, ISSUE, NAN, frame, rows_of, stat, step
+from tests.tables import DAY, ISSUE, NAN, frame, inputs_of, rows_of, stat, step
 
 N_STEPS = 16_000
 FLOW_BYTES = N_STEPS * schemas.N_MEMBERS * 8
@@ -97,3 +99,37 @@ def test_the_newest_load_wins_however_many_are_thinned(spark, monkeypatch, crowd
         (1, ISSUE, ISSUE + DAY, [], [[4.0] * 5]),
         (1, ISSUE, ISSUE + 2 * DAY, [[7.0]], []),
     ]
+
+
+def test_corrected_days_are_stored_by_the_tasks_that_compute_them(spark, tmp_path):
+    ensembles, stats = forecasts(spark)
+    inputs = inputs_of(spark, registry=[(f"S{n}", n % 10) for n in range(300)])
+    inputs = inputs.replacing(ensembles=ensembles, stats=stats)
+    curves = inputs.stations.selectExpr(
+        "station_id",
+        "explode(sequence(1, 12)) AS cal_month",
+        "array(0D, 1D) AS sim",
+        "array(0D, 1 + abs(hash(station_id)) / 1e9) AS obs",
+    )
+    boundaries = Boundaries(inputs, [ISSUE], curves)
+    store = backfill.BoundaryStore(spark, str(tmp_path))
+    with shuffled_bytes(spark) as sizes:
+        store.replace(boundaries)
+    assert store.boundary.read().where("bias_corrected").count() == 3000
+    assert sum(sizes) < 3000 * schemas.N_MEMBERS * 8 / 2
+
+
+def test_many_issue_dates_are_still_gathered_into_a_file_each(
+    spark, settings, monkeypatch, tmp_path
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(backfill, "_FILES_PER_TASK", 1)
+    keys = [(reach, issue) for reach in range(20) for issue in (ISSUE, ISSUE + DAY)]
+    inputs = inputs_of(
+        spark,
+        registry=[(f"S{reach}", reach) for reach in range(20)],
+        ensembles=[step(0, [1.0], *key) for key in keys],
+        stats=[stat(0, 1.0, *key) for key in keys],
+    )
+    stored = backfill.backfill(inputs, str(tmp_path)).boundary.read()
+    assert (stored.count(), len(stored.inputFiles())) == (40, 2)
