@@ -6,6 +6,9 @@ Members stay in one array until the very end. Only ``to_wide`` and ``to_csv`` la
 import datetime as dt
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from freshet.functions import arrays, exprs, let, names, text
@@ -32,6 +35,11 @@ _OVER_ARRAY = {
 }
 _PACKED_STATISTICS = f"array({', '.join(STATISTICS)}) AS stats"
 
+CSV_SUMMARY = (
+    "header STRING, n_days BIGINT, first_date STRING, last_date STRING, member_total DOUBLE, "
+    "n_members BIGINT"
+)
+
 
 def paired_steps(ensembles: DataFrame, stats: DataFrame) -> DataFrame:
     """Per forecast day, the kept timesteps of both downloads: ``members`` and ``stats``.
@@ -152,29 +160,44 @@ def from_csv(files: DataFrame) -> DataFrame:
     )
 
 
+def summarize_csv(bodies: Iterable[str]) -> list[tuple]:
+    """The ``CSV_SUMMARY`` of each of a batch of bodies that ``to_csv`` wrote.
+
+    Arrow parses the whole batch's cells at once. They are added up line by line, in file order.
+    """
+    files = [list(filter(None, body.replace("\r\n", "\n").split("\n"))) for body in bodies]
+    n_members = np.array([lines[0].count(",") - len(STATISTICS) for lines in files])
+    file_of_day = np.repeat(np.arange(len(files)), [len(lines) - 1 for lines in files])
+    days = pa.array([line for lines in files for line in lines[1:]], pa.string())
+    days = pc.split_pattern(days, ",")
+    cells, day_of_cell = days.flatten(), days.value_parent_indices().to_numpy()
+    column = np.arange(len(cells)) - days.offsets.to_numpy()[day_of_cell]
+    counted = (column > 0) & (column <= n_members[file_of_day][day_of_cell])
+    counted &= pc.binary_length(cells).to_numpy() > 0
+    flows = cells.filter(counted).cast(pa.float64()).to_numpy()
+    day_totals = np.bincount(day_of_cell[counted], flows, len(days))
+    totals = np.bincount(file_of_day, day_totals, len(files))
+
+    def summary(lines: list[str], total: float, members: int) -> tuple:
+        header, *dated = lines
+        first, last = (dated[end].partition(",")[0] if dated else None for end in (0, -1))
+        return header, len(dated), first, last, total, members
+
+    return list(map(summary, files, totals.tolist(), n_members.tolist()))
+
+
 def manifest(files: DataFrame) -> DataFrame:
-    """What each written file holds: its header, its days, and its members' total and number."""
-    member_cells = f"slice({text.cells('line')}, 2, n_members)"
-    line_total = arrays.total(member_cells, "if(v = '', 0D, double(v))")
-    return (
-        files.selectExpr("*", f"{text.lines('body')} AS lines")
-        .selectExpr(
-            "*",
-            "lines[0] AS header",
-            "slice(lines, 2, size(lines)) AS days",
-            f"size({text.cells('lines[0]')}) - {1 + len(STATISTICS)} AS n_members",
-        )
-        .selectExpr(
-            "file_path",
-            "station_id",
-            "issue_date",
-            "header",
-            "bigint(size(days)) AS n_days",
-            "date(substring_index(element_at(days, 1), ',', 1)) AS first_date",
-            "date(substring_index(element_at(days, -1), ',', 1)) AS last_date",
-            f"{arrays.total(f'transform(days, line -> {line_total})')} AS member_total",
-            "bigint(n_members) AS n_members",
-        )
+    """What each file's ``summary`` says: its header, its days, its members' total and number."""
+    return files.selectExpr(
+        "file_path",
+        "station_id",
+        "issue_date",
+        "summary.header",
+        "summary.n_days",
+        "date(summary.first_date) AS first_date",
+        "date(summary.last_date) AS last_date",
+        "summary.member_total",
+        "summary.n_members",
     )
 
 

@@ -19,6 +19,7 @@ from freshet.sources.files import (
     REPORTS_FOLDER,
     existing_files,
     load_bodies,
+    summarize_files,
     withdraw_files,
     write_files,
 )
@@ -53,7 +54,9 @@ class Delivery:
 
     def manifest(self) -> DataFrame:
         """A summary of each written file, from reading it back."""
-        return boundary.manifest(load_bodies(self.files, self.folder))
+        return boundary.manifest(
+            summarize_files(self.files, self.folder, boundary.summarize_csv, boundary.CSV_SUMMARY)
+        )
 
     def outcomes(self) -> DataFrame:
         """Each station's file as written, replaced, withdrawn or skipped, with its content."""

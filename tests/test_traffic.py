@@ -9,6 +9,8 @@ from freshet import schemas
 from freshet.operators import boundary, series
 from freshet.plans import backfill
 from freshet.plans.boundaries import Boundaries
+from freshet.plans.delivery import Delivery
+from freshet.sources.files import write_files
 from freshet.sources.store import Buckets, StoredTable
 from freshet.streaming import job
 from tests.tables import DAY, ISSUE, NAN, frame, inputs_of, rows_of, stat, step
@@ -88,7 +90,7 @@ def test_pairing_leaves_the_repeats_of_a_forecast_in_the_scan_tasks(spark, load)
 
 @pytest.mark.parametrize(("crowded_from", "broadcast"), [(100, 100), (1, 100), (1, 1)])
 def test_the_newest_load_wins_however_many_are_thinned(spark, monkeypatch, crowded_from, broadcast):
-    monkeypatch.setattr(series, "_ROWS_PER_FORECAST", crowded_from)
+    monkeypatch.setattr(series, "_LOADS_PER_FORECAST", crowded_from)
     monkeypatch.setattr(series, "MAX_BROADCAST_ROWS", broadcast)
     steps = [step(0, [9.0]), step(0, [2.0], load=10), step(3, [1.0]), step(3, [NAN], load=10)]
     steps += [step(6, [3.0]), step(6, [3.0]), step(48, [7.0]), step(0, None, reach=2)]
@@ -133,3 +135,24 @@ def test_many_issue_dates_are_still_gathered_into_a_file_each(
     )
     stored = backfill.backfill(inputs, str(tmp_path)).boundary.read()
     assert (stored.count(), len(stored.inputFiles())) == (40, 2)
+
+
+def test_a_manifest_is_summed_up_where_the_files_are_read(spark, tmp_path, capsys):
+    # These bodies are made up for the test, with a gap, a blank line and both kinds of line end.
+    header = "date,m1,m2,max,p75,avg,p25,min"
+    bodies = [
+        ("A", f"{header}\n{ISSUE},1.5,2.0E7,9,9,9,9,9\r\n\n{ISSUE + DAY},0.25,,9,9,9,9,9\n"),
+        ("B", f"{header}\n"),
+        ("C", f"{header.replace('m2,', '')}\n{ISSUE},Infinity,NaN,9,9,9,9\n"),
+    ]
+    files = frame(spark, "archive", bodies).coalesce(1)
+    files = files.selectExpr("*", "file_path AS station_id", f"DATE '{ISSUE}' AS issue_date")
+    written = write_files(files, str(tmp_path))
+    manifest = Delivery(str(tmp_path), written, written.limit(0), written.limit(0)).manifest()
+    assert rows_of(manifest.drop("file_path", "issue_date")) == [
+        ("A", header, 2, ISSUE, ISSUE + DAY, 20_000_001.75, 2),
+        ("B", header, 0, None, None, 0, 2),
+        ("C", header.replace("m2,", ""), 1, ISSUE, ISSUE, float("inf"), 1),
+    ]
+    manifest.explain()
+    assert "body#" not in capsys.readouterr().out
