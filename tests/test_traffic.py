@@ -3,6 +3,7 @@
 import uuid
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
 
 from freshet import schemas
@@ -10,7 +11,7 @@ from freshet.operators import boundary, series
 from freshet.plans import backfill
 from freshet.plans.boundaries import Boundaries
 from freshet.plans.delivery import Delivery
-from freshet.sources.files import write_files
+from freshet.sources.files import load_bodies, write_files
 from freshet.sources.store import Buckets, StoredTable
 from freshet.streaming import job
 from tests.tables import DAY, ISSUE, NAN, frame, inputs_of, rows_of, stat, step
@@ -156,3 +157,30 @@ def test_a_manifest_is_summed_up_where_the_files_are_read(spark, tmp_path, capsy
     ]
     manifest.explain()
     assert "body#" not in capsys.readouterr().out
+
+
+def test_bodies_are_written_and_read_in_small_batches(spark, monkeypatch, tmp_path):
+    def with_size(batches):
+        for batch in batches:
+            yield batch.append_column("batch_bytes", pa.array([batch.nbytes] * batch.num_rows))
+
+    def largest_batch(rows):
+        return rows.selectExpr("max(batch_bytes)").first()[0]
+
+    files = spark.range(200, numPartitions=1).selectExpr(
+        "id || '.csv' AS file_path", "repeat(string(id % 10), 100000) AS body"
+    )
+    sized = "file_path STRING, body STRING, batch_bytes BIGINT"
+    files = files.mapInArrow(with_size, sized)
+    assert largest_batch(write_files(files, str(tmp_path))) < 3_000_000
+    assert [path.stat().st_size for path in tmp_path.glob("*.csv")] == [100_000] * 200
+    assert largest_batch(files) > 20_000_000
+
+    listing = files.select("file_path")
+    paths = listing.toArrow().to_batches()
+    monkeypatch.setattr(type(listing), "mapInArrow", lambda _, read, schema: list(read(paths)))
+    loaded = load_bodies(listing, str(tmp_path))
+    assert max(batch.nbytes for batch in loaded) < 3_000_000
+    assert pa.Table.from_batches(loaded).to_pylist() == [
+        {"file_path": f"{n}.csv", "body": str(n % 10) * 100_000} for n in range(200)
+    ]
